@@ -1,0 +1,21 @@
+"""Searching sorted arrays."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def narrow_search(ascending: Column, value: Column, found: Column, step: Column | int) -> Column:
+    """One step of a binary search: add ``step`` if that many more elements are ``<= value``."""
+    return F.when(F.get(ascending, found + step - 1) <= value, found + step).otherwise(found)
+
+
+def count_at_most(ascending: Column, value: Column) -> Column:
+    """How many elements of a sorted array are at most ``value``, in logarithmic time."""
+    bits = F.sequence(F.length(F.bin(F.array_size(ascending))) - 1, F.lit(0), F.lit(-1))
+
+    def narrow(found: Column, bit: Column) -> Column:
+        return narrow_search(ascending, value, found, F.call_function("shiftleft", F.lit(1), bit))
+
+    return F.aggregate(bits, F.lit(0), narrow)
