@@ -14,21 +14,41 @@ from keyloom.plans.lineage import materialize
 from keyloom.plans.skew import lookup_join
 from keyloom.sources.tables import read_records
 
-_COUNTS = ("org_count", "env_count", "lkc_count")
+_COUNTS = ("env_count", "lkc_count")
 
 
 def blast_radius(placements: DataFrame, owners: DataFrame, lkcs: DataFrame) -> DataFrame:
     """Per pkc, the distinct orgs on it, envs of those orgs and lkcs in those envs.
 
     Joining the three would repeat a large org's lkcs for every pkc that it visits. Counts are
-    rolled up from the lkcs instead. What only one parent reaches cannot be counted twice, so it
-    is added to that parent; only what is shared is carried upwards by name.
+    rolled up instead, as *units*: named bundles that are reached whole or not at all. What only
+    one env or org reaches cannot be counted twice, and becomes one unit. A pkc then takes the
+    totals of its main org, the one with most units, and looks only at the units of the others.
     """
-    lkc_units = lkcs.select(F.col("env").alias("parent"), *_own_unit("lkc"))
-    env_units = _roll_up(lkc_units, owners, "env", "org")
-    org_units = _roll_up(env_units, placements, "org", "pkc")
-    by_pkc = org_units.distinct().groupBy(F.col("parent").alias("pkc"))
-    return by_pkc.agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    lkc_units = lkcs.selectExpr("env", "'lkc:' || lkc AS unit", "0L env_count", "1L lkc_count")
+    owners = materialize(owners.select("org", "env").distinct())
+    env_units = owners.selectExpr("org", "'env:' || env AS unit", "1L env_count", "0L lkc_count")
+    inherited = lookup_join(owners, _bundle(lkc_units, "env"), ["env"]).drop("env")
+    units = _bundle(env_units.unionByName(inherited), "org")
+
+    placements = materialize(placements.select("pkc", "org").distinct())
+    totals = materialize(units.groupBy("org").agg(F.count("*").alias("units"), *_sums()))
+    main = F.max(F.struct("units", F.col("org").alias("main_org"), *_COUNTS))
+    mains = materialize(
+        lookup_join(placements, totals, ["org"], "left")
+        .groupBy("pkc")
+        .agg(F.count("*").alias("org_count"), main.alias("main"))
+        .select("pkc", "org_count", "main.*")
+    )
+    others = lookup_join(placements, mains.select("pkc", "main_org"), ["pkc"])
+    further = (
+        lookup_join(materialize(others.where("org <> main_org")), units, ["org"])
+        .selectExpr("pkc", "main_org AS org", "unit", *_COUNTS)
+        .distinct()
+        .join(units, ["org", "unit"], "left_anti")
+    )
+    both = mains.unionByName(further, allowMissingColumns=True)
+    return both.groupBy("pkc").agg(F.sum("org_count").alias("org_count"), *_sums())
 
 
 def pkc_blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,22 +83,17 @@ def _node(kind: str) -> Column:
     return F.concat(F.lit(f"{kind}:"), kind)
 
 
-def _own_unit(kind: str) -> list[Column]:
-    """A *unit* is a named bundle of counts that a parent reaches either whole or not at all."""
-    counts = [F.lit(name == f"{kind}_count").cast("bigint").alias(name) for name in _COUNTS]
-    return [_node(kind).alias("unit"), *counts]
+def _sums() -> list[Column]:
+    return [F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS]
 
 
-def _roll_up(units: DataFrame, links: DataFrame, kind: str, parent_kind: str) -> DataFrame:
-    """From the units that each node of a kind reaches to those that its parents reach."""
-    units = materialize(units.distinct().withColumnRenamed("parent", kind))
-    shared = units.groupBy("unit").agg(F.count("*").alias("parents")).where("parents > 1")
-    bundle = F.when(F.isnull("parents"), F.concat(F.lit("only "), _node(kind)))
-    bundled = (
+def _bundle(units: DataFrame, holder: str) -> DataFrame:
+    """Merge all units that only one holder has into one unit of that holder."""
+    units = materialize(units.distinct())
+    shared = units.groupBy("unit").agg(F.count("*").alias("holders")).where("holders > 1")
+    bundle = F.when(F.isnull("holders"), F.concat(F.lit("only "), _node(holder)))
+    return materialize(
         lookup_join(units, materialize(shared), ["unit"], "left")
-        .groupBy(kind, bundle.otherwise(F.col("unit")).alias("unit"))
-        .agg(*(F.sum(name).alias(name) for name in _COUNTS))
+        .groupBy(holder, bundle.otherwise(F.col("unit")).alias("unit"))
+        .agg(*_sums())
     )
-    links = materialize(links.select(F.col(parent_kind).alias("parent"), kind).distinct())
-    inherited = lookup_join(links, materialize(bundled), [kind]).drop(kind)
-    return links.select("parent", *_own_unit(kind)).unionByName(inherited)

@@ -85,6 +85,19 @@ SELECT org, '[' || string_agg(env, ', ' ORDER BY place) || ']' AS env_list
 FROM (SELECT org, env, min(place) AS place FROM owners GROUP BY 1, 2) GROUP BY 1
 """
 
+ORG_SESSIONS = f"""
+WITH {_LINKS},
+gaps AS (
+    SELECT *, epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY org ORDER BY place)) AS gap
+    FROM owners
+)
+SELECT org, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS records,
+       count(DISTINCT env) AS env_count
+FROM (SELECT *, count(*) FILTER (gap > 300000000) OVER (PARTITION BY org ORDER BY place) AS burst
+      FROM gaps)
+GROUP BY org, burst
+"""
+
 PKC_BLAST_RADIUS = f"""
 WITH {_LINKS}
 SELECT pkc, count(DISTINCT org) AS org_count, count(DISTINCT env) AS env_count,

@@ -91,12 +91,12 @@ class ClientLog:
 
         Lines are reduced to these few fields before the first shuffle.
         """
-        parsed = layout.split_headers(self.lines).withColumn("kind", layout.kind())
-        parsed = parsed.withColumns(layout.details())
-        columns = ["run_id", "line_no", "kind", "elapsed_ms", *layout.details()]
+        columns = ["run_id", "line_no", "kind", "elapsed_ms", *layout.DETAILS]
         if ASSIGN not in kinds:
-            return parsed.where(is_kind(*kinds)).select(columns).distinct()
+            headers = layout.split_headers(self.lines.where(layout.may_be(kinds)))
+            return layout.classify(headers).where(is_kind(*kinds)).select(columns).distinct()
 
+        parsed = layout.classify(layout.split_headers(self.lines))
         marks = {
             "_header": F.when(layout.is_header(), True),
             "_member": layout.member_line(),

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +16,8 @@ REVOKE = "revoke"
 STATE_CHANGE = "state_change"
 POSITION = "position"
 
+DETAILS = ("protocol", "member", "state", "partitions", "committed_offset")
+
 _NUMBER = r"\d{1,18}"
 _NAME = r"[\w.-]+"
 
@@ -25,20 +31,25 @@ _FIELDS = (
 _PREFIX = r"\[(?:Consumer clientId=[^,\]]*+, groupId=[^,\]]*+|Producer clientId=[^,\]]*+)\] "
 
 # How the messages about group membership start, after any prefix.
-_SUBSCRIBE_START = "Subscribed to topic(s): "
-_ASSIGN_START = "Adding newly assigned partitions: "
-_RECONCILE_START = "Reconciling assignment with local epoch "
-_REVOKE_STARTS = (
-    "Revoke previously assigned partitions ",
-    "Revoking previously assigned partitions ",
-)
-_STATE_CHANGE = (
-    rf"\AMember ({_NAME}) with epoch {_NUMBER} transitioned from [A-Z_]+ to ([A-Z_]+)\."
-)
-_POSITION = (
-    rf"\ASetting offset for partition ({_NAME}-{_NUMBER})"
-    rf" to the committed offset FetchPosition\{{offset=({_NUMBER}),"
-)
+_STARTS = {
+    SUBSCRIBE: ["Subscribed to topic(s): "],
+    ASSIGN: ["Adding newly assigned partitions: "],
+    RECONCILE: ["Reconciling assignment with local epoch "],
+    REVOKE: ["Revoke previously assigned partitions ", "Revoking previously assigned partitions "],
+    STATE_CHANGE: ["Member "],
+    POSITION: ["Setting offset for partition "],
+}
+
+# The forms that two of them must go on to have.
+_FORMS = {
+    STATE_CHANGE: (
+        rf"\AMember ({_NAME}) with epoch {_NUMBER} transitioned from [A-Z_]+ to ([A-Z_]+)\."
+    ),
+    POSITION: (
+        rf"\ASetting offset for partition ({_NAME}-{_NUMBER})"
+        rf" to the committed offset FetchPosition\{{offset=({_NUMBER}),"
+    ),
+}
 
 # The further lines of a reconcile message that name its member and the partitions it gains.
 _MEMBER_LINE = rf"\A\tMember: +({_NAME})\z"
@@ -54,20 +65,22 @@ def split_headers(lines: DataFrame) -> DataFrame:
     Adds ``level, local_time, elapsed_ms, logger, thread``, the message's ``prefix`` (or ``''``)
     and its ``body`` after that.
     """
-    # As a generator the pattern is matched once per line; as a plain column it would be copied
-    # into every filter that Catalyst pushes down.
-    heads = F.regexp_extract_all("line_text", F.lit(f"{_FIELDS}(?:{_PREFIX})?"), 0)
-    matched = lines.where("line_text IS NOT NULL").withColumn("_head", F.explode_outer(heads))
-    fields = F.split("_head", "\t", 6)
-    return matched.select(
+    head = _group(F.col("line_text"), f"{_FIELDS}(?:{_PREFIX})?", 0)
+    parts = (
+        lines.where("line_text IS NOT NULL")
+        .withColumn("_head", _once(head))
+        .withColumn("body", _once(F.expr("substr(line_text, length(_head) + 1)")))
+        .withColumn("_fields", F.split("_head", "\t", 6))
+    )
+    return parts.selectExpr(
         *lines.columns,
-        fields[0].alias("level"),
-        fields[1].alias("local_time"),
-        fields[2].cast("bigint").alias("elapsed_ms"),
-        fields[3].alias("logger"),
-        F.substr(fields[4], F.lit(2), F.length(fields[4]) - 2).alias("thread"),
-        fields[5].alias("prefix"),
-        F.substr("line_text", F.length("_head") + 1).alias("body"),
+        "_fields[0] AS level",
+        "_fields[1] AS local_time",
+        "bigint(_fields[2]) AS elapsed_ms",
+        "_fields[3] AS logger",
+        "substr(_fields[4], 2, length(_fields[4]) - 2) AS thread",
+        "_fields[5] AS prefix",
+        "body",
     )
 
 
@@ -92,43 +105,43 @@ def group_id() -> Column:
     return _group(F.col("prefix"), r", groupId=([^,\]]*)")
 
 
-def kind() -> Column:
-    """The kind of group event that a header opens, or null.
+def may_be(kinds: Iterable[str]) -> Column:
+    """A quick test of ``line_text`` that every header of these kinds passes."""
+    starts = [start for kind in kinds for start in _STARTS[kind]]
+    return reduce(operator.or_, (F.col("line_text").contains(start) for start in starts))
+
+
+def classify(headers: DataFrame) -> DataFrame:
+    """Add the ``kind`` of group event that a header opens, or null, and its :data:`DETAILS`.
 
     A ``RECONCILE`` header is an assign if its event has both a member and an added line.
     """
     body = F.col("body")
-    return (
-        F.when(body.startswith(_SUBSCRIBE_START), SUBSCRIBE)
-        .when(body.startswith(_ASSIGN_START), ASSIGN)
-        .when(body.startswith(_RECONCILE_START), RECONCILE)
-        .when(body.startswith(_REVOKE_STARTS[0]) | body.startswith(_REVOKE_STARTS[1]), REVOKE)
-        .when(body.rlike(_POSITION), POSITION)
-        .when(body.rlike(_STATE_CHANGE), STATE_CHANGE)
-    )
-
+    kind, listing = F.lit(None), F.lit(None)
+    for name, starts in _STARTS.items():
+        for start in starts:
+            matches = body.startswith(start)
+            if name in _FORMS:
+                matches &= body.rlike(_FORMS[name])
+            kind = F.when(matches, name).otherwise(kind)
+            if name in (ASSIGN, REVOKE):
+                listing = F.when(matches, F.substr(body, F.lit(len(start) + 1))).otherwise(listing)
+
+    def part(name: str, index: int) -> Column:
+        return F.when(F.col("kind") == name, _group(body, _FORMS[name], index))
 
-def details() -> dict[str, Column]:
-    """What a header says, given its ``kind``. A detail that its kind lacks is null."""
-    body = F.col("body")
     protocol = F.when(F.col("logger").contains("Classic"), "classic").otherwise("consumer")
-    listed = [
-        F.when(body.startswith(start), F.substr(body, F.lit(len(start) + 1)))
-        for start in (_ASSIGN_START, *_REVOKE_STARTS)
-    ]
-
-    def of(name: str, value: Column) -> Column:
-        return F.when(F.col("kind") == name, value)
-
-    return {
-        "protocol": of(SUBSCRIBE, protocol),
-        "member": F.coalesce(
-            of(ASSIGN, F.col("thread")), of(STATE_CHANGE, _group(body, _STATE_CHANGE))
-        ),
-        "state": of(STATE_CHANGE, _group(body, _STATE_CHANGE, 2)),
-        "partitions": F.coalesce(of(POSITION, _group(body, _POSITION)), *listed),
-        "committed_offset": of(POSITION, _group(body, _POSITION, 2).cast("bigint")),
-    }
+    return headers.withColumn("kind", _once(kind)).withColumns(
+        {
+            "protocol": F.when(F.col("kind") == SUBSCRIBE, protocol),
+            "member": F.when(F.col("kind") == ASSIGN, F.col("thread")).otherwise(
+                part(STATE_CHANGE, 1)
+            ),
+            "state": part(STATE_CHANGE, 2),
+            "partitions": F.coalesce(part(POSITION, 1), listing),
+            "committed_offset": part(POSITION, 2).cast("bigint"),
+        }
+    )
 
 
 def member_line() -> Column:
@@ -152,6 +165,11 @@ def named_partitions(listing: Column | str) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(listing, F.lit(_ITEM), 0), parsed))
 
 
+def _once(value: Column) -> Column:
+    """A value as a one-row generator, so that Catalyst does not copy it into later filters."""
+    return F.explode(F.array(value))
+
+
 def _group(text: Column, pattern: str, index: int = 1) -> Column:
     """A group of the first match. Unlike ``regexp_extract``, null if there is no match."""
     return F.get(F.regexp_extract_all(text, F.lit(pattern), index), 0)

@@ -76,8 +76,8 @@ def measure_rebalances(log: ClientLog) -> DataFrame:
         .groupBy("run_id", "rebalance_no")
         .agg(
             F.when(F.max("is_classic"), "classic").otherwise("consumer").alias("protocol"),
-            F.count_if("revoked").alias("revoked"),
-            F.count_if("moved").alias("moved"),
+            F.count(F.when(F.col("revoked"), F.col("topic"))).alias("revoked"),
+            F.count(F.when(F.col("moved"), F.col("topic"))).alias("moved"),
             F.zeroifnull(F.max("max_pause_ms")).alias("max_pause_ms"),
             F.zeroifnull(F.sum("total_pause_ms")).alias("total_pause_ms"),
             (F.max_by("settled_ms", "settled_line") - F.max("opened_ms")).alias("settle_ms"),

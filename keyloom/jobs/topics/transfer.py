@@ -14,7 +14,7 @@ from keyloom.plans.skew import broadcast_if_small
 from keyloom.sources import broker, schemas
 from keyloom.sources.loads import split_by_offset
 from keyloom.sources.stored import StoredTable
-from keyloom.sources.tables import TEXT_TOPICS, read_records, read_table, table_path
+from keyloom.sources.tables import TEXT_TOPICS, read_records, read_table, read_topics, table_path
 from keyloom.sources.topics import (
     BROKER_SCHEME,
     FOLDER_SCHEME,
@@ -82,12 +82,14 @@ def run_mirror(spark: SparkSession, source: str, target: str, checkpoint: str) -
 def delivery_report(sent: DataFrame, received: DataFrame) -> DataFrame:
     """Per ``topic``: records ``sent`` and ``received``, and how many were ``lost`` or are ``extra``.
 
-    Records are compared in every column, so one that was altered counts as both.
+    Records are compared by place and a hash of the rest, so an altered one counts as both.
     """
-    both = sent.select("*", F.lit(True).alias("is_sent")).unionByName(
-        received.select("*", F.lit(False).alias("is_sent"))
+    content = F.xxhash64("ts", "msg_key", F.isnull("msg_key"), "msg_value").alias("content")
+    identity = ["topic", "partition_id", "log_offset", content]
+    both = sent.select(*identity, F.lit(True).alias("is_sent")).unionByName(
+        received.select(*identity, F.lit(False).alias("is_sent"))
     )
-    copies = both.groupBy(sent.columns).agg(
+    copies = both.groupBy(both.columns[:-1]).agg(
         F.count_if("is_sent").alias("sent"), F.count_if(~F.col("is_sent")).alias("received")
     )
     shortfall = F.col("sent") - F.col("received")
@@ -108,13 +110,12 @@ def live_broker_io(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_folder(spark, "delivery_check")
     transport = "broker" if broker.is_configured(spark) else "folder"
     prefix = BROKER_SCHEME if transport == "broker" else f"{work}/"
-    sent, received = [], []
+    received = []
     for name in TEXT_TOPICS:
         target, checkpoint = f"{prefix}{name}.delivery-check", f"{work}/checkpoints/{name}"
         mirrored = run_mirror(spark, table_path(data_dir, name), target, checkpoint)
-        sent.append(read_records(spark, data_dir, name).withColumn("topic", F.lit(name)))
         received.append(mirrored.withColumn("topic", F.lit(name)))
-    report = delivery_report(reduce(DataFrame.union, sent), reduce(DataFrame.union, received))
+    report = delivery_report(read_topics(spark, data_dir), reduce(DataFrame.union, received))
     return report.withColumn("transport", F.lit(transport))
 
 

@@ -26,6 +26,7 @@ from keyloom.plans.skew import lookup_join
 
 ship_with_tasks(__name__)
 
+_PEELINGS = 3
 _LEVELS_PER_PRUNING = 4
 
 
@@ -53,11 +54,32 @@ def connected_components(links: DataFrame) -> DataFrame:
 def hops_from(links: DataFrame, starts: DataFrame) -> DataFrame:
     """``node, hops`` for every node that a path reaches from the ``node`` column of ``starts``.
 
-    A breadth-first search. A neighbour of one level lies in that level, the last or the next, so
-    only two levels are checked for repeats, and links behind them are dropped as it goes.
+    A node with a single link lies one hop beyond its neighbour and on no other shortest path.
+    Such leaves, which are most of a hierarchy, are peeled off first and put back afterwards.
     """
-    arcs = materialize(_both_ways(links.distinct()))
-    levels = [materialize(starts.select("node", F.lit(0).alias("hops")).distinct())]
+    starts = materialize(starts.select("node", F.lit(0).alias("hops")).distinct())
+    arcs = materialize(_both_ways(links).distinct())
+    layers = []
+    for _ in range(_PEELINGS):
+        degrees = arcs.groupBy("a").agg(F.count("*").alias("links"), F.min("b").alias("b"))
+        leaves = degrees.where("links = 1").join(starts.selectExpr("node AS a"), "a", "left_anti")
+        layers.append(materialize(leaves.select("a", "b")))
+        arcs = materialize(arcs.join(_both_ways(layers[-1]), ["a", "b"], "left_anti"))
+
+    found = [materialize(_breadth_first(arcs, starts))]
+    for leaves in reversed(layers):
+        attached = lookup_join(leaves, _union(found).withColumnRenamed("node", "b"), ["b"])
+        found.append(materialize(attached.selectExpr("a AS node", "hops + 1 AS hops")))
+    return _union(found)
+
+
+def _breadth_first(arcs: DataFrame, starts: DataFrame) -> DataFrame:
+    """Search level by level.
+
+    A neighbour of one level lies in that level, the last or the next. So only two levels are
+    checked for repeats, and the links behind them are dropped as the search goes.
+    """
+    levels = [starts]
     while arcs.count() > 2 * settings.task_rows(arcs.sparkSession):
         for _ in range(_LEVELS_PER_PRUNING):
             if levels[-1].isEmpty():

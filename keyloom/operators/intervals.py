@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -46,13 +47,16 @@ def stays(rows: DataFrame, key: str, value: str) -> DataFrame:
     )
 
 
-def with_session_start(spans: DataFrame, groups: OrderedGroups, gap: timedelta) -> DataFrame:
+def with_session_start(
+    spans: DataFrame, key: str, gap: timedelta, ties: Sequence[str] = ()
+) -> DataFrame:
     """Add ``session_ts`` to spans of activity from ``first_ts`` to ``last_ts``.
 
-    ``groups`` orders each key's spans by their start. A span opens a session if it starts more
-    than ``gap`` after all earlier ones have ended.
+    A span opens a session if it starts more than ``gap`` after all earlier spans of its key
+    have ended. ``ties`` tell apart spans that start together.
     """
+    groups = OrderedGroups(spans, [key], ["first_ts", *ties, "last_ts"])
     reached = groups.settle(groups.scan(spans, _reached=max_before("last_ts")))
     quiet = F.unix_micros("first_ts") - F.unix_micros("_reached")
     opening = F.when(F.isnull("_reached") | (quiet > micros(gap)), F.col("first_ts"))
-    return groups.scan(reached, session_ts=latest(opening)).drop("_reached")
+    return groups.scan(reached, ties=["_reached"], session_ts=latest(opening)).drop("_reached")

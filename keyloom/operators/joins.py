@@ -25,12 +25,17 @@ def interval_join(
     reach = micros(window)
     cell = 2 * max(reach, 1)
     first_cell = floor_div(F.unix_micros(right_ts) - reach, cell)
+    if left.isStreaming:
+        # Spark can only forget rows by a watermark if the bound is stated on the times themselves.
+        is_near = F.col(left_ts).between(F.col(right_ts) - window, F.col(right_ts) + window)
+    else:
+        is_near = F.abs(F.unix_micros(left_ts) - F.unix_micros(right_ts)) <= reach
     return (
         left.withColumn("_cell", floor_div(F.unix_micros(left_ts), cell))
         .join(
             right.withColumn("_cell", F.explode(F.array(first_cell, first_cell + 1))), ["_cell", on]
         )
-        .where(F.col(left_ts).between(F.col(right_ts) - window, F.col(right_ts) + window))
+        .where(is_near)
         .drop("_cell")
     )
 

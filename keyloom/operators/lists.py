@@ -12,10 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.functions.arrays import count_at_most
 from keyloom.operators.records import TIME_ORDER, position
 from keyloom.plans.lineage import materialize
 from keyloom.plans.ordered import row_no, scan
+from keyloom.plans.search import with_count_at_most
 from keyloom.plans.skew import fan_out, salted_join
 
 
@@ -49,9 +49,15 @@ def gather(pairs: DataFrame, key: str, value: str, *aggregates: Column) -> DataF
     return lists.withColumns(parts).drop("_entries")
 
 
-def values_as_of(moment: Column) -> Column:
-    """The part of a gathered list that had been seen at a position, that position included."""
-    return F.slice("values", 1, count_at_most(F.col("firsts"), moment))
+def longest_list(lists: DataFrame) -> int:
+    """The most values that any gathered list has."""
+    return lists.agg(F.zeroifnull(F.max(F.array_size("values")))).first()[0]
+
+
+def lists_as_of(lists: DataFrame, moment: str, longest: int) -> DataFrame:
+    """Cut ``values`` to the ``list_size`` that had been seen up to the position in ``moment``."""
+    sized = with_count_at_most(lists, "list_size", "firsts", moment, longest)
+    return sized.withColumn("values", F.slice("values", 1, F.col("list_size")))
 
 
 def list_versions(lists: DataFrame, key: str, published: Column | None = None) -> DataFrame:
@@ -72,7 +78,8 @@ def list_versions(lists: DataFrame, key: str, published: Column | None = None) -
 
 def lists_after_each_record(rows: DataFrame, key: str, value: str) -> DataFrame:
     """Add to every record its key's ``values`` so far, and whether the record ``changed`` them."""
-    listed = salted_join(rows, gather(first_seen(rows, key, value), key, value), [key])
-    listed = listed.withColumn("values", values_as_of(position()))
-    newest = F.get("firsts", F.array_size("values") - 1)
-    return listed.withColumn("changed", newest == position()).drop("firsts")
+    lists = materialize(gather(first_seen(rows, key, value), key, value))
+    joined = salted_join(rows, lists, [key]).withColumn("_position", position())
+    changed = F.get("firsts", F.col("list_size") - 1) == F.col("_position")
+    listed = lists_as_of(joined, "_position", longest_list(lists))
+    return listed.select(*rows.columns, "values", changed.alias("changed"))

@@ -14,8 +14,10 @@ from copy import deepcopy
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from functools import partial, reduce
+from itertools import pairwise, repeat
 from typing import Any, NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,6 +65,14 @@ class Processor(ABC):
     def process(self, record: Record, state: dict[str, Any]) -> Iterable[tuple] | None:
         """Update ``state`` in place, and return or yield any output rows."""
 
+    def process_many(
+        self, key: str, values: list[str | None], micros: list[int], state: dict[str, Any]
+    ) -> Iterable[tuple]:
+        """Process consecutive records of one key. Override it to save a call per record."""
+        for record in map(Record, repeat(key), values, micros):
+            if rows := self.process(record, state):
+                yield from rows
+
 
 @dataclass(frozen=True)
 class Processed:
@@ -86,13 +96,13 @@ def process_in_order(
     )
     sliced = groups.label(records)
     passes = [_run_slice(sliced.where(F.col(BLOCK) == 0), states, processor)]
-    if groups.most_blocks == 1:
+    if groups.block_count == 1:
         return passes[0]
 
     rest = materialize(sliced.where(F.col(BLOCK) > 0).sortWithinPartitions(BLOCK))
     is_heavy = groups.is_heavy(records)
     carried = passes[0].states.where(is_heavy)
-    for block in range(1, groups.most_blocks):
+    for block in range(1, groups.block_count):
         passes.append(_run_slice(rest.where(F.col(BLOCK) == block), carried, processor))
         carried = passes[-1].states
     return Processed(
@@ -121,8 +131,14 @@ class _Fold(Processor):
         return {"records": 0, "result": deepcopy(self._start)}
 
     def process(self, record: Record, state: dict[str, Any]) -> None:
-        state["records"] += 1
-        state["result"] = self._step(state["result"], record.value)
+        self.process_many(record.key, [record.value], [record.micros], state)
+
+    def process_many(
+        self, key: str, values: list[str | None], micros: list[int], state: dict[str, Any]
+    ) -> Iterable[tuple]:
+        state["records"] += len(values)
+        state["result"] = reduce(self._step, values, state["result"])
+        return ()
 
 
 def _run_slice(records: DataFrame, states: DataFrame | None, processor: Processor) -> Processed:
@@ -159,13 +175,27 @@ def _feed(
     current, state = None, None
     for batch in batches:
         results = []
-        for key, value, at, saved in zip(*(column.to_pylist() for column in batch.columns)):
+        for key, saved, values, micros in _stretches(batch):
             if key != current:
                 if current is not None:
                     results.append((current, None, state))
                 current, state = key, saved or processor.initial_state()
-            if saved is None and (rows := processor.process(Record(key, value, at), state)):
-                results.extend((key, tuple(row), None) for row in rows)
+            for row in processor.process_many(key, values, micros, state):
+                results.append((key, tuple(row), None))
         yield packed(results)
     if current is not None:
         yield packed([(current, None, state)])
+
+
+def _stretches(batch: pa.RecordBatch) -> Iterator[tuple[str, dict | None, list, list]]:
+    """Each key of a sorted batch with its saved state, if that is here, and its records."""
+    keys = batch["msg_key"].to_numpy(zero_copy_only=False)
+    values = batch["msg_value"].to_numpy(zero_copy_only=False).tolist()
+    micros = batch["micros"].fill_null(0).to_numpy().tolist()
+    is_saved = batch["state"].is_valid().to_numpy(zero_copy_only=False).tolist()
+    saved = iter(batch["state"].drop_null().to_pylist())
+    changes = (np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist()
+    for start, end in pairwise([0, *changes, len(keys)]):
+        first = start + is_saved[start]
+        state = next(saved) if is_saved[start] else None
+        yield keys[start], state, values[first:end], micros[first:end]

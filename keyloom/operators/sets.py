@@ -7,9 +7,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyloom import settings
 from keyloom.plans.lineage import materialize
 from keyloom.plans.ordered import row_no, rows_left, scan
-from keyloom.plans.skew import lookup_join, salted_join
+from keyloom.plans.skew import lookup_join
+
+_SETS_PER_TASK = 256
 
 
 def similar_sets(members: DataFrame, key: str, member: str, threshold: float) -> DataFrame:
@@ -30,13 +33,14 @@ def similar_sets(members: DataFrame, key: str, member: str, threshold: float) ->
         return F.col(shared) * (least.numerator + least.denominator) >= sizes * least.numerator
 
     ranked = _rarest_first(members.select(F.col(key).alias("key"), F.col(member).alias("member")))
-    small = ranked.selectExpr("key AS small", "member", "size AS small_size", "rest AS small_rest")
-    large = ranked.selectExpr("key AS large", "member", "size AS large_size", "rest AS large_rest")
+    small, large = (
+        ranked.toDF("member", "sets", side, f"{side}_size", f"{side}_rest")
+        for side in ("small", "large")
+    )
     candidates = (
-        salted_join(
-            large.where(is_enough("large_rest", "large_size", "large_rest")),
+        _join_on_member(
             small.where(is_enough("small_rest", "small_size", "small_size")),
-            ["member"],
+            large.where(is_enough("large_rest", "large_size", "large_rest")),
         )
         .where(F.struct("small_size", "small") < F.struct("large_size", "large"))
         .where(is_enough("small_rest", "small_size", "large_size"))
@@ -59,6 +63,16 @@ def similar_sets(members: DataFrame, key: str, member: str, threshold: float) ->
     )
 
 
+def _join_on_member(small: DataFrame, large: DataFrame) -> DataFrame:
+    """The more sets a member is in, the more tasks share its pairs."""
+    width = settings.shuffle_width(small.sparkSession)
+    salts = F.least(F.ceil(F.col("sets") / _SETS_PER_TASK), F.lit(4 * width))
+    small = small.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    large = large.withColumn("salt", F.pmod(F.xxhash64("large"), salts))
+    on = ["member", "salt"]
+    return large.repartition(width, *on).join(small.repartition(width, *on), on)
+
+
 def _rarest_first(members: DataFrame) -> DataFrame:
     """Members that are in several sets, with the set's ``size`` and how many are left from there."""
     members = materialize(members)
@@ -66,5 +80,5 @@ def _rarest_first(members: DataFrame) -> DataFrame:
     counted = lookup_join(members, materialize(shared), ["member"], "left").fillna(1, "sets")
     ranked = scan(materialize(counted), ["key"], ["sets", "member"], no=row_no(), rest=rows_left())
     return materialize(
-        ranked.where("sets > 1").selectExpr("key", "member", "no + rest - 1 AS size", "rest")
+        ranked.where("sets > 1").selectExpr("member", "sets", "key", "no + rest - 1 size", "rest")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyloom.functions.times import slot
-from keyloom.operators.lists import values_as_of
+from keyloom.operators.lists import lists_as_of, longest_list
 from keyloom.operators.records import position
 from keyloom.operators.stream_time import resume_from
 from keyloom.plans.lineage import materialize
@@ -79,12 +79,11 @@ def time_order_ticks(
 
 def list_snapshots(lists: DataFrame, key: str, ticks: DataFrame) -> DataFrame:
     """Every gathered list as it stood at every tick: ``tick_ts``, the key and ``values``."""
+    lists = materialize(lists)
     repeated = fan_out(lists, [key], "tick_no", F.lit(1), F.lit(ticks.count()), chunk=32)
-    return (
-        repeated.join(broadcast_if_small(ticks), "tick_no")
-        .where(F.get("firsts", 0) <= F.col("tick"))
-        .select(F.col("tick.ts").alias("tick_ts"), key, values_as_of(F.col("tick")).alias("values"))
-    )
+    begun = repeated.join(broadcast_if_small(ticks), "tick_no").where("firsts[0] <= tick")
+    listed = lists_as_of(begun, "tick", longest_list(lists))
+    return listed.select(F.col("tick.ts").alias("tick_ts"), key, "values")
 
 
 def _partition_ticks(

@@ -9,7 +9,7 @@ is exactly that of the plain window, which is also what is planned when no group
 from __future__ import annotations
 
 import json
-import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from keyloom.functions.arrays import narrow_search
 from keyloom.plans.lineage import materialize
-from keyloom.plans.skew import find_heavy_groups, may_be_heavy, plain_value
+from keyloom.plans.search import with_count_at_most
+from keyloom.plans.skew import HeavyGroup, find_heavy_groups, may_be_heavy, plain_value
 
 BLOCK = "_block"
 
@@ -113,43 +113,34 @@ class OrderedGroups:
         self.keys = list(keys)
         self.order = list(order)
         self._heavy = find_heavy_groups(rows, keys, order, rate=rate, least_rows=least_rows)
-        self._cuts: list[tuple] = []
-        self._block_at_cut: list[int] = []
-        for group in sorted(self._heavy, key=lambda group: group.key):
-            step = math.ceil(len(group.sample) / math.ceil(group.shares * blocks_per_share))
-            starts = [(None,) * len(order), *group.sample[step::step]]
-            self._cuts += [group.key + start for start in starts]
-            self._block_at_cut += range(len(starts))
+        self._cuts = _choose_cuts(self._heavy, blocks_per_share)
 
     @property
-    def most_blocks(self) -> int:
-        """Number of blocks of the heaviest group."""
-        return max(self._block_at_cut, default=0) + 1
+    def block_count(self) -> int:
+        """Number of blocks that a heavy group can have."""
+        return len(self._cuts) + 1
 
     def is_heavy(self, rows: DataFrame) -> Column:
         """A filter that keeps every group with several blocks, and only whole groups."""
         return may_be_heavy(rows, self.keys, self._heavy)
 
     def label(self, rows: DataFrame) -> DataFrame:
-        """Add the block of each row within its group, from 0."""
-        if self.most_blocks == 1:
+        """Add the block of each row. It never falls along a group, and is 0 outside heavy ones."""
+        if not self._cuts:
             return rows.withColumn(BLOCK, F.lit(0))
-        names = self.keys + self.order
-        place = F.struct(*(plain_value(rows, name).alias(name) for name in names))
-        rows = rows.withColumns({"_place": F.when(self.is_heavy(rows), place), BLOCK: F.lit(0)})
-        cuts = _literal(
-            [dict(zip(names, cut)) for cut in self._cuts], ArrayType(rows.schema["_place"].dataType)
-        )
-        # One projection per step keeps the binary search inside generated code.
-        for bit in reversed(range(len(self._cuts).bit_length())):
-            found = narrow_search(cuts, F.col("_place"), F.col(BLOCK), 1 << bit)
-            rows = rows.withColumn(BLOCK, found)
-        block = F.get(_literal(self._block_at_cut, "array<int>"), F.col(BLOCK) - 1)
-        return rows.withColumn(BLOCK, F.coalesce(block, F.lit(0))).drop("_place")
+        if len(self._cuts[0]) == 1:
+            place, cuts = plain_value(rows, self.order[0]), [cut[0] for cut in self._cuts]
+        else:
+            place = F.struct(*(plain_value(rows, name).alias(name) for name in self.order))
+            cuts = [dict(zip(self.order, cut)) for cut in self._cuts]
+        rows = rows.withColumn("_place", F.when(self.is_heavy(rows), place))
+        array_type = ArrayType(rows.schema["_place"].dataType)
+        rows = rows.withColumn("_cuts", F.from_json(F.lit(json.dumps(cuts)), array_type))
+        return with_count_at_most(rows, BLOCK, "_cuts", "_place", len(cuts)).drop("_cuts", "_place")
 
     def settle(self, rows: DataFrame) -> DataFrame:
         """Store costly rows ahead of a scan that would otherwise compute them twice."""
-        return rows if self.most_blocks == 1 else materialize(rows)
+        return materialize(rows) if self._cuts else rows
 
     def scan(
         self,
@@ -164,7 +155,7 @@ class OrderedGroups:
         ``within`` names further keys that divide each group, and ``ties`` further order columns.
         """
         keys, order = [*self.keys, *within], [*self.order, *ties]
-        if self.most_blocks == 1:
+        if not self._cuts:
             return rows.withColumns(_windows(outputs, keys, order))
 
         blocks = self.label(rows)
@@ -189,8 +180,24 @@ def scan(
     return OrderedGroups(rows, keys, order).scan(rows, **outputs)
 
 
-def _literal(values: list, schema: ArrayType | str) -> Column:
-    return F.from_json(F.lit(json.dumps(values)), schema)
+def _choose_cuts(heavy: list[HeavyGroup], blocks_per_share: int) -> list[tuple]:
+    """Walk all samples in order, and cut wherever some group's block is full.
+
+    The first order column alone is much cheaper to compare, and is enough unless it has long ties.
+    """
+    if not heavy:
+        return []
+    size = max(1, round(len(heavy[0].sample) / heavy[0].shares / blocks_per_share))
+    samples = sorted((place, no) for no, group in enumerate(heavy) for place in group.sample)
+    if max(Counter((place[0], no) for place, no in samples).values()) <= size:
+        samples = [(place[:1], no) for place, no in samples]
+    cuts, filled = [], Counter()
+    for place, no in samples:
+        if filled[no] >= size and place not in cuts[-1:]:
+            cuts.append(place)
+            filled.clear()
+        filled[no] += 1
+    return cuts
 
 
 def _frame(keys: list[str], order: list[str], ahead: bool, with_own_row: bool) -> WindowSpec:

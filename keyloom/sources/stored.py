@@ -155,7 +155,9 @@ class KeyedTable:
         """
         segments = self._versions.live_segments(before)
         rows = self._versions.read_numbered(segments)
-        if matching is not None and segments:
+        if matching is not None and matching.columns == self.keys:
+            rows = rows.join(matching, self.keys, "left_semi")
+        elif matching is not None and segments:
             rows = lookup_join(rows, matching, matching.columns, "left_semi")
         if len(segments) > 1:
             newest_first = Window.partitionBy(self.keys).orderBy(F.desc(SEGMENT_NO))
