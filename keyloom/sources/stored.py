@@ -175,7 +175,7 @@ class KeyedTable:
 
         Nothing happens if that write was made already. Returns the rows as stored.
         """
-        if len(self._versions.live_segments()) >= COMPACT_AFTER:
+        if len(self._versions.live_segments()) >= COMPACT_AFTER and not self.has(write_id):
             self.replace(self.read())
         flagged = rows.withColumn(DELETED, F.lit(False) if delete is None else delete)
         return self._versions.append(flagged, write_id).where(~F.col(DELETED)).drop(DELETED)
