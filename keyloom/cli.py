@@ -92,4 +92,4 @@ def _add_option(options: argparse.ArgumentParser, parameter: inspect.Parameter)
     if parameter.default is inspect.Parameter.empty:
         options.add_argument(flag, type=parse, required=True)
     else:
-        options.add_argument(flag, type=parse, default=parameter.default, help="default: %(default)s")
+        options.add_argument(flag, type=parse, default=parameter.default, help="(%(default)s)")

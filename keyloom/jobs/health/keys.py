@@ -11,7 +11,7 @@ from keyloom.sources.tables import ID_TOPICS, read_topics
 
 
 def heaviest_keys(records: DataFrame, swapped_topics: Sequence[str], top: int) -> DataFrame:
-    """The heaviest keys per ``topic``, and for topics that get re-keyed also the heaviest values."""
+    """The heaviest keys per ``topic``, and the heaviest values of those that get re-keyed."""
     value = F.when(F.col("topic").isin(*swapped_topics), F.col("msg_value"))
     sides = F.stack(F.lit(2), F.lit("key"), F.col("msg_key"), F.lit("value"), value)
     # Spark keeps only the top rows of each task before it shuffles for a filtered row number.
@@ -36,7 +36,7 @@ def hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def straying_keys(records: DataFrame) -> DataFrame:
-    """Keys with records in several partitions of a ``topic``, which breaks their order and state."""
+    """Keys that lie in several partitions of a ``topic``, which breaks their order and state."""
     main = F.min(F.struct((-F.col("count")).alias("fewest"), "partition_id"))
     return (
         records.where("msg_key IS NOT NULL")

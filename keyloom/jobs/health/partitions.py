@@ -51,7 +51,7 @@ def topic_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lateness_by_topic(records: DataFrame) -> DataFrame:
-    """Per ``topic``, estimated quantiles of how many milliseconds records lag behind stream time."""
+    """Per ``topic``, estimated quantiles of how far records lag behind stream time."""
     quantiles = F.percentile_approx(
         floor_div(lateness_micros(), 1000), [n / 1000 for n in _PER_MILLES], _RANK_ACCURACY
     )

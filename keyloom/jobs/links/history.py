@@ -78,7 +78,7 @@ def run_late_backfill(
         recovered = traced_pairs(late_owners, lkcs, window).unionByName(
             traced_pairs(owners, late_lkcs, window)
         )
-        new = recovered.distinct().join(table.read(), _PAIR_ID, "left_anti")
+        new = table.unknown(recovered.distinct(), _PAIR_ID)
         table.append(new.withColumn("link", link_text("lkc", "org")))
     return table.read()
 

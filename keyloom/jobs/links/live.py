@@ -16,6 +16,7 @@ from keyloom.plans.skew import lookup_join
 from keyloom.sources.stored import KeyedTable
 from keyloom.sources.topics import (
     RECORD_FIELDS,
+    count_partitions,
     from_text_topic,
     open_topic,
     stream_records,
@@ -23,7 +24,8 @@ from keyloom.sources.topics import (
 )
 from keyloom.sources.workspace import work_folder
 from keyloom.streaming.joins import LiveJoin, UnmatchedRecords, two_sided
-from keyloom.streaming.runner import run_steps, state_path
+from keyloom.streaming.runner import run_steps
+from keyloom.streaming.state import keyed_state
 
 
 def run_two_hop_join(
@@ -34,23 +36,25 @@ def run_two_hop_join(
     checkpoint: str,
     window: timedelta = JOIN_WINDOW,
     lateness: timedelta = ALLOWED_LATENESS,
-    partitions: int = 1,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Link orgs to lkcs where both were announced for the same env within ``window``.
 
     Every pair is appended to ``target`` under its env. A record more than ``lateness`` behind
-    its own partition is left out; the backfill job recovers its pairs. If some partitions may
-    start sending later than others, give the number of ``partitions`` per topic, so that records
-    are held for them. Returns all pairs so far.
+    its own partition is left out; the backfill job recovers its pairs. Records are held until
+    all ``partitions`` of the other topic have moved on; by default, all that it has at the start.
+    Returns all pairs so far.
     """
-    join = LiveJoin(spark, checkpoint, window, lateness, partitions=partitions)
+    records = _by_env(spark, org_source, lkc_source)
+    sizes = tuple(partitions or count_partitions(spark, at) for at in (org_source, lkc_source))
+    join = LiveJoin(spark, checkpoint, window, lateness, partitions=sizes)
     topic = open_topic(spark, target, "ts timestamp")
 
     def step(batch: DataFrame, write_id: str) -> None:
         link = link_text("right_value", "left_value")
         topic.publish(to_text_topic(join.pairs(batch, write_id), "key", link), write_id)
 
-    run_steps(_by_env(spark, org_source, lkc_source), step, checkpoint)
+    run_steps(records, step, checkpoint)
     return from_text_topic(topic.read(), "env", "link")
 
 
@@ -77,7 +81,7 @@ def run_org_to_lkc_index(
     """
     join = LiveJoin(spark, checkpoint, window, lateness, drop_late=False)
     schema = "org string, lkc string, first timestamp, pairs bigint"
-    links = KeyedTable(spark, state_path(checkpoint, "links"), schema, ["org", "lkc"])
+    links = keyed_state(spark, checkpoint, "links", schema, ["org", "lkc"])
     topic = open_topic(spark, target, "lkcs array<string>, pairs bigint")
 
     def step(batch: DataFrame, write_id: str) -> None:
@@ -87,7 +91,8 @@ def run_org_to_lkc_index(
             .agg(F.min("ts").alias("first"), F.count("*").alias("pairs"))
         )
         changed = links.merge(new, write_id, first=F.min("first"), pairs=F.sum("pairs"))
-        lists = gather(links.read_groups(changed, "org"), "org", "lkc", F.sum("pairs").alias("pairs"))
+        touched = links.read_groups(changed, "org")
+        lists = gather(touched, "org", "lkc", F.sum("pairs").alias("pairs"))
         lists = lists.withColumnRenamed("values", "lkcs")
         topic.publish(to_text_topic(lists, "org", list_text("lkcs")), write_id)
 
@@ -151,15 +156,15 @@ def run_lkc_owners(
     for. Records may arrive in any order, and the two inputs in any mix.
     """
     latest = f"env string, last {POSITION_TYPE}, org string"
-    owners = KeyedTable(spark, state_path(checkpoint, "owners"), latest, ["env"])
+    owners = keyed_state(spark, checkpoint, "owners", latest, ["env"])
     lkcs = KeyedTable(spark, target, f"lkc string, {latest}", ["lkc"])
 
     def step(batch: DataFrame, write_id: str) -> None:
         claims = batch.where("is_left").withColumnRenamed("value", "org")
         claimed = owners.merge(last_seen(claims, ["env"], "org"), write_id, **keep_last("org"))
         announced = batch.where("NOT is_left").withColumnRenamed("value", "lkc")
-        in_claimed_envs = lookup_join(lkcs.read(write_id), claimed.select("env"), ["env"])
-        stored = lkcs.read(write_id, matching=announced.select("lkc").distinct())
+        in_claimed_envs = lookup_join(lkcs.read(before=write_id), claimed.select("env"), ["env"])
+        stored = lkcs.read(before=write_id, matching=announced.select("lkc").distinct())
         candidates = announced.unionByName(
             stored.unionByName(in_claimed_envs).select("lkc", "env", "last.*"),
             allowMissingColumns=True,

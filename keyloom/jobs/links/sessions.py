@@ -16,7 +16,8 @@ from keyloom.sources.stored import StoredTable
 from keyloom.sources.tables import table_path
 from keyloom.sources.topics import stream_records
 from keyloom.sources.workspace import work_folder
-from keyloom.streaming.runner import run_steps, state_path
+from keyloom.streaming.runner import run_steps
+from keyloom.streaming.state import state_table
 
 _SPAN = "first_ts timestamp, last_ts timestamp, records bigint"
 
@@ -43,9 +44,11 @@ def run_org_sessions(
 
     def step(batch: DataFrame, write_id: str) -> None:
         stretches = batch.groupBy("org", "env", slot("ts", gap).alias("stretch")).agg(
-            F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("records")
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.count("*").alias("records"),
         )
-        spans = materialize(stretches.drop("stretch").unionByName(still_open.read(write_id)))
+        spans = materialize(stretches.drop("stretch").unionByName(still_open.read(before=write_id)))
         per_env = materialize(
             with_session_start(spans, "org", gap, ties=["env"])
             .groupBy("org", F.col("session_ts").alias("first_ts"), "env")
@@ -63,7 +66,7 @@ def run_org_sessions(
 
 def open_sessions(spark: SparkSession, checkpoint: str) -> StoredTable:
     """The state of the job: a row per open session and env, with the session's ``first_ts``."""
-    return StoredTable(spark, state_path(checkpoint, "open"), f"org string, env string, {_SPAN}")
+    return state_table(spark, checkpoint, "open", f"org string, env string, {_SPAN}")
 
 
 def org_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,12 @@ from keyloom.sources import schemas
 from keyloom.sources.stored import KeyedTable, StoredTable
 from keyloom.sources.tables import stream_table, table_path
 from keyloom.sources.workspace import work_folder
-from keyloom.streaming.runner import run_steps, state_path
+from keyloom.streaming.runner import run_steps
+from keyloom.streaming.state import state_table
 
 _ALERT_START = r"\A(?:WARN|ERROR|FATAL)\t"
 _SOURCE = "group_id string, level string, logger string"
+_SOURCE_AND_RUN = f"{_SOURCE}, run_id bigint"
 
 
 def run_alert_counts(spark: SparkSession, source: str, target: str, checkpoint: str) -> DataFrame:
@@ -24,24 +26,26 @@ def run_alert_counts(spark: SparkSession, source: str, target: str, checkpoint:
     """
     keys = ["group_id", "level", "logger"]
     counts = KeyedTable(spark, target, f"{_SOURCE}, event_count bigint, run_count bigint", keys)
-    seen = StoredTable(
-        spark, state_path(checkpoint, "alerts"), f"{_SOURCE}, run_id bigint, line_no bigint"
-    )
-    totals = {"event_count": F.sum("event_count"), "run_count": F.sum("run_count")}
+    seen_lines = state_table(spark, checkpoint, "lines", f"{_SOURCE_AND_RUN}, line_no bigint")
+    seen_runs = state_table(spark, checkpoint, "runs", _SOURCE_AND_RUN)
 
-    def step(batch: DataFrame, write_id: str) -> None:
+    def remember(seen: StoredTable, rows: DataFrame, write_id: str) -> DataFrame:
         seen.compact()
-        earlier = seen.read(before=write_id)
-        new = seen.append(batch.distinct().join(earlier, ["run_id", "line_no"], "anti"), write_id)
-        known_runs = earlier.select(*keys, "run_id", F.lit(0).alias("run_count")).distinct()
+        distinct = rows.select(seen.schema.names).distinct()
+        return seen.append(seen.unknown(distinct, distinct.columns, before=write_id), write_id)
+
+    def step(batch: DataFrame, write_id: str) -> None:
+        new_lines = remember(seen_lines, batch, write_id)
+        new_runs = remember(seen_runs, new_lines, write_id)
         increases = (
-            new.groupBy(*keys, "run_id")
-            .agg(F.count("*").alias("event_count"))
-            .join(known_runs, [*keys, "run_id"], "left")
-            .fillna(1, "run_count")
+            new_lines.unionByName(new_runs, allowMissingColumns=True)
             .groupBy(keys)
-            .agg(*(total.alias(name) for name, total in totals.items()))
+            .agg(
+                F.count("line_no").alias("event_count"),
+                F.count_if(F.isnull("line_no")).alias("run_count"),
+            )
         )
+        totals = {name: F.sum(name) for name in ("event_count", "run_count")}
         counts.merge(increases, write_id, **totals)
 
     lines = stream_table(spark, source, schemas.LOG_LINES)
@@ -50,7 +54,7 @@ def run_alert_counts(spark: SparkSession, source: str, target: str, checkpoint:
         .where(layout.is_header())
         .withColumn("group_id", F.coalesce(layout.group_id(), F.lit("")))
     )
-    run_steps(alerts.select(seen.schema.names), step, checkpoint)
+    run_steps(alerts.select(seen_lines.schema.names), step, checkpoint)
     return counts.read()
 
 

@@ -38,14 +38,15 @@ def profile_runs(log: ClientLog) -> DataFrame:
     events = materialize(log.group_events(SUBSCRIBE, REVOKE, POSITION, STATE_CHANGE))
     pauses = measure_pauses(log, events).select("run_id", "topic", "pause_ms")
     headers = layout.split_headers(log.lines).where(layout.is_header())
-    first_protocol = F.min_by(F.col("protocol") == "classic", F.when(is_kind(SUBSCRIBE), F.col("line_no")))
+    subscribe_line = F.when(is_kind(SUBSCRIBE), F.col("line_no"))
+    is_classic = F.min_by(F.col("protocol") == "classic", subscribe_line)
     return (
         events.unionByName(pauses, allowMissingColumns=True)
         .unionByName(headers.select("run_id", "line_no", "level").distinct(), True)
         .groupBy("run_id")
         .agg(
-            F.when(first_protocol, "classic")
-            .when(~first_protocol, "consumer")
+            F.when(is_classic, "classic")
+            .when(~is_classic, "consumer")
             .otherwise("unknown")
             .alias("protocol"),
             F.count("level").alias("events"),
@@ -98,7 +99,10 @@ def _measures(profiles: DataFrame) -> DataFrame:
     count that the protocol's overall rate would give.
     """
     rates = profiles.groupBy("protocol").agg(
-        *(F.try_divide(F.sum(name), F.sum(per)).alias(f"{name}_rate") for name, per in _COUNTS.items())
+        *(
+            F.try_divide(F.sum(name), F.sum(per)).alias(f"{name}_rate")
+            for name, per in _COUNTS.items()
+        )
     )
 
     def steadied(count: Column) -> Column:

@@ -29,7 +29,7 @@ def partition_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ownership_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Partitions assigned while another member still held them: records may have been read twice."""
+    """Partitions assigned while another member held them: records may have been read twice."""
     log = ClientLog.in_folder(spark, data_dir)
     handovers = per_partition(log.group_events(ASSIGN, REVOKE))
     return (

@@ -21,7 +21,7 @@ def member_state_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offset_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each partition's committed offset moved in a run, which shows skewed and idle ones."""
+    """How far each partition's committed offset moved in a run; shows skewed and idle ones."""
     return (
         per_partition(ClientLog.in_folder(spark, data_dir).group_events(POSITION))
         .groupBy("run_id", *PARTITION)
@@ -35,7 +35,7 @@ def offset_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offset_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where a partition was resumed below its previous position, so that records were read again."""
+    """Where a partition was resumed below its previous position, and records were read again."""
     log = ClientLog.in_folder(spark, data_dir)
     positions = per_partition(log.group_events(POSITION))
     return (

@@ -39,10 +39,13 @@ matched AS (
     FROM events
 ),
 kinds AS (
-    SELECT run_id, line_no, elapsed_ms, change.state, try_cast(pos.committed AS BIGINT) AS committed,
+    SELECT run_id, line_no, elapsed_ms, change.state,
+        try_cast(pos.committed AS BIGINT) AS committed,
         CASE WHEN starts_with(body, 'Subscribed to topic(s): ') THEN 'subscribe'
-             WHEN starts_with(body, 'Adding newly assigned partitions: ') OR reconciles THEN 'assign'
-             WHEN regexp_matches(body, '^Revok(e|ing) previously assigned partitions ') THEN 'revoke'
+             WHEN starts_with(body, 'Adding newly assigned partitions: ') OR reconciles
+                 THEN 'assign'
+             WHEN regexp_matches(body, '^Revok(e|ing) previously assigned partitions ')
+                 THEN 'revoke'
              WHEN change.state <> '' THEN 'change' WHEN pos.item <> '' THEN 'position' END AS kind,
         CASE WHEN contains(logger, 'Classic') THEN 'classic' ELSE 'consumer' END AS protocol,
         CASE WHEN reconciles THEN regexp_extract(member_line, '[^ ]+$')

@@ -62,7 +62,7 @@ def run_log_templates(spark: SparkSession, source: str, target: str, load_id: st
     known = StoredTable(spark, f"{target}/known", "logger string, level string, template string")
     with scratch_scope():
         templates = learn_templates(read_log_lines(spark, source))
-        new = known.append(templates.join(known.read(before=load_id), _KEY, "anti"), load_id)
+        new = known.append(known.unknown(templates, _KEY, before=load_id), load_id)
         share = F.col("event_count") / templates.agg(F.sum("event_count")).first()[0]
         report = templates.join(new.withColumn("new", F.lit(True)), _KEY, "left").select(
             *_KEY,
@@ -102,9 +102,8 @@ def _mask_variable_words(shapes: DataFrame) -> DataFrame:
     ).select("shape", "event_count", "fingerprint", F.posexplode("tokens").alias("place", "word"))
     # Taking a word's own hash out of the fingerprint leaves the hash of everything around it.
     slot = F.col("fingerprint").bitwiseXOR(F.xxhash64("place", "word"))
-    words = materialize(
-        placed.where(F.col("word").rlike(r"\p{L}|<\*>")).withColumn("slot", slot).drop("fingerprint")
-    )
+    words = placed.where(F.col("word").rlike(r"\p{L}|<\*>"))
+    words = materialize(words.withColumn("slot", slot).drop("fingerprint"))
 
     open_slots = (
         words.where("place > 0")

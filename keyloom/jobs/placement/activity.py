@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom import settings
 from keyloom.functions.times import utc_day
 from keyloom.operators.records import complete
 from keyloom.plans.lineage import scratch_scope
@@ -27,11 +28,19 @@ def run_active_orgs(spark: SparkSession, source: str, target: str, load_id: str)
     summaries = KeyedTable(spark, target, "active_day date, orgs binary", ["active_day"])
     records = complete(read_table(spark, source, schemas.TEXT_RECORDS), "org", "pkc")
     # The sketch skips empty text, so it is given hashes: the empty id is an id too.
-    daily = records.groupBy(utc_day("ts").alias("active_day")).agg(
-        F.theta_sketch_agg(F.xxhash64("org"), _SKETCH_BITS).alias("orgs")
+    sketch = F.theta_sketch_agg(F.xxhash64("org"), _SKETCH_BITS)
+    union = F.theta_union_agg("orgs", _SKETCH_BITS)
+    # Merged in two steps, so that no task receives a day's sketches from all the others.
+    lot = F.spark_partition_id() % settings.shuffle_width(spark)
+    daily = (
+        records.select("org", utc_day("ts").alias("active_day"), lot.alias("lot"))
+        .groupBy("active_day", "lot")
+        .agg(sketch.alias("orgs"))
+        .groupBy("active_day")
+        .agg(union.alias("orgs"))
     )
     with scratch_scope():
-        summaries.merge(daily, load_id, orgs=F.theta_union_agg("orgs", _SKETCH_BITS))
+        summaries.merge(daily, load_id, orgs=union)
     return daily_and_weekly_orgs(summaries.read())
 
 

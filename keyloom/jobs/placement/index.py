@@ -24,10 +24,10 @@ from keyloom.sources.stored import KeyedTable, StoredTable
 from keyloom.sources.tables import read_records, read_table, table_path
 from keyloom.sources.topics import from_text_topic, open_topic, stream_records, to_text_topic
 from keyloom.sources.workspace import work_folder
-from keyloom.streaming.runner import run_steps, state_path
+from keyloom.streaming.runner import run_steps
+from keyloom.streaming.state import keyed_state, state_table
 
 _PAIR_SCHEMA = f"pkc string, org string, first {POSITION_TYPE}, last_ts timestamp, records bigint"
-_RESCALED = "rescaled-to-"
 
 
 def run_inverted_index(
@@ -43,7 +43,7 @@ def run_inverted_index(
     topic = open_topic(spark, target, "records bigint")
     width = {settings.SHUFFLE_PARTITIONS: parallelism or settings.shuffle_width(spark)}
     if parallelism is not None:
-        _rescale(pairs, parallelism)
+        _rescale(pairs, state_table(spark, checkpoint, "width", "tasks int"), parallelism)
 
     def step(batch: DataFrame, write_id: str) -> None:
         # A checkpoint holds a micro-batch's session to the width of the very first start.
@@ -87,9 +87,8 @@ def run_index_snapshots(
     Micro-batches must follow each other in time order. Returns all snapshots published so far.
     """
     pairs = saved_pairs(spark, checkpoint)
-    ticked = StoredTable(
-        spark, state_path(checkpoint, "ticks"), f"slot bigint, tick_no bigint, tick {POSITION_TYPE}"
-    )
+    tick_schema = f"slot bigint, tick_no bigint, tick {POSITION_TYPE}"
+    ticked = state_table(spark, checkpoint, "ticks", tick_schema)
     topic = open_topic(spark, target, "tick_ts timestamp")
 
     def step(batch: DataFrame, write_id: str) -> None:
@@ -151,7 +150,7 @@ def inverted_index_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_pairs(spark: SparkSession, checkpoint: str) -> KeyedTable:
     """The state of the streaming index jobs: one row per pkc and org."""
-    return KeyedTable(spark, state_path(checkpoint, "pairs"), _PAIR_SCHEMA, ["pkc", "org"])
+    return keyed_state(spark, checkpoint, "pairs", _PAIR_SCHEMA, ["pkc", "org"])
 
 
 def _pairs(records: DataFrame) -> DataFrame:
@@ -167,10 +166,9 @@ def _merge_pairs(pairs: KeyedTable, records: DataFrame, write_id: str) -> DataFr
     return pairs.merge(_pairs(records), write_id, **_pair_aggregates())
 
 
-def _rescale(pairs: KeyedTable, parallelism: int) -> None:
-    """Rewrite the saved pairs as that many parts, unless the last rescaling did just that."""
-    writes = pairs.write_ids()
-    label = f"{_RESCALED}{parallelism}-"
-    rescalings = [write_id for write_id in writes if write_id.startswith(_RESCALED)]
-    if not (rescalings and rescalings[-1].startswith(label)):
-        pairs.replace(pairs.read().repartition(parallelism, *pairs.keys), f"{label}{len(writes)}")
+def _rescale(pairs: KeyedTable, last_width: StoredTable, parallelism: int) -> None:
+    """Rewrite the saved pairs as that many parts, unless the last start was just as wide."""
+    if last_width.read().first() != (parallelism,):
+        if pairs.write_ids():
+            pairs.replace(pairs.read().repartition(parallelism, *pairs.keys))
+        last_width.replace(last_width.spark.sql("SELECT :tasks AS tasks", {"tasks": parallelism}))

@@ -21,10 +21,13 @@ from keyloom.sources.tables import read_records, table_path
 from keyloom.sources.topics import stream_records
 from keyloom.sources.workspace import work_folder
 from keyloom.streaming.processing import process_stream
-from keyloom.streaming.runner import run_steps, state_path
+from keyloom.streaming.runner import run_steps
+from keyloom.streaming.state import keyed_state
 
 ship_with_tasks(__name__)
 
+_LIST_SCHEMA = "pkc string, org_ids array<string>, org_count bigint"
+
 
 def run_current_index(spark: SparkSession, source: str, target: str, checkpoint: str) -> DataFrame:
     """Keep a table of the orgs that are on each pkc now, going by each org's latest record.
@@ -33,8 +36,8 @@ def run_current_index(spark: SparkSession, source: str, target: str, checkpoint:
     those that are left empty. Records may arrive in any order.
     """
     schema = f"org string, last {POSITION_TYPE}, pkc string"
-    placements = KeyedTable(spark, state_path(checkpoint, "placements"), schema, ["org"])
-    index = KeyedTable(spark, target, "pkc string, org_ids array<string>, org_count bigint", ["pkc"])
+    placements = keyed_state(spark, checkpoint, "placements", schema, ["org"])
+    index = KeyedTable(spark, target, _LIST_SCHEMA, ["pkc"])
 
     def step(batch: DataFrame, write_id: str) -> None:
         now = placements.merge(last_seen(batch, ["org"], "pkc"), write_id, **keep_last("pkc"))

@@ -14,7 +14,7 @@ from keyloom.sources.tables import read_records
 
 
 def similar_pkcs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pairs of pkcs that share at least half of their orgs, like a cluster and its successor."""
+    """All pairs of pkcs that share at least half their orgs, like a cluster and its successor."""
     pairs = similar_sets(_placements(spark, data_dir), "pkc", "org", threshold=0.5)
     return pairs.toDF("pkc_a", "pkc_b", "shared_orgs", "similarity")
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyloom.functions.times import utc_day
-from keyloom.jobs.topics.wire import RECORD_ID, not_yet_in
+from keyloom.jobs.topics.wire import RECORD_ID
 from keyloom.plans.lineage import materialize
 from keyloom.plans.ordered import OrderedGroups, max_before, min_after
 from keyloom.plans.skew import broadcast_if_small
@@ -21,6 +21,7 @@ from keyloom.streaming.runner import run_steps
 
 _PARTITION = ["topic", "partition_id"]
 _READER = ["group_id", *_PARTITION]
+_DELIVERY = ["group_id", *RECORD_ID]
 
 
 def run_group_delivery(
@@ -41,14 +42,18 @@ def run_group_delivery(
     positions = saved_positions(spark, target)
 
     def step(batch: DataFrame, write_id: str) -> None:
+        saved = positions.read(before=write_id).withColumnRenamed("next_offset", "saved_offset")
         due = (
             batch.join(readers, "topic")
             .join(starts, _READER, "left")
             .where("next_offset IS NULL OR log_offset >= next_offset")
+            .join(broadcast_if_small(saved), _READER, "left")
             .distinct()
         )
-        new = not_yet_in(delivered, due, ["group_id", *RECORD_ID], write_id)
-        sent = delivered.append(new, write_id)
+        # Only a record below the saved position can be a copy of one that was delivered.
+        is_behind = F.coalesce(F.col("log_offset") < F.col("saved_offset"), F.lit(False))
+        stragglers = delivered.unknown(due.where(is_behind), _DELIVERY, before=write_id, time="ts")
+        sent = delivered.append(due.where(~is_behind).unionByName(stragglers), write_id)
         reached = sent.groupBy(_READER).agg((F.max("log_offset") + 1).alias("next_offset"))
         positions.merge(reached, write_id, next_offset=F.max("next_offset"))
 
@@ -74,8 +79,8 @@ def daily_backlog(records: DataFrame, commits: DataFrame) -> DataFrame:
     """Each group's position and backlog per partition, at the end of every day with a commit.
 
     Offsets have gaps, so the backlog has to be counted. The day-end positions of all groups cut
-    a partition into stretches, and the records are counted once, per stretch and day. What
-    follows is as large as partitions, groups and days make it, whatever the number of records.
+    a partition into stretches, and the records are counted once, per stretch and day. A backlog
+    is then a running sum of stretches, in a table whose size no longer depends on the records.
     """
     day_ends = materialize(
         commits.groupBy(*_READER, utc_day("commit_ts").alias("lag_day")).agg(_last_committed())
@@ -92,20 +97,24 @@ def daily_backlog(records: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
     days = [row.lag_day for row in day_ends.select("lag_day").distinct().collect()]
+    each_day = F.explode(F.lit(days).cast("array<date>"))
     so_far = Window.partitionBy(_READER).orderBy("lag_day")
     positions = (
         stretches.select(_PARTITION)
         .distinct()
         .join(_subscriptions(day_ends), "topic")
-        .withColumn("lag_day", F.explode(F.lit(days).cast("array<date>")))
+        .withColumn("lag_day", each_day)
         .join(day_ends, [*_READER, "lag_day"], "left")
         .withColumn("next_offset", F.last("next_offset", ignorenulls=True).over(so_far))
     )
-    is_unread = F.expr("record_day <= lag_day AND (next_offset IS NULL OR stretch >= next_offset)")
+    arrived = stretches.withColumn("lag_day", each_day).where("record_day <= lag_day")
+    from_the_end = Window.partitionBy(*_PARTITION, "lag_day").orderBy(F.desc_nulls_last("stretch"))
     return (
-        positions.join(stretches, _PARTITION)
-        .groupBy(*_READER, "lag_day", "next_offset")
-        .agg(F.sum(F.when(is_unread, F.col("count")).otherwise(0)).alias("backlog"))
+        positions.withColumn("stretch", F.col("next_offset"))
+        .unionByName(arrived, allowMissingColumns=True)
+        .withColumn("backlog", F.zeroifnull(F.sum("count").over(from_the_end)))
+        .where("group_id IS NOT NULL")
+        .select(*_READER, "lag_day", "next_offset", "backlog")
     )
 
 

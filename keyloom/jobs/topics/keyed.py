@@ -24,7 +24,8 @@ from keyloom.sources.topics import (
     to_text_topic,
 )
 from keyloom.sources.workspace import work_folder
-from keyloom.streaming.runner import publish_stream, run_steps, state_path
+from keyloom.streaming.runner import publish_stream, run_steps
+from keyloom.streaming.state import state_table
 
 ship_with_tasks(__name__)
 
@@ -114,7 +115,7 @@ def run_drop_resends(
 def recent_records(spark: SparkSession, checkpoint: str) -> StoredTable:
     """The state of :func:`run_drop_resends`: the records of which a copy may still come."""
     schema = "ts timestamp, msg_key string, msg_value string"
-    return StoredTable(spark, state_path(checkpoint, "recent"), schema)
+    return state_table(spark, checkpoint, "recent", schema)
 
 
 def drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:

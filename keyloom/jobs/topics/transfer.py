@@ -20,6 +20,7 @@ from keyloom.sources.topics import (
     FOLDER_SCHEME,
     RECORD_FIELDS,
     FolderTopic,
+    count_partitions,
     from_text_topic,
     open_topic,
     stream_records,
@@ -55,7 +56,8 @@ def run_consume(
 
     The first start reads from the earliest offset. Returns all lines written so far.
     """
-    lines = StoredTable(spark, target, "partition_id bigint, log_offset bigint, display_line string")
+    schema = "partition_id bigint, log_offset bigint, display_line string"
+    lines = StoredTable(spark, target, schema)
     line = display_line(F.lit(topic_name), "msg_key", "msg_value")
     consumed = stream_records(spark, source).withColumn("display_line", line)
     run_steps(consumed, lines.append, checkpoint)
@@ -80,7 +82,7 @@ def run_mirror(spark: SparkSession, source: str, target: str, checkpoint: str) -
 
 
 def delivery_report(sent: DataFrame, received: DataFrame) -> DataFrame:
-    """Per ``topic``: records ``sent`` and ``received``, and how many were ``lost`` or are ``extra``.
+    """Per ``topic``: records ``sent`` and ``received``, and how many are ``lost`` or ``extra``.
 
     Records are compared by place and a hash of the rest, so an altered one counts as both.
     """
@@ -148,6 +150,5 @@ def run_rekey(
 
 def rekey_through_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """``orgs`` keyed by pkc, read back from a topic with as many partitions as the source has."""
-    partitions = read_records(spark, data_dir, "orgs").select("partition_id").distinct().count()
-    target = work_folder(spark, "pkcs_to_orgs_repartition")
-    return run_rekey(spark, table_path(data_dir, "orgs"), target, "history", max(partitions, 1))
+    source, target = table_path(data_dir, "orgs"), work_folder(spark, "pkcs_to_orgs_repartition")
+    return run_rekey(spark, source, target, "history", max(count_partitions(spark, source), 1))

@@ -5,8 +5,7 @@ Rows with the same topic, partition and offset are copies of one record.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.functions.codecs import decode_count, decode_text, is_count, is_text
 from keyloom.functions.text import display_line
@@ -79,7 +78,7 @@ def run_count_consumer(
     def step(batch: DataFrame, write_id: str) -> None:
         new = batch.join(count_topics, "topic", "left_semi").distinct()
         for table in (decoded, malformed):
-            new = not_yet_in(table, new, RECORD_ID, write_id)
+            new = table.unknown(new, RECORD_ID, before=write_id, time="ts")
         new = materialize(new)
         malformed.append(new.where(~is_count("value_bytes")), write_id)
         counts = new.where(is_count("value_bytes")).withColumns(
@@ -99,7 +98,9 @@ def count_topic_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_count_consumer(spark, *_wire_sources(data_dir), *outputs)
 
 
-def run_changelog_table(spark: SparkSession, source: str, target: str, checkpoint: str) -> DataFrame:
+def run_changelog_table(
+    spark: SparkSession, source: str, target: str, checkpoint: str
+) -> DataFrame:
     """Keep a table of the latest value per topic and key; a null value deletes its key.
 
     Latest goes by record time, so records may come late or twice. A deleted key stays stored
@@ -114,10 +115,9 @@ def run_changelog_table(spark: SparkSession, source: str, target: str, checkpoin
         table.merge(newest, write_id, **keep_last("value_bytes"))
 
     run_steps(stream_table(spark, source, schemas.WIRE_RECORDS), step, checkpoint)
-    return (
-        table.read()
-        .where("value_bytes IS NOT NULL")
-        .selectExpr("topic", "hex(key_bytes) AS key_hex", "hex(value_bytes) AS value_hex", "last.ts")
+    present = table.read().where("value_bytes IS NOT NULL")
+    return present.selectExpr(
+        "topic", "hex(key_bytes) AS key_hex", "hex(value_bytes) AS value_hex", "last.ts"
     )
 
 
@@ -128,22 +128,6 @@ def changelog_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_changelog_table(spark, source, f"{work}/latest", f"{work}/checkpoint")
 
 
-def not_yet_in(table: StoredTable, records: DataFrame, ids: list[str], write_id: str) -> DataFrame:
-    """The records that no write before ``write_id`` has put into a table.
-
-    Copies have the same time, so only stored rows from the records' own span of time are read.
-    """
-    if not table.segments(before=write_id):
-        return records
-    first, last = records.agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts"))).first()
-    stored = table.read(before=write_id).where(F.col("ts").between(_instant(first), _instant(last)))
-    return records.join(stored, ids, "left_anti")
-
-
-def _instant(micros: int | None) -> Column:
-    return F.timestamp_micros(F.lit(micros).cast("bigint"))
-
-
 def _count_topics(formats: DataFrame) -> DataFrame:
     schemas.require_schema(formats.schema, schemas.TOPIC_FORMATS, "topic formats")
     return broadcast_if_small(formats.where("value_format = 'long'").select("topic"))

@@ -12,7 +12,7 @@ from keyloom.sources.stored import KeyedTable, StoredTable
 from keyloom.sources.tables import table_path
 from keyloom.sources.topics import stream_records
 from keyloom.sources.workspace import work_folder
-from keyloom.streaming.runner import run_steps, state_path, upsert_stream
+from keyloom.streaming.runner import run_steps, upsert_stream
 
 # 2**14 registers: 8 KB per partition, with a standard error below one percent.
 _SKETCH_BITS = 14
@@ -60,7 +60,8 @@ def run_frequent_words(
 
     def step(batch: DataFrame, write_id: str) -> None:
         counts = count_words(batch).toDF("item", "item_count")
-        summary.replace(update_frequent_items(summary.read(write_id), counts, 4 * one_in), write_id)
+        earlier = summary.read(before=write_id)
+        summary.replace(update_frequent_items(earlier, counts, 4 * one_in), write_id)
 
     run_steps(stream_records(spark, source, spread=True), step, checkpoint)
     return frequent_items(summary.read(), one_in).toDF("word", "approx_count")

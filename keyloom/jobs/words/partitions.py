@@ -12,12 +12,12 @@ from keyloom.functions.text import words
 from keyloom.functions.times import SECOND
 from keyloom.operators.counts import count_words
 from keyloom.operators.snapshots import count_snapshots
-from keyloom.sources.stored import StoredTable
 from keyloom.sources.tables import read_records, table_path
 from keyloom.sources.topics import from_count_topic, open_topic, stream_records, to_count_topic
 from keyloom.sources.workspace import work_folder
 from keyloom.streaming.clock import StreamClock
-from keyloom.streaming.runner import publish_stream, read_state_store, run_steps, state_path
+from keyloom.streaming.runner import publish_stream, read_state_store, run_steps
+from keyloom.streaming.state import state_table
 
 
 def partition_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,8 @@ def state_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     if len(records.inputFiles()) < 2:
         # A micro-batch takes whole files, so a table of one file has to be cut up first.
         source = f"{work}/input"
-        records.repartition(2 * spark.sparkContext.defaultParallelism).write.parquet(source)
+        per_file = records.count() // (2 * spark.sparkContext.defaultParallelism) + 1
+        records.write.option("maxRecordsPerFile", per_file).parquet(source)
     half_the_files = (len(spark.read.parquet(source).inputFiles()) + 1) // 2
     with settings.overridden(spark, {settings.FILES_PER_BATCH: half_the_files}):
         run_partition_word_count(spark, source, f"{work}/word_count_out", f"{work}/checkpoint")
@@ -78,21 +79,17 @@ def run_word_count_periodic(
     """
     topic = open_topic(spark, target, "partition_id bigint, tick_ts timestamp")
     clock = StreamClock(spark, checkpoint)
-    totals = StoredTable(
-        spark,
-        state_path(checkpoint, "counts"),
-        "partition_id bigint, item string, item_count bigint",
-    )
+    schema = "partition_id bigint, item string, item_count bigint"
+    totals = state_table(spark, checkpoint, "counts", schema)
 
     def step(batch: DataFrame, write_id: str) -> None:
-        counted = count_snapshots(
-            batch, words("msg_value"), interval, clock.before(write_id), totals.read(write_id)
-        )
+        earlier = clock.before(write_id), totals.read(before=write_id)
+        counted = count_snapshots(batch, words("msg_value"), interval, *earlier)
         topic.publish(to_count_topic(counted.snapshots, "item", "item_count"), write_id)
         totals.replace(counted.totals, write_id)
         clock.advance(batch, write_id)
 
-    run_steps(stream_records(spark, source), step, checkpoint)
+    run_steps(stream_records(spark, source).drop("msg_key"), step, checkpoint)
     published = from_count_topic(topic.read(), "word", "word_count")
     return published.select("partition_id", "tick_ts", "word", "word_count")
 

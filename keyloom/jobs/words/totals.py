@@ -20,7 +20,8 @@ from keyloom.sources.topics import (
     to_count_topic,
 )
 from keyloom.sources.workspace import work_folder
-from keyloom.streaming.runner import publish_stream, state_path
+from keyloom.streaming.runner import publish_stream
+from keyloom.streaming.state import state_path
 
 
 def run_word_count(spark: SparkSession, source: str, target: str, checkpoint: str) -> DataFrame:

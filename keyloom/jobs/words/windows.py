@@ -18,7 +18,8 @@ from keyloom.sources.tables import table_path
 from keyloom.sources.topics import stream_records
 from keyloom.sources.workspace import work_folder
 from keyloom.streaming.clock import StreamClock
-from keyloom.streaming.runner import run_steps, state_path
+from keyloom.streaming.runner import run_steps
+from keyloom.streaming.state import keyed_state
 
 _RECORD_ID = ["partition_id", "log_offset"]
 
@@ -44,13 +45,15 @@ def run_windowed_word_count(
 
     def step(batch: DataFrame, write_id: str) -> None:
         # Only times and offsets are sorted; the texts stay where they are if few are late.
-        stamped = clock.stamp(batch.select(*_RECORD_ID, "ts"), write_id)
+        times = materialize(batch.select(*_RECORD_ID, "ts"))
+        stamped = clock.stamp(times, write_id)
         late = broadcast_if_small(materialize(stamped.where(is_late(lateness)).select(_RECORD_ID)))
         set_aside.append(batch.join(late, _RECORD_ID, "left_semi"), write_id)
         on_time = batch.join(late, _RECORD_ID, "left_anti")
         windowed = on_time.withColumn("window_start", slot_start(slot("ts", window), window))
-        counts.merge(count_words(windowed, "window_start"), write_id, word_count=F.sum("word_count"))
-        clock.advance(batch, write_id)
+        counted = count_words(windowed, "window_start")
+        counts.merge(counted, write_id, word_count=F.sum("word_count"))
+        clock.advance(times, write_id)
 
     run_steps(stream_records(spark, source), step, checkpoint)
     return counts.read()
@@ -82,12 +85,8 @@ def run_top_words(
     if window < slide or window % slide:
         raise ValueError(f"the window ({window}) must be a multiple of the slide ({slide})")
     further_panes = window // slide - 1
-    panes = KeyedTable(
-        spark,
-        state_path(checkpoint, "panes"),
-        "pane bigint, word string, word_count bigint",
-        ["pane", "word"],
-    )
+    schema = "pane bigint, word string, word_count bigint"
+    panes = keyed_state(spark, checkpoint, "panes", schema, ["pane", "word"])
     board = KeyedTable(
         spark,
         target,
@@ -110,8 +109,9 @@ def run_top_words(
             .agg(F.sum("word_count").alias("word_count"))
             .withColumn("word_rank", rank)
             .where(F.col("word_rank") <= top)
+            .withColumn("window_start", slot_start(F.col("start"), slide))
         )
-        board.upsert(leaders.withColumn("window_start", slot_start(F.col("start"), slide)), write_id)
+        board.upsert(leaders, write_id)
 
     run_steps(stream_records(spark, source, spread=True), step, checkpoint)
     return board.read()

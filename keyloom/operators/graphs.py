@@ -27,7 +27,7 @@ from keyloom.plans.skew import lookup_join
 ship_with_tasks(__name__)
 
 _PEELINGS = 3
-_LEVELS_PER_PRUNING = 4
+_LEVELS_PER_PRUNING = 8
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ def interval_join(
 
     Time is part of the shuffle key. It is cut into cells two windows long, and a right row goes
     to the two cells that it can reach. A hot key is thus spread over all its cells, and rows far
-    apart in time are never compared. Works on tables, and on streams that have watermarks.
+    apart in time are never compared. Both sides are plain shuffles, so adaptive execution can
+    split a cell that is still too large. Works on tables, and on streams that have watermarks.
     """
     reach = micros(window)
     cell = 2 * max(reach, 1)

@@ -74,7 +74,7 @@ def _join_on_member(small: DataFrame, large: DataFrame) -> DataFrame:
 
 
 def _rarest_first(members: DataFrame) -> DataFrame:
-    """Members that are in several sets, with the set's ``size`` and how many are left from there."""
+    """Members of several sets, with their set's ``size`` and its ``rest`` from them on."""
     members = materialize(members)
     shared = members.groupBy("member").agg(F.count("*").alias("sets")).where("sets > 1")
     counted = lookup_join(members, materialize(shared), ["member"], "left").fillna(1, "sets")

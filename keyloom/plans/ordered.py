@@ -153,21 +153,24 @@ class OrderedGroups:
         """Add running values as columns.
 
         ``within`` names further keys that divide each group, and ``ties`` further order columns.
+        Both may be null.
         """
-        keys, order = [*self.keys, *within], [*self.order, *ties]
+        order = [*self.order, *ties]
         if not self._cuts:
-            return rows.withColumns(_windows(outputs, keys, order))
+            return rows.withColumns(_windows(outputs, [*self.keys, *within], order))
 
-        blocks = self.label(rows)
+        blocks, keys = self.label(rows), self.keys
+        if within:
+            # Equal structs join even if they hold nulls, and the join reuses the window's shuffle.
+            blocks, keys = blocks.withColumn("_within", F.struct(*within)), [*keys, "_within"]
         carries = _carries(blocks.where(self.is_heavy(rows)), outputs, keys, order)
-        same_block = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in (*keys, BLOCK)]
         corrected = {
             name: output.combine(F.col(name), F.col(f"_carry_{name}"))
             for name, output in outputs.items()
         }
         return (
             blocks.withColumns(_windows(outputs, [*keys, BLOCK], order))
-            .join(carries, same_block, "left")
+            .join(carries, [*keys, BLOCK], "left")
             .withColumns(corrected)
             .select(*dict.fromkeys([*rows.columns, *outputs]))
         )
@@ -228,7 +231,7 @@ def _carries(
             )
             for name, output in outputs.items()
         }
-    ).withColumnsRenamed({name: f"_of_{name}" for name in (*keys, BLOCK)})
+    )
 
 
 def _block_total(output: Running, order: list[str]) -> Column:

@@ -26,14 +26,9 @@ class Folder:
         """Make the folder if it is missing."""
         self._system.mkdirs(self._path)
 
-    def rename_to(self, target: Folder) -> None:
-        """Give the folder a name that must still be free."""
-        if self._system.exists(target._path) or not self._system.rename(self._path, target._path):
-            raise OSError(f"could not rename {self._path} to {target._path}")
-
 
 class OwnFolder(Folder):
-    """A folder that this object makes, and therefore the only kind that can be removed."""
+    """A folder that this object makes, and therefore the only kind to be renamed or removed."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
@@ -41,6 +36,12 @@ class OwnFolder(Folder):
             raise FileExistsError(path)
         self.create()
 
+    def rename_to(self, target: Folder) -> None:
+        """Give the folder a name that must still be free."""
+        if self._system.exists(target._path) or not self._system.rename(self._path, target._path):
+            raise OSError(f"could not rename {self._path} to {target._path}")
+        self._path = target._path
+
     def remove(self) -> None:
         """Delete the folder with all that was written into it."""
         self._system.delete(self._path, True)

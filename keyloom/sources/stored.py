@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyloom.plans.lineage import materialize
-from keyloom.plans.skew import lookup_join
-from keyloom.sources.files import Folder
+from keyloom.plans.skew import broadcast_if_small, lookup_join
+from keyloom.sources.files import Folder, OwnFolder
 from keyloom.sources.tables import empty_table
 
 SEGMENT_NO = "_segment_no"
@@ -54,13 +54,27 @@ class StoredTable:
 
     With ``folder_by``, each segment has a sub-folder ``by_<column>=<value>`` per value of that
     column, so that a reader of one value can skip the rest.
+
+    Without ``keep_history``, segments that this object wrote are removed once they have been
+    superseded twice, and their write ids are forgotten with them. That suits the state of a
+    stream, which only ever repeats its last write.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, folder_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        folder_by: str | None = None,
+        *,
+        keep_history: bool = True,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema)
         self._folder_by = folder_by
+        self._keep_history = keep_history
+        self._removable: dict[int, OwnFolder] = {}
 
     def segments(self, before: str | None = None) -> list[Segment]:
         """All finished writes, oldest first, or those that precede the write ``before``."""
@@ -96,6 +110,28 @@ class StoredTable:
             number = F.substring_index("segment", "-", 1).cast("bigint")
         return rows.select(*self.schema.names, number.alias(SEGMENT_NO))
 
+    def unknown(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        before: str | None = None,
+        time: str | None = None,
+    ) -> DataFrame:
+        """The rows whose keys the table does not hold.
+
+        The table is cut down to those keys before it is shuffled. If rows with equal keys agree
+        in a ``time`` column, only the files that overlap the rows' own span of time are read.
+        """
+        if not self.segments(before):
+            return rows
+        rows, stored, keys = materialize(rows), self.read(before), list(keys)
+        if time is not None:
+            span = rows.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).first()
+            first, last = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in span)
+            stored = stored.where(F.col(time).between(first, last))
+        known = stored.join(broadcast_if_small(rows.select(keys)), keys, "left_semi")
+        return rows.join(known, keys, "left_anti")
+
     def append(self, rows: DataFrame, write_id: str | None = None) -> DataFrame:
         """Add rows unless that write was made already. Returns the rows as stored."""
         return self._write(rows, write_id or uuid.uuid4().hex, whole=False)
@@ -115,18 +151,27 @@ class StoredTable:
         if segment is None:
             segment = Segment(done[-1].number + 1 if done else 1, whole, write_id)
             staged = f"{self.path}/_staged-{uuid.uuid4().hex}"
+            folder = OwnFolder(self.spark, staged)
             self._save(rows, staged)
-            Folder(self.spark, staged).rename_to(Folder(self.spark, f"{self.path}/{segment.name}"))
+            folder.rename_to(Folder(self.spark, f"{self.path}/{segment.name}"))
+            if not self._keep_history:
+                self._removable[segment.number] = folder
+                self._remove_superseded([*done, segment])
         return self.read_numbered([segment]).drop(SEGMENT_NO)
 
+    def _remove_superseded(self, segments: list[Segment]) -> None:
+        wholes = [0, 0, *(segment.number for segment in segments if segment.whole)]
+        for number in [number for number in self._removable if number < wholes[-2]]:
+            self._removable.pop(number).remove()
+
     def _save(self, rows: DataFrame, path: str) -> None:
         rows = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
         if self._folder_by is None:
-            rows.write.parquet(path)
+            rows.write.mode("append").parquet(path)
         else:
             label = f"by_{self._folder_by}"
             labelled = rows.withColumn(label, _folder_label(F.col(self._folder_by)))
-            labelled.write.partitionBy(label).parquet(path)
+            labelled.write.mode("append").partitionBy(label).parquet(path)
 
 
 class KeyedTable:
@@ -136,9 +181,19 @@ class KeyedTable:
     Every few writes the versions are folded into one segment.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        *,
+        keep_history: bool = True,
+    ):
         self.keys = list(keys)
-        self._versions = StoredTable(spark, path, f"{schema}, {DELETED} boolean")
+        self._versions = StoredTable(
+            spark, path, f"{schema}, {DELETED} boolean", keep_history=keep_history
+        )
 
     def write_ids(self) -> list[str]:
         """Ids of the finished writes, oldest first."""

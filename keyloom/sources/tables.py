@@ -60,9 +60,13 @@ def read_records(
     return read_table(spark, table_path(data_dir, name), schemas.TEXT_RECORDS, spread=spread)
 
 
-def read_topics(spark: SparkSession, data_dir: str, names: Sequence[str] = TEXT_TOPICS) -> DataFrame:
+def read_topics(
+    spark: SparkSession, data_dir: str, names: Sequence[str] = TEXT_TOPICS
+) -> DataFrame:
     """Several tables of text records as one, each row with its table's name in ``topic``."""
-    tables = [read_records(spark, data_dir, name).withColumn("topic", F.lit(name)) for name in names]
+    tables = [
+        read_records(spark, data_dir, name).withColumn("topic", F.lit(name)) for name in names
+    ]
     return reduce(DataFrame.union, tables)
 
 

@@ -80,6 +80,15 @@ def stream_records(spark: SparkSession, location: str, *, spread: bool = False)
     return stream_table(spark, location, schemas.TEXT_RECORDS, spread=spread)
 
 
+def count_partitions(spark: SparkSession, location: str) -> int:
+    """How many partitions the text records in a folder have now."""
+    if location.startswith(BROKER_SCHEME):
+        raise ValueError(f"the number of partitions of {location} has to be given")
+    reader = spark.read.schema("partition_id bigint")
+    records = reader.parquet(location.removeprefix(FOLDER_SCHEME))
+    return records.select("partition_id").distinct().count()
+
+
 def to_text_topic(
     rows: DataFrame, key: Column | str = "msg_key", value: Column | str = "msg_value"
 ) -> DataFrame:

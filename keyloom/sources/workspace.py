@@ -28,5 +28,6 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/keyloom/{label}-{uuid.uuid4().hex}"
+    """An unused path in this application's part of the shared folder."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/keyloom/{application}/{label}-{uuid.uuid4().hex}"

@@ -6,16 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.operators.stream_time import with_stream_time
-from keyloom.sources.stored import StoredTable
-from keyloom.streaming.runner import state_path
+from keyloom.streaming.state import state_table
 
 
 class StreamClock:
     """The highest ``ts`` seen so far for each value of ``keys``, which are declared as DDL."""
 
     def __init__(self, spark: SparkSession, checkpoint: str, keys: str = "partition_id bigint"):
-        schema = f"{keys}, stream_ts timestamp"
-        self._table = StoredTable(spark, state_path(checkpoint, "clock"), schema)
+        self._table = state_table(spark, checkpoint, "clock", f"{keys}, stream_ts timestamp")
         self._keys = self._table.schema.names[:-1]
 
     def before(self, write_id: str) -> DataFrame:

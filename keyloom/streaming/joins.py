@@ -20,9 +20,8 @@ from keyloom.operators.joins import interval_join, with_partner_flag
 from keyloom.operators.records import TIME_ORDER
 from keyloom.operators.stream_time import is_late
 from keyloom.plans.lineage import materialize
-from keyloom.sources.stored import StoredTable
 from keyloom.streaming.clock import StreamClock
-from keyloom.streaming.runner import state_path
+from keyloom.streaming.state import state_table
 
 _SIDE_AND_PARTITION = "is_left boolean, partition_id bigint"
 _IS_COMPLETE = "key IS NOT NULL AND value IS NOT NULL"
@@ -40,8 +39,9 @@ class LiveJoin:
     """Pairs each record with the other side's records within ``window``, every pair once.
 
     A record is held until every partition of the other side is more than ``window + lateness``
-    past it. Nothing is forgotten before ``partitions`` of them have sent a record. With
-    ``drop_late``, a record more than ``lateness`` behind its own partition is left out.
+    past it. ``partitions`` says how many the left and the right side have, so that records are
+    also held for one that has sent nothing yet. With ``drop_late``, a record more than
+    ``lateness`` behind its own partition is left out.
     """
 
     def __init__(
@@ -52,10 +52,10 @@ class LiveJoin:
         lateness: timedelta,
         *,
         drop_late: bool = True,
-        partitions: int = 1,
+        partitions: tuple[int, int] = (1, 1),
     ):
         schema = "is_left boolean, key string, value string, ts timestamp"
-        self.held = StoredTable(spark, state_path(checkpoint, "held"), schema)
+        self.held = state_table(spark, checkpoint, "held", schema)
         self._clock = StreamClock(spark, checkpoint, _SIDE_AND_PARTITION)
         self._window = window
         self._lateness = lateness
@@ -98,7 +98,7 @@ class UnmatchedRecords:
             f"{_SIDE_AND_PARTITION}, log_offset bigint, ts timestamp,"
             " key string, value string, settled boolean"
         )
-        self.waiting = StoredTable(spark, state_path(checkpoint, "waiting"), schema)
+        self.waiting = state_table(spark, checkpoint, "waiting", schema)
         self._clock = StreamClock(spark, checkpoint, "is_left boolean")
         self._window = window
         self._lateness = lateness
@@ -111,7 +111,7 @@ class UnmatchedRecords:
         flagged = flagged.withColumn("settled", F.col("settled") | F.col("has_partner"))
 
         times = self._clock.advance(batch, write_id)
-        is_needed = _may_meet_partner(times, self._window + self._lateness, partitions=1)
+        is_needed = _may_meet_partner(times, self._window + self._lateness)
         kept = materialize(flagged.where(is_needed | ~F.col("settled")))
         self.waiting.replace(kept.where(is_needed), write_id)
         return kept.where(~is_needed)
@@ -125,12 +125,14 @@ class UnmatchedRecords:
             self.waiting.replace(rows.withColumn("settled", F.lit(True)), write_id)
 
 
-def _may_meet_partner(times: DataFrame, reach: timedelta, partitions: int) -> Column:
+def _may_meet_partner(
+    times: DataFrame, reach: timedelta, partitions: tuple[int, int] = (1, 1)
+) -> Column:
     """Whether the slowest clock of the other side is still within reach of a record."""
     slowest = times.groupBy("is_left").agg(F.min(F.unix_micros("stream_ts")), F.count("*"))
     passed = F.lit(False)
     for is_left, stream_micros, seen in slowest.collect():
-        if seen >= partitions:
+        if seen >= partitions[0 if is_left else 1]:
             out_of_reach = F.col("ts") < F.timestamp_micros(F.lit(stream_micros - micros(reach)))
             passed |= (F.col("is_left") != is_left) & out_of_reach
     return ~passed

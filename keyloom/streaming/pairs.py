@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from keyloom.operators.lists import first_seen, gather, list_versions
 from keyloom.operators.records import POSITION_TYPE
 from keyloom.plans.skew import lookup_join
-from keyloom.sources.stored import StoredTable
-from keyloom.streaming.runner import state_path
+from keyloom.streaming.state import state_table
 
 
 class SeenPairs:
@@ -21,7 +20,7 @@ class SeenPairs:
 
     def __init__(self, spark: SparkSession, checkpoint: str, key: str, value: str):
         schema = f"{key} string, {value} string, arrival bigint, first {POSITION_TYPE}"
-        self._table = StoredTable(spark, state_path(checkpoint, "pairs"), schema)
+        self._table = state_table(spark, checkpoint, "pairs", schema)
         self._key = key
         self._value = value
 
@@ -29,9 +28,8 @@ class SeenPairs:
         """Remember the pairs of a micro-batch, and return the new ones."""
         self._table.compact()
         earlier = self._table.segments(before=write_id)
-        new = first_seen(batch, self._key, self._value).join(
-            self._table.read(before=write_id), [self._key, self._value], "left_anti"
-        )
+        pairs = first_seen(batch, self._key, self._value)
+        new = self._table.unknown(pairs, [self._key, self._value], before=write_id)
         arrival = F.lit(earlier[-1].number if earlier else 0)
         return self._table.append(new.withColumn("arrival", arrival), write_id)
 

@@ -9,13 +9,14 @@ from keyloom.functions.codecs import EXACT_JSON
 from keyloom.operators.processors import Processor, process_in_order
 from keyloom.sources.stored import KeyedTable
 from keyloom.sources.topics import from_text_topic, open_topic, to_text_topic
-from keyloom.streaming.runner import run_steps, state_path
+from keyloom.streaming.runner import run_steps
+from keyloom.streaming.state import keyed_state
 
 
 def saved_states(spark: SparkSession, processor: Processor, checkpoint: str) -> KeyedTable:
     """A processor's state: ``msg_key`` and one column per name in its state schema."""
     schema = f"msg_key string, {processor.state_schema}"
-    return KeyedTable(spark, state_path(checkpoint, "states"), schema, ["msg_key"])
+    return keyed_state(spark, checkpoint, "states", schema, ["msg_key"])
 
 
 def process_stream(

@@ -32,11 +32,6 @@ _STATE_STORE = {
 }
 
 
-def state_path(checkpoint: str, name: str) -> str:
-    """Where a step keeps one of its tables."""
-    return f"{checkpoint}/tables/{name}"
-
-
 def start_steps(
     stream: DataFrame, step: Step, checkpoint: str, mode: str = "append"
 ) -> StreamingQuery:

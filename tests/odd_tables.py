@@ -25,9 +25,8 @@ _HOUR, _DAY = 3600, 86_400
 def odd_tables(seed: int = 0) -> dict[str, pa.Table]:
     """Every input table, a few hundred rows each."""
     rng = random.Random(seed)
-    orgs, pkcs, envs, lkcs = (
-        _ids(rng, kind, count) for kind, count in [("org", 25), ("pkc", 30), ("env", 8), ("lkc", 30)]
-    )
+    orgs, pkcs = _ids(rng, "org", 25), _ids(rng, "pkc", 30)
+    envs, lkcs = _ids(rng, "env", 8), _ids(rng, "lkc", 30)
     slow = [0, 0, 1e-6, 1, 59, 300, 300, 300.001, 6 * _HOUR], [300, _DAY, _DAY + 1e-6, 2 * _DAY]
     fast = [0, 0, 0.001, 0.25, 1, 5], [0.5, 30, 30.000001, 60 * 365 * _DAY]
     link_times = _times(rng, 200, *slow)
@@ -88,9 +87,8 @@ def _commits(rng, wire):
     for topic, partition, offset, ts, *_ in rng.sample(wire, 70):
         for _ in range(rng.choice([1, 1, 2])):
             delay = timedelta(seconds=rng.choice([-5, 0, 0.0005, _DAY]))
-            rows.append(
-                (rng.choice(["g", "G", ""]), topic, partition, offset + rng.randrange(3), ts + delay)
-            )
+            group = rng.choice(["g", "G", ""])
+            rows.append((group, topic, partition, offset + rng.randrange(3), ts + delay))
     return rows + rows[-5:]
 
 
@@ -125,7 +123,7 @@ def _header(rng, elapsed, message):
 
 
 def _event(rng):
-    pieces = ["t-0", "t-1", "t-01", "T-1", "a-b.c-2", "t-", "-1", " t-3", "t-1,t-2", "t-" + "9" * 19]
+    pieces = ["t-0", "t-1", "t-01", "T-1", "a-b.c-2", "t-", "-1", " t-3", "t-1,t-2", f"t-{10**18}"]
     listing = ", ".join(rng.choices(pieces, [6, 6, 1, 3, 3, 1, 1, 1, 1, 1], k=rng.randrange(5)))
     item, member = rng.choice(pieces[:6]), rng.choice(["m1", "M1", "m-2.x", "reader-1", "not one"])
     member_line = f"\tMember:   {member}"

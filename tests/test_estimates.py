@@ -65,7 +65,8 @@ def test_active_orgs_ignore_repeats_and_how_loads_are_cut(spark, tmp_path):
 
 
 def test_state_size(spark, data_dir):
-    exact = f"SELECT partition_id, sum(word_count), count(*) FROM ({words_sql.STATE_SCAN}) GROUP BY 1"
+    counts = words_sql.STATE_SCAN
+    exact = f"SELECT partition_id, sum(word_count), count(*) FROM ({counts}) GROUP BY 1"
     assert sorted(estimates.approx_state_size(spark, data_dir).collect()) == [
         (partition, words, near(distinct))
         for partition, words, distinct in sorted(bag(by_sql(data_dir, exact)))

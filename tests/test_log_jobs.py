@@ -76,9 +76,10 @@ def test_every_line_is_in_one_event_or_in_quarantine(spark, odd_dir, tmp_path):
 
 def test_the_comparison_takes_log_files_and_a_rerun_replaces_it(spark, tmp_path):
     (tmp_path / "logs").mkdir()
+    locations = f"files:{tmp_path}/logs", f"{tmp_path}/out"
     for run, pause in [(1, 300), (2, 500)]:
         (tmp_path / "logs" / f"{run}.log").write_text("\n".join(["stray", *classic_run(pause)]))
-        result = rebalances.run_protocol_comparison(spark, f"files:{tmp_path}/logs", f"{tmp_path}/out")
+        result = rebalances.run_protocol_comparison(spark, *locations)
     assert bag(result) == bag([("classic", 2, 4, 4, 0, 400.0, 300, 500, 500)])
     stray = StoredTable(spark, f"{tmp_path}/out/quarantine", schemas.LOG_LINES).read()
     assert bag(stray) == bag([(1, 1, "stray"), (2, 1, "stray")])
@@ -87,7 +88,8 @@ def test_the_comparison_takes_log_files_and_a_rerun_replaces_it(spark, tmp_path)
 
 
 def test_held_out_settle_times_beat_group_means(spark, large_dir):
-    settled = [row for row in bag(by_sql(large_dir, logs_sql.REBALANCE_IMPACT)) if row[7] is not None]
+    measured = bag(by_sql(large_dir, logs_sql.REBALANCE_IMPACT))
+    settled = [row for row in measured if row[7] is not None]
     groups = defaultdict(list)
     for row in settled:
         groups[row[2], row[3] == 0].append(row[7])

@@ -72,7 +72,7 @@ def test_without_heavy_groups_a_scan_is_one_window(skewed):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, skewed, how):
-    lookup = spark.createDataFrame([("hot", 1), ("hot", 2), ("7", 3), (None, 4)], "key string, x int")
+    lookup = spark.createDataFrame([("hot", 1), ("hot", 2), ("7", 3), (None, 4)], ["key", "x"])
     salted = skew.salted_join(skewed, lookup, ["key"], how)
     assert "_salt" in plan_of(salted)
     assert bag(salted) == bag(skewed.join(lookup, "key", how))
@@ -86,7 +86,7 @@ def test_a_lookup_is_broadcast_only_below_the_limit(spark, skewed):
 
 
 def test_fan_out_spreads_one_long_range(spark):
-    ranges = spark.createDataFrame([("long", 1, 20_000), ("none", 3, 2)], "key string, a int, b int")
+    ranges = spark.createDataFrame([("long", 1, 20_000), ("none", 3, 2)], ["key", "a", "b"])
     rows = skew.fan_out(ranges, ["key"], "no", F.col("a"), F.col("b"))
     assert bag(rows.select("key", "no")) == bag(("long", no) for no in range(1, 20_001))
     assert rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 10_000

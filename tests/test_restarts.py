@@ -22,7 +22,7 @@ from keyloom.jobs.topics import groups, keyed, transfer, wire
 from keyloom.jobs.topics import sql as topics_sql
 from keyloom.jobs.words import partitions, totals, windows
 from keyloom.jobs.words import sql as words_sql
-from keyloom.sources.files import Folder
+from keyloom.sources.files import OwnFolder
 from keyloom.sources.tables import table_path
 from tests.support import add_file, bag, by_sql
 
@@ -30,6 +30,7 @@ ANY_ORDER, OFFSET_ORDER, TIME_ORDER = [], ["log_offset"], ["ts", "partition_id",
 WORDS = {"source": "word_stream_in"}
 ORGS = {"source": "orgs"}
 WIRE = {"source": "wire_records"}
+LINES = {"source": "client_log_lines"}
 LINKS = {"org_source": "org_to_env", "lkc_source": "env_to_lkc"}
 
 
@@ -125,9 +126,7 @@ CASES = [
         tables={"commits": "offset_commits"},
         columns=("group_id", "topic", "partition_id", "log_offset", "ts"),
     ),
-    Case(
-        alerts.run_alert_counts, {"source": "client_log_lines"}, ANY_ORDER, logs_sql.LOG_ALERT_COUNTS
-    ),
+    Case(alerts.run_alert_counts, LINES, ANY_ORDER, logs_sql.LOG_ALERT_COUNTS),
 ]
 
 
@@ -141,14 +140,14 @@ def three_parts(data_dir, name, order):
 
 
 def crash_after_each_write(run, monkeypatch):
-    rename = Folder.rename_to
+    rename = OwnFolder.rename_to
 
     def rename_and_crash(folder, target):
         rename(folder, target)
         raise RuntimeError("made-up crash")
 
     with monkeypatch.context() as patch:
-        patch.setattr(Folder, "rename_to", rename_and_crash)
+        patch.setattr(OwnFolder, "rename_to", rename_and_crash)
         for crashes in range(10):
             try:
                 run()

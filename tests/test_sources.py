@@ -14,6 +14,7 @@ from keyloom.sources.loads import split_by_offset
 from keyloom.sources.log_files import read_log_lines
 from keyloom.sources.stored import KeyedTable, StoredTable
 from keyloom.sources.tables import read_records, read_table, stream_table
+from keyloom.streaming.state import state_table
 from tests.support import bag
 
 
@@ -40,7 +41,7 @@ def test_a_repeated_append_adds_nothing(spark, tmp_path):
 def test_an_interrupted_merge_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key string, n bigint", ["key"])
     table.upsert(pairs(spark, ("a", 1)), "first")
-    failing = spark.range(0, 8, 1, 4).selectExpr("string(id) key", "if(id < 7, id, 1 DIV (7 - id)) n")
+    failing = spark.range(0, 8, 1, 4).selectExpr("string(id) key", "1 DIV (7 - id) n")
     with pytest.raises(PySparkException):
         table.upsert(failing, "second")
     assert table.write_ids() == ["first"]
@@ -61,6 +62,16 @@ def test_upserts_and_deletes_outlast_compaction(spark, tmp_path, monkeypatch):
     assert bag(table.read(before="write-3")) == bag([("c", 1)])
 
 
+def test_state_drops_only_old_versions_that_it_wrote_itself(spark, tmp_path):
+    state_table(spark, str(tmp_path), "t", "id bigint").replace(spark.range(1), "earlier start")
+    table = state_table(spark, str(tmp_path), "t", "id bigint")
+    for size in (2, 3, 4, 5):
+        table.replace(spark.range(size), f"batch {size}")
+    kept = [segment.write_id for segment in table.segments()]
+    assert kept == ["earlier start", "batch 4", "batch 5"]
+    assert (table.read(before="batch 5").count(), table.read().count()) == (4, 5)
+
+
 def test_any_value_can_have_its_own_folder(spark, tmp_path):
     rows = [("plain-1", 1), ("", 2), ("a/b=c", 3), ("x" * 700, 4), ("007", 5)]
     table = StoredTable(spark, str(tmp_path), "key string, n bigint", folder_by="key")
@@ -77,7 +88,7 @@ def test_a_folder_that_exists_cannot_be_claimed_for_removal(spark, tmp_path):
 def test_loads_follow_each_other_in_every_partition(spark, sample_dir):
     records = read_records(spark, sample_dir, "orgs")
     loads = [load.collect() for load in split_by_offset(records, 3)]
-    placed = sorted((r.partition_id, r.log_offset, no) for no, load in enumerate(loads) for r in load)
+    placed = sorted((*row[:2], number) for number, load in enumerate(loads) for row in load)
     assert placed == sorted(placed, key=lambda row: (row[0], row[2]))
     assert len({row[:2] for row in placed}) == len(placed) == records.count()
     assert min(map(len, loads)) > len(placed) / 4

@@ -18,7 +18,7 @@ from keyloom.sources.stored import StoredTable
 from keyloom.sources.topics import from_text_topic, open_topic, stream_records
 from keyloom.streaming.joins import LiveJoin
 from keyloom.streaming.runner import run_steps
-from tests.support import TEXT, add_file, at, bag, records, table
+from tests.support import DOCUMENTS, TEXT, add_file, at, bag, records, table
 
 DAY = 86_400
 
@@ -49,15 +49,18 @@ def test_ticks_follow_stream_time(spark, tmp_path, places):
     source = add_file(tmp_path / "in", records(*((second, "k", text) for second, text in texts)))
     snapshots = {0.1: "ab", 1.2: "aabc", 5.3: "aaabbc"}
     assert bag(partitions.run_word_count_periodic(spark, source, *places)) == bag(
-        (0, at(tick), word, seen.count(word)) for tick, seen in snapshots.items() for word in set(seen)
+        (0, at(tick), word, seen.count(word))
+        for tick, seen in snapshots.items()
+        for word in set(seen)
     )
 
 
 def test_late_texts_are_set_aside(spark, tmp_path, places):
-    source = add_file(tmp_path / "in", records((40, "k", "a"), (10, "k", "a"), (9.999, "k", "late")))
-    counts = windows.run_windowed_word_count(spark, source, places[0], f"{tmp_path}/late", places[1])
+    texts = records((40, "k", "a"), (10, "k", "a"), (9.999, "k", "late"))
+    source, late = add_file(tmp_path / "in", texts), f"{tmp_path}/late"
+    counts = windows.run_windowed_word_count(spark, source, places[0], late, places[1])
     assert bag(counts) == bag([(at(40), "a", 1), (at(10), "a", 1)])
-    set_aside = StoredTable(spark, f"{tmp_path}/late", schemas.TEXT_RECORDS).read()
+    set_aside = StoredTable(spark, late, schemas.TEXT_RECORDS).read()
     assert bag(set_aside) == bag([(0, 2, at(9.999), "k", "late")])
 
 
@@ -105,7 +108,8 @@ def test_the_join_forgets_only_what_no_partition_can_still_reach(spark, tmp_path
     held = LiveJoin(spark, places[1], JOIN_WINDOW, ALLOWED_LATENESS).held.read()
     assert {row.value for row in held.collect()} == {"held", "new", "ahead"}
 
-    add_file(lkcs, table(TEXT, [(0, 1, at(3 * DAY), "e", "late"), (1, 1, at(3 * DAY), "e", "fine")]))
+    same_time = [(0, 1, at(3 * DAY), "e", "late"), (1, 1, at(3 * DAY), "e", "fine")]
+    add_file(lkcs, table(TEXT, same_time))
     assert bag(live.run_two_hop_join(spark, orgs, lkcs, *places).select("link")) == bag(
         [("fine: held",)]
     )
@@ -138,7 +142,7 @@ def test_resends_are_remembered_only_while_a_copy_can_follow(spark, tmp_path, pl
 
 
 def test_a_late_record_can_join_two_open_sessions(spark, tmp_path, places):
-    parts = records((0, "o", "e1"), (9000, "o", "e1"), (9600, "o", "e2")), records((9300, "o", "e1"))
+    parts = records((0, "o", "a"), (9000, "o", "a"), (9600, "o", "b")), records((9300, "o", "a"))
     for part in parts:
         source = add_file(tmp_path / "in", part)
         found = sessions.run_org_sessions(spark, source, *places, lateness=timedelta(minutes=10))
@@ -146,6 +150,23 @@ def test_a_late_record_can_join_two_open_sessions(spark, tmp_path, places):
     assert sessions.open_sessions(spark, places[1]).read().count() == 2
 
 
+def test_a_load_of_documents_is_merged_once(spark, tmp_path):
+    texts = {"first": "a a b", "second": "a c"}
+    for name, text in texts.items():
+        add_file(tmp_path / name, table(DOCUMENTS, [(1, text)]))
+    for name in ("first", "second", "first"):
+        counts = totals.run_word_count_merge(spark, f"{tmp_path}/{name}", f"{tmp_path}/out", name)
+    assert bag(counts) == bag([("a", 3, 2), ("b", 1, 1), ("c", 1, 1)])
+
+
+def test_a_late_load_moves_an_org_forward_in_the_stored_index(spark, tmp_path):
+    add_file(tmp_path / "first", records((5, "o1", "p"), (6, "o2", "p")))
+    add_file(tmp_path / "second", records((1, "o2", "p")))
+    for name in ("first", "second", "second"):
+        stored = index.run_index_merge(spark, f"{tmp_path}/{name}", f"{tmp_path}/out", name)
+    assert bag(stored) == bag([("p", "o2", at(1), at(6), 2, 1), ("p", "o1", at(5), at(5), 1, 2)])
+
+
 def test_an_endless_job_runs_its_stages_side_by_side(spark, tmp_path, places):
     (tmp_path / "in").mkdir()
     published = open_topic(spark, places[0])

@@ -1,7 +1,6 @@
 """A caller's own mappers, folds and processors."""
 
 from collections import defaultdict
-from functools import reduce
 from hashlib import sha256
 
 import pytest
@@ -63,7 +62,9 @@ def test_hash_chains(spark, request, tables):
     expected = []
     for key, values in values_by_key(data_dir).items():
         if texts := [value for value in values if value is not None]:
-            digest = reduce(lambda last, text: sha256(f"{last}{text}".encode()).hexdigest(), texts, "")
+            digest = ""
+            for text in texts:
+                digest = sha256(digest.encode() + text.encode()).hexdigest()
             expected.append((key, len(texts), digest))
     assert bag(keyed.fold_by_key(spark, data_dir)) == bag(expected)
 
