@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keyloom.functions.partitioning import partition_of
+from keyloom.operators.records import complete, swap_key_value
 from keyloom.sources.tables import ID_TOPICS, read_topics
 
 
@@ -35,6 +37,32 @@ def hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return heaviest_keys(read_topics(spark, data_dir), ID_TOPICS, top=20)
 
 
+def load_by_width(records: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """How each ``topic`` would load its partitions, for several numbers of partitions.
+
+    ``speedup`` is the most that one reader per partition can gain over a single reader. It stops
+    growing once the heaviest key fills a partition of its own.
+    """
+    loads = (
+        records.groupBy("topic", "msg_key")
+        .count()
+        .withColumn("partitions", F.explode(F.lit(list(widths))))
+        .groupBy("topic", "partitions", partition_of("msg_key", F.col("partitions")))
+        .agg(F.sum("count").alias("load"))
+    )
+    return loads.groupBy("topic", "partitions").agg(
+        (F.col("partitions") - F.count("*")).alias("idle_partitions"),
+        F.max("load").alias("busiest_records"),
+        (F.sum("load") / F.max("load")).alias("speedup"),
+    )
+
+
+def rescale_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each doubling of partitions would gain for the id topics, once keyed by their value."""
+    swapped = swap_key_value(complete(read_topics(spark, data_dir, ID_TOPICS)))
+    return load_by_width(swapped, [3 * 2**doublings for doublings in range(8)])
+
+
 def straying_keys(records: DataFrame) -> DataFrame:
     """Keys that lie in several partitions of a ``topic``, which breaks their order and state."""
     main = F.min(F.struct((-F.col("count")).alias("fewest"), "partition_id"))

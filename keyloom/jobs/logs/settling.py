@@ -3,7 +3,8 @@
 Settle times have a long tail, so the model predicts medians, which minimise the absolute error.
 Rebalances are sorted into nested *cells*: by protocol, whether anything was revoked, whether it
 is the run's first, and the order of magnitude of what was revoked and moved. The prediction is
-the median of the narrowest cell that has enough examples.
+the median of the narrowest cell that has enough examples. Cells of the first two distinctions
+differ so much that any number is enough.
 
 Training is one aggregate into histograms of bounded size, and gives the same model every time.
 """
@@ -24,6 +25,7 @@ from keyloom.sources.workspace import work_folder
 
 _MODEL_SCHEMA = "held_out int, cell string, depth int, examples bigint, predicted_ms double"
 _CELL_DEPTHS = 6
+_WIDE_DEPTHS = 3
 _ENOUGH_EXAMPLES = 40
 _BINS_PER_DOUBLING = 32
 _FOLDS = 10
@@ -103,7 +105,7 @@ def _train(rebalances: DataFrame) -> DataFrame:
         .withColumn("examples", F.sum("n").over(cell))
         .withColumn("rank", F.sum("n").over(cell.orderBy("bin")))
         .where("2 * rank >= examples AND 2 * (rank - n) < examples")
-        .where((F.col("examples") >= _ENOUGH_EXAMPLES) | (F.col("depth") == 1))
+        .where((F.col("examples") >= _ENOUGH_EXAMPLES) | (F.col("depth") <= _WIDE_DEPTHS))
         .selectExpr("held_out", "cell", "depth", "examples", "double(ms) / n AS predicted_ms")
     )
 

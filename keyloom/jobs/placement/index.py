@@ -19,7 +19,7 @@ from keyloom.operators.records import POSITION_TYPE, complete, position
 from keyloom.operators.snapshots import list_snapshots, time_order_ticks
 from keyloom.plans.lineage import materialize, scratch_scope
 from keyloom.sources import schemas
-from keyloom.sources.loads import split_by_hash, split_by_offset
+from keyloom.sources.loads import split_by_offset
 from keyloom.sources.stored import KeyedTable, StoredTable
 from keyloom.sources.tables import read_records, read_table, table_path
 from keyloom.sources.topics import from_text_topic, open_topic, stream_records, to_text_topic
@@ -69,7 +69,7 @@ def resume_and_rescale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index after three stretches of ``orgs``: a start, a resume, and one twice as wide."""
     work = work_folder(spark, "resume_and_rescale")
     arrived = StoredTable(spark, f"{work}/orgs", schemas.TEXT_RECORDS)
-    stretches = split_by_hash(read_records(spark, data_dir, "orgs"), "log_offset", 3)
+    stretches = split_by_offset(read_records(spark, data_dir, "orgs"), 3)
     width = settings.shuffle_width(spark)
     for number, parallelism in enumerate([width, width, 2 * width]):
         arrived.append(stretches[number], f"stretch-{number}")

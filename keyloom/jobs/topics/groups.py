@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from keyloom.functions.times import utc_day
 from keyloom.jobs.topics.wire import RECORD_ID
 from keyloom.plans.lineage import materialize
-from keyloom.plans.ordered import OrderedGroups, max_before, min_after
+from keyloom.plans.ordered import OrderedGroups, max_before, min_after, previous, running_sum, scan
 from keyloom.plans.skew import broadcast_if_small
 from keyloom.sources import schemas
 from keyloom.sources.stored import KeyedTable, StoredTable
@@ -136,8 +136,7 @@ def commit_waits(records: DataFrame, commits: DataFrame) -> DataFrame:
         .agg(F.min("commit_ts").alias("commit_ts")),
         _distinct_records(records).join(broadcast_if_small(readers), "topic"),
     )
-    places = records.select(RECORD_ID).union(commits.select(*_PARTITION, "next_offset"))
-    done = OrderedGroups(places, _PARTITION, ["log_offset"]).scan(
+    done = OrderedGroups(_offsets_in_use(records, commits), _PARTITION, ["log_offset"]).scan(
         merged, within=["group_id"], ties=["is_record"], done_ts=min_after("commit_ts")
     )
     delay = F.unix_micros("done_ts") - F.unix_micros("ts")
@@ -161,6 +160,39 @@ def commit_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return commit_waits(*_records_and_commits(spark, data_dir))
 
 
+def rewound_reads(records: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per group and partition, the commits that fell back and the records read again after them.
+
+    The records between two offsets are the difference of how many lie below each, so no rewind
+    is joined with the records that it covers.
+    """
+    positions = materialize(commits.groupBy(*_READER, "commit_ts").agg(_last_committed()))
+    ends = "stack(2, old_offset, 1, next_offset, -1) AS (log_offset, sign)"
+    rewinds = (
+        scan(positions, _READER, ["commit_ts"], old_offset=previous("next_offset"))
+        .where("next_offset < old_offset")
+        .selectExpr(*_READER, ends)
+    )
+    counted = OrderedGroups(_offsets_in_use(records, commits), _PARTITION, ["log_offset"]).scan(
+        _ahead_of_records(materialize(rewinds), _distinct_records(records)),
+        ties=["is_record"],
+        below=running_sum(F.col("is_record").cast("int")),
+    )
+    return (
+        counted.where("NOT is_record")
+        .groupBy(_READER)
+        .agg(
+            F.count_if(F.col("sign") > 0).alias("rewinds"),
+            F.sum(F.col("sign") * F.col("below")).alias("reread_records"),
+        )
+    )
+
+
+def reread_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records of ``wire_records`` each group processed again because commits fell back."""
+    return rewound_reads(*_records_and_commits(spark, data_dir))
+
+
 def _records_and_commits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return (
         read_table(spark, table_path(data_dir, "wire_records"), schemas.WIRE_RECORDS),
@@ -177,6 +209,10 @@ def _last_committed() -> Column:
     return F.max(F.struct("commit_ts", "next_offset"))["next_offset"].alias("next_offset")
 
 
+def _offsets_in_use(records: DataFrame, commits: DataFrame) -> DataFrame:
+    return records.select(RECORD_ID).union(commits.select(*_PARTITION, "next_offset"))
+
+
 def _distinct_records(records: DataFrame) -> DataFrame:
     return records.select(*RECORD_ID, "ts").distinct()
 

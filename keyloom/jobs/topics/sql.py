@@ -35,6 +35,18 @@ QUALIFY value_bytes IS NOT NULL AND row_number() OVER (
     PARTITION BY topic, key_bytes ORDER BY ts DESC, partition_id DESC, log_offset DESC) = 1
 """
 
+COMPACTION_SAVINGS = """
+SELECT topic, count(*) AS records, sum(size)::BIGINT AS bytes,
+       count(*) FILTER (kept) AS kept_records, sum(size * kept::INTEGER)::BIGINT AS kept_bytes
+FROM (
+    SELECT topic,
+           coalesce(octet_length(key_bytes), 0) + coalesce(octet_length(value_bytes), 0) AS size,
+           key_bytes IS NULL OR value_bytes IS NOT NULL AND log_offset
+               = max(log_offset) OVER (PARTITION BY topic, partition_id, key_bytes) AS kept
+    FROM (SELECT DISTINCT * FROM wire_records)
+) GROUP BY 1
+"""
+
 _READS = """
 readers AS (SELECT DISTINCT group_id, topic FROM offset_commits),
 records AS (SELECT DISTINCT topic, partition_id, log_offset, ts FROM wire_records)"""
@@ -72,6 +84,22 @@ FROM positions JOIN records USING (topic, partition_id)
 GROUP BY 1, 2, 3, 4, 5
 """
 
+REREAD_RECORDS = f"""
+WITH {_READS},
+rewinds AS (
+    SELECT *, lag(next_offset) OVER (PARTITION BY group_id, topic, partition_id ORDER BY commit_ts)
+              AS old_offset
+    FROM (SELECT group_id, topic, partition_id, commit_ts, max(next_offset) AS next_offset
+          FROM offset_commits GROUP BY ALL)
+    QUALIFY next_offset < old_offset
+)
+SELECT group_id, w.topic, w.partition_id, count(DISTINCT commit_ts) AS rewinds,
+       count(log_offset) AS reread_records
+FROM rewinds w LEFT JOIN records r ON r.topic = w.topic AND r.partition_id = w.partition_id
+    AND log_offset >= next_offset AND log_offset < old_offset
+GROUP BY 1, 2, 3
+"""
+
 COMMIT_LATENCY = f"""
 WITH {_READS},
 delays AS (

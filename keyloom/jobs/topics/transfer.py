@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.functions.partitioning import partition_of
 from keyloom.functions.text import display_line
 from keyloom.operators.records import TIME_ORDER, complete, swap_key_value
 from keyloom.plans.ordered import row_no, scan
@@ -133,9 +134,7 @@ def run_rekey(
     topic = FolderTopic(spark, target, fields, folder_by="new_partition")
     if not topic.has(load_id):
         swapped = swap_key_value(complete(read_table(spark, source, schemas.TEXT_RECORDS)))
-        placed = swapped.withColumn(
-            "new_partition", F.pmod(F.xxhash64("msg_key"), F.lit(partitions))
-        )
+        placed = swapped.withColumn("new_partition", partition_of("msg_key", partitions))
         ends = topic.read().groupBy("new_partition").agg(F.max("new_offset").alias("end"))
         numbered = (
             scan(placed, ["new_partition"], TIME_ORDER, place=row_no())

@@ -6,6 +6,7 @@ Rows with the same topic, partition and offset are copies of one record.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyloom.functions.codecs import decode_count, decode_text, is_count, is_text
 from keyloom.functions.text import display_line
@@ -14,17 +15,16 @@ from keyloom.operators.records import POSITION_TYPE
 from keyloom.plans.lineage import materialize
 from keyloom.plans.skew import broadcast_if_small
 from keyloom.sources import schemas
-from keyloom.sources.stored import KeyedTable, StoredTable, replace_table
+from keyloom.sources.stored import KeyedTable, StoredTable
 from keyloom.sources.tables import read_table, stream_table, table_path
 from keyloom.sources.workspace import work_folder
 from keyloom.streaming.runner import run_steps
 
 RECORD_ID = ["topic", "partition_id", "log_offset"]
 
-_DECODED_COUNTS = (
-    "topic string, partition_id bigint, log_offset bigint, ts timestamp,"
-    " msg_key string, count_value bigint, display_line string"
-)
+_PLACE_AND_TIME = "topic string, partition_id bigint, log_offset bigint, ts timestamp"
+_DECODED_TEXTS = f"{_PLACE_AND_TIME}, msg_key string, msg_value string, well_formed boolean"
+_DECODED_COUNTS = f"{_PLACE_AND_TIME}, msg_key string, count_value bigint, display_line string"
 
 
 def decode_text_records(wire: DataFrame, formats: DataFrame) -> DataFrame:
@@ -45,16 +45,26 @@ def decode_text_records(wire: DataFrame, formats: DataFrame) -> DataFrame:
     )
 
 
-def run_record_scan(spark: SparkSession, source: str, formats: str, target: str) -> DataFrame:
-    """Decode the text topics of a table of raw records into a table with a folder per topic.
+def run_record_scan(
+    spark: SparkSession, source: str, formats: str, target: str, checkpoint: str | None = None
+) -> DataFrame:
+    """Decode the text topics of raw records into a table with a folder per topic, and return it.
 
-    A rerun replaces the table.
+    Without a checkpoint the table is replaced. With one the source is read as a stream, and the
+    records that the table does not hold yet are appended.
     """
-    decoded = decode_text_records(
-        read_table(spark, source, schemas.WIRE_RECORDS),
-        read_table(spark, formats, schemas.TOPIC_FORMATS),
-    )
-    return replace_table(decoded, target, folder_by="topic")
+    listed = read_table(spark, formats, schemas.TOPIC_FORMATS)
+    table = StoredTable(spark, target, _DECODED_TEXTS, folder_by="topic")
+    if checkpoint is None:
+        wire = read_table(spark, source, schemas.WIRE_RECORDS)
+        return table.replace(decode_text_records(wire, listed))
+
+    def step(batch: DataFrame, write_id: str) -> None:
+        decoded = decode_text_records(batch, listed)
+        table.append(table.unknown(decoded, RECORD_ID, before=write_id, time="ts"), write_id)
+
+    run_steps(stream_table(spark, source, schemas.WIRE_RECORDS), step, checkpoint)
+    return table.read()
 
 
 def record_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +138,29 @@ def changelog_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_changelog_table(spark, source, f"{work}/latest", f"{work}/checkpoint")
 
 
+def compaction_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each topic in ``wire_records`` a job would still replay after log compaction.
+
+    Compaction keeps the record at the highest offset of each partition and key, unless its value
+    is null. Records without a key cannot be compacted, and are all kept.
+    """
+    wire = read_table(spark, table_path(data_dir, "wire_records"), schemas.WIRE_RECORDS)
+    sized = wire.select(*RECORD_ID, "key_bytes", F.length("value_bytes").alias("value_size"))
+    size = F.zeroifnull(F.length("key_bytes")) + F.zeroifnull("value_size")
+    last_size = F.length("key_bytes") + F.max_by("value_size", "log_offset")
+    keys = (
+        sized.distinct()
+        .groupBy("topic", "partition_id", "key_bytes")
+        .agg(F.count("*").alias("records"), F.sum(size).alias("bytes"), last_size.alias("kept"))
+    )
+    return keys.groupBy("topic").agg(
+        F.sum("records").alias("records"),
+        F.sum("bytes").alias("bytes"),
+        F.expr("sum(if(key_bytes IS NULL, records, int(kept IS NOT NULL)))").alias("kept_records"),
+        F.expr("sum(if(key_bytes IS NULL, bytes, zeroifnull(kept)))").alias("kept_bytes"),
+    )
+
+
 def _count_topics(formats: DataFrame) -> DataFrame:
     schemas.require_schema(formats.schema, schemas.TOPIC_FORMATS, "topic formats")
     return broadcast_if_small(formats.where("value_format = 'long'").select("topic"))

@@ -9,6 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame
 
 from keyloom.sources.files import OwnFolder
+from keyloom.sources.tables import write_parquet
 from keyloom.sources.workspace import work_folder
 
 _made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
@@ -24,7 +25,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = work_folder(spark, "step")
     if (made := _made_in_scope.get()) is not None:
         made.append(OwnFolder(spark, path))
-    rows.write.mode("append").parquet(path)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

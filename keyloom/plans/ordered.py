@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from keyloom import settings
 from keyloom.plans.lineage import materialize
 from keyloom.plans.search import with_count_at_most
 from keyloom.plans.skew import HeavyGroup, find_heavy_groups, may_be_heavy, plain_value
@@ -168,8 +169,10 @@ class OrderedGroups:
             name: output.combine(F.col(name), F.col(f"_carry_{name}"))
             for name, output in outputs.items()
         }
+        # A fixed width keeps adaptive execution from merging blocks that compress well.
         return (
-            blocks.withColumns(_windows(outputs, [*keys, BLOCK], order))
+            blocks.repartition(settings.shuffle_width(rows.sparkSession), *keys, BLOCK)
+            .withColumns(_windows(outputs, [*keys, BLOCK], order))
             .join(carries, [*keys, BLOCK], "left")
             .withColumns(corrected)
             .select(*dict.fromkeys([*rows.columns, *outputs]))

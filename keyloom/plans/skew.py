@@ -118,7 +118,9 @@ def salted_join(
 
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), hands(rows)).cast("int"))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), hands(lookup) - 1)))
-    return dealt.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    keys = [*on, "_salt"]
+    dealt = dealt.repartition(settings.shuffle_width(rows.sparkSession), *keys)
+    return dealt.join(repeated.hint("merge"), keys, how).drop("_salt")
 
 
 def fan_out(

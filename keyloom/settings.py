@@ -33,7 +33,9 @@ def broadcast_rows(spark: SparkSession) -> int:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """Number of tasks that a shuffle feeds."""
+    """Number of tasks that a shuffle feeds: as set, or on one machine one per core."""
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and is_local(spark):
+        return spark.sparkContext.defaultParallelism
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 

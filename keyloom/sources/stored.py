@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from keyloom.plans.lineage import materialize
 from keyloom.plans.skew import broadcast_if_small, lookup_join
 from keyloom.sources.files import Folder, OwnFolder
-from keyloom.sources.tables import empty_table
+from keyloom.sources.tables import empty_table, write_parquet
 
 SEGMENT_NO = "_segment_no"
 DELETED = "_deleted"
@@ -167,11 +167,11 @@ class StoredTable:
     def _save(self, rows: DataFrame, path: str) -> None:
         rows = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
         if self._folder_by is None:
-            rows.write.mode("append").parquet(path)
+            write_parquet(rows, path)
         else:
             label = f"by_{self._folder_by}"
             labelled = rows.withColumn(label, _folder_label(F.col(self._folder_by)))
-            labelled.write.mode("append").partitionBy(label).parquet(path)
+            write_parquet(labelled, path, label)
 
 
 class KeyedTable:
@@ -253,9 +253,9 @@ class KeyedTable:
         self._versions.replace(rows.withColumn(DELETED, F.lit(False)), write_id)
 
 
-def replace_table(rows: DataFrame, path: str, folder_by: str | None = None) -> DataFrame:
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Make these the only rows of the table at a path, all at once. Returns them as stored."""
-    return StoredTable(rows.sparkSession, path, rows.schema.toDDL(), folder_by).replace(rows)
+    return StoredTable(rows.sparkSession, path, rows.schema.toDDL()).replace(rows)
 
 
 def _folder_label(value: Column) -> Column:

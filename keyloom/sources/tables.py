@@ -1,4 +1,4 @@
-"""Parquet inputs, read whole or as a stream, always with a declared schema."""
+"""Plain Parquet tables, read whole or as a stream, always with a declared schema."""
 
 from __future__ import annotations
 
@@ -70,6 +70,13 @@ def read_topics(
     return reduce(DataFrame.union, tables)
 
 
+def write_parquet(rows: DataFrame, path: str, *folder_by: str) -> None:
+    """Add rows to a folder, with times in the Parquet type that lets scans skip files."""
+    in_micros = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+    with settings.overridden(rows.sparkSession, in_micros):
+        rows.write.mode("append").partitionBy(*folder_by).parquet(path)
+
+
 def _checked_files(rows: DataFrame, path: str, schema: str) -> int:
     files = len(rows.inputFiles())
     if files:

@@ -111,7 +111,5 @@ def _write_or_drain(is_written: Callable[[str], bool], write: Step) -> Step:
 
 
 def _query_defaults(spark: SparkSession) -> dict[str, object]:
-    defaults: dict[str, object] = dict(_STATE_STORE)
-    if settings.is_local(spark):
-        defaults[settings.SHUFFLE_PARTITIONS] = spark.sparkContext.defaultParallelism
+    defaults = {**_STATE_STORE, settings.SHUFFLE_PARTITIONS: settings.shuffle_width(spark)}
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}

@@ -62,6 +62,7 @@ CASES = [
     (groups.incremental_consume, topics_sql.INCREMENTAL_CONSUME),
     (groups.consumer_lag, topics_sql.CONSUMER_LAG),
     (groups.commit_latency, topics_sql.COMMIT_LATENCY),
+    (groups.reread_records, topics_sql.REREAD_RECORDS),
     (keyed.swap_key_value, topics_sql.SWAP_KEY_VALUE),
     (keyed.map_records, topics_sql.BOTH_DIRECTIONS),
     (keyed.count_by_key, topics_sql.COUNT_BY_KEY),
@@ -69,6 +70,7 @@ CASES = [
     (transfer.record_sink, topics_sql.RECORD_SINK),
     (transfer.produce_and_consume, topics_sql.PRODUCE_AND_CONSUME),
     (wire.changelog_to_table, topics_sql.CHANGELOG_TO_TABLE),
+    (wire.compaction_savings, topics_sql.COMPACTION_SAVINGS),
     (keys.hot_keys, health_sql.HOT_KEYS),
     (keys.split_keys, health_sql.SPLIT_KEYS),
     (partition_health.topic_audit, health_sql.TOPIC_AUDIT),

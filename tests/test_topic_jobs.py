@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from keyloom.jobs.health.keys import rescale_gain
 from keyloom.jobs.topics import groups, transfer, wire
 from keyloom.sources import schemas
 from keyloom.sources.stored import StoredTable
@@ -62,6 +63,15 @@ def test_text_topics_are_decoded_from_a_stream(spark, odd_dir, tmp_path):
         wire.decode_text_records(source.drop("key_bytes"), formats)
 
 
+def test_the_streaming_scan_drops_copies_from_later_batches(spark, odd_dir, tmp_path):
+    rows = pq.read_table(table_path(odd_dir, "wire_records"))
+    others = table_path(odd_dir, "topic_formats"), f"{tmp_path}/out", f"{tmp_path}/checkpoint"
+    for overlapping_part in (rows[:200], rows[100:]):
+        decoded = wire.run_record_scan(spark, add_file(tmp_path / "in", overlapping_part), *others)
+    assert bag(decoded) == bag(text_records(odd_dir))
+    assert list(tmp_path.glob("out/*/by_topic=notes"))
+
+
 def test_count_topics_are_decoded(spark, data_dir):
     assert bag(wire.count_topic_consume(spark, data_dir)) == bag(count_records(data_dir))
 
@@ -109,6 +119,17 @@ def test_rekeyed_records_are_numbered_in_time_order(spark, data_dir, tiny_limits
     assert all(len(found) == 1 for found in homes.values())
 
 
+def test_the_forecast_gain_is_that_of_really_rekeying(spark, data_dir, tmp_path):
+    forecast = rescale_gain(spark, data_dir)
+    assert forecast.count() == 3 * 8
+    topic = transfer.run_rekey(spark, table_path(data_dir, "orgs"), str(tmp_path), "all", 24)
+    loads = bag(topic.select("new_partition"))
+    busiest = max(loads.values())
+    assert bag(forecast.where("topic = 'orgs' AND partitions = 24")) == bag(
+        [("orgs", 24, 24 - len(loads), busiest, loads.total() / busiest)]
+    )
+
+
 def test_rekeying_continues_offsets_and_ignores_a_retry(spark, tmp_path):
     rng = random.Random(0)
     for load_id in ("a", "b"):
