@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.times import utc_day
 from keyloom.jobs.topics.wire import RECORD_ID
-from keyloom.plans.lineage import materialize
+from keyloom.plans.lineage import materialize, scratch_scope
 from keyloom.plans.ordered import OrderedGroups, max_before, min_after, previous, running_sum, scan
 from keyloom.plans.skew import broadcast_if_small
 from keyloom.sources import schemas
@@ -24,6 +24,7 @@ _READER = ["group_id", *_PARTITION]
 _DELIVERY = ["group_id", *RECORD_ID]
 
 
+@scratch_scope()
 def run_group_delivery(
     spark: SparkSession, source: str, commits: str, target: str, checkpoint: str
 ) -> DataFrame:

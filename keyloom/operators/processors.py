@@ -118,24 +118,29 @@ def fold_in_order(
 
     ``step(result, value)`` returns the next result, whose Spark type is ``result_type``.
     """
-    return process_in_order(records, _Fold(start, step, result_type)).states
+    return process_in_order(records, Fold(start, step, result_type)).states
 
 
-class _Fold(Processor):
+class Fold(Processor):
+    """A fold as a processor, for use on a stream. Its state is ``records`` and ``result``."""
+
     def __init__(self, start: Any, step: Callable[[Any, str], Any], result_type: str):
         self.state_schema = f"records bigint, result {result_type}"
         self._start = start
         self._step = step
 
     def initial_state(self) -> dict[str, Any]:
+        """The start value, copied so that a step may change it in place."""
         return {"records": 0, "result": deepcopy(self._start)}
 
     def process(self, record: Record, state: dict[str, Any]) -> None:
+        """Take one step."""
         self.process_many(record.key, [record.value], [record.micros], state)
 
     def process_many(
         self, key: str, values: list[str | None], micros: list[int], state: dict[str, Any]
     ) -> Iterable[tuple]:
+        """Take a step per value."""
         state["records"] += len(values)
         state["result"] = reduce(self._step, values, state["result"])
         return ()

@@ -99,6 +99,9 @@ class OrderedGroups:
 
     The cuts also serve any table derived from it that keeps the key and order columns, so they
     can be drawn once, from a source that is cheap to read. Those columns must not be null.
+
+    ``rate`` and ``least_rows`` are those of :func:`keyloom.plans.skew.find_heavy_groups`. Blocks
+    go to tasks by hash, so there are many per share, for the load to come out even.
     """
 
     def __init__(
@@ -109,7 +112,7 @@ class OrderedGroups:
         *,
         rate: float = 1.0,
         least_rows: int | None = None,
-        blocks_per_share: int = 4,
+        blocks_per_share: int = 16,
     ):
         self.keys = list(keys)
         self.order = list(order)

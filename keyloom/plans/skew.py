@@ -20,12 +20,14 @@ from keyloom import settings
 
 # A sample holds about SAMPLES_PER_SHARE rows for each of at most MAX_SHARES shares of the input.
 MAX_SHARES = 2048
-SAMPLES_PER_SHARE = 96
+SAMPLES_PER_SHARE = 128
+
+_SALTS_PER_SHARE = 8
 
 
 @dataclass(frozen=True)
 class HeavyGroup:
-    """A group that is too large for one task."""
+    """A group that is too large for one task: its key, its size in shares, and sampled places."""
 
     key: tuple
     shares: float
@@ -111,7 +113,7 @@ def salted_join(
     heavy = find_heavy_groups(rows, on)
     if not heavy:
         return rows.join(lookup, list(on), how)
-    salts = math.ceil(4 * max(group.shares for group in heavy))
+    salts = math.ceil(_SALTS_PER_SHARE * max(group.shares for group in heavy))
 
     def hands(side: DataFrame) -> Column:
         return F.when(may_be_heavy(side, on, heavy), salts).otherwise(1)

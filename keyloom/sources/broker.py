@@ -62,9 +62,13 @@ class BrokerTopic:
         return False
 
     def publish(self, records: DataFrame, write_id: str) -> None:
-        """Send records; the broker places them by key."""
+        """Send records; the broker places them by key.
+
+        A key's records are sent in the order of their fields, so that its last one is its newest.
+        """
         columns = [F.col("key_bytes").alias("key"), F.col("value_bytes").alias("value")]
         if self._fields.names:
+            records = records.repartition("key_bytes").sortWithinPartitions(self._fields.names)
             packed = encode_text(F.to_json(F.struct(*self._fields.names), EXACT_JSON))
             header = F.struct(F.lit(FIELDS_HEADER).alias("key"), packed.alias("value"))
             columns.append(F.array(header).alias("headers"))

@@ -75,6 +75,14 @@ def test_records_come_back_with_their_fields(spark, odd_dir, tmp_path, connect_t
     assert bag(from_text_topic(topic.read()).select(records.columns)) == bag(records)
 
 
+def test_a_keys_records_are_sent_in_the_order_of_their_fields(spark, tmp_path, connect_to):
+    versions = spark.range(50, 0, -1, 4).selectExpr("'k' msg_key", "string(id) msg_value", "id")
+    connect_to(tmp_path)
+    open_topic(spark, "broker:lists", "id bigint").publish(to_text_topic(versions), "load")
+    sent = spark.read.parquet(str(tmp_path)).collect()
+    assert [int(row.value) for row in sent] == list(range(1, 51))
+
+
 def test_records_of_other_senders_get_the_brokers_place_and_time(spark, tmp_path, connect_to):
     foreign_records(spark, tmp_path / "in", (b"k", b"old"), (b"k", b"new"))
     connect_to(tmp_path / "in")

@@ -7,7 +7,7 @@ import pytest
 
 from keyloom import settings
 from keyloom.jobs.topics import keyed
-from keyloom.operators.processors import Processor, fold_in_order, process_in_order
+from keyloom.operators.processors import Fold, Processor, fold_in_order, process_in_order
 from keyloom.operators.records import flat_map, from_python
 from keyloom.sources.stored import StoredTable
 from keyloom.sources.tables import read_records, table_path
@@ -95,3 +95,11 @@ def test_named_state_outlasts_a_stop(spark, tmp_path):
     assert bag(emitted) == bag([("k", "a", at(2))])
     states = saved_states(spark, echo_processor(), checkpoint).read()
     assert bag(states) == bag([("k", ["a", "b"]), ("idle", ["x"])])
+
+
+def test_a_fold_goes_on_across_a_stop(spark, tmp_path):
+    fold, checkpoint = Fold(">", lambda text, value: text + value, "string"), f"{tmp_path}/c"
+    for part in (records((2, "k", "b"), (1, "k", "a")), records((3, "k", "c"))):
+        stream = stream_records(spark, add_file(tmp_path / "in", part))
+        process_stream(stream, fold, f"{tmp_path}/out", checkpoint)
+    assert bag(saved_states(spark, fold, checkpoint).read()) == bag([("k", 3, ">abc")])
