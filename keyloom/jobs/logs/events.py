@@ -49,7 +49,7 @@ class ClientLog:
         headers = layout.split_headers(self.lines).select(
             *self.lines.columns, layout.is_header().cast("int").alias("opens")
         )
-        numbered = self.scan(headers.distinct(), event_no=running_sum("opens"))
+        numbered = self.scan(self._runs.drop_copies(headers), event_no=running_sum("opens"))
         texts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
         gathered = (
             numbered.where("event_no > 0")
@@ -94,16 +94,18 @@ class ClientLog:
         columns = ["run_id", "line_no", "kind", "elapsed_ms", *layout.DETAILS]
         if ASSIGN not in kinds:
             headers = layout.split_headers(self.lines.where(layout.may_be(kinds)))
-            return layout.classify(headers).where(is_kind(*kinds)).select(columns).distinct()
+            wanted = layout.classify(headers).where(is_kind(*kinds))
+            return self._runs.drop_copies(wanted.select(columns))
 
         parsed = layout.classify(layout.split_headers(self.lines))
-        marks = {
-            "_header": F.when(layout.is_header(), True),
-            "_member": layout.member_line(),
-            "_added": layout.added_line(),
-        }
-        marked = parsed.withColumns(marks).select(*columns, *marks).distinct()
-        return self._resolve_reconciles(marked).where(is_kind(*kinds)).select(columns)
+        marks = [
+            F.when(layout.is_header(), True).alias("_header"),
+            layout.member_line().alias("_member"),
+            layout.added_line().alias("_added"),
+        ]
+        marked = parsed.select(*columns, F.inline(F.array(F.struct(*marks))))
+        telling = self._runs.drop_copies(marked.dropna("all", subset=marked.columns[-len(marks) :]))
+        return self._resolve_reconciles(telling).where(is_kind(*kinds)).select(columns)
 
     def rebalance_events(self, *kinds: str) -> DataFrame:
         """Subscribes and events of other kinds, with the ``rebalance_no`` that they fall in.

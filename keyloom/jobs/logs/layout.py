@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.functions.evaluation import once
+
 SUBSCRIBE = "subscribe"
 ASSIGN = "assign"
 RECONCILE = "reconcile"
@@ -68,8 +70,8 @@ def split_headers(lines: DataFrame) -> DataFrame:
     head = _group(F.col("line_text"), f"{_FIELDS}(?:{_PREFIX})?", 0)
     parts = (
         lines.where("line_text IS NOT NULL")
-        .withColumn("_head", _once(head))
-        .withColumn("body", _once(F.expr("substr(line_text, length(_head) + 1)")))
+        .withColumn("_head", once(head))
+        .withColumn("body", once(F.expr("substr(line_text, length(_head) + 1)")))
         .withColumn("_fields", F.split("_head", "\t", 6))
     )
     return parts.selectExpr(
@@ -131,7 +133,7 @@ def classify(headers: DataFrame) -> DataFrame:
         return F.when(F.col("kind") == name, _group(body, _FORMS[name], index))
 
     protocol = F.when(F.col("logger").contains("Classic"), "classic").otherwise("consumer")
-    return headers.withColumn("kind", _once(kind)).withColumns(
+    return headers.withColumn("kind", once(kind)).withColumns(
         {
             "protocol": F.when(F.col("kind") == SUBSCRIBE, protocol),
             "member": F.when(F.col("kind") == ASSIGN, F.col("thread")).otherwise(
@@ -165,11 +167,6 @@ def named_partitions(listing: Column | str) -> Column:
     return F.array_distinct(F.transform(F.regexp_extract_all(listing, F.lit(_ITEM), 0), parsed))
 
 
-def _once(value: Column) -> Column:
-    """A value as a one-row generator, so that Catalyst does not copy it into later filters."""
-    return F.explode(F.array(value))
-
-
 def _group(text: Column, pattern: str, index: int = 1) -> Column:
     """A group of the first match. Unlike ``regexp_extract``, null if there is no match."""
     return F.get(F.regexp_extract_all(text, F.lit(pattern), index), 0)

@@ -12,6 +12,7 @@ from keyloom.functions.text import words
 from keyloom.functions.times import SECOND
 from keyloom.operators.counts import count_words
 from keyloom.operators.snapshots import count_snapshots
+from keyloom.sources.files import count_files
 from keyloom.sources.tables import read_records, table_path
 from keyloom.sources.topics import from_count_topic, open_topic, stream_records, to_count_topic
 from keyloom.sources.workspace import work_folder
@@ -58,12 +59,12 @@ def state_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_folder(spark, "state_scan")
     source = table_path(data_dir, "word_stream_in")
     records = read_records(spark, data_dir, "word_stream_in")
-    if len(records.inputFiles()) < 2:
+    if count_files(records) < 2:
         # A micro-batch takes whole files, so a table of one file has to be cut up first.
         source = f"{work}/input"
         per_file = records.count() // (2 * spark.sparkContext.defaultParallelism) + 1
         records.write.option("maxRecordsPerFile", per_file).parquet(source)
-    half_the_files = (len(spark.read.parquet(source).inputFiles()) + 1) // 2
+    half_the_files = (count_files(spark.read.parquet(source)) + 1) // 2
     with settings.overridden(spark, {settings.FILES_PER_BATCH: half_the_files}):
         run_partition_word_count(spark, source, f"{work}/word_count_out", f"{work}/checkpoint")
     return run_state_scan(spark, f"{work}/checkpoint")
@@ -87,9 +88,9 @@ def run_word_count_periodic(
         counted = count_snapshots(batch, words("msg_value"), interval, *earlier)
         topic.publish(to_count_topic(counted.snapshots, "item", "item_count"), write_id)
         totals.replace(counted.totals, write_id)
-        clock.advance(batch, write_id)
+        clock.advance(counted.times, write_id)
 
-    run_steps(stream_records(spark, source).drop("msg_key"), step, checkpoint)
+    run_steps(stream_records(spark, source, spread=True).drop("msg_key"), step, checkpoint)
     published = from_count_topic(topic.read(), "word", "word_count")
     return published.select("partition_id", "tick_ts", "word", "word_count")
 

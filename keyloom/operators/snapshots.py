@@ -12,25 +12,29 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyloom import settings
 from keyloom.functions.times import slot
 from keyloom.operators.lists import lists_as_of, longest_list
 from keyloom.operators.records import position
 from keyloom.operators.stream_time import resume_from
 from keyloom.plans.lineage import materialize
-from keyloom.plans.ordered import OrderedGroups, max_before, min_after, row_no, scan
-from keyloom.plans.skew import broadcast_if_small, fan_out
+from keyloom.plans.ordered import OrderedGroups, max_before, row_no, scan
+from keyloom.plans.search import with_count_at_most
+from keyloom.plans.skew import broadcast_if_small, fan_out, salted_join
 
 
 @dataclass(frozen=True)
 class CountSnapshots:
     """What :func:`count_snapshots` gives.
 
-    ``snapshots`` holds ``partition_id, tick_ts, item, item_count``. ``totals`` holds
-    ``partition_id, item, item_count`` after the last record, published or not.
+    ``snapshots`` holds ``partition_id, tick_ts, item, item_count``. The state after the last
+    record is ``totals`` (``partition_id, item, item_count``, published or not) and ``times``
+    (``partition_id, ts``, whose highest per partition is the highest of the input).
     """
 
     snapshots: DataFrame
     totals: DataFrame
+    times: DataFrame
 
 
 def count_snapshots(
@@ -45,14 +49,15 @@ def count_snapshots(
     A tick follows a partition's first record, and each record that moves its stream time into
     a later interval. ``start_times`` and ``start_totals`` are the state after earlier input.
     """
-    partitions = OrderedGroups(records, ["partition_id"], ["log_offset"])
-    ticks = materialize(_partition_ticks(records, partitions, interval, start_times))
-
-    tick_marks = ticks.select("partition_id", "log_offset", "tick_no")
-    merged = records.unionByName(tick_marks, allowMissingColumns=True)
-    merged = merged.withColumn("_is_tick", F.isnotnull("tick_no"))
-    covered = partitions.scan(merged, ties=["_is_tick"], tick_no=min_after("tick_no"))
-    counted = covered.where("NOT _is_tick").select(
+    arrivals = materialize(
+        records.groupBy("partition_id", slot("ts", interval).alias("slot")).agg(
+            F.min("log_offset").alias("log_offset"),
+            F.min_by("ts", "log_offset").alias("tick_ts"),
+            F.max("ts").alias("ts"),
+        )
+    )
+    ticks = materialize(_partition_ticks(arrivals.drop("ts"), interval, start_times))
+    counted = _with_covering_tick(records, ticks).select(
         "partition_id", "tick_no", F.explode(items).alias("item"), F.lit(1).alias("item_count")
     )
     if start_totals is not None:
@@ -62,6 +67,7 @@ def count_snapshots(
     return CountSnapshots(
         snapshots=_carry_forward(increases.where("tick_no IS NOT NULL"), ticks),
         totals=increases.groupBy("partition_id", "item").agg(total),
+        times=arrivals.select("partition_id", "ts"),
     )
 
 
@@ -87,12 +93,10 @@ def list_snapshots(lists: DataFrame, key: str, ticks: DataFrame) -> DataFrame:
 
 
 def _partition_ticks(
-    records: DataFrame, partitions: OrderedGroups, interval: timedelta, start: DataFrame | None
+    arrivals: DataFrame, interval: timedelta, start: DataFrame | None
 ) -> DataFrame:
     """Only the first record to arrive of each interval can tick, so only those are ordered."""
-    arrivals = records.groupBy("partition_id", slot("ts", interval).alias("slot")).agg(
-        F.min("log_offset").alias("log_offset"), F.min_by("ts", "log_offset").alias("tick_ts")
-    )
+    partitions = OrderedGroups(arrivals, ["partition_id"], ["log_offset"])
     timed = partitions.scan(arrivals, stream_ts=max_before("tick_ts"))
     if start is not None:
         timed = resume_from(timed, ["partition_id"], start)
@@ -100,6 +104,24 @@ def _partition_ticks(
     return partitions.scan(partitions.settle(ticks.drop("slot", "stream_ts")), tick_no=row_no())
 
 
+def _with_covering_tick(records: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Add the ``tick_no`` of the first tick at or after each record, or null.
+
+    It is looked up in the partition's tick offsets, of which there is at most one per interval
+    of time. The records need no sorting, and no shuffle either while ticks are few.
+    """
+    offsets = ticks.groupBy("partition_id").agg(
+        F.sort_array(F.collect_list("log_offset")).alias("_ticks")
+    )
+    count = ticks.count()
+    if count <= settings.broadcast_rows(records.sparkSession):
+        joined = records.join(F.broadcast(offsets), "partition_id", "left")
+    else:
+        joined = salted_join(records, offsets, ["partition_id"], "left")
+    searched = with_count_at_most(joined, "_passed", "_ticks", "log_offset - 1", count)
+    return searched.withColumn("tick_no", F.expr("if(_passed < size(_ticks), _passed + 1, NULL)"))
+
+
 def _carry_forward(increases: DataFrame, ticks: DataFrame) -> DataFrame:
     """Sum each item's increases, at most one per tick, and repeat a total until it changes."""
     by_tick = Window.partitionBy("partition_id", "item").orderBy("tick_no")

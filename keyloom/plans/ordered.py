@@ -24,6 +24,9 @@ from keyloom.plans.skew import HeavyGroup, find_heavy_groups, may_be_heavy, plai
 
 BLOCK = "_block"
 
+# The cuts are a literal of the plan, which is sent to every task.
+_MOST_CUTS = 4096
+
 
 @dataclass(frozen=True)
 class Running:
@@ -142,6 +145,15 @@ class OrderedGroups:
         rows = rows.withColumn("_cuts", F.from_json(F.lit(json.dumps(cuts)), array_type))
         return with_count_at_most(rows, BLOCK, "_cuts", "_place", len(cuts)).drop("_cuts", "_place")
 
+    def drop_copies(self, rows: DataFrame) -> DataFrame:
+        """Drop repeated rows ahead of a scan, given that the key and order columns identify a row.
+
+        Without a heavy group no row has very many copies, and the scan's own shuffle will do.
+        """
+        if self._heavy:
+            return rows.distinct()
+        return rows.repartition(*self.keys).dropDuplicates([*self.keys, *self.order])
+
     def settle(self, rows: DataFrame) -> DataFrame:
         """Store costly rows ahead of a scan that would otherwise compute them twice."""
         return materialize(rows) if self._cuts else rows
@@ -196,9 +208,9 @@ def _choose_cuts(heavy: list[HeavyGroup], blocks_per_share: int) -> list[tuple]:
     """
     if not heavy:
         return []
-    size = max(1, round(len(heavy[0].sample) / heavy[0].shares / blocks_per_share))
     samples = sorted((place, no) for no, group in enumerate(heavy) for place in group.sample)
-    if max(Counter((place[0], no) for place, no in samples).values()) <= size:
+    size = len(samples) / min(blocks_per_share * sum(group.shares for group in heavy), _MOST_CUTS)
+    if max(Counter((place[0], no) for place, no in samples).values()) <= max(size, 1):
         samples = [(place[:1], no) for place, no in samples]
     cuts, filled = [], Counter()
     for place, no in samples:

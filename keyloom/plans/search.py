@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.functions.evaluation import once
+
 
 def with_count_at_most(
     rows: DataFrame, name: str, ascending: str, value: str, longest: int
@@ -19,4 +21,5 @@ def with_count_at_most(
         further = f"{name} + {1 << bit}"
         step = f"if(get({ascending}, {further} - 1) <= {value}, {further}, {name})"
         rows = rows.withColumn(name, F.expr(step))
-    return rows
+    # A filter pushed through the steps would triple in size with each.
+    return rows.withColumn(name, once(name))

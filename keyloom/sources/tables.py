@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from keyloom import settings
 from keyloom.sources import schemas
-from keyloom.sources.files import Folder
+from keyloom.sources.files import Folder, count_files
 
 ID_TOPICS = ("orgs", "org_to_env", "env_to_lkc")
 TEXT_TOPICS = ("word_stream_in", *ID_TOPICS)
@@ -78,7 +78,7 @@ def write_parquet(rows: DataFrame, path: str, *folder_by: str) -> None:
 
 
 def _checked_files(rows: DataFrame, path: str, schema: str) -> int:
-    files = len(rows.inputFiles())
+    files = count_files(rows)
     if files:
         schemas.require_schema(rows.sparkSession.read.parquet(path).schema, schema, path)
     return files

@@ -11,6 +11,7 @@ from keyloom.jobs.words.partitions import partition_word_count
 from keyloom.plans import ordered, skew
 from keyloom.plans.lineage import materialize, scratch_scope
 from keyloom.plans.ordered import BLOCK, OrderedGroups
+from keyloom.plans.search import with_count_at_most
 from keyloom.sources.files import Folder
 from keyloom.sources.workspace import shared_folder
 from tests.support import bag
@@ -70,6 +71,13 @@ def test_without_heavy_groups_a_scan_is_one_window(skewed):
     assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
+def test_a_filter_on_a_search_result_leaves_the_plan_small(spark):
+    rows = spark.range(-1, 9).selectExpr("id", "array(0L, 2L, 2L, 5L, id * id + 9) AS sorted")
+    searched = with_count_at_most(rows, "n", "sorted", "id", longest=2**30).where("n IN (0, 3)")
+    assert len(plan_of(searched)) < 20_000
+    assert bag(searched.select("id", "n")) == bag([(-1, 0), (2, 3), (3, 3), (4, 3)])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, skewed, how):
     lookup = spark.createDataFrame([("hot", 1), ("hot", 2), ("7", 3), (None, 4)], ["key", "x"])

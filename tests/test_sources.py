@@ -2,6 +2,7 @@
 
 import gzip
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -14,6 +15,8 @@ from keyloom.sources.loads import split_by_offset
 from keyloom.sources.log_files import read_log_lines
 from keyloom.sources.stored import KeyedTable, StoredTable
 from keyloom.sources.tables import read_records, read_table, stream_table
+from keyloom.sources.workspace import work_folder
+from keyloom.streaming.runner import run_steps
 from keyloom.streaming.state import state_table
 from tests.support import bag
 
@@ -85,6 +88,34 @@ def test_a_folder_that_exists_cannot_be_claimed_for_removal(spark, tmp_path):
         OwnFolder(spark, str(tmp_path))
 
 
+def session_on(master, named_folder):
+    session = Mock()
+    session.conf.get.return_value = named_folder
+    session.sparkContext.master = master
+    session.sparkContext.getCheckpointDir.return_value = None
+    return session
+
+
+def test_work_goes_to_the_folder_that_the_cluster_names():
+    session = session_on("yarn", "hdfs:///shared/")
+    assert work_folder(session, "job").startswith("hdfs:///shared/keyloom/")
+    session.sparkContext.setCheckpointDir.assert_not_called()
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        work_folder(session_on("yarn", None), "job")
+
+
+def test_a_table_may_have_a_folder_per_day(spark, sample_dir, tmp_path):
+    records = read_records(spark, sample_dir, "orgs")
+    records.withColumn("day", F.to_date("ts")).write.partitionBy("day").parquet(f"{tmp_path}/in")
+    copy = StoredTable(spark, f"{tmp_path}/copy", schemas.TEXT_RECORDS)
+    stream = stream_table(spark, f"{tmp_path}/in", schemas.TEXT_RECORDS)
+    run_steps(stream, copy.append, f"{tmp_path}/checkpoint")
+    assert bag(copy.read()) == bag(records)
+
+
 def test_loads_follow_each_other_in_every_partition(spark, sample_dir):
     records = read_records(spark, sample_dir, "orgs")
     loads = [load.collect() for load in split_by_offset(records, 3)]
