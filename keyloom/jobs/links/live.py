@@ -13,7 +13,6 @@ from keyloom.operators.lists import gather, keep_last, last_seen
 from keyloom.operators.records import POSITION_TYPE, swap_key_value
 from keyloom.plans.lineage import materialize
 from keyloom.plans.skew import lookup_join
-from keyloom.sources.stored import KeyedTable
 from keyloom.sources.topics import (
     RECORD_FIELDS,
     count_partitions,
@@ -25,7 +24,7 @@ from keyloom.sources.topics import (
 from keyloom.sources.workspace import work_folder
 from keyloom.streaming.joins import LiveJoin, UnmatchedRecords, two_sided
 from keyloom.streaming.runner import run_steps
-from keyloom.streaming.state import keyed_state
+from keyloom.streaming.state import keyed_state, live_table
 
 
 def run_two_hop_join(
@@ -157,7 +156,7 @@ def run_lkc_owners(
     """
     latest = f"env string, last {POSITION_TYPE}, org string"
     owners = keyed_state(spark, checkpoint, "owners", latest, ["env"])
-    lkcs = KeyedTable(spark, target, f"lkc string, {latest}", ["lkc"])
+    lkcs = live_table(spark, target, f"lkc string, {latest}", ["lkc"])
 
     def step(batch: DataFrame, write_id: str) -> None:
         claims = batch.where("is_left").withColumnRenamed("value", "org")

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from keyloom.jobs.logs import layout
 from keyloom.sources import schemas
-from keyloom.sources.stored import KeyedTable, StoredTable
+from keyloom.sources.stored import StoredTable
 from keyloom.sources.tables import stream_table, table_path
 from keyloom.sources.workspace import work_folder
 from keyloom.streaming.runner import run_steps
-from keyloom.streaming.state import state_table
+from keyloom.streaming.state import live_table, state_table
 
 _ALERT_START = r"\A(?:WARN|ERROR|FATAL)\t"
 _SOURCE = "group_id string, level string, logger string"
@@ -25,7 +25,7 @@ def run_alert_counts(spark: SparkSession, source: str, target: str, checkpoint:
     even if it comes in a later micro-batch.
     """
     keys = ["group_id", "level", "logger"]
-    counts = KeyedTable(spark, target, f"{_SOURCE}, event_count bigint, run_count bigint", keys)
+    counts = live_table(spark, target, f"{_SOURCE}, event_count bigint, run_count bigint", keys)
     seen_lines = state_table(spark, checkpoint, "lines", f"{_SOURCE_AND_RUN}, line_no bigint")
     seen_runs = state_table(spark, checkpoint, "runs", _SOURCE_AND_RUN)
 

@@ -21,7 +21,7 @@ _COUNTS = {
     "warnings": "events",
     "errors": "events",
 }
-_DURATIONS = ("mean_pause_ms", "max_pause_ms")
+_DURATIONS = ("typical_pause_ms", "max_pause_ms")
 
 # Measures are kept in thousandths. From the 10th to the 90th percentile of a normal
 # distribution are 2.563 standard deviations.
@@ -40,6 +40,8 @@ def profile_runs(log: ClientLog) -> DataFrame:
     headers = layout.split_headers(log.lines).where(layout.is_header())
     subscribe_line = F.when(is_kind(SUBSCRIBE), F.col("line_no"))
     is_classic = F.min_by(F.col("protocol") == "classic", subscribe_line)
+    # Unlike the plain mean, it is not carried away by the one long pause that the maximum shows.
+    geometric_mean = F.expm1(F.avg(F.log1p(F.abs("pause_ms"))))
     return (
         events.unionByName(pauses, allowMissingColumns=True)
         .unionByName(headers.select("run_id", "line_no", "level").distinct(), True)
@@ -53,7 +55,7 @@ def profile_runs(log: ClientLog) -> DataFrame:
             F.count("protocol").alias("rebalances"),
             F.count("topic").alias("pauses"),
             (F.count("topic") - F.count("pause_ms")).alias("unfinished_pauses"),
-            F.avg("pause_ms").alias("mean_pause_ms"),
+            F.round(geometric_mean).cast("bigint").alias("typical_pause_ms"),
             F.max("pause_ms").alias("max_pause_ms"),
             F.count("state").alias("state_changes"),
             F.count_if(F.col("level") == "WARN").alias("warnings"),

@@ -25,11 +25,9 @@ _NAME = r"[\w.-]+"
 
 # A header line: level, local time, elapsed ms, logger and [thread], each followed by a tab, and
 # then the message, which may open with a prefix that names the client and its group.
-_FIELDS = (
-    r"\A(?:TRACE|DEBUG|INFO|WARN|ERROR|FATAL)\t\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d,\d{3}\t"
-    + _NUMBER
-    + r"\t[^\t]*+\t\[[^\t]*\]\t"
-)
+HEADER_START = r"\A(?:TRACE|DEBUG|INFO|WARN|ERROR|FATAL)\t"
+_LOCAL_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d,\d{3}"
+_FIELDS = rf"{HEADER_START}{_LOCAL_TIME}\t{_NUMBER}\t[^\t]*+\t\[[^\t]*\]\t"
 _PREFIX = r"\[(?:Consumer clientId=[^,\]]*+, groupId=[^,\]]*+|Producer clientId=[^,\]]*+)\] "
 
 # How the messages about group membership start, after any prefix.

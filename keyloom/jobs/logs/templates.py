@@ -1,8 +1,10 @@
 """Learning the templates of log messages, so that a new kind of message stands out.
 
-Nothing about particular messages is built in. Three steps each shrink the data:
+Nothing about particular messages is built in. An event counts under the template of its header.
+Its further lines, such as those of a stack trace, get templates of their own, with no logger or
+level. Three steps each shrink the data:
 
-1. Words with a digit are masked, and events are counted per remaining *shape*.
+1. Words with a digit are masked, and lines are counted per remaining *shape*.
 2. A *slot* is a place where shapes that are otherwise equal differ. Words that mostly fill
    slots with many fillers, such as topic names, are variable and are masked too.
 3. A rare template that is the beginning of a far more common one is a line that was cut short.
@@ -15,7 +17,6 @@ from pyspark.sql import functions as F
 
 from keyloom.jobs.logs import layout
 from keyloom.plans.lineage import materialize, scratch_scope
-from keyloom.plans.ordered import OrderedGroups, following
 from keyloom.plans.skew import lookup_join
 from keyloom.sources.log_files import read_log_lines
 from keyloom.sources.stored import StoredTable, replace_table
@@ -29,7 +30,8 @@ _WORD = r"[\p{L}\d_-]++(?:\.[\p{L}\d_-]++)*+"
 _WORD_WITH_DIGIT = rf"(?<![\p{{L}}\d_-])(?=[\p{{L}}_.-]*+\d){_WORD}"
 _TOKEN = rf"(?s)<\*>|{_WORD}|."
 _MASK_LIST = r"<\*>(?:, <\*>)++"
-_UNFINISHED_PREFIX = r"\A\[[^\]]*\z"
+_UNFINISHED_HEADER = rf"{layout.HEADER_START}|\A\[[^\]]*\z"
+_BEFORE_LAST_WORD = r"(?s)\A(.*?)(?:<\*>[., ]*+)?[\p{L}_.-]*+\z"
 
 _SLOT_FILLERS = 4
 _TIMES_RARER_IF_CUT = 20
@@ -38,15 +40,17 @@ _KEY = ["logger", "level", "template"]
 
 
 def learn_templates(lines: DataFrame) -> DataFrame:
-    """Per logger, level and ``template`` of a header line: its ``event_count`` and an example."""
-    headers = layout.split_headers(lines).where(layout.is_header())
-    events = headers.select("run_id", "line_no", "logger", "level", "body").distinct()
+    """Per logger, level and ``template``: its ``line_count`` and an example."""
+    messages = layout.split_headers(lines).selectExpr(
+        "run_id", "line_no", "logger", "level", "coalesce(body, line_text) AS body"
+    )
+    messages = messages.fillna("", ["logger", "level"]).distinct()
     shapes = _merge_equal(
-        events.select(
+        messages.select(
             "logger",
             "level",
             F.regexp_replace("body", _WORD_WITH_DIGIT, MASK).alias("template"),
-            F.lit(1).alias("event_count"),
+            F.lit(1).alias("line_count"),
             F.struct("run_id", "line_no", "body").alias("example"),
         )
     )
@@ -56,18 +60,19 @@ def learn_templates(lines: DataFrame) -> DataFrame:
 def run_log_templates(spark: SparkSession, source: str, target: str, load_id: str) -> DataFrame:
     """Report the templates of some logs, and remember them for the next load.
 
-    A template ``is_rare`` below a thousandth of the events, and ``is_new`` if no earlier load
+    A template ``is_rare`` below a thousandth of the lines, and ``is_new`` if no earlier load
     had it. Writes ``known`` and ``report`` under ``target``, and returns the report.
     """
     known = StoredTable(spark, f"{target}/known", "logger string, level string, template string")
     with scratch_scope():
         templates = learn_templates(read_log_lines(spark, source))
         new = known.append(known.unknown(templates, _KEY, before=load_id), load_id)
-        share = F.col("event_count") / templates.agg(F.sum("event_count")).first()[0]
+        share = F.col("line_count") / templates.agg(F.sum("line_count")).first()[0]
         report = templates.join(new.withColumn("new", F.lit(True)), _KEY, "left").select(
             *_KEY,
-            "event_count",
-            share.alias("event_share"),
+            F.expr("if(level = '', 0, line_count)").alias("event_count"),
+            "line_count",
+            share.alias("line_share"),
             (share < _RARE_SHARE).alias("is_rare"),
             F.isnotnull("new").alias("is_new"),
             F.col("example.run_id").alias("example_run_id"),
@@ -78,7 +83,7 @@ def run_log_templates(spark: SparkSession, source: str, target: str, load_id: st
 
 
 def log_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The message templates of ``client_log_lines``; their counts add up to all its events."""
+    """The message templates of ``client_log_lines``, with the events and lines of each."""
     source = table_path(data_dir, "client_log_lines")
     return run_log_templates(spark, source, work_folder(spark, "templates"), "all").drop("is_new")
 
@@ -88,7 +93,7 @@ def _merge_equal(shapes: DataFrame) -> DataFrame:
     return materialize(
         shapes.withColumn("template", F.regexp_replace("template", _MASK_LIST, MASK))
         .groupBy(_KEY)
-        .agg(F.sum("event_count").alias("event_count"), F.min("example").alias("example"))
+        .agg(F.sum("line_count").alias("line_count"), F.min("example").alias("example"))
     )
 
 
@@ -96,10 +101,10 @@ def _mask_variable_words(shapes: DataFrame) -> DataFrame:
     tokens = F.regexp_extract_all("template", F.lit(_TOKEN), 0)
     placed = shapes.select(
         F.col("example").dropFields("body").alias("shape"),
-        "event_count",
+        "line_count",
         tokens.alias("tokens"),
         _fingerprint(tokens).alias("fingerprint"),
-    ).select("shape", "event_count", "fingerprint", F.posexplode("tokens").alias("place", "word"))
+    ).select("shape", "line_count", "fingerprint", F.posexplode("tokens").alias("place", "word"))
     # Taking a word's own hash out of the fingerprint leaves the hash of everything around it.
     slot = F.col("fingerprint").bitwiseXOR(F.xxhash64("place", "word"))
     words = placed.where(F.col("word").rlike(r"\p{L}|<\*>"))
@@ -111,7 +116,7 @@ def _mask_variable_words(shapes: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("fillers"), F.max(F.col("word") == MASK).alias("masked"))
         .where(F.col("fillers") >= F.when(F.col("masked"), 2).otherwise(_SLOT_FILLERS))
     )
-    vote = F.when(F.isnotnull("fillers"), F.col("event_count")).otherwise(-F.col("event_count"))
+    vote = F.when(F.isnotnull("fillers"), F.col("line_count")).otherwise(-F.col("line_count"))
     variable = (
         lookup_join(words, materialize(open_slots), ["slot"], "left")
         .groupBy("word")
@@ -140,15 +145,23 @@ def _fingerprint(tokens: Column) -> Column:
 
 
 def _mark_cut_lines(templates: DataFrame) -> DataFrame:
-    """In text order, the templates that begin with another come directly after it."""
-    in_text_order = OrderedGroups(templates, ["logger", "level"], ["template"])
-    compared = in_text_order.scan(templates, next_text=following("template"))
-    is_whole = ~F.coalesce(F.startswith("next_text", "template"), F.lit(False))
-    whole = following(F.when(is_whole, F.struct("template", "event_count")))
-    is_cut = F.col("template").rlike(_UNFINISHED_PREFIX) | (
-        F.startswith("whole.template", "template")
-        & (F.col("whole.event_count") >= F.col("event_count") * _TIMES_RARER_IF_CUT)
+    """A cut may fall inside a variable, so a template is also tried with its last word masked."""
+    beginnings = materialize(
+        templates.where(F.col("line_count") >= _TIMES_RARER_IF_CUT)
+        .where(F.length("template") > 0)
+        .withColumn("kept", F.explode(F.sequence(F.lit(0), F.length("template") - 1)))
+        .groupBy("logger", "level", F.xxhash64(F.left("template", "kept")).alias("beginning"))
+        .agg(F.max("line_count").alias("whole_lines"))
+    )
+    last_masked = F.concat(F.regexp_extract("template", _BEFORE_LAST_WORD, 1), F.lit(MASK))
+    tries = F.explode(F.array(F.xxhash64("template"), F.xxhash64(last_masked)))
+    cut = (
+        lookup_join(templates.withColumn("beginning", tries), beginnings, beginnings.columns[:3])
+        .where(F.col("whole_lines") >= F.col("line_count") * _TIMES_RARER_IF_CUT)
+        .select(*_KEY, F.lit(True).alias("cut"))
+        .distinct()
     )
-    return in_text_order.scan(in_text_order.settle(compared), whole=whole).withColumn(
+    is_cut = F.col("cut") | F.col("template").rlike(_UNFINISHED_HEADER)
+    return templates.join(cut, _KEY, "left").withColumn(
         "template", F.when(is_cut, CUT_SHORT).otherwise(F.col("template"))
     )

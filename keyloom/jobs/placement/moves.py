@@ -16,13 +16,12 @@ from keyloom.operators.records import POSITION_TYPE, complete, named, position
 from keyloom.plans.lineage import materialize
 from keyloom.plans.shipping import ship_with_tasks
 from keyloom.plans.skew import lookup_join
-from keyloom.sources.stored import KeyedTable
 from keyloom.sources.tables import read_records, table_path
 from keyloom.sources.topics import stream_records
 from keyloom.sources.workspace import work_folder
 from keyloom.streaming.processing import process_stream
 from keyloom.streaming.runner import run_steps
-from keyloom.streaming.state import keyed_state
+from keyloom.streaming.state import keyed_state, live_table
 
 ship_with_tasks(__name__)
 
@@ -37,7 +36,7 @@ def run_current_index(spark: SparkSession, source: str, target: str, checkpoint:
     """
     schema = f"org string, last {POSITION_TYPE}, pkc string"
     placements = keyed_state(spark, checkpoint, "placements", schema, ["org"])
-    index = KeyedTable(spark, target, _LIST_SCHEMA, ["pkc"])
+    index = live_table(spark, target, _LIST_SCHEMA, ["pkc"])
 
     def step(batch: DataFrame, write_id: str) -> None:
         now = placements.merge(last_seen(batch, ["org"], "pkc"), write_id, **keep_last("pkc"))

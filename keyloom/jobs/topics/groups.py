@@ -18,6 +18,7 @@ from keyloom.sources.stored import KeyedTable, StoredTable
 from keyloom.sources.tables import read_table, stream_table, table_path
 from keyloom.sources.workspace import work_folder
 from keyloom.streaming.runner import run_steps
+from keyloom.streaming.state import live_table
 
 _PARTITION = ["topic", "partition_id"]
 _READER = ["group_id", *_PARTITION]
@@ -65,7 +66,7 @@ def run_group_delivery(
 def saved_positions(spark: SparkSession, target: str) -> KeyedTable:
     """The first offset still to be read, wherever a group has had a delivery."""
     schema = "group_id string, topic string, partition_id bigint, next_offset bigint"
-    return KeyedTable(spark, f"{target}/positions", schema, _READER)
+    return live_table(spark, f"{target}/positions", schema, _READER)
 
 
 def incremental_consume(spark: SparkSession, data_dir: str) -> DataFrame:

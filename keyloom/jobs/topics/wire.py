@@ -15,10 +15,11 @@ from keyloom.operators.records import POSITION_TYPE
 from keyloom.plans.lineage import materialize
 from keyloom.plans.skew import broadcast_if_small
 from keyloom.sources import schemas
-from keyloom.sources.stored import KeyedTable, StoredTable
+from keyloom.sources.stored import StoredTable
 from keyloom.sources.tables import read_table, stream_table, table_path
 from keyloom.sources.workspace import work_folder
 from keyloom.streaming.runner import run_steps
+from keyloom.streaming.state import live_table
 
 RECORD_ID = ["topic", "partition_id", "log_offset"]
 
@@ -118,7 +119,7 @@ def run_changelog_table(
     that are not deleted, with their bytes in hexadecimal.
     """
     schema = f"topic string, key_bytes binary, last {POSITION_TYPE}, value_bytes binary"
-    table = KeyedTable(spark, target, schema, ["topic", "key_bytes"])
+    table = live_table(spark, target, schema, ["topic", "key_bytes"])
 
     def step(batch: DataFrame, write_id: str) -> None:
         newest = last_seen(batch.where("key_bytes IS NOT NULL"), table.keys, "value_bytes")

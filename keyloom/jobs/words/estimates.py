@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from keyloom.operators.counts import count_words
 from keyloom.operators.records import split_words
 from keyloom.operators.sketches import SUMMARY_SCHEMA, frequent_items, update_frequent_items
-from keyloom.sources.stored import KeyedTable, StoredTable
+from keyloom.sources.stored import StoredTable
 from keyloom.sources.tables import table_path
 from keyloom.sources.topics import stream_records
 from keyloom.sources.workspace import work_folder
 from keyloom.streaming.runner import run_steps, upsert_stream
+from keyloom.streaming.state import live_table
 
 # 2**14 registers: 8 KB per partition, with a standard error below one percent.
 _SKETCH_BITS = 14
@@ -35,7 +36,7 @@ def run_state_size_estimate(
             F.count("*").alias("occurrences"), F.hll_sketch_estimate(sketch).alias("distinct_words")
         )
     )
-    table = KeyedTable(spark, target, sizes.schema.toDDL(), ["partition_id"])
+    table = live_table(spark, target, sizes.schema.toDDL(), ["partition_id"])
     upsert_stream(sizes, table, checkpoint)
     return table.read()
 
@@ -56,7 +57,7 @@ def run_frequent_words(
     that is less than three quarters as frequent, and no count is off by more than a quarter of
     that threshold.
     """
-    summary = StoredTable(spark, target, SUMMARY_SCHEMA)
+    summary = StoredTable(spark, target, SUMMARY_SCHEMA, keep_history=False)
 
     def step(batch: DataFrame, write_id: str) -> None:
         counts = count_words(batch).toDF("item", "item_count")

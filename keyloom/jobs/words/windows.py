@@ -13,13 +13,13 @@ from keyloom.operators.stream_time import is_late
 from keyloom.plans.lineage import materialize
 from keyloom.plans.skew import broadcast_if_small, lookup_join
 from keyloom.sources import schemas
-from keyloom.sources.stored import KeyedTable, StoredTable
+from keyloom.sources.stored import StoredTable
 from keyloom.sources.tables import table_path
 from keyloom.sources.topics import stream_records
 from keyloom.sources.workspace import work_folder
 from keyloom.streaming.clock import StreamClock
 from keyloom.streaming.runner import run_steps
-from keyloom.streaming.state import keyed_state
+from keyloom.streaming.state import keyed_state, live_table
 
 _RECORD_ID = ["partition_id", "log_offset"]
 
@@ -39,7 +39,7 @@ def run_windowed_word_count(
     counted. A watermark could do neither: it is shared by all partitions and drops in silence.
     """
     schema = "window_start timestamp, word string, word_count bigint"
-    counts = KeyedTable(spark, target, schema, ["window_start", "word"])
+    counts = live_table(spark, target, schema, ["window_start", "word"])
     set_aside = StoredTable(spark, late_target, schemas.TEXT_RECORDS)
     clock = StreamClock(spark, checkpoint)
 
@@ -87,7 +87,7 @@ def run_top_words(
     further_panes = window // slide - 1
     schema = "pane bigint, word string, word_count bigint"
     panes = keyed_state(spark, checkpoint, "panes", schema, ["pane", "word"])
-    board = KeyedTable(
+    board = live_table(
         spark,
         target,
         "window_start timestamp, word_rank int, word string, word_count bigint",

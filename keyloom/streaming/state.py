@@ -1,4 +1,7 @@
-"""Tables in which a step keeps its state, under the query's checkpoint."""
+"""Tables that a stream keeps: its results, and its state under the query's checkpoint.
+
+A stream only ever repeats its last write, so these tables drop their old versions as it runs.
+"""
 
 from __future__ import annotations
 
@@ -23,4 +26,9 @@ def keyed_state(
     spark: SparkSession, checkpoint: str, name: str, schema: str, keys: Sequence[str]
 ) -> KeyedTable:
     """State with one row per key."""
-    return KeyedTable(spark, state_path(checkpoint, name), schema, keys, keep_history=False)
+    return live_table(spark, state_path(checkpoint, name), schema, keys)
+
+
+def live_table(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> KeyedTable:
+    """A result with one row per key."""
+    return KeyedTable(spark, path, schema, keys, keep_history=False)

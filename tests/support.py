@@ -1,5 +1,6 @@
 """Building small tables, and comparing results with DuckDB's."""
 
+import os
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -46,11 +47,13 @@ def records(*rows) -> pa.Table:
 
 
 def add_file(folder, rows: pa.Table) -> str:
-    """Let one more Parquet file arrive in a folder."""
+    """Let one more Parquet file arrive in a folder. A stream takes files in order of their time."""
     folder = Path(folder)
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / "_arriving")
-    (folder / "_arriving").rename(folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
+    number, hidden = len(list(folder.iterdir())), folder / "_arriving"
+    pq.write_table(rows, hidden)
+    os.utime(hidden, (at(number).timestamp(),) * 2)
+    hidden.rename(folder / f"part-{number:04d}.parquet")
     return str(folder)
 
 

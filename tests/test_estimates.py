@@ -99,7 +99,7 @@ def test_frequent_words_hold_their_bounds_over_many_batches(spark, tmp_path):
                 reported = estimates.run_frequent_words(spark, *locations, one_in=20)
             assert_frequent(dict(reported.collect()), counts, 20)
     summary = StoredTable(spark, f"{tmp_path}/summary", SUMMARY_SCHEMA)
-    assert len(summary.segments()) == 6
+    assert [segment.number for segment in summary.segments()] == [2, 3, 5, 6]
     total, slack, counters = summary.read().first()
     assert total == counts.total() and slack > 0 and len(counters) <= 80
 

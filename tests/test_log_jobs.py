@@ -142,10 +142,12 @@ def test_templates_mask_variables_and_show_what_is_new(spark, tmp_path):
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
-def test_templates_account_for_every_event(spark, request, tables):
+def test_templates_account_for_every_event_and_line(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    total = templates.log_templates(spark, data_dir).agg(F.sum("event_count")).first()[0]
-    assert total == by_sql(data_dir, logs_sql.CLIENT_LOG_EVENTS).num_rows
+    totals = templates.log_templates(spark, data_dir).agg(F.sum("event_count"), F.sum("line_count"))
+    rows = {tuple(row.values()) for row in load(data_dir, "client_log_lines")}
+    lines = sum(text is not None for _, _, text in rows)
+    assert totals.first() == (by_sql(data_dir, logs_sql.CLIENT_LOG_EVENTS).num_rows, lines)
 
 
 def test_planted_troubles_rank_first_with_their_reasons(spark):
@@ -160,7 +162,7 @@ def test_planted_troubles_rank_first_with_their_reasons(spark):
     log = ClientLog(spark.createDataFrame(lines_of(runs)))
     ranked = anomalies.rank_runs(anomalies.profile_runs(log))
     reasons = dict(ranked.where("run_rank <= 3").select("run_id", "reason").collect())
-    assert reasons == {7: "mean_pause_ms", 8: "errors", 70: "state_changes"}
+    assert reasons == {7: "typical_pause_ms", 8: "errors", 70: "state_changes"}
 
 
 def test_every_run_with_an_event_is_ranked(spark, odd_dir, tiny_limits):

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from keyloom import settings
 from keyloom.jobs.links import live, sessions
 from keyloom.jobs.links import sql as links_sql
 from keyloom.jobs.logs import alerts
@@ -22,6 +23,7 @@ from keyloom.jobs.topics import groups, keyed, transfer, wire
 from keyloom.jobs.topics import sql as topics_sql
 from keyloom.jobs.words import partitions, totals, windows
 from keyloom.jobs.words import sql as words_sql
+from keyloom.sources import stored
 from keyloom.sources.files import OwnFolder
 from keyloom.sources.tables import table_path
 from tests.support import add_file, bag, by_sql
@@ -139,6 +141,12 @@ def three_parts(data_dir, name, order):
     return [rows[start:end] for start, end in pairwise(int(len(rows) * share) for share in shares)]
 
 
+def job_arguments(case, data_dir, work):
+    folders = [*case.streams, *case.outputs, "target", "checkpoint"]
+    tables = {name: table_path(data_dir, table) for name, table in case.tables.items()}
+    return {name: str(work / name) for name in folders} | tables | case.options
+
+
 def crash_after_each_write(run, monkeypatch):
     rename = OwnFolder.rename_to
 
@@ -159,9 +167,7 @@ def crash_after_each_write(run, monkeypatch):
 
 @pytest.mark.parametrize("case", CASES, ids=lambda case: case.job.__name__)
 def test_result_survives_stops_and_crashes(spark, odd_dir, tmp_path, monkeypatch, case):
-    folders = [*case.streams, *case.outputs, "target", "checkpoint"]
-    arguments = {name: str(tmp_path / name) for name in folders} | case.options
-    arguments |= {name: table_path(odd_dir, table) for name, table in case.tables.items()}
+    arguments = job_arguments(case, odd_dir, tmp_path)
 
     def arrive(part):
         for name, table in case.streams.items():
@@ -175,3 +181,23 @@ def test_result_survives_stops_and_crashes(spark, odd_dir, tmp_path, monkeypatch
     result = case.job(spark, **arguments, **case.last_options)
 
     assert bag(result.select(*case.columns)) == bag(by_sql(odd_dir, case.sql))
+
+
+COMPACTING = (moves.run_current_index, changes.run_first_seen_filter, live.run_two_hop_join)
+
+
+@pytest.mark.parametrize(
+    "case", [case for case in CASES if case.job in COMPACTING], ids=lambda case: case.job.__name__
+)
+def test_result_survives_compaction_within_one_start(spark, odd_dir, tmp_path, monkeypatch, case):
+    monkeypatch.setattr(stored, "COMPACT_AFTER", 2)
+    arguments = job_arguments(case, odd_dir, tmp_path)
+    for name, table in case.streams.items():
+        for part in three_parts(odd_dir, table, case.order):
+            add_file(arguments[name], part[:10])
+            add_file(arguments[name], part[10:])
+    with settings.overridden(spark, {settings.FILES_PER_BATCH: 1}):
+        result = case.job(spark, **arguments)
+
+    assert bag(result.select(*case.columns)) == bag(by_sql(odd_dir, case.sql))
+    assert not list(tmp_path.glob("checkpoint/tables/*/segment=0000000001-*"))
