@@ -14,7 +14,9 @@ from keyloom.plans.lineage import materialize
 from keyloom.plans.skew import lookup_join
 from keyloom.sources.tables import read_records
 
-_COUNTS = ("env_count", "lkc_count")
+# What a unit adds to a pkc: its envs, its lkcs, whether it is the hub env, and its lkcs in case
+# the pkc reaches the hub as well.
+_COUNTS = ("envs", "lkcs", "hubs", "lkcs_with_hub")
 
 
 def blast_radius(placements: DataFrame, owners: DataFrame, lkcs: DataFrame) -> DataFrame:
@@ -25,20 +27,18 @@ def blast_radius(placements: DataFrame, owners: DataFrame, lkcs: DataFrame) -> D
     one env or org reaches cannot be counted twice, and becomes one unit. A pkc then takes the
     totals of its main org, the one with most units, and looks only at the units of the others.
     """
-    lkc_units = lkcs.selectExpr("env", "'lkc:' || lkc AS unit", "0L env_count", "1L lkc_count")
-    owners = materialize(owners.select("org", "env").distinct())
-    env_units = owners.selectExpr("org", "'env:' || env AS unit", "1L env_count", "0L lkc_count")
-    inherited = lookup_join(owners, _bundle(lkc_units, "env"), ["env"]).drop("env")
-    units = _bundle(env_units.unionByName(inherited), "org")
-
+    units = _units_of_orgs(
+        materialize(owners.select("org", "env").distinct()),
+        materialize(lkcs.select("env", "lkc").distinct()),
+    )
     placements = materialize(placements.select("pkc", "org").distinct())
     totals = materialize(units.groupBy("org").agg(F.count("*").alias("units"), *_sums()))
     main = F.max(F.struct("units", F.col("org").alias("main_org"), *_COUNTS))
     mains = materialize(
         lookup_join(placements, totals, ["org"], "left")
         .groupBy("pkc")
-        .agg(F.count("*").alias("org_count"), main.alias("main"))
-        .select("pkc", "org_count", "main.*")
+        .agg(F.count("*").alias("orgs"), main.alias("main"))
+        .select("pkc", "orgs", "main.*")
     )
     others = lookup_join(placements, mains.select("pkc", "main_org"), ["pkc"])
     further = (
@@ -47,8 +47,14 @@ def blast_radius(placements: DataFrame, owners: DataFrame, lkcs: DataFrame) -> D
         .distinct()
         .join(units, ["org", "unit"], "left_anti")
     )
-    both = mains.unionByName(further, allowMissingColumns=True)
-    return both.groupBy("pkc").agg(F.sum("org_count").alias("org_count"), *_sums())
+    return (
+        mains.unionByName(further, allowMissingColumns=True)
+        .groupBy("pkc")
+        .agg(F.sum("orgs").alias("org_count"), *_sums())
+        .selectExpr(
+            "pkc", "org_count", "envs AS env_count", "if(hubs > 0, lkcs_with_hub, lkcs) lkc_count"
+        )
+    )
 
 
 def pkc_blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,13 +89,40 @@ def _node(kind: str) -> Column:
     return F.concat(F.lit(f"{kind}:"), kind)
 
 
+def _units_of_orgs(owners: DataFrame, lkcs: DataFrame) -> DataFrame:
+    """The units that each org reaches.
+
+    The *hub* is the env with most owners times lkcs. Its lkcs are not handed to every owner:
+    its own unit counts them all, and other units say what they add to that.
+    """
+    hub = (
+        owners.unionByName(lkcs, allowMissingColumns=True)
+        .groupBy("env")
+        .agg(F.count("org").alias("orgs"), F.count("lkc").alias("lkcs"))
+        .orderBy(F.desc(F.col("orgs").cast("double") * F.col("lkcs")))
+        .first()
+    )
+    is_hub = F.col("env") == hub.env if hub else F.lit(False)
+    hub_lkcs = lkcs.where(is_hub).select("lkc", F.lit(True).alias("in_hub"))
+    other_lkcs = lookup_join(lkcs.where(~is_hub), hub_lkcs, ["lkc"], "left")
+    lkc_units = other_lkcs.select("env", *_unit("lkc", lkcs=1, lkcs_with_hub=F.isnull("in_hub")))
+    all_of_hub = F.when(is_hub, hub.lkcs if hub else 0)
+    env_units = owners.select("org", *_unit("env", envs=1, hubs=is_hub, lkcs_with_hub=all_of_hub))
+    inherited = lookup_join(owners, _bundle(lkc_units, "env"), ["env"]).drop("env")
+    return _bundle(materialize(env_units.unionByName(inherited).distinct()), "org")
+
+
+def _unit(kind: str, **counts: Column | int) -> list[Column]:
+    filled = [F.lit(counts.get(name, 0)).cast("bigint").alias(name) for name in _COUNTS]
+    return [_node(kind).alias("unit"), *filled]
+
+
 def _sums() -> list[Column]:
     return [F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS]
 
 
 def _bundle(units: DataFrame, holder: str) -> DataFrame:
-    """Merge all units that only one holder has into one unit of that holder."""
-    units = materialize(units.distinct())
+    """Merge all units that only one holder has into one. No row may come twice."""
     shared = units.groupBy("unit").agg(F.count("*").alias("holders")).where("holders > 1")
     bundle = F.when(F.isnull("holders"), F.concat(F.lit("only "), _node(holder)))
     return materialize(

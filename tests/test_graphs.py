@@ -1,4 +1,4 @@
-"""Components, distances and set overlaps, compared with brute force."""
+"""Components, distances, reach and set overlaps, compared with brute force."""
 
 import random
 from collections import defaultdict
@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from keyloom import settings
+from keyloom.jobs.links.impact import blast_radius
 from keyloom.operators.graphs import connected_components, hops_from
 from keyloom.operators.sets import similar_sets
 from tests.support import bag
@@ -69,3 +70,20 @@ def test_similar_sets(spark, threshold):
     assert bag(similar_sets(members, "k", "m", threshold)) == bag(
         row for row in expected if row[3] >= threshold
     )
+
+
+def test_reach_through_an_org_on_every_pkc_and_an_env_of_every_org(spark):
+    size = 50_000
+
+    def links(kinds, *pairs):
+        structs = ", ".join(f"struct({a} AS {kinds[0]}, {b} AS {kinds[1]})" for a, b in pairs)
+        ids = spark.range(size).selectExpr("string(id) AS own")
+        return ids.selectExpr(f"inline(array({structs}))")
+
+    # Joined as they are, these would give trillions of rows.
+    reach = blast_radius(
+        links(["pkc", "org"], ("own", "own"), ("own", "'big'")),
+        links(["org", "env"], ("own", "own"), ("own", "'hub'"), ("'big'", "own")),
+        links(["env", "lkc"], ("own", "own"), ("'hub'", "own"), ("'hub'", "own || '+'")),
+    )
+    assert bag(reach) == bag((str(pkc), 2, size + 1, 2 * size) for pkc in range(size))
