@@ -7,7 +7,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyloom import settings
 from keyloom.functions.text import words
 from keyloom.functions.times import SECOND
 from keyloom.operators.counts import count_words
@@ -33,13 +32,18 @@ def partition_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_partition_word_count(
-    spark: SparkSession, source: str, target: str, checkpoint: str
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep a running count of every word per partition, and publish each changed count.
 
     Returns everything published so far.
     """
-    counts = count_words(stream_records(spark, source, spread=True), "partition_id")
+    records = stream_records(spark, source, spread=True, files_per_batch=files_per_batch)
+    counts = count_words(records, "partition_id")
     topic = open_topic(spark, target, "partition_id bigint")
     publish_stream(to_count_topic(counts, "word", "word_count"), topic, checkpoint, "update")
     return from_count_topic(topic.read(), "word", "word_count")
@@ -65,9 +69,9 @@ def state_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         per_file = records.count() // (2 * spark.sparkContext.defaultParallelism) + 1
         records.write.option("maxRecordsPerFile", per_file).parquet(source)
     half_the_files = (count_files(spark.read.parquet(source)) + 1) // 2
-    with settings.overridden(spark, {settings.FILES_PER_BATCH: half_the_files}):
-        run_partition_word_count(spark, source, f"{work}/word_count_out", f"{work}/checkpoint")
-    return run_state_scan(spark, f"{work}/checkpoint")
+    target, checkpoint = f"{work}/word_count_out", f"{work}/checkpoint"
+    run_partition_word_count(spark, source, target, checkpoint, half_the_files)
+    return run_state_scan(spark, checkpoint)
 
 
 def run_word_count_periodic(

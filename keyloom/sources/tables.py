@@ -41,12 +41,19 @@ def read_table(spark: SparkSession, path: str, schema: str, *, spread: bool = Fa
     return _over_all_cores(rows) if spread and _leaves_cores_idle(rows, files) else rows
 
 
-def stream_table(spark: SparkSession, path: str, schema: str, *, spread: bool = False) -> DataFrame:
+def stream_table(
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    *,
+    spread: bool = False,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """Like :func:`read_table`, as a stream that also takes in files that arrive later."""
     present = spark.read.schema(schema).parquet(path)
     files = _checked_files(present, path, schema)
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if limit := spark.conf.get(settings.FILES_PER_BATCH, None):
+    if limit := files_per_batch or spark.conf.get(settings.FILES_PER_BATCH, None):
         reader = reader.option("maxFilesPerTrigger", limit)
     rows = reader.parquet(_as_pattern(path) if Folder(spark, path).is_file() else path)
     rows = rows.select(StructType.fromDDL(schema).names)

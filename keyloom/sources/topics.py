@@ -73,11 +73,15 @@ def open_topic(spark: SparkSession, location: str, fields: str = "") -> Topic:
     return FolderTopic(spark, location.removeprefix(FOLDER_SCHEME), fields)
 
 
-def stream_records(spark: SparkSession, location: str, *, spread: bool = False) -> DataFrame:
+def stream_records(
+    spark: SparkSession, location: str, *, spread: bool = False, files_per_batch: int | None = None
+) -> DataFrame:
     """Text records as a stream, from ``broker:<name>``, ``topic:<folder>`` or a table's path."""
     if location.startswith((BROKER_SCHEME, FOLDER_SCHEME)):
         return from_text_topic(open_topic(spark, location, RECORD_FIELDS).stream())
-    return stream_table(spark, location, schemas.TEXT_RECORDS, spread=spread)
+    return stream_table(
+        spark, location, schemas.TEXT_RECORDS, spread=spread, files_per_batch=files_per_batch
+    )
 
 
 def count_partitions(spark: SparkSession, location: str) -> int:

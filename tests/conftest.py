@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from keyloom import settings
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
+from tests.support import TINY_LIMITS, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -54,6 +54,5 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture
 def tiny_limits(spark):
     """Limits so low that small inputs take the plans meant for large and skewed ones."""
-    limits = {settings.BLOCK_ROWS: 8, settings.TASK_ROWS: 8, settings.BROADCAST_ROWS: 1}
-    with settings.overridden(spark, limits):
+    with settings.overridden(spark, TINY_LIMITS):
         yield

@@ -9,7 +9,10 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from keyloom import settings
+
 START = datetime(2026, 3, 2, tzinfo=UTC)
+TINY_LIMITS = {settings.BLOCK_ROWS: 8, settings.TASK_ROWS: 8, settings.BROADCAST_ROWS: 1}
 
 _INSTANT = pa.timestamp("us", "UTC")
 _PLACE = [("partition_id", pa.int64()), ("log_offset", pa.int64()), ("ts", _INSTANT)]

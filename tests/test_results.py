@@ -1,7 +1,13 @@
-"""Every query that SQL can state, compared with that SQL."""
+"""Every query that SQL can state, compared with that SQL.
+
+Each runs on the sample tables, and on the odd tables with the plans meant for skewed data.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from keyloom import settings
 from keyloom.jobs.health import keys, traffic
 from keyloom.jobs.health import partitions as partition_health
 from keyloom.jobs.health import sql as health_sql
@@ -15,7 +21,7 @@ from keyloom.jobs.topics import groups, keyed, transfer, wire
 from keyloom.jobs.topics import sql as topics_sql
 from keyloom.jobs.words import occurrences, partitions, totals, windows
 from keyloom.jobs.words import sql as words_sql
-from tests.support import assert_matches_sql, by_sql
+from tests.support import TINY_LIMITS, assert_matches_sql, by_sql
 
 CASES = [
     (occurrences.flat_map_words, words_sql.FLAT_MAP_WORDS),
@@ -89,17 +95,31 @@ CASES = [
     (rebalances.protocol_comparison, logs_sql.PROTOCOL_COMPARISON),
 ]
 
-every_query = pytest.mark.parametrize(
-    ("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES]
-)
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, odd_dir):
+    """Starts all selected comparisons, a few at a time: small queries mostly wait."""
+    inputs = {"sample": (sample_dir, {}), "odd": (odd_dir, TINY_LIMITS)}
+
+    def compare(tables, query, sql):
+        (data_dir, limits), session = inputs[tables], spark.newSession()
+        with settings.overridden(session, limits):
+            assert_matches_sql(query(session, data_dir), data_dir, sql)
+
+    pool = ThreadPoolExecutor(4)
+    yield {
+        item.nodeid: pool.submit(compare, **item.callspec.params)
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@every_query
-def test_on_sample_tables(spark, sample_dir, query, sql):
-    assert_matches_sql(query(spark, sample_dir), sample_dir, sql)
+@pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+def test_query_matches_its_sql(request, comparisons, tables, query, sql):
+    comparisons[request.node.nodeid].result()
 
 
-@every_query
-def test_on_odd_rows_with_the_plans_for_skewed_data(spark, odd_dir, tiny_limits, query, sql):
-    assert by_sql(odd_dir, sql).num_rows > 0
-    assert_matches_sql(query(spark, odd_dir), odd_dir, sql)
+def test_the_odd_tables_give_every_query_some_rows(odd_dir):
+    assert [query.__name__ for query, sql in CASES if not by_sql(odd_dir, sql).num_rows] == []
