@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.functions.evaluation import once
 from keyloom.jobs.logs import layout
 from keyloom.jobs.logs.layout import ASSIGN, RECONCILE, SUBSCRIBE
 from keyloom.plans.lineage import materialize, scratch_scope
@@ -97,15 +98,19 @@ class ClientLog:
             wanted = layout.classify(headers).where(is_kind(*kinds))
             return self._runs.drop_copies(wanted.select(columns))
 
-        parsed = layout.classify(layout.split_headers(self.lines))
-        marks = [
+        # An assign can span several lines, and every header matters as the end of one.
+        marks = F.struct(
             F.when(layout.is_header(), True).alias("_header"),
             layout.member_line().alias("_member"),
             layout.added_line().alias("_added"),
-        ]
-        marked = parsed.select(*columns, F.inline(F.array(F.struct(*marks))))
-        telling = self._runs.drop_copies(marked.dropna("all", subset=marked.columns[-len(marks) :]))
-        return self._resolve_reconciles(telling).where(is_kind(*kinds)).select(columns)
+        )
+        marked = self._runs.drop_copies(
+            layout.classify(layout.split_headers(self.lines))
+            .withColumn("marks", once(marks))
+            .select(*columns, "marks.*")
+            .where("_header OR _member IS NOT NULL OR _added IS NOT NULL")
+        )
+        return self._resolve_reconciles(marked).where(is_kind(*kinds)).select(columns)
 
     def rebalance_events(self, *kinds: str) -> DataFrame:
         """Subscribes and events of other kinds, with the ``rebalance_no`` that they fall in.
