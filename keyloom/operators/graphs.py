@@ -1,30 +1,21 @@
 """Components and distances in large undirected graphs with long paths.
 
-Both operators shrink the graph pass by pass with joins and aggregates, and store what is left
-after each pass. A pass costs several stages however little is left, so once a count shows that
-the remainder fits one task (``spark.keyloom.taskRows``), that task finishes it.
+Both operators work pass by pass with joins and aggregates, store what is left after each pass, and
+go on until nothing is left. The method is the same at every size.
 
-Links are the columns ``a`` and ``b``, both text. A node's degree may be anything: no step gathers
+Links are the columns ``a`` and ``b``, of one type. A node's degree may be anything: no step gathers
 a node's neighbours, and joins on nodes go through a checked broadcast or a salted shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
-from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom import settings
 from keyloom.plans.lineage import materialize
-from keyloom.plans.shipping import ship_with_tasks
-from keyloom.plans.skew import lookup_join
-
-ship_with_tasks(__name__)
+from keyloom.plans.skew import Lookup, lookup_join
 
 _PEELINGS = 3
 _LEVELS_PER_PRUNING = 8
@@ -36,19 +27,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each pass merges every node into its neighbour of lowest hash. With a new hash per pass the
     graph shrinks by a constant factor, whatever its diameter (randomised contraction).
     """
-    links = materialize(links.where("a <> b"))
-    merges = []
-    while links.count() > settings.task_rows(links.sparkSession):
-        merged = materialize(_lowest_neighbours(links, seed=len(merges)))
-        links = _relabel(materialize(_relabel(links, "a", merged)), "b", merged)
+    links = materialize(links.select("a", "b").where("a <> b"))
+    merges: list[Lookup] = []
+    while not merges or not links.isEmpty():
+        merges.append(Lookup.stored(_lowest_neighbours(links, seed=len(merges))))
+        links = _relabel(_relabel(links, "a", merges[-1]), "b", merges[-1])
         ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         links = materialize(ordered.where("a <> b").distinct())
-        merges.append(merged)
 
-    roots = materialize(links.coalesce(1).mapInArrow(_find_roots, "node string, root string"))
-    for merged in reversed(merges):
-        roots = materialize(_relabel(merged, "root", roots))
-    return roots
+    roots = merges[0].rows
+    for merged in merges[1:]:
+        roots = _relabel(roots, "root", merged)
+    return materialize(roots)
 
 
 def hops_from(links: DataFrame, starts: DataFrame) -> DataFrame:
@@ -57,45 +47,39 @@ def hops_from(links: DataFrame, starts: DataFrame) -> DataFrame:
     A node with a single link lies one hop beyond its neighbour and on no other shortest path.
     Such leaves, which are most of a hierarchy, are peeled off first and put back afterwards.
     """
-    starts = materialize(starts.select("node", F.lit(0).alias("hops")).distinct())
+    starts = Lookup.stored(starts.select("node", F.lit(0).alias("hops")).distinct())
     arcs = materialize(_both_ways(links).distinct())
     layers = []
     for _ in range(_PEELINGS):
         degrees = arcs.groupBy("a").agg(F.count("*").alias("links"), F.min("b").alias("b"))
-        leaves = degrees.where("links = 1").join(starts.selectExpr("node AS a"), "a", "left_anti")
+        leaves = starts.selecting("node AS a").join(degrees.where("links = 1"), ["a"], "left_anti")
         layers.append(materialize(leaves.select("a", "b")))
         arcs = materialize(arcs.join(_both_ways(layers[-1]), ["a", "b"], "left_anti"))
 
-    found = [materialize(_breadth_first(arcs, starts))]
+    found = [materialize(_breadth_first(arcs, starts).hint("rebalance"))]
     for leaves in reversed(layers):
         attached = lookup_join(leaves, _union(found).withColumnRenamed("node", "b"), ["b"])
         found.append(materialize(attached.selectExpr("a AS node", "hops + 1 AS hops")))
     return _union(found)
 
 
-def _breadth_first(arcs: DataFrame, starts: DataFrame) -> DataFrame:
-    """Search level by level.
+def _breadth_first(arcs: DataFrame, starts: Lookup) -> DataFrame:
+    """Search level by level, until a level is empty.
 
     A neighbour of one level lies in that level, the last or the next. So only two levels are
-    checked for repeats, and the links behind them are dropped as the search goes.
+    checked for repeats, and the arcs out of earlier ones are dropped as the search goes.
     """
-    levels = [starts]
-    while arcs.count() > 2 * settings.task_rows(arcs.sparkSession):
-        for _ in range(_LEVELS_PER_PRUNING):
-            if levels[-1].isEmpty():
-                return _union(levels)
-            frontier = levels[-1].select(F.col("node").alias("a"))
-            reached = lookup_join(arcs, frontier, ["a"], "left_semi").selectExpr("b AS node")
-            new = reached.distinct().join(_union(levels[-2:]), "node", "left_anti")
-            levels.append(materialize(new.withColumn("hops", F.lit(len(levels)))))
-        behind = _union(levels[-_LEVELS_PER_PRUNING - 1 : -1])
-        for end in ("a", "b"):
-            arcs = lookup_join(arcs, behind.select(F.col("node").alias(end)), [end], "left_anti")
-        arcs = materialize(arcs)
-
-    entries = levels[-1].select(F.lit(None).cast("string").alias("a"), F.col("node").alias("b"))
-    rest = entries.unionByName(arcs).coalesce(1).mapInArrow(_search, "node string, hops int")
-    return _union([*levels[:-1], rest.withColumn("hops", F.col("hops") + (len(levels) - 1))])
+    frontier, levels = starts, [starts.rows]
+    while frontier.size:
+        reached = frontier.selecting("node AS a").join(arcs, ["a"], "left_semi")
+        reached = reached.select(F.col("b").alias("node"), F.lit(len(levels)).alias("hops"))
+        nearest = _union([reached, *levels[-2:]]).groupBy("node").agg(F.min("hops").alias("hops"))
+        frontier = Lookup.stored(nearest.where(F.col("hops") == len(levels)))
+        levels.append(frontier.rows)
+        if len(levels) % _LEVELS_PER_PRUNING == 0:
+            behind = _union(levels[-_LEVELS_PER_PRUNING - 1 : -1]).selectExpr("node AS a")
+            arcs = materialize(lookup_join(arcs, behind, ["a"], "left_anti"))
+    return _union(levels)
 
 
 def _union(tables: list[DataFrame]) -> DataFrame:
@@ -112,47 +96,8 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
     return _both_ways(links).groupBy(F.col("a").alias("node")).agg(lowest.alias("root"))
 
 
-def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    renames = roots.select(F.col("node").alias(column), F.col("root").alias("_root"))
-    joined = lookup_join(rows, renames, [column], "left")
-    return joined.withColumn(column, F.coalesce("_root", column)).select(rows.columns)
-
-
-def _numbered(batches: Iterator[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The names of the nodes, and the two ends of every link as places in that list."""
-    schema = pa.schema([("a", pa.large_string()), ("b", pa.large_string())])
-    table = pa.Table.from_batches((batch.cast(schema) for batch in batches), schema)
-    ends = pa.concat_arrays([table["a"].combine_chunks(), table["b"].combine_chunks()])
-    encoded = ends.dictionary_encode(null_encoding="encode")
-    a, b = np.split(encoded.indices.to_numpy(), 2)
-    return encoded.dictionary.cast(pa.string()), a, b
-
-
-def _find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names, a, b = _numbered(batches)
-    root = np.arange(len(names))
-    while len(a):
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-        apart = root[a] != root[b]
-        a, b = root[a][apart], root[b][apart]
-    yield pa.record_batch({"node": names, "root": names.take(root)})
-
-
-def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Search from the nodes that arcs out of the null node point to."""
-    names, a, b = _numbered(batches)
-    by_source = np.argsort(a)
-    targets, first = b[by_source], np.searchsorted(a[by_source], np.arange(len(names) + 1))
-    hops = np.full(len(names), -1, np.int32)
-    frontier = np.flatnonzero(names.is_null())
-    for level in count():
-        degrees = first[frontier + 1] - first[frontier]
-        shifts = np.repeat(first[frontier] - (degrees.cumsum() - degrees), degrees)
-        reached = targets[shifts + np.arange(len(shifts))]
-        frontier = np.unique(reached[hops[reached] < 0])
-        if not len(frontier):
-            break
-        hops[frontier] = level
-    yield pa.record_batch({"node": names, "hops": hops}).filter(hops >= 0)
+def _relabel(rows: DataFrame, column: str, roots: Lookup) -> DataFrame:
+    """Replace nodes by their roots. A shuffled join is stored, as the next one samples it."""
+    joined = roots.selecting(f"node AS {column}", "root AS _root").join(rows, [column], "left")
+    relabelled = joined.withColumn(column, F.coalesce("_root", column)).select(rows.columns)
+    return relabelled if roots.is_small else materialize(relabelled)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from keyloom import settings
+from keyloom.plans.lineage import materialize
 
 # A sample holds about SAMPLES_PER_SHARE rows for each of at most MAX_SHARES shares of the input.
 MAX_SHARES = 2048
@@ -34,6 +35,35 @@ class HeavyGroup:
     sample: list[tuple]
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A table of narrow rows that has been counted once, to be joined any number of times."""
+
+    rows: DataFrame
+    size: int
+
+    @classmethod
+    def stored(cls, rows: DataFrame) -> Lookup:
+        """Store the rows and count them."""
+        rows = materialize(rows)
+        return cls(rows, rows.count())
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows are few enough to be broadcast."""
+        return self.size <= settings.broadcast_rows(self.rows.sparkSession)
+
+    def selecting(self, *expressions: str) -> Lookup:
+        """The same rows with other columns."""
+        return Lookup(self.rows.selectExpr(*expressions), self.size)
+
+    def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join skewed rows to these: by broadcast if these are few, else by a salted shuffle."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.rows), list(on), how)
+        return salted_join(rows, self.rows, on, how)
+
+
 def plain_value(rows: DataFrame, name: str) -> Column:
     """A column as a number or text that Python and Spark put in the same order."""
     kind = rows.schema[name].dataType
@@ -95,9 +125,7 @@ def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join skewed rows to narrow ones: by broadcast if those are few, else by a salted shuffle."""
-    if is_small(lookup):
-        return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, how)
+    return Lookup(lookup, lookup.count()).join(rows, on, how)
 
 
 def salted_join(

@@ -14,10 +14,10 @@ from tests.support import bag
 
 
 def tangle():
-    """A ring with a tail, a star, random islands, a loop and a repeated link."""
+    """A ring with a long tail, a star, random islands, a loop and a repeated link."""
     rng = random.Random(1)
     links = [(f"ring{i}", f"ring{(i + 1) % 14}") for i in range(14)] + [("ring7", "tail0")]
-    links += [(f"tail{i}", f"tail{i + 1}") for i in range(5)]
+    links += [(f"tail{i}", f"tail{i + 1}") for i in range(48)]
     links += [("", f"ray{i}") for i in range(40)] + [("", "ring3"), ("", "ring3"), ("ray0", "ray0")]
     return links + [(f"x{rng.randrange(90)}", f"y{rng.randrange(90)}") for _ in range(100)]
 
@@ -35,10 +35,10 @@ def distances(links, start):
     return hops
 
 
-@pytest.mark.parametrize("task_rows", [0, 20, 10**6])
-def test_components(spark, task_rows):
+@pytest.mark.parametrize("broadcast_rows", [60, 10**6])
+def test_components(spark, broadcast_rows):
     links = tangle()
-    with settings.overridden(spark, {settings.TASK_ROWS: task_rows}):
+    with settings.overridden(spark, {settings.BROADCAST_ROWS: broadcast_rows}):
         roots = connected_components(spark.createDataFrame(links, "a string, b string")).collect()
     found = defaultdict(list)
     for node, root in roots:
@@ -47,13 +47,18 @@ def test_components(spark, task_rows):
     assert {tuple(sorted(nodes)) for nodes in found.values()} == expected
 
 
-@pytest.mark.parametrize("task_rows", [0, 25, 10**6])
-def test_hops(spark, task_rows):
+def test_hops_along_a_path_of_over_fifty_links(spark):
     links = tangle()
-    starts = spark.createDataFrame([("tail5",), ("alone",)], "node string")
-    with settings.overridden(spark, {settings.TASK_ROWS: task_rows}):
+    starts = spark.createDataFrame([("tail48",), ("alone",)], "node string")
+    with settings.overridden(spark, {settings.BROADCAST_ROWS: 20, settings.BLOCK_ROWS: 8}):
         hops = hops_from(spark.createDataFrame(links, "a string, b string"), starts)
-    assert bag(hops) == bag([*distances(links, "tail5").items(), ("alone", 0)])
+    expected = distances(links, "tail48")
+    assert max(expected.values()) > 50
+    assert bag(hops) == bag([*expected.items(), ("alone", 0)])
+
+
+def test_a_graph_without_links_has_no_components(spark):
+    assert connected_components(spark.createDataFrame([], "a long, b long")).isEmpty()
 
 
 @pytest.mark.parametrize("threshold", [0.2, 0.5, 2 / 3, 1.0])
