@@ -49,6 +49,10 @@ _CONTENT_WORDS = frozenset("article content entry main post story".split())
 _ASIDE_REMARK = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MARKUP_START = re.compile("<[A-Za-z!?/]")
+
+# Python refuses to read a number of thousands of digits.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 
 @dataclass(eq=False)
@@ -81,10 +85,14 @@ class Page:
 
 
 def parse_page(html: str) -> Page:
-    """Split a page into blocks, with references decoded and white space made single spaces."""
+    """Split a page into blocks, with references decoded and white space made single spaces.
+
+    A tag or comment that is still open where the page ends is no text.
+    """
     parser = _BlockParser()
-    parser.feed(html)
-    parser.close()
+    parser.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
+    if not _MARKUP_START.match(parser.rawdata):
+        parser.close()
     parser.end_block()
     return Page(" ".join("".join(parser.title).split()), parser.elements, parser.blocks)
 
@@ -142,6 +150,10 @@ class _BlockParser(HTMLParser):
         if self._open_tags["a"]:
             self._link_length += len(data.strip())
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Take ``<![`` for a comment, as browsers do. The base class raises on most forms of it."""
+        return self.parse_bogus_comment(start, report)
+
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             element = self._holders[-1]
