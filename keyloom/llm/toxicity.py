@@ -33,10 +33,10 @@ KIND_WORDS = {
 }
 CATEGORIES = (*KIND_WORDS, "veiled", "toxic")
 
-_STEM_LENGTHS = (4, 6)
+_STEM_LENGTHS = (3, 5, 7)
 _PHRASE_WORDS = 5
 _CONFIDENCE = 2.0
-_LEAST_LIFT = 0.3
+_LEAST_LIFT = 0.2
 
 
 @dataclass(frozen=True)
