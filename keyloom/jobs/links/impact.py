@@ -14,9 +14,11 @@ from keyloom.plans.lineage import materialize
 from keyloom.plans.skew import lookup_join
 from keyloom.sources.tables import read_records
 
-# What a unit adds to a pkc: its envs, its lkcs, whether it is the hub env, and its lkcs in case
-# the pkc reaches the hub as well.
-_COUNTS = ("envs", "lkcs", "hubs", "lkcs_with_hub")
+# What a unit adds to a pkc: envs, single lkcs, and all the lkcs of a part at once.
+_COUNTS = ("envs", "lkcs", "whole_part")
+
+# An env with more owners and more lkcs than this is a hub.
+HUB_LINKS = 16
 
 
 def blast_radius(placements: DataFrame, owners: DataFrame, lkcs: DataFrame) -> DataFrame:
@@ -27,36 +29,65 @@ def blast_radius(placements: DataFrame, owners: DataFrame, lkcs: DataFrame) -> D
     one env or org reaches cannot be counted twice, and becomes one unit. A pkc then takes the
     totals of its main org, the one with most units, and looks only at the units of the others.
     """
-    units = _units_of_orgs(
+    units = units_of_orgs(
         materialize(owners.select("org", "env").distinct()),
         materialize(lkcs.select("env", "lkc").distinct()),
     )
     placements = materialize(placements.select("pkc", "org").distinct())
-    totals = materialize(units.groupBy("org").agg(F.count("*").alias("units"), *_sums()))
-    main = F.max(F.struct("units", F.col("org").alias("main_org"), *_COUNTS))
+    totals = materialize(units.groupBy("org", "part").agg(F.count("*").alias("units"), *_sums()))
+    sizes = materialize(totals.groupBy("org").agg(F.sum("units").alias("units")))
     mains = materialize(
-        lookup_join(placements, totals, ["org"], "left")
+        lookup_join(placements, sizes, ["org"], "left")
         .groupBy("pkc")
-        .agg(F.count("*").alias("orgs"), main.alias("main"))
-        .select("pkc", "orgs", "main.*")
+        .agg(F.count("*").alias("orgs"), F.max(F.struct("units", "org"))["org"].alias("main_org"))
     )
     others = lookup_join(placements, mains.select("pkc", "main_org"), ["pkc"])
     further = (
         lookup_join(materialize(others.where("org <> main_org")), units, ["org"])
-        .selectExpr("pkc", "main_org AS org", "unit", *_COUNTS)
+        .selectExpr("pkc", "main_org AS org", "unit", "part", *_COUNTS)
         .distinct()
-        .join(units, ["org", "unit"], "left_anti")
+        .join(units, ["org", "unit", "part"], "left_anti")
     )
     return (
-        mains.unionByName(further, allowMissingColumns=True)
+        lookup_join(mains.withColumnRenamed("main_org", "org"), totals, ["org"], "left")
+        .unionByName(further, allowMissingColumns=True)
+        .groupBy("pkc", "part")
+        .agg(F.max("orgs").alias("orgs"), *_sums())
         .groupBy("pkc")
-        .agg(F.sum("orgs").alias("org_count"), *_sums())
-        .selectExpr(
-            "pkc", "org_count", "envs AS env_count", "if(hubs > 0, lkcs_with_hub, lkcs) lkc_count"
+        .agg(
+            F.max("orgs").alias("org_count"),
+            F.sum("envs").alias("env_count"),
+            F.sum(F.greatest("lkcs", "whole_part")).alias("lkc_count"),
         )
     )
 
 
+def units_of_orgs(owners: DataFrame, lkcs: DataFrame) -> DataFrame:
+    """The units that each org reaches, from stored tables of distinct links.
+
+    The lkcs of a hub are not handed to every owner. Lkcs that lie in the same hubs form a *part*,
+    and a hub has one unit for each of its parts. Other envs hold single lkcs of a part, which count
+    only where the whole part is not reached.
+    """
+    hubs = (
+        owners.unionByName(lkcs, allowMissingColumns=True)
+        .groupBy("env")
+        .agg((F.least(F.count("org"), F.count("lkc")) > HUB_LINKS).alias("is_hub"))
+        .where("is_hub")
+    )
+    lkcs = materialize(lookup_join(lkcs, materialize(hubs), ["env"], "left"))
+    same_hubs = F.sum(F.xxhash64("env").cast("decimal(20)")).cast("string").alias("part")
+    parts = materialize(lkcs.where("is_hub").groupBy("lkc").agg(same_hubs))
+    lkcs = materialize(lookup_join(lkcs, parts, ["lkc"], "left").fillna("", ["part"]))
+
+    single = lkcs.where("is_hub IS NULL").select("env", "part", *_unit("lkc", lkcs=1))
+    sizes = lkcs.where("is_hub").groupBy("env", "part").count()
+    whole = sizes.select("env", "part", *_unit("part", whole_part=F.col("count")))
+    inherited = lookup_join(owners, _bundle(single.union(whole), "env"), ["env"]).drop("env")
+    env_units = owners.select("org", F.lit("").alias("part"), *_unit("env", envs=1))
+    return _bundle(materialize(env_units.unionByName(inherited).distinct()), "org")
+
+
 def pkc_blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orgs, envs and lkcs an outage of each pkc could touch."""
     return blast_radius(*_all_links(spark, data_dir))
@@ -89,29 +120,6 @@ def _node(kind: str) -> Column:
     return F.concat(F.lit(f"{kind}:"), kind)
 
 
-def _units_of_orgs(owners: DataFrame, lkcs: DataFrame) -> DataFrame:
-    """The units that each org reaches.
-
-    The *hub* is the env with most owners times lkcs. Its lkcs are not handed to every owner:
-    its own unit counts them all, and other units say what they add to that.
-    """
-    hub = (
-        owners.unionByName(lkcs, allowMissingColumns=True)
-        .groupBy("env")
-        .agg(F.count("org").alias("orgs"), F.count("lkc").alias("lkcs"))
-        .orderBy(F.desc(F.col("orgs").cast("double") * F.col("lkcs")))
-        .first()
-    )
-    is_hub = F.col("env") == hub.env if hub else F.lit(False)
-    hub_lkcs = lkcs.where(is_hub).select("lkc", F.lit(True).alias("in_hub"))
-    other_lkcs = lookup_join(lkcs.where(~is_hub), hub_lkcs, ["lkc"], "left")
-    lkc_units = other_lkcs.select("env", *_unit("lkc", lkcs=1, lkcs_with_hub=F.isnull("in_hub")))
-    all_of_hub = F.when(is_hub, hub.lkcs if hub else 0)
-    env_units = owners.select("org", *_unit("env", envs=1, hubs=is_hub, lkcs_with_hub=all_of_hub))
-    inherited = lookup_join(owners, _bundle(lkc_units, "env"), ["env"]).drop("env")
-    return _bundle(materialize(env_units.unionByName(inherited).distinct()), "org")
-
-
 def _unit(kind: str, **counts: Column | int) -> list[Column]:
     filled = [F.lit(counts.get(name, 0)).cast("bigint").alias(name) for name in _COUNTS]
     return [_node(kind).alias("unit"), *filled]
@@ -123,10 +131,10 @@ def _sums() -> list[Column]:
 
 def _bundle(units: DataFrame, holder: str) -> DataFrame:
     """Merge all units that only one holder has into one. No row may come twice."""
-    shared = units.groupBy("unit").agg(F.count("*").alias("holders")).where("holders > 1")
+    shared = units.groupBy("unit", "part").agg(F.count("*").alias("holders")).where("holders > 1")
     bundle = F.when(F.isnull("holders"), F.concat(F.lit("only "), _node(holder)))
     return materialize(
-        lookup_join(units, materialize(shared), ["unit"], "left")
-        .groupBy(holder, bundle.otherwise(F.col("unit")).alias("unit"))
+        lookup_join(units, materialize(shared), ["unit", "part"], "left")
+        .groupBy(holder, "part", bundle.otherwise(F.col("unit")).alias("unit"))
         .agg(*_sums())
     )

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from keyloom import settings
-from keyloom.jobs.links.impact import blast_radius
+from keyloom.jobs.links.impact import blast_radius, units_of_orgs
 from keyloom.operators.graphs import connected_components, hops_from
 from keyloom.operators.sets import similar_sets
 from tests.support import bag
@@ -92,3 +92,23 @@ def test_reach_through_an_org_on_every_pkc_and_an_env_of_every_org(spark):
         links(["env", "lkc"], ("own", "own"), ("'hub'", "own"), ("'hub'", "own || '+'")),
     )
     assert bag(reach) == bag((str(pkc), 2, size + 1, 2 * size) for pkc in range(size))
+
+
+def test_reach_through_three_hubs_that_share_lkcs(spark):
+    size, hubs = 600, {"hub-a": range(400), "hub-b": range(200, 600), "hub-c": range(0, 600, 2)}
+    owners = {(f"o{n}", f"e{n}") for n in range(size)}
+    owners |= {(f"o{n}", hub) for bit, hub in enumerate(hubs) for n in range(size) if n >> bit & 1}
+    lkcs = {(f"e{n}", f"l{n}") for n in range(size)}
+    lkcs |= {(hub, f"l{n}") for hub, numbers in hubs.items() for n in numbers}
+    placements = {(f"p{n}", f"o{org}") for n in range(size) for org in (n, n * 8 % size)}
+    named = [(placements, ["pkc", "org"]), (owners, ["org", "env"]), (lkcs, ["env", "lkc"])]
+    tables = [spark.createDataFrame(list(links), columns) for links, columns in named]
+
+    def reach(pkc):
+        nodes = {pkc}
+        for links in placements, owners, lkcs:
+            nodes = {other for one, other in links if one in nodes}
+            yield len(nodes)
+
+    assert bag(blast_radius(*tables)) == bag((f"p{n}", *reach(f"p{n}")) for n in range(size))
+    assert units_of_orgs(*tables[1:]).count() < 10 * size
