@@ -2,12 +2,13 @@
 
 Nothing about particular messages is built in. An event counts under the template of its header.
 Its further lines, such as those of a stack trace, get templates of their own, with no logger or
-level. Three steps each shrink the data:
+level. There are three steps:
 
 1. Words with a digit are masked, and lines are counted per remaining *shape*.
 2. A *slot* is a place where shapes that are otherwise equal differ. Words that mostly fill
    slots with many fillers, such as topic names, are variable and are masked too.
-3. A rare template that is the beginning of a far more common one is a line that was cut short.
+3. A rare template that is the beginning of a far more common one is flagged ``maybe_cut``. It may
+   be a line that was cut short, or just as well a new message, so it keeps its own template.
 """
 
 from __future__ import annotations
@@ -24,7 +25,6 @@ from keyloom.sources.tables import table_path
 from keyloom.sources.workspace import work_folder
 
 MASK = "<*>"
-CUT_SHORT = "<cut short>"
 
 _WORD = r"[\p{L}\d_-]++(?:\.[\p{L}\d_-]++)*+"
 _WORD_WITH_DIGIT = rf"(?<![\p{{L}}\d_-])(?=[\p{{L}}_.-]*+\d){_WORD}"
@@ -40,7 +40,7 @@ _KEY = ["logger", "level", "template"]
 
 
 def learn_templates(lines: DataFrame) -> DataFrame:
-    """Per logger, level and ``template``: its ``line_count`` and an example."""
+    """Per logger, level and ``template``: its ``line_count``, an example and ``maybe_cut``."""
     messages = layout.split_headers(lines).selectExpr(
         "run_id", "line_no", "logger", "level", "coalesce(body, line_text) AS body"
     )
@@ -54,27 +54,32 @@ def learn_templates(lines: DataFrame) -> DataFrame:
             F.struct("run_id", "line_no", "body").alias("example"),
         )
     )
-    return _merge_equal(_mark_cut_lines(_merge_equal(_mask_variable_words(shapes))))
+    return _mark_cut_lines(_merge_equal(_mask_variable_words(shapes)))
 
 
-def run_log_templates(spark: SparkSession, source: str, target: str, load_id: str) -> DataFrame:
+def run_log_templates(
+    spark: SparkSession, source: str, target: str, load_id: str, last_known_run: int | None = None
+) -> DataFrame:
     """Report the templates of some logs, and remember them for the next load.
 
-    A template ``is_rare`` below a thousandth of the lines, and ``is_new`` if no earlier load
-    had it. Writes ``known`` and ``report`` under ``target``, and returns the report.
+    A template ``is_rare`` below a thousandth of the lines, and ``is_new`` if neither an earlier
+    load had it nor a run up to ``last_known_run`` in this one. Writes ``known`` and ``report``
+    under ``target``, and returns the report.
     """
     known = StoredTable(spark, f"{target}/known", "logger string, level string, template string")
     with scratch_scope():
         templates = learn_templates(read_log_lines(spark, source))
         new = known.append(known.unknown(templates, _KEY, before=load_id), load_id)
         share = F.col("line_count") / templates.agg(F.sum("line_count")).first()[0]
+        in_known_run = (F.col("example.run_id") <= F.lit(last_known_run)).eqNullSafe(True)
         report = templates.join(new.withColumn("new", F.lit(True)), _KEY, "left").select(
             *_KEY,
             F.expr("if(level = '', 0, line_count)").alias("event_count"),
             "line_count",
             share.alias("line_share"),
             (share < _RARE_SHARE).alias("is_rare"),
-            F.isnotnull("new").alias("is_new"),
+            (F.isnotnull("new") & ~in_known_run).alias("is_new"),
+            "maybe_cut",
             F.col("example.run_id").alias("example_run_id"),
             F.col("example.line_no").alias("example_line_no"),
             F.col("example.body").alias("example"),
@@ -83,9 +88,11 @@ def run_log_templates(spark: SparkSession, source: str, target: str, load_id: st
 
 
 def log_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The message templates of ``client_log_lines``, with the events and lines of each."""
+    """The message templates of ``client_log_lines``, new if the earlier half of runs lacks them."""
     source = table_path(data_dir, "client_log_lines")
-    return run_log_templates(spark, source, work_folder(spark, "templates"), "all").drop("is_new")
+    runs = read_log_lines(spark, source).select("run_id").distinct()
+    middle = runs.agg(F.percentile_approx("run_id", 0.5)).first()[0]
+    return run_log_templates(spark, source, work_folder(spark, "templates"), "all", middle)
 
 
 def _merge_equal(shapes: DataFrame) -> DataFrame:
@@ -162,6 +169,5 @@ def _mark_cut_lines(templates: DataFrame) -> DataFrame:
         .distinct()
     )
     is_cut = F.col("cut") | F.col("template").rlike(_UNFINISHED_HEADER)
-    return templates.join(cut, _KEY, "left").withColumn(
-        "template", F.when(is_cut, CUT_SHORT).otherwise(F.col("template"))
-    )
+    flagged = templates.join(cut, _KEY, "left").withColumn("maybe_cut", is_cut.eqNullSafe(True))
+    return materialize(flagged.drop("cut"))

@@ -133,14 +133,25 @@ def test_templates_mask_variables_and_show_what_is_new(spark, tmp_path):
         "Holding <*>": 600,
         "Link is up": 10,
         "Link is down": 10,
-        templates.CUT_SHORT: 1,
+        "Refreshed <*> at rev": 1,
     }
+    assert bag(report.where("maybe_cut").select("template")) == bag([("Refreshed <*> at rev",)])
     report = templates.run_log_templates(spark, second, f"{tmp_path}/out", "second")
     assert bag(report.where("is_new OR is_rare").select("template", "example")) == bag(
         [("Disk <*> is on fire", "Disk 3 is on fire")]
     )
 
 
+def test_a_new_message_stands_out_even_if_it_begins_a_common_one(spark, tmp_path):
+    usual = [line(0, "Commit failed, will retry")] * 25
+    planted = [line(0, "Commit failed"), line(0, "Disk 3 is on fire")]
+    add_file(tmp_path / "client_log_lines.parquet", lines_of({1: usual, 2: usual + planted}))
+    report = templates.log_templates(spark, str(tmp_path))
+    assert bag(report.where("is_new").select("template", "maybe_cut")) == bag(
+        [("Commit failed", True), ("Disk <*> is on fire", False)]
+    )
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
 def test_templates_account_for_every_event_and_line(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
