@@ -19,6 +19,8 @@ from keyloom.sources.workspace import work_folder
 
 PARTITION = ("topic", "partition_no")
 
+_EVENT_COLUMNS = ("run_id", "line_no", "kind", "elapsed_ms", *layout.DETAILS)
+
 
 def is_kind(*kinds: str) -> Column:
     """Whether an event is of one of these kinds."""
@@ -75,24 +77,27 @@ class ClientLog:
 
     def stray_lines(self) -> DataFrame:
         """The lines that belong to no event, because they come before their run's first header."""
-        starts = layout.split_headers(self.lines).groupBy("run_id").agg(
-            F.min("line_no").alias("first_line"),
-            F.min(F.when(layout.is_header(), F.col("line_no"))).alias("first_header"),
-        )
-        late_starts = materialize(starts.where("first_header IS DISTINCT FROM first_line"))
-        return (
-            lookup_join(self.lines, late_starts, ["run_id"])
-            .where("line_text IS NOT NULL AND (first_header IS NULL OR line_no < first_header)")
-            .select(self.lines.columns)
-            .distinct()
+        headers = layout.split_headers(self.lines).withColumn("is_header", layout.is_header())
+        return _before_first_header(self.lines, headers)
+
+    def strays_and_events(self, *kinds: str) -> tuple[DataFrame, DataFrame]:
+        """:meth:`stray_lines` and the one-line :meth:`group_events`, parsing the text only once."""
+        parsed = materialize(
+            layout.classify(layout.split_headers(self.lines)).select(
+                *_EVENT_COLUMNS,
+                layout.is_header().alias("is_header"),
+                F.when(~layout.is_header(), F.col("line_text")).alias("line_text"),
+            )
         )
+        events = self._runs.drop_copies(parsed.where(is_kind(*kinds)).select(*_EVENT_COLUMNS))
+        return _before_first_header(parsed.select(self.lines.columns), parsed), events
 
     def group_events(self, *kinds: str) -> DataFrame:
         """The events of some kinds, with their details but without their text.
 
         Lines are reduced to these few fields before the first shuffle.
         """
-        columns = ["run_id", "line_no", "kind", "elapsed_ms", *layout.DETAILS]
+        columns = list(_EVENT_COLUMNS)
         if ASSIGN not in kinds:
             headers = layout.split_headers(self.lines.where(layout.may_be(kinds)))
             wanted = layout.classify(headers).where(is_kind(*kinds))
@@ -173,3 +178,18 @@ def client_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_folder(spark, "log_events")
     source = table_path(data_dir, "client_log_lines")
     return run_log_events(spark, source, f"{work}/events", f"{work}/quarantine")
+
+
+def _before_first_header(lines: DataFrame, flagged: DataFrame) -> DataFrame:
+    """The lines ahead of the first of their run that ``flagged`` marks with ``is_header``."""
+    starts = flagged.groupBy("run_id").agg(
+        F.min("line_no").alias("first_line"),
+        F.min(F.when(F.col("is_header"), F.col("line_no"))).alias("first_header"),
+    )
+    late_starts = materialize(starts.where("first_header IS DISTINCT FROM first_line"))
+    return (
+        lookup_join(lines, late_starts, ["run_id"])
+        .where("line_text IS NOT NULL AND (first_header IS NULL OR line_no < first_header)")
+        .select(lines.columns)
+        .distinct()
+    )

@@ -115,8 +115,8 @@ def run_protocol_comparison(spark: SparkSession, source: str, target: str) -> Da
     """
     with scratch_scope():
         log = ClientLog(read_log_lines(spark, source))
-        replace_table(log.stray_lines(), f"{target}/quarantine")
-        events = materialize(log.group_events(SUBSCRIBE, REVOKE, POSITION))
+        strays, events = log.strays_and_events(SUBSCRIBE, REVOKE, POSITION)
+        replace_table(strays, f"{target}/quarantine")
         pauses = replace_table(measure_pauses(log, events), f"{target}/pauses")
         comparison = _compare_protocols(materialize(_protocols_of_runs(events)), pauses)
         return replace_table(comparison, f"{target}/comparison")

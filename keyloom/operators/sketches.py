@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.plans.lineage import materialize
-
 # One row: the number of occurrences seen, the most that any counter is short, and the counters.
 SUMMARY_SCHEMA = "total bigint, slack bigint, counters array<struct<held: bigint, item: string>>"
 
@@ -17,17 +15,19 @@ def update_frequent_items(summary: DataFrame, counts: DataFrame, capacity: int)
     The counts are added, and the largest count that finds no room is taken off all. However
     the input is cut into merges, ``slack`` stays at most ``total / (capacity + 1)``.
     """
-    counts = materialize(counts.select("item", F.col("item_count").alias("held")))
+    # Every count is also summed under the null item. That total sorts first, so it is kept.
+    with_total = F.explode(F.array("item", F.lit(None))).alias("item")
     largest = (
-        counts.unionByName(summary.select(F.inline("counters")))
+        counts.select(with_total, F.col("item_count").alias("held"))
+        .unionByName(summary.select(F.inline("counters")))
         .groupBy("item")
         .agg(F.sum("held").alias("held"))
-        .orderBy(F.desc("held"), "item")
-        .limit(capacity + 1)
+        .orderBy(F.isnotnull("item"), F.desc("held"), "item")
+        .limit(capacity + 2)
     )
+    counter = F.when(F.isnotnull("item"), F.struct("held", "item")).alias("counter")
     merged = (
-        largest.select(F.struct("held", "item").alias("counter"))
-        .unionByName(counts.select(F.col("held").alias("total")), allowMissingColumns=True)
+        largest.select(counter, F.when(F.isnull("item"), F.col("held")).alias("total"))
         .unionByName(summary.select("total", "slack"), allowMissingColumns=True)
         .agg(
             F.zeroifnull(F.sum("total")).alias("total"),
