@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from keyloom.functions.text import list_text
 from keyloom.jobs.links.inputs import ALLOWED_LATENESS, JOIN_WINDOW, link_sources, link_text
 from keyloom.operators.lists import gather, keep_last, last_seen
-from keyloom.operators.records import POSITION_TYPE, swap_key_value
+from keyloom.operators.records import POSITION_TYPE, position, swap_key_value
 from keyloom.plans.lineage import materialize
 from keyloom.plans.skew import lookup_join
 from keyloom.sources.topics import (
@@ -23,8 +23,9 @@ from keyloom.sources.topics import (
 )
 from keyloom.sources.workspace import work_folder
 from keyloom.streaming.joins import LiveJoin, UnmatchedRecords, two_sided
+from keyloom.streaming.order import offset_order, rough_time_order, run_in_order
 from keyloom.streaming.runner import run_steps
-from keyloom.streaming.state import keyed_state, live_table
+from keyloom.streaming.state import RunningTotals, live_table, state_path
 
 
 def run_two_hop_join(
@@ -35,33 +36,42 @@ def run_two_hop_join(
     checkpoint: str,
     window: timedelta = JOIN_WINDOW,
     lateness: timedelta = ALLOWED_LATENESS,
-    partitions: int | None = None,
+    org_partitions: int | None = None,
+    lkc_partitions: int | None = None,
+    idle_after: timedelta | None = None,
 ) -> DataFrame:
     """Link orgs to lkcs where both were announced for the same env within ``window``.
 
     Every pair is appended to ``target`` under its env. A record more than ``lateness`` behind
-    its own partition is left out; the backfill job recovers its pairs. Records are held until
-    all ``partitions`` of the other topic have moved on; by default, all that it has at the start.
-    Returns all pairs so far.
+    its own partition is left out; the backfill job recovers its pairs. Returns all pairs so far.
+
+    A record is forgotten once all partitions of the other topic have moved on, which can only be
+    known if their number is declared; one too many stops the job. With ``idle_after``, nothing is
+    held for a partition that is further than that behind the newest of its topic.
     """
-    records = _by_env(spark, org_source, lkc_source)
-    sizes = tuple(partitions or count_partitions(spark, at) for at in (org_source, lkc_source))
-    join = LiveJoin(spark, checkpoint, window, lateness, partitions=sizes)
-    topic = open_topic(spark, target, "ts timestamp")
+    partitions = org_partitions, lkc_partitions
+    join = LiveJoin(spark, checkpoint, window, lateness, partitions, idle_after)
+    topic = open_topic(spark, target, "ts timestamp", ordered=False)
 
     def step(batch: DataFrame, write_id: str) -> None:
-        link = link_text("right_value", "left_value")
-        topic.publish(to_text_topic(join.pairs(batch, write_id), "key", link), write_id)
+        pairs, link = join.admit(batch, write_id).pairs(), link_text("right_value", "left_value")
+        topic.publish(to_text_topic(pairs, "key", link), write_id)
 
-    run_steps(records, step, checkpoint)
+    run_in_order(_by_env(spark, org_source, lkc_source), offset_order("is_left"), step, checkpoint)
     return from_text_topic(topic.read(), "env", "link")
 
 
+def declared_partitions(spark: SparkSession, data_dir: str) -> dict[str, int]:
+    """The numbers of partitions for :func:`run_two_hop_join`, from tables that are complete."""
+    counts = (count_partitions(spark, source) for source in link_sources(data_dir))
+    return dict(zip(("org_partitions", "lkc_partitions"), counts))
+
+
 def two_hop_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links of the five-minute join, as published to ``org_to_lkc``."""
     work = work_folder(spark, "two_hop_join")
-    sources = link_sources(data_dir)
-    return run_two_hop_join(spark, *sources, f"{work}/org_to_lkc", f"{work}/checkpoint")
+    locations = *link_sources(data_dir), f"{work}/org_to_lkc", f"{work}/checkpoint"
+    return run_two_hop_join(spark, *locations, **declared_partitions(spark, data_dir))
 
 
 def run_org_to_lkc_index(
@@ -70,40 +80,40 @@ def run_org_to_lkc_index(
     lkc_source: str,
     target: str,
     checkpoint: str,
+    lateness: timedelta,
     window: timedelta = JOIN_WINDOW,
-    lateness: timedelta = ALLOWED_LATENESS,
 ) -> DataFrame:
     """Feed the join into an index, and publish the lkcs of every org that gained a pair.
 
-    Lkcs are ordered by the time of their earliest pair with the org, then by id. Each input must
-    be in time order, give or take ``lateness``. Returns the last list published for each org.
+    Lkcs are ordered by the time of their earliest pair with the org, then by id. Pairs are counted
+    without being formed, so a burst costs as much as its distinct orgs and lkcs. Each input must be
+    in time order, give or take ``lateness``. Returns the last list published for each org.
     """
-    join = LiveJoin(spark, checkpoint, window, lateness, drop_late=False)
+    join = LiveJoin(spark, checkpoint, window, lateness)
+    # An org's number of pairs is kept in a row of its own, without an lkc.
     schema = "org string, lkc string, first timestamp, pairs bigint"
-    links = keyed_state(spark, checkpoint, "links", schema, ["org", "lkc"])
+    combine = {"first": F.min("first"), "pairs": F.sum("pairs")}
+    links = RunningTotals(spark, state_path(checkpoint, "links"), schema, combine)
     topic = open_topic(spark, target, "lkcs array<string>, pairs bigint")
 
     def step(batch: DataFrame, write_id: str) -> None:
-        new = (
-            join.pairs(batch, write_id)
-            .groupBy(F.col("left_value").alias("org"), F.col("right_value").alias("lkc"))
-            .agg(F.min("ts").alias("first"), F.count("*").alias("pairs"))
-        )
-        changed = links.merge(new, write_id, first=F.min("first"), pairs=F.sum("pairs"))
-        touched = links.read_groups(changed, "org")
+        arrivals = join.admit(batch, write_id)
+        new = arrivals.earliest_pairs().unionByName(arrivals.pair_counts(), allowMissingColumns=True)
+        touched = links.add_to_groups(new.toDF("org", "lkc", "first", "pairs"), write_id)
         lists = gather(touched, "org", "lkc", F.sum("pairs").alias("pairs"))
-        lists = lists.withColumnRenamed("values", "lkcs")
+        lists = lists.withColumn("lkcs", F.array_compact("values"))
         topic.publish(to_text_topic(lists, "org", list_text("lkcs")), write_id)
 
-    run_steps(_by_env(spark, org_source, lkc_source), step, checkpoint)
+    order = rough_time_order(lateness, "is_left")
+    run_in_order(_by_env(spark, org_source, lkc_source), order, step, checkpoint)
     return from_text_topic(topic.latest(), "org").select("org", "lkcs", "pairs")
 
 
 def org_to_lkc_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each org's lkcs according to the five-minute join, with its number of pairs."""
     work = work_folder(spark, "org_to_lkc_index")
-    sources = link_sources(data_dir)
-    return run_org_to_lkc_index(spark, *sources, f"{work}/org_lkcs", f"{work}/checkpoint")
+    locations = *link_sources(data_dir), f"{work}/org_lkcs", f"{work}/checkpoint"
+    return run_org_to_lkc_index(spark, *locations, lateness=timedelta(0))
 
 
 def run_unmatched_report(
@@ -112,8 +122,8 @@ def run_unmatched_report(
     lkc_source: str,
     target: str,
     checkpoint: str,
+    lateness: timedelta,
     window: timedelta = JOIN_WINDOW,
-    lateness: timedelta = timedelta(0),
     input_ends: bool = False,
 ) -> DataFrame:
     """Publish the records that the join drops because no partner came within ``window``.
@@ -131,7 +141,8 @@ def run_unmatched_report(
     def step(batch: DataFrame, write_id: str) -> None:
         report(unmatched.expired(batch, write_id), write_id)
 
-    run_steps(_by_env(spark, org_source, lkc_source), step, checkpoint)
+    order = rough_time_order(lateness, "is_left")
+    run_in_order(_by_env(spark, org_source, lkc_source), order, step, checkpoint)
     if input_ends:
         unmatched.give_up(report)
     reported = from_text_topic(topic.read(), "env", "other_id")
@@ -141,9 +152,8 @@ def run_unmatched_report(
 def join_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of either link topic that the five-minute join pairs with nothing."""
     work = work_folder(spark, "join_unmatched")
-    return run_unmatched_report(
-        spark, *link_sources(data_dir), f"{work}/unmatched", f"{work}/checkpoint", input_ends=True
-    )
+    locations = *link_sources(data_dir), f"{work}/unmatched", f"{work}/checkpoint"
+    return run_unmatched_report(spark, *locations, lateness=timedelta(0), input_ends=True)
 
 
 def run_lkc_owners(
@@ -154,24 +164,26 @@ def run_lkc_owners(
     A micro-batch upserts the lkcs that it names and all lkcs of the envs that it names an owner
     for. Records may arrive in any order, and the two inputs in any mix.
     """
-    latest = f"env string, last {POSITION_TYPE}, org string"
-    owners = keyed_state(spark, checkpoint, "owners", latest, ["env"])
-    lkcs = live_table(spark, target, f"lkc string, {latest}", ["lkc"])
+    latest = f"env string, last {POSITION_TYPE}"
+    lkcs = live_table(spark, target, f"lkc string, {latest}, org string", ["lkc"])
+    owners_at, members_at = (state_path(checkpoint, name) for name in ("owners", "members"))
+    owners = RunningTotals(spark, owners_at, f"{latest}, org string", keep_last("org"))
+    members = RunningTotals(spark, members_at, f"{latest}, lkc string", {"last": F.max("last")})
 
     def step(batch: DataFrame, write_id: str) -> None:
         claims = batch.where("is_left").withColumnRenamed("value", "org")
-        claimed = owners.merge(last_seen(claims, ["env"], "org"), write_id, **keep_last("org"))
-        announced = batch.where("NOT is_left").withColumnRenamed("value", "lkc")
-        in_claimed_envs = lookup_join(lkcs.read(before=write_id), claimed.select("env"), ["env"])
-        stored = lkcs.read(before=write_id, matching=announced.select("lkc").distinct())
-        candidates = announced.unionByName(
-            stored.unionByName(in_claimed_envs).select("lkc", "env", "last.*"),
-            allowMissingColumns=True,
-        )
+        claimed = owners.add(last_seen(claims, ["env"], "org"), write_id)
+        named = batch.where("NOT is_left").groupBy("env", F.col("value").alias("lkc"))
+        announced = members.add(named.agg(F.max(position()).alias("last")), write_id)
+        ever_in_claimed = members.read(before=write_id, matching=claimed.select("env"))
+        touched = materialize(announced.unionByName(ever_in_claimed).select("lkc").distinct())
+        stored = lkcs.read(before=write_id, matching=touched).drop("org")
+        candidates = announced.unionByName(stored).select("lkc", "env", "last.*")
         affected = materialize(last_seen(candidates, ["lkc"], "env"))
-        lkcs.upsert(lookup_join(affected, owners.read().drop("last"), ["env"], "left"), write_id)
+        their_owners = owners.read(matching=affected.select("env").distinct()).drop("last")
+        lkcs.upsert(lookup_join(affected, materialize(their_owners), ["env"], "left"), write_id)
 
-    records = _by_env(spark, org_source, lkc_source).withColumnRenamed("key", "env")
+    records = _by_env(spark, org_source, lkc_source, uncut=False).withColumnRenamed("key", "env")
     run_steps(records.dropna(subset=["env", "value"]), step, checkpoint)
     return lkcs.read().select("lkc", "env", "org")
 
@@ -182,8 +194,7 @@ def current_lkc_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_lkc_owners(spark, *link_sources(data_dir), f"{work}/lkcs", f"{work}/checkpoint")
 
 
-def _by_env(spark: SparkSession, org_source: str, lkc_source: str) -> DataFrame:
+def _by_env(spark: SparkSession, org_source: str, lkc_source: str, uncut: bool = True) -> DataFrame:
     """Both topics as one stream keyed by env, with orgs on the left and lkcs on the right."""
-    return two_sided(
-        swap_key_value(stream_records(spark, org_source)), stream_records(spark, lkc_source)
-    )
+    orgs, lkcs = (stream_records(spark, source, uncut=uncut) for source in (org_source, lkc_source))
+    return two_sided(swap_key_value(orgs), lkcs)

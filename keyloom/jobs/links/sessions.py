@@ -16,7 +16,7 @@ from keyloom.sources.stored import StoredTable
 from keyloom.sources.tables import table_path
 from keyloom.sources.topics import stream_records
 from keyloom.sources.workspace import work_folder
-from keyloom.streaming.runner import run_steps
+from keyloom.streaming.order import rough_time_order, run_in_order
 from keyloom.streaming.state import state_table
 
 _SPAN = "first_ts timestamp, last_ts timestamp, records bigint"
@@ -27,8 +27,8 @@ def run_org_sessions(
     source: str,
     target: str,
     checkpoint: str,
+    lateness: timedelta,
     gap: timedelta = timedelta(minutes=5),
-    lateness: timedelta = timedelta(0),
 ) -> DataFrame:
     """Append each org's sessions to a table once more than ``gap`` has passed without a record.
 
@@ -60,7 +60,8 @@ def run_org_sessions(
         going_on = per_env.where(may_go_on).select("org", "first_ts").distinct()
         still_open.replace(lookup_join(per_env, going_on, going_on.columns, "left_semi"), write_id)
 
-    run_steps(complete(stream_records(spark, source), "org", "env"), step, checkpoint)
+    records = complete(stream_records(spark, source, uncut=True), "org", "env")
+    run_in_order(records, rough_time_order(lateness), step, checkpoint)
     return closed.read().unionByName(_sessions(still_open.read()))
 
 
@@ -73,7 +74,7 @@ def org_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions of ``org_to_env``, separated by more than five quiet minutes."""
     work = work_folder(spark, "org_sessions")
     source = table_path(data_dir, "org_to_env")
-    return run_org_sessions(spark, source, f"{work}/sessions", f"{work}/checkpoint")
+    return run_org_sessions(spark, source, f"{work}/sessions", f"{work}/checkpoint", timedelta(0))
 
 
 def _sessions(per_env: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from keyloom.sources.stored import StoredTable
 from keyloom.sources.tables import stream_table, table_path
 from keyloom.sources.workspace import work_folder
 from keyloom.streaming.runner import run_steps
-from keyloom.streaming.state import live_table, state_table
+from keyloom.streaming.state import RunningTotals, state_table
 
 _ALERT_START = r"\A(?:WARN|ERROR|FATAL)\t"
 _SOURCE = "group_id string, level string, logger string"
@@ -24,10 +24,11 @@ def run_alert_counts(spark: SparkSession, source: str, target: str, checkpoint:
     Lines may arrive in any order. Each alert is remembered, so that a repeated row counts once
     even if it comes in a later micro-batch.
     """
-    keys = ["group_id", "level", "logger"]
-    counts = live_table(spark, target, f"{_SOURCE}, event_count bigint, run_count bigint", keys)
-    seen_lines = state_table(spark, checkpoint, "lines", f"{_SOURCE_AND_RUN}, line_no bigint")
-    seen_runs = state_table(spark, checkpoint, "runs", _SOURCE_AND_RUN)
+    sums = {name: F.sum(name) for name in ("event_count", "run_count")}
+    counts = RunningTotals(spark, target, f"{_SOURCE}, event_count bigint, run_count bigint", sums)
+    line_schema = f"{_SOURCE_AND_RUN}, line_no bigint"
+    seen_lines = state_table(spark, checkpoint, "lines", line_schema, "run_id")
+    seen_runs = state_table(spark, checkpoint, "runs", _SOURCE_AND_RUN, "run_id")
 
     def remember(seen: StoredTable, rows: DataFrame, write_id: str) -> DataFrame:
         seen.compact()
@@ -39,14 +40,13 @@ def run_alert_counts(spark: SparkSession, source: str, target: str, checkpoint:
         new_runs = remember(seen_runs, new_lines, write_id)
         increases = (
             new_lines.unionByName(new_runs, allowMissingColumns=True)
-            .groupBy(keys)
+            .groupBy(counts.keys)
             .agg(
                 F.count("line_no").alias("event_count"),
                 F.count_if(F.isnull("line_no")).alias("run_count"),
             )
         )
-        totals = {name: F.sum(name) for name in ("event_count", "run_count")}
-        counts.merge(increases, write_id, **totals)
+        counts.add(increases, write_id)
 
     lines = stream_table(spark, source, schemas.LOG_LINES)
     alerts = (

@@ -17,8 +17,9 @@ from keyloom.sources.topics import (
     to_text_topic,
 )
 from keyloom.sources.workspace import work_folder
+from keyloom.streaming.order import run_in_order, start_in_order, time_order
 from keyloom.streaming.pairs import SeenPairs
-from keyloom.streaming.runner import run_stages, run_steps, start_steps
+from keyloom.streaming.runner import run_stages
 
 
 def run_index_changes(
@@ -34,8 +35,9 @@ def run_index_changes(
     seen = SeenPairs(spark, f"{checkpoint}/lists", "pkc", "org")
 
     def rekey() -> StreamingQuery:
-        swapped = swap_key_value(complete(stream_records(spark, source)))
-        return start_steps(to_text_topic(swapped), rekeyed.publish, f"{checkpoint}/rekey")
+        swapped = swap_key_value(complete(stream_records(spark, source, uncut=True)))
+        records = to_text_topic(swapped).drop("msg_key", "msg_value")
+        return start_in_order(records, time_order(), rekeyed.publish, f"{checkpoint}/rekey")
 
     def publish_changes(batch: DataFrame, write_id: str) -> None:
         grown = seen.grow_lists(batch, write_id)
@@ -43,7 +45,7 @@ def run_index_changes(
 
     def build_lists() -> StreamingQuery:
         records = from_text_topic(rekeyed.stream(), "pkc", "org")
-        return start_steps(records, publish_changes, f"{checkpoint}/lists")
+        return start_in_order(records, time_order(), publish_changes, f"{checkpoint}/lists")
 
     run_stages(spark, rekey, build_lists)
     changes = from_text_topic(topic.read(), "pkc", "org_list")
@@ -75,7 +77,8 @@ def run_first_seen_filter(
     def step(batch: DataFrame, write_id: str) -> None:
         topic.publish(to_text_topic(seen.add(batch, write_id).select("*", "first.*")), write_id)
 
-    run_steps(complete(stream_records(spark, source)), step, checkpoint)
+    records = complete(stream_records(spark, source, uncut=True))
+    run_in_order(records, time_order(), step, checkpoint)
     return from_text_topic(topic.read())
 
 

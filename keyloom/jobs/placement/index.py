@@ -24,8 +24,9 @@ from keyloom.sources.stored import KeyedTable, StoredTable
 from keyloom.sources.tables import read_records, read_table, table_path
 from keyloom.sources.topics import from_text_topic, open_topic, stream_records, to_text_topic
 from keyloom.sources.workspace import work_folder
+from keyloom.streaming.order import run_in_order, time_order
 from keyloom.streaming.runner import run_steps
-from keyloom.streaming.state import keyed_state, state_table
+from keyloom.streaming.state import RunningTotals, state_path, state_table
 
 _PAIR_SCHEMA = f"pkc string, org string, first {POSITION_TYPE}, last_ts timestamp, records bigint"
 
@@ -48,7 +49,7 @@ def run_inverted_index(
     def step(batch: DataFrame, write_id: str) -> None:
         # A checkpoint holds a micro-batch's session to the width of the very first start.
         with settings.overridden(batch.sparkSession, width):
-            touched = pairs.read_groups(_merge_pairs(pairs, batch, write_id), "pkc")
+            touched = pairs.add_to_groups(_pairs(batch), write_id)
             lists = gather(touched, "pkc", "org", F.sum("records").alias("records"))
             topic.publish(to_text_topic(lists, "pkc", list_text("values")), write_id)
 
@@ -84,7 +85,7 @@ def run_index_snapshots(
 ) -> DataFrame:
     """Publish every pkc's list after the first record of each interval, changed or not.
 
-    Micro-batches must follow each other in time order. Returns all snapshots published so far.
+    Records are taken in time order. Returns all snapshots published so far.
     """
     pairs = saved_pairs(spark, checkpoint)
     tick_schema = f"slot bigint, tick_no bigint, tick {POSITION_TYPE}"
@@ -92,15 +93,16 @@ def run_index_snapshots(
     topic = open_topic(spark, target, "tick_ts timestamp")
 
     def step(batch: DataFrame, write_id: str) -> None:
-        _merge_pairs(pairs, batch, write_id)
+        pairs.add(_pairs(batch), write_id)
         ticked.compact()
         last_slot = ticked.read(before=write_id).agg(F.max("slot")).first()[0]
-        ticks = ticked.append(time_order_ticks(complete(batch), interval, last_slot), write_id)
+        ticks = ticked.append(time_order_ticks(batch, interval, last_slot), write_id)
         if not ticks.isEmpty():
             snapshots = list_snapshots(gather(pairs.read(), "pkc", "org"), "pkc", ticks)
             topic.publish(to_text_topic(snapshots, "pkc", list_text("values")), write_id)
 
-    run_steps(stream_records(spark, source), step, checkpoint)
+    records = complete(stream_records(spark, source, uncut=True))
+    run_in_order(records, time_order(), step, checkpoint)
     return from_text_topic(topic.read(), "pkc", "org_list").select("tick_ts", "pkc", "org_list")
 
 
@@ -148,9 +150,9 @@ def inverted_index_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return index
 
 
-def saved_pairs(spark: SparkSession, checkpoint: str) -> KeyedTable:
+def saved_pairs(spark: SparkSession, checkpoint: str) -> RunningTotals:
     """The state of the streaming index jobs: one row per pkc and org."""
-    return keyed_state(spark, checkpoint, "pairs", _PAIR_SCHEMA, ["pkc", "org"])
+    return RunningTotals(spark, state_path(checkpoint, "pairs"), _PAIR_SCHEMA, _pair_aggregates())
 
 
 def _pairs(records: DataFrame) -> DataFrame:
@@ -162,13 +164,8 @@ def _pair_aggregates() -> dict[str, Column]:
     return {"first": F.min("first"), "last_ts": F.max("last_ts"), "records": F.sum("records")}
 
 
-def _merge_pairs(pairs: KeyedTable, records: DataFrame, write_id: str) -> DataFrame:
-    return pairs.merge(_pairs(records), write_id, **_pair_aggregates())
-
-
-def _rescale(pairs: KeyedTable, last_width: StoredTable, parallelism: int) -> None:
+def _rescale(pairs: RunningTotals, last_width: StoredTable, parallelism: int) -> None:
     """Rewrite the saved pairs as that many parts, unless the last start was just as wide."""
     if last_width.read().first() != (parallelism,):
-        if pairs.write_ids():
-            pairs.replace(pairs.read().repartition(parallelism, *pairs.keys))
+        pairs.spread_over(parallelism)
         last_width.replace(last_width.spark.sql("SELECT :tasks AS tasks", {"tasks": parallelism}))

@@ -42,7 +42,9 @@ def run_current_index(spark: SparkSession, source: str, target: str, checkpoint:
         now = placements.merge(last_seen(batch, ["org"], "pkc"), write_id, **keep_last("pkc"))
         earlier = placements.read(before=write_id, matching=now.select("org"))
         affected = materialize(now.unionByName(earlier).select("pkc").dropna().distinct())
-        residents = lookup_join(placements.read(), affected, ["pkc"], "left_semi")
+        listed = index.read(before=write_id, matching=affected)
+        others = listed.select("pkc", F.explode("org_ids").alias("org")).join(now, "org", "anti")
+        residents = others.unionByName(now.select("pkc", "org").dropna())
         lists = (
             residents.unionByName(affected, allowMissingColumns=True)
             .groupBy("pkc")
@@ -113,7 +115,7 @@ class MoveDetector(Processor):
 
 def run_move_reports(spark: SparkSession, source: str, target: str, checkpoint: str) -> DataFrame:
     """Publish a report for each org that moves to another pkc. Returns all reports so far."""
-    records = complete(stream_records(spark, source))
+    records = complete(stream_records(spark, source, uncut=True))
     moves = process_stream(records, MoveDetector(), target, checkpoint)
     return moves.withColumnRenamed("msg_key", "org")
 

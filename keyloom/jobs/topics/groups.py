@@ -15,7 +15,8 @@ from keyloom.plans.ordered import OrderedGroups, max_before, min_after, previous
 from keyloom.plans.skew import broadcast_if_small
 from keyloom.sources import schemas
 from keyloom.sources.stored import KeyedTable, StoredTable
-from keyloom.sources.tables import read_table, stream_table, table_path
+from keyloom.sources.tables import read_table, table_path
+from keyloom.sources.topics import stream_wire
 from keyloom.sources.workspace import work_folder
 from keyloom.streaming.runner import run_steps
 from keyloom.streaming.state import live_table
@@ -35,8 +36,7 @@ def run_group_delivery(
     records go to ``<target>/records`` with a folder per group, and the positions after them to
     ``<target>/positions``. Returns all deliveries so far, with their bytes.
     """
-    committed = read_table(spark, commits, schemas.OFFSET_COMMITS)
-    starts = materialize(committed.groupBy(_READER).agg(_last_committed()))
+    starts = committed_positions(spark, commits)
     readers = broadcast_if_small(_subscriptions(starts))
     starts = broadcast_if_small(starts)
     schema = f"group_id string, {schemas.WIRE_RECORDS}"
@@ -59,10 +59,16 @@ def run_group_delivery(
         reached = sent.groupBy(_READER).agg((F.max("log_offset") + 1).alias("next_offset"))
         positions.merge(reached, write_id, next_offset=F.max("next_offset"))
 
-    run_steps(stream_table(spark, source, schemas.WIRE_RECORDS), step, checkpoint)
+    run_steps(stream_wire(spark, source), step, checkpoint)
     return delivered.read()
 
 
+def committed_positions(spark: SparkSession, commits: str) -> DataFrame:
+    """The ``next_offset`` and ``commit_ts`` of each group's latest commit per partition, stored."""
+    readers = read_table(spark, commits, schemas.OFFSET_COMMITS).groupBy(_READER)
+    return materialize(readers.agg(_last_committed(), F.max("commit_ts").alias("commit_ts")))
+
+
 def saved_positions(spark: SparkSession, target: str) -> KeyedTable:
     """The first offset still to be read, wherever a group has had a delivery."""
     schema = "group_id string, topic string, partition_id bigint, next_offset bigint"

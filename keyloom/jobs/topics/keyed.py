@@ -24,7 +24,8 @@ from keyloom.sources.topics import (
     to_text_topic,
 )
 from keyloom.sources.workspace import work_folder
-from keyloom.streaming.runner import publish_stream, run_steps
+from keyloom.streaming.order import rough_time_order, run_in_order
+from keyloom.streaming.runner import publish_stream
 from keyloom.streaming.state import state_table
 
 ship_with_tasks(__name__)
@@ -82,11 +83,7 @@ def count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_drop_resends(
-    spark: SparkSession,
-    source: str,
-    target: str,
-    checkpoint: str,
-    lateness: timedelta = timedelta(0),
+    spark: SparkSession, source: str, target: str, checkpoint: str, lateness: timedelta
 ) -> DataFrame:
     """Pass on one of each set of records with the same time, key and value.
 
@@ -108,7 +105,8 @@ def run_drop_resends(
         recent = known.where(F.unix_micros("ts") >= newest - micros(lateness))
         remembered.replace(recent.distinct(), write_id)
 
-    run_steps(stream_records(spark, source), step, checkpoint)
+    stream = stream_records(spark, source, uncut=True)
+    run_in_order(stream, rough_time_order(lateness), step, checkpoint)
     return from_text_topic(topic.read()).select(content)
 
 
@@ -122,4 +120,4 @@ def drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """``word_stream_in`` without the copies that senders' retries left in it."""
     work = work_folder(spark, "drop_resends")
     source = table_path(data_dir, "word_stream_in")
-    return run_drop_resends(spark, source, f"{work}/kept", f"{work}/checkpoint")
+    return run_drop_resends(spark, source, f"{work}/kept", f"{work}/checkpoint", timedelta(0))

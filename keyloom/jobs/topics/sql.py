@@ -1,5 +1,9 @@
 """The results of the topic jobs, stated in plain DuckDB SQL."""
 
+from keyloom.jobs.links.sql import TWO_HOP_JOIN
+from keyloom.jobs.placement.sql import INVERTED_INDEX
+from keyloom.jobs.words.sql import WORD_COUNT
+
 RECORD_SINK = "SELECT partition_id, log_offset, ts, msg_key, msg_value FROM org_to_env"
 
 PRODUCE_AND_CONSUME = """
@@ -115,3 +119,28 @@ SELECT group_id, topic, count(delay) AS done_records,
        max(CASE WHEN delay < 0 THEN 0 ELSE delay END) / 1000 AS max_wait_ms
 FROM delays GROUP BY 1, 2
 """
+
+CONSUMED_JOB_OUTPUTS = f"""
+WITH outputs (topic, msg_key, msg_value) AS (
+    SELECT 'word_count_out', word, word_count::VARCHAR FROM ({WORD_COUNT})
+    UNION ALL SELECT 'pkcs_to_orgs', pkc, org_list FROM ({INVERTED_INDEX})
+    UNION ALL SELECT 'org_to_lkc', env, link FROM ({TWO_HOP_JOIN})
+)
+SELECT *,
+    'Consumed message from topic ' || topic || ': key = ' || msg_key || ' value = ' || msg_value
+    AS display_line
+FROM outputs
+"""
+
+RAW_TOPIC_MIRROR = f"""
+SELECT topic, partition_id, log_offset AS source_offset,
+    row_number() OVER (PARTITION BY topic, partition_id ORDER BY log_offset) - 1 AS target_offset,
+    ts, hex(key_bytes) AS key_hex, hex(value_bytes) AS value_hex,
+    coalesce(readers, []) AS delivered_to
+FROM (SELECT DISTINCT * FROM wire_records)
+LEFT JOIN (
+    SELECT topic, partition_id, log_offset, list(group_id ORDER BY group_id) AS readers
+    FROM ({INCREMENTAL_CONSUME})
+    GROUP BY ALL
+) USING (topic, partition_id, log_offset)
+"""

@@ -22,9 +22,11 @@ from keyloom.sources.topics import (
     RECORD_FIELDS,
     FolderTopic,
     count_partitions,
+    from_count_topic,
     from_text_topic,
     open_topic,
     stream_records,
+    stream_wire,
     to_text_topic,
 )
 from keyloom.sources.workspace import work_folder
@@ -50,19 +52,36 @@ def record_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_produce(spark, source, target, "history")
 
 
+def consume(
+    spark: SparkSession, source: str, target: str, checkpoint: str, topic_name: str, counts: bool
+) -> DataFrame:
+    """Like :func:`run_consume`, but also returns each record's ``msg_key`` and ``msg_value``."""
+    schema = "partition_id bigint, log_offset bigint, msg_key string, msg_value string"
+    lines = StoredTable(spark, target, f"{schema}, display_line string")
+    if counts:
+        records = from_count_topic(stream_wire(spark, source), "msg_key", "msg_value")
+    else:
+        records = stream_records(spark, source)
+    line = display_line(F.lit(topic_name), "msg_key", "msg_value")
+    run_steps(records.withColumn("display_line", line), lines.append, checkpoint)
+    return lines.read()
+
+
 def run_consume(
-    spark: SparkSession, source: str, target: str, checkpoint: str, topic_name: str
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    topic_name: str,
+    counts: bool = False,
 ) -> DataFrame:
     """Write a display line for every record of a topic that was not consumed before.
 
-    The first start reads from the earliest offset. Returns all lines written so far.
+    Values are text, or with ``counts`` 8-byte numbers. The first start reads from the earliest
+    offset. Returns all lines written so far.
     """
-    schema = "partition_id bigint, log_offset bigint, display_line string"
-    lines = StoredTable(spark, target, schema)
-    line = display_line(F.lit(topic_name), "msg_key", "msg_value")
-    consumed = stream_records(spark, source).withColumn("display_line", line)
-    run_steps(consumed, lines.append, checkpoint)
-    return lines.read()
+    consumed = consume(spark, source, target, checkpoint, topic_name, counts)
+    return consumed.drop("msg_key", "msg_value")
 
 
 def produce_and_consume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,20 +123,27 @@ def delivery_report(sent: DataFrame, received: DataFrame) -> DataFrame:
     )
 
 
-def live_broker_io(spark: SparkSession, data_dir: str) -> DataFrame:
+def fresh_topics(spark: SparkSession, work: str) -> tuple[str, str]:
+    """A prefix for topics that only one run uses, and whether they are on a ``broker`` or ``folder``.
+
+    They are on the session's broker if it names one, and otherwise in the run's work folder.
+    """
+    if broker.is_configured(spark):
+        return f"{BROKER_SCHEME}{work.rpartition('/')[2]}.", "broker"
+    return f"{FOLDER_SCHEME}{work}/", "folder"
+
+
+def delivery_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the four text topics, read them from the earliest offset, and report on the delivery.
 
-    They go to the topics ``<name>.delivery-check`` of the session's broker. A session that names
-    no broker gets the same trip through topic folders; ``transport`` says which it was.
+    They go to new topics of the session's broker, or of folders; ``transport`` says which.
     """
     work = work_folder(spark, "delivery_check")
-    transport = "broker" if broker.is_configured(spark) else "folder"
-    prefix = BROKER_SCHEME if transport == "broker" else f"{work}/"
+    prefix, transport = fresh_topics(spark, work)
     received = []
     for name in TEXT_TOPICS:
-        target, checkpoint = f"{prefix}{name}.delivery-check", f"{work}/checkpoints/{name}"
-        mirrored = run_mirror(spark, table_path(data_dir, name), target, checkpoint)
-        received.append(mirrored.withColumn("topic", F.lit(name)))
+        locations = table_path(data_dir, name), prefix + name, f"{work}/checkpoints/{name}"
+        received.append(run_mirror(spark, *locations).withColumn("topic", F.lit(name)))
     report = delivery_report(read_topics(spark, data_dir), reduce(DataFrame.union, received))
     return report.withColumn("transport", F.lit(transport))
 

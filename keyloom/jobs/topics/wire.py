@@ -1,6 +1,7 @@
 """Decoding topics that were copied as raw bytes, by a copier that repeats some rows.
 
-Rows with the same topic, partition and offset are copies of one record.
+Rows with the same topic, partition and offset are copies of one record. A ``source`` is a table of
+such rows, or a topic at ``broker:<name>`` or ``topic:<folder>``.
 """
 
 from __future__ import annotations
@@ -10,18 +11,20 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.codecs import decode_count, decode_text, is_count, is_text
 from keyloom.functions.text import display_line
-from keyloom.operators.lists import keep_last, last_seen
+from keyloom.operators.lists import last_seen
 from keyloom.operators.records import POSITION_TYPE
 from keyloom.plans.lineage import materialize
 from keyloom.plans.skew import broadcast_if_small
 from keyloom.sources import schemas
 from keyloom.sources.stored import StoredTable
-from keyloom.sources.tables import read_table, stream_table, table_path
+from keyloom.sources.tables import read_table, table_path
+from keyloom.sources.topics import read_wire, stream_wire
 from keyloom.sources.workspace import work_folder
-from keyloom.streaming.runner import run_steps
+from keyloom.streaming.runner import run_steps, upsert_stream
 from keyloom.streaming.state import live_table
 
 RECORD_ID = ["topic", "partition_id", "log_offset"]
+ALL_TOPICS = "*"
 
 _PLACE_AND_TIME = "topic string, partition_id bigint, log_offset bigint, ts timestamp"
 _DECODED_TEXTS = f"{_PLACE_AND_TIME}, msg_key string, msg_value string, well_formed boolean"
@@ -57,14 +60,13 @@ def run_record_scan(
     listed = read_table(spark, formats, schemas.TOPIC_FORMATS)
     table = StoredTable(spark, target, _DECODED_TEXTS, folder_by="topic")
     if checkpoint is None:
-        wire = read_table(spark, source, schemas.WIRE_RECORDS)
-        return table.replace(decode_text_records(wire, listed))
+        return table.replace(decode_text_records(read_wire(spark, source), listed))
 
     def step(batch: DataFrame, write_id: str) -> None:
         decoded = decode_text_records(batch, listed)
         table.append(table.unknown(decoded, RECORD_ID, before=write_id, time="ts"), write_id)
 
-    run_steps(stream_table(spark, source, schemas.WIRE_RECORDS), step, checkpoint)
+    run_steps(stream_wire(spark, source), step, checkpoint)
     return table.read()
 
 
@@ -78,16 +80,20 @@ def run_count_consumer(
 ) -> DataFrame:
     """Decode the count topics of a stream of raw records into numbers and display lines.
 
+    Count topics are those that the table at ``formats`` lists as such, or all if it is ``*``.
     A value that is neither null nor eight bytes long goes to ``quarantine`` as it came. Each
     record lands in one of the two tables once, even if a copy comes in a later micro-batch.
     Returns all records decoded so far.
     """
     decoded = StoredTable(spark, target, _DECODED_COUNTS)
     malformed = StoredTable(spark, quarantine, schemas.WIRE_RECORDS)
-    count_topics = _count_topics(read_table(spark, formats, schemas.TOPIC_FORMATS))
+    records = stream_wire(spark, source)
+    if formats != ALL_TOPICS:
+        count_topics = _count_topics(read_table(spark, formats, schemas.TOPIC_FORMATS))
+        records = records.join(count_topics, "topic", "left_semi")
 
     def step(batch: DataFrame, write_id: str) -> None:
-        new = batch.join(count_topics, "topic", "left_semi").distinct()
+        new = batch.distinct()
         for table in (decoded, malformed):
             new = table.unknown(new, RECORD_ID, before=write_id, time="ts")
         new = materialize(new)
@@ -98,7 +104,7 @@ def run_count_consumer(
         line = display_line("topic", "msg_key", "count_value")
         decoded.append(counts.withColumn("display_line", line), write_id)
 
-    run_steps(stream_table(spark, source, schemas.WIRE_RECORDS), step, checkpoint)
+    run_steps(records, step, checkpoint)
     return decoded.read().drop("ts")
 
 
@@ -120,12 +126,8 @@ def run_changelog_table(
     """
     schema = f"topic string, key_bytes binary, last {POSITION_TYPE}, value_bytes binary"
     table = live_table(spark, target, schema, ["topic", "key_bytes"])
-
-    def step(batch: DataFrame, write_id: str) -> None:
-        newest = last_seen(batch.where("key_bytes IS NOT NULL"), table.keys, "value_bytes")
-        table.merge(newest, write_id, **keep_last("value_bytes"))
-
-    run_steps(stream_table(spark, source, schemas.WIRE_RECORDS), step, checkpoint)
+    keyed = stream_wire(spark, source).where("key_bytes IS NOT NULL")
+    upsert_stream(last_seen(keyed, table.keys, "value_bytes"), table, checkpoint)
     present = table.read().where("value_bytes IS NOT NULL")
     return present.selectExpr(
         "topic", "hex(key_bytes) AS key_hex", "hex(value_bytes) AS value_hex", "last.ts"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,8 +17,9 @@ from keyloom.sources.tables import read_records, table_path
 from keyloom.sources.topics import from_count_topic, open_topic, stream_records, to_count_topic
 from keyloom.sources.workspace import work_folder
 from keyloom.streaming.clock import StreamClock
-from keyloom.streaming.runner import publish_stream, read_state_store, run_steps
-from keyloom.streaming.state import state_table
+from keyloom.streaming.order import offset_order, run_in_order
+from keyloom.streaming.runner import publish_stream, read_state_store
+from keyloom.streaming.state import RunningTotals, state_path
 
 
 def partition_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,22 +81,24 @@ def run_word_count_periodic(
 ) -> DataFrame:
     """Count words per partition, and publish all its counts once per interval of stream time.
 
-    Each partition must arrive in offset order. Returns every snapshot published so far; words
+    Each partition is taken in offset order. Returns every snapshot published so far; words
     after a partition's last tick wait in the state for the next.
     """
     topic = open_topic(spark, target, "partition_id bigint, tick_ts timestamp")
     clock = StreamClock(spark, checkpoint)
     schema = "partition_id bigint, item string, item_count bigint"
-    totals = state_table(spark, checkpoint, "counts", schema)
+    combine = {"item_count": F.sum("item_count")}
+    totals = RunningTotals(spark, state_path(checkpoint, "counts"), schema, combine)
 
     def step(batch: DataFrame, write_id: str) -> None:
-        earlier = clock.before(write_id), totals.read(before=write_id)
+        earlier = clock.before(write_id), partial(totals.read, write_id)
         counted = count_snapshots(batch, words("msg_value"), interval, *earlier)
         topic.publish(to_count_topic(counted.snapshots, "item", "item_count"), write_id)
-        totals.replace(counted.totals, write_id)
+        totals.add(counted.increases, write_id)
         clock.advance(counted.times, write_id)
 
-    run_steps(stream_records(spark, source, spread=True).drop("msg_key"), step, checkpoint)
+    records = stream_records(spark, source, spread=True, uncut=True).drop("msg_key")
+    run_in_order(records, offset_order(), step, checkpoint)
     published = from_count_topic(topic.read(), "word", "word_count")
     return published.select("partition_id", "tick_ts", "word", "word_count")
 

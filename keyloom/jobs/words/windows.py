@@ -18,8 +18,9 @@ from keyloom.sources.tables import table_path
 from keyloom.sources.topics import stream_records
 from keyloom.sources.workspace import work_folder
 from keyloom.streaming.clock import StreamClock
+from keyloom.streaming.order import offset_order, run_in_order
 from keyloom.streaming.runner import run_steps
-from keyloom.streaming.state import keyed_state, live_table
+from keyloom.streaming.state import RunningTotals, live_table, state_path
 
 _RECORD_ID = ["partition_id", "log_offset"]
 
@@ -39,7 +40,7 @@ def run_windowed_word_count(
     counted. A watermark could do neither: it is shared by all partitions and drops in silence.
     """
     schema = "window_start timestamp, word string, word_count bigint"
-    counts = live_table(spark, target, schema, ["window_start", "word"])
+    counts = RunningTotals(spark, target, schema, {"word_count": F.sum("word_count")})
     set_aside = StoredTable(spark, late_target, schemas.TEXT_RECORDS)
     clock = StreamClock(spark, checkpoint)
 
@@ -51,11 +52,10 @@ def run_windowed_word_count(
         set_aside.append(batch.join(late, _RECORD_ID, "left_semi"), write_id)
         on_time = batch.join(late, _RECORD_ID, "left_anti")
         windowed = on_time.withColumn("window_start", slot_start(slot("ts", window), window))
-        counted = count_words(windowed, "window_start")
-        counts.merge(counted, write_id, word_count=F.sum("word_count"))
+        counts.add(count_words(windowed, "window_start"), write_id)
         clock.advance(times, write_id)
 
-    run_steps(stream_records(spark, source), step, checkpoint)
+    run_in_order(stream_records(spark, source, uncut=True), offset_order(), step, checkpoint)
     return counts.read()
 
 
@@ -86,7 +86,8 @@ def run_top_words(
         raise ValueError(f"the window ({window}) must be a multiple of the slide ({slide})")
     further_panes = window // slide - 1
     schema = "pane bigint, word string, word_count bigint"
-    panes = keyed_state(spark, checkpoint, "panes", schema, ["pane", "word"])
+    combine = {"word_count": F.sum("word_count")}
+    panes = RunningTotals(spark, state_path(checkpoint, "panes"), schema, combine)
     board = live_table(
         spark,
         target,
@@ -100,7 +101,7 @@ def run_top_words(
 
     def step(batch: DataFrame, write_id: str) -> None:
         counted = count_words(batch.withColumn("pane", slot("ts", slide)), "pane")
-        changed = panes.merge(counted, write_id, word_count=F.sum("word_count"))
+        changed = panes.add(counted, write_id)
         touched = materialize(changed.select(windows_of_pane).distinct())
         in_reach = panes.read(matching=touched.select(panes_of_window).distinct())
         leaders = (

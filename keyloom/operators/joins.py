@@ -8,9 +8,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyloom import settings
 from keyloom.functions.times import floor_div, micros
 from keyloom.operators.records import TIME_ORDER
 from keyloom.plans.ordered import latest, max_before, min_after, scan
+from keyloom.plans.skew import Lookup
 
 
 def interval_join(
@@ -20,8 +22,8 @@ def interval_join(
 
     Time is part of the shuffle key. It is cut into cells two windows long, and a right row goes
     to the two cells that it can reach. A hot key is thus spread over all its cells, and rows far
-    apart in time are never compared. Both sides are plain shuffles, so adaptive execution can
-    split a cell that is still too large. Works on tables, and on streams that have watermarks.
+    apart in time are never compared. Between tables, a cell that would still give one task too many
+    pairs is dealt to several. Also works on streams that have watermarks.
     """
     reach = micros(window)
     cell = 2 * max(reach, 1)
@@ -31,14 +33,46 @@ def interval_join(
         is_near = F.col(left_ts).between(F.col(right_ts) - window, F.col(right_ts) + window)
     else:
         is_near = F.abs(F.unix_micros(left_ts) - F.unix_micros(right_ts)) <= reach
-    return (
-        left.withColumn("_cell", floor_div(F.unix_micros(left_ts), cell))
-        .join(
-            right.withColumn("_cell", F.explode(F.array(first_cell, first_cell + 1))), ["_cell", on]
-        )
-        .where(is_near)
-        .drop("_cell")
+    left = left.withColumn("_cell", floor_div(F.unix_micros(left_ts), cell))
+    right = right.withColumn("_cell", F.explode(F.array(first_cell, first_cell + 1)))
+    keys = ["_cell", on]
+    joined = left.join(right, keys) if left.isStreaming else _join_dealing_bursts(left, right, keys)
+    return joined.where(is_near).drop("_cell")
+
+
+def ends_of_bursts(rows: DataFrame, window: timedelta) -> DataFrame:
+    """Of rows that differ only in ``ts``, the first and the last in each stretch of one window.
+
+    These are enough to find the earliest pair of any two values in an interval join: within a
+    stretch the first rows make it, and between neighbours the last of one and the first of the next.
+    """
+    stretch = floor_div(F.unix_micros("ts"), max(micros(window), 1))
+    ends = F.array_distinct(F.array(F.min("ts"), F.max("ts"))).alias("ts")
+    grouped = rows.groupBy(*rows.drop("ts").columns, stretch).agg(ends)
+    return grouped.withColumn("ts", F.explode("ts")).select(rows.columns)
+
+
+def count_new_pairs(rows: DataFrame, window: timedelta) -> DataFrame:
+    """Per left ``value``, the ``pairs`` of an interval join with a new row, without forming them.
+
+    ``rows`` has both sides, as ``is_left, is_new, key, value, ts``.
+    """
+    reach, is_left, is_new = micros(window), F.col("is_left"), F.col("is_new")
+    kinds = {
+        "new_lefts": is_left & is_new,
+        "old_lefts": is_left & ~is_new,
+        "rights": ~is_left,
+        "new_rights": ~is_left & is_new,
+    }
+    instants = (
+        _in_spans(rows.withColumn("value", F.when(is_left, F.col("value"))), reach)
+        .groupBy("key", "span", "at", "is_home", "value")
+        .agg(*(F.count_if(test).alias(name) for name, test in kinds.items()))
     )
+    rights, new_rights = (_within(name, "key", reach) for name in ("rights", "new_rights"))
+    pairs = F.col("new_lefts") * rights + F.col("old_lefts") * new_rights
+    counted = instants.withColumn("pairs", pairs).where("is_home AND pairs > 0")
+    return counted.groupBy("value").agg(F.sum("pairs").alias("pairs"))
 
 
 def as_of_join(records: DataFrame, changes: DataFrame, on: str, **values: str) -> DataFrame:
@@ -85,38 +119,21 @@ def window_coverage(
 ) -> DataFrame:
     """The size of an interval join for several windows, without forming a single pair.
 
-    One row per window: ``window_micros, pairs, matched_left, matched_right``. The partners of
-    an instant are the difference of two running counts. A key's history is cut into spans, each
-    with a margin of the widest window, so one task sees a bounded stretch of time.
+    One row per window: ``window_micros, pairs, matched_left, matched_right``.
     """
     reaches = sorted({micros(window) for window in windows})
-    span = 8 * max(reaches[-1], 1)
-    at = F.col("at")
 
     def side(rows: DataFrame, is_left: bool) -> DataFrame:
-        return rows.select(on, F.unix_micros("ts").alias("at"), F.lit(is_left).alias("is_left"))
+        return rows.select(on, "ts", F.lit(is_left).alias("is_left"))
 
-    spans = F.sequence(floor_div(at - reaches[-1], span), floor_div(at + reaches[-1], span))
     instants = (
-        side(left, True)
-        .unionByName(side(right, False))
-        .withColumn("span", F.explode(spans))
-        .groupBy(on, "span", "at")
+        _in_spans(side(left, True).unionByName(side(right, False)), reaches[-1])
+        .groupBy(on, "span", "at", "is_home")
         .agg(F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right"))
     )
-    in_time = Window.partitionBy("span", on).orderBy("at")
-
-    def up_to(name: str, distance: int) -> Column:
-        frame = in_time.rangeBetween(Window.unboundedPreceding, distance)
-        return F.zeroifnull(F.sum(name).over(frame))
-
-    near = instants.withColumns(
-        {
-            f"{name}_{reach}": up_to(name, reach) - up_to(name, -reach - 1)
-            for name in ("left", "right")
-            for reach in reaches
-        }
-    ).where(F.col("span") == floor_div(at, span))
+    sides = "left", "right"
+    counts = {f"{name}_{reach}": _within(name, on, reach) for name in sides for reach in reaches}
+    near = instants.withColumns(counts).where("is_home")
 
     def figures(reach: int) -> Column:
         lefts, rights = F.col(f"left_{reach}"), F.col(f"right_{reach}")
@@ -128,3 +145,56 @@ def window_coverage(
         )
 
     return near.agg(F.array(*map(figures, reaches)).alias("figures")).select(F.inline("figures"))
+
+
+def _in_spans(rows: DataFrame, margin: int) -> DataFrame:
+    """Cut time into spans with a margin, so that one task sees a bounded stretch of a key.
+
+    Adds ``at``, in microseconds, ``span``, and ``is_home`` for rows that are not in its margin.
+    """
+    at, length = F.col("at"), 8 * max(margin, 1)
+    spans = F.sequence(floor_div(at - margin, length), floor_div(at + margin, length))
+    spread = rows.withColumn("at", F.unix_micros("ts")).withColumn("span", F.explode(spans))
+    return spread.withColumn("is_home", F.col("span") == floor_div(at, length))
+
+
+def _within(name: str, on: str, reach: int) -> Column:
+    """The sum of a column over the instants within reach: the difference of two running sums."""
+    in_time = Window.partitionBy("span", on).orderBy("at")
+    through, before = (
+        F.zeroifnull(F.sum(name).over(in_time.rangeBetween(Window.unboundedPreceding, distance)))
+        for distance in (reach, -reach - 1)
+    )
+    return through - before
+
+
+def _join_dealing_bursts(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """An inner join in which no key gives one task much more than ``taskRows`` pairs.
+
+    Adaptive execution goes by the size of the input, and misses a small one with a huge output. The
+    larger side of such a key is dealt into hands, and the smaller one repeated for each hand.
+    """
+    spark = left.sparkSession
+    width = settings.shuffle_width(spark)
+    lefts, rights = F.count("_left"), F.count("*") - F.count("_left")
+    hands = F.ceil(lefts.cast("double") * rights / settings.task_rows(spark))
+    bursts = (
+        left.select(*keys, F.lit(True).alias("_left"))
+        .unionByName(right.select(keys), allowMissingColumns=True)
+        .groupBy(keys)
+        .agg(F.least(hands, F.lit(4 * width)).alias("_hands"), (lefts >= rights).alias("_by_left"))
+        .where("_hands > 1")
+    )
+    if bursts.isEmpty():
+        return left.join(right, keys)
+    bursts = Lookup.stored(bursts)
+
+    def in_hands(rows: DataFrame, is_dealt: Column) -> DataFrame:
+        own = F.array(F.pmod(F.xxhash64(*rows.columns), "_hands"))
+        every = F.sequence(F.lit(0), F.coalesce(F.col("_hands") - 1, F.lit(0)))
+        hand = F.explode(F.when(is_dealt, own).otherwise(every)).alias("_hand")
+        dealt = bursts.join(rows, keys, "left").select(*rows.columns, hand)
+        return dealt.repartition(width, *keys, "_hand").hint("merge")
+
+    sides = in_hands(left, F.col("_by_left")), in_hands(right, ~F.col("_by_left"))
+    return sides[0].join(sides[1], [*keys, "_hand"]).drop("_hand")

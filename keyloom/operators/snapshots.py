@@ -6,13 +6,13 @@ covers it, and totals are then carried forward, so the work is the input plus th
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyloom import settings
 from keyloom.functions.times import slot
 from keyloom.operators.lists import lists_as_of, longest_list
 from keyloom.operators.records import position
@@ -20,20 +20,20 @@ from keyloom.operators.stream_time import resume_from
 from keyloom.plans.lineage import materialize
 from keyloom.plans.ordered import OrderedGroups, max_before, row_no, scan
 from keyloom.plans.search import with_count_at_most
-from keyloom.plans.skew import broadcast_if_small, fan_out, salted_join
+from keyloom.plans.skew import Lookup, broadcast_if_small, fan_out
 
 
 @dataclass(frozen=True)
 class CountSnapshots:
     """What :func:`count_snapshots` gives.
 
-    ``snapshots`` holds ``partition_id, tick_ts, item, item_count``. The state after the last
-    record is ``totals`` (``partition_id, item, item_count``, published or not) and ``times``
+    ``snapshots`` holds ``partition_id, tick_ts, item, item_count``. What the input adds to the
+    state is ``increases`` (``partition_id, item, item_count``, published or not) and ``times``
     (``partition_id, ts``, whose highest per partition is the highest of the input).
     """
 
     snapshots: DataFrame
-    totals: DataFrame
+    increases: DataFrame
     times: DataFrame
 
 
@@ -42,12 +42,13 @@ def count_snapshots(
     items: Column,
     interval: timedelta,
     start_times: DataFrame | None = None,
-    start_totals: DataFrame | None = None,
+    start_totals: Callable[[DataFrame], DataFrame] | None = None,
 ) -> CountSnapshots:
     """Count an array of ``items`` per record within each partition, with periodic snapshots.
 
     A tick follows a partition's first record, and each record that moves its stream time into
-    a later interval. ``start_times`` and ``start_totals`` are the state after earlier input.
+    a later interval. ``start_times`` and ``start_totals`` are the state after earlier input. The
+    totals are asked for with the partitions that tick, so no others are read.
     """
     arrivals = materialize(
         records.groupBy("partition_id", slot("ts", interval).alias("slot")).agg(
@@ -56,17 +57,19 @@ def count_snapshots(
             F.max("ts").alias("ts"),
         )
     )
-    ticks = materialize(_partition_ticks(arrivals.drop("ts"), interval, start_times))
+    ticks = Lookup.stored(_partition_ticks(arrivals.drop("ts"), interval, start_times))
     counted = _with_covering_tick(records, ticks).select(
         "partition_id", "tick_no", F.explode(items).alias("item"), F.lit(1).alias("item_count")
     )
-    if start_totals is not None:
-        counted = counted.unionByName(start_totals.withColumn("tick_no", F.lit(1)))
     total = F.sum("item_count").alias("item_count")
     increases = materialize(counted.groupBy("partition_id", "item", "tick_no").agg(total))
+    published = increases.where("tick_no IS NOT NULL")
+    if start_totals is not None and ticks.size:
+        earlier = start_totals(ticks.rows.where("tick_no = 1").select("partition_id"))
+        published = published.unionByName(earlier.withColumn("tick_no", F.lit(1)))
     return CountSnapshots(
-        snapshots=_carry_forward(increases.where("tick_no IS NOT NULL"), ticks),
-        totals=increases.groupBy("partition_id", "item").agg(total),
+        snapshots=_carry_forward(published, ticks),
+        increases=increases.groupBy("partition_id", "item").agg(total),
         times=arrivals.select("partition_id", "ts"),
     )
 
@@ -104,29 +107,26 @@ def _partition_ticks(
     return partitions.scan(partitions.settle(ticks.drop("slot", "stream_ts")), tick_no=row_no())
 
 
-def _with_covering_tick(records: DataFrame, ticks: DataFrame) -> DataFrame:
+def _with_covering_tick(records: DataFrame, ticks: Lookup) -> DataFrame:
     """Add the ``tick_no`` of the first tick at or after each record, or null.
 
     It is looked up in the partition's tick offsets, of which there is at most one per interval
     of time. The records need no sorting, and no shuffle either while ticks are few.
     """
-    offsets = ticks.groupBy("partition_id").agg(
+    offsets = ticks.rows.groupBy("partition_id").agg(
         F.sort_array(F.collect_list("log_offset")).alias("_ticks")
     )
-    count = ticks.count()
-    if count <= settings.broadcast_rows(records.sparkSession):
-        joined = records.join(F.broadcast(offsets), "partition_id", "left")
-    else:
-        joined = salted_join(records, offsets, ["partition_id"], "left")
-    searched = with_count_at_most(joined, "_passed", "_ticks", "log_offset - 1", count)
+    joined = Lookup(offsets, ticks.size).join(records, ["partition_id"], "left")
+    searched = with_count_at_most(joined, "_passed", "_ticks", "log_offset - 1", ticks.size)
     return searched.withColumn("tick_no", F.expr("if(_passed < size(_ticks), _passed + 1, NULL)"))
 
 
-def _carry_forward(increases: DataFrame, ticks: DataFrame) -> DataFrame:
-    """Sum each item's increases, at most one per tick, and repeat a total until it changes."""
+def _carry_forward(increases: DataFrame, ticks: Lookup) -> DataFrame:
+    """Sum each item's increases, and repeat a total until the next tick that has one."""
+    shared = F.broadcast if ticks.is_small else lambda rows: rows
     by_tick = Window.partitionBy("partition_id", "item").orderBy("tick_no")
-    last_ticks = ticks.groupBy("partition_id").agg(F.max("tick_no").alias("last_tick"))
-    totals = increases.join(broadcast_if_small(last_ticks), "partition_id").select(
+    last_ticks = ticks.rows.groupBy("partition_id").agg(F.max("tick_no").alias("last_tick"))
+    totals = increases.join(shared(last_ticks), "partition_id").select(
         "partition_id",
         "item",
         F.sum("item_count").over(by_tick).alias("item_count"),
@@ -134,5 +134,5 @@ def _carry_forward(increases: DataFrame, ticks: DataFrame) -> DataFrame:
         F.coalesce(F.lead("tick_no").over(by_tick) - 1, "last_tick").alias("until"),
     )
     repeated = fan_out(totals, ["partition_id", "item"], "tick_no", F.col("since"), F.col("until"))
-    stamped = repeated.join(broadcast_if_small(ticks), ["partition_id", "tick_no"])
+    stamped = repeated.join(shared(ticks.rows), ["partition_id", "tick_no"])
     return stamped.select("partition_id", "tick_ts", "item", "item_count")

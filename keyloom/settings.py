@@ -12,6 +12,8 @@ TASK_ROWS = "spark.keyloom.taskRows"
 BROADCAST_ROWS = "spark.keyloom.broadcastRows"
 FILES_PER_BATCH = "spark.keyloom.filesPerBatch"
 RECORDS_PER_BATCH = "spark.keyloom.recordsPerBatch"
+OUT_OF_ORDER = "spark.keyloom.outOfOrder"
+TOPIC_PARTITIONS = "spark.keyloom.topicPartitions"
 TRIGGER_INTERVAL = "spark.keyloom.triggerInterval"
 BROKER_PREFIX = "spark.keyloom.broker."
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -32,6 +34,11 @@ def broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS, "200000"))
 
 
+def topic_partitions(spark: SparkSession) -> int:
+    """Number of partitions of a topic folder. It must stay the same for as long as a topic lives."""
+    return int(spark.conf.get(TOPIC_PARTITIONS, "6"))
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """Number of tasks that a shuffle feeds: as set, or on one machine one per core."""
     if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and is_local(spark):
@@ -41,7 +48,7 @@ def shuffle_width(spark: SparkSession) -> int:
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager

@@ -7,6 +7,8 @@ Connection and security settings are the caller's. Every session setting
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,7 +23,12 @@ FIELDS_HEADER = "keyloom.fields"
 FULL_ACKNOWLEDGEMENT = {"kafka.acks": "all", "kafka.enable.idempotence": "true"}
 
 # Fields that the broker fills itself for records whose sender gave no header.
-_BROKER_FIELDS = {"partition_id": "partition", "log_offset": "offset", "ts": "timestamp"}
+_BROKER_FIELDS = {
+    "topic": "topic",
+    "partition_id": "partition",
+    "log_offset": "offset",
+    "ts": "timestamp",
+}
 
 
 def is_configured(spark: SparkSession) -> bool:
@@ -34,20 +41,28 @@ class BrokerTopic:
 
     The fields of a record travel as JSON in one header. The connector has no transactions, so
     a write that is retried may deliver its records again.
+
+    A name that ends in ``*`` stands for all topics with that prefix. A record is then sent to the
+    prefix plus its own ``topic``, and to its own ``partition_id``.
     """
 
-    def __init__(self, spark: SparkSession, name: str, fields: str = ""):
+    def __init__(self, spark: SparkSession, name: str, fields: str = "", *, ordered: bool = True):
         if not is_configured(spark):
             raise ValueError(f"set {settings.BROKER_PREFIX}bootstrap.servers to use topic {name}")
         self.spark = spark
         self.name = name
         self._fields = StructType.fromDDL(fields) if fields else StructType()
+        self._ordered = ordered
+        self._prefix = name[:-1] if name.endswith("*") else None
 
     def reader_options(self) -> dict[str, str]:
         """Connector options to subscribe from the earliest offset, using all cores."""
+        topics = {"subscribe": self.name}
+        if self._prefix is not None:
+            topics = {"subscribePattern": f"{re.escape(self._prefix)}.*"}
         return {
             **self._client_options(),
-            "subscribe": self.name,
+            **topics,
             "startingOffsets": "earliest",
             "includeHeaders": "true",
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
@@ -55,7 +70,8 @@ class BrokerTopic:
 
     def writer_options(self) -> dict[str, str]:
         """Connector options to publish with full acknowledgement."""
-        return {**self._client_options(), **FULL_ACKNOWLEDGEMENT, "topic": self.name}
+        topic = {"topic": self.name} if self._prefix is None else {}
+        return {**self._client_options(), **FULL_ACKNOWLEDGEMENT, **topic}
 
     def has(self, write_id: str) -> bool:
         """Always false: the broker keeps no record of writes."""
@@ -64,16 +80,23 @@ class BrokerTopic:
     def publish(self, records: DataFrame, write_id: str) -> None:
         """Send records; the broker places them by key.
 
-        A key's records are sent in the order of their fields, so that its last one is its newest.
+        In an ``ordered`` topic a key's records are sent in the order of their fields, so that its
+        last one is its newest. Records without a key need no order, and are sent by all tasks.
         """
+        names = self._fields.names
         columns = [F.col("key_bytes").alias("key"), F.col("value_bytes").alias("value")]
-        if self._fields.names:
-            records = records.repartition("key_bytes").sortWithinPartitions(self._fields.names)
-            packed = encode_text(F.to_json(F.struct(*self._fields.names), EXACT_JSON))
+        if names:
+            packed = encode_text(F.to_json(F.struct(*names), EXACT_JSON))
             header = F.struct(F.lit(FIELDS_HEADER).alias("key"), packed.alias("value"))
             columns.append(F.array(header).alias("headers"))
-        writer = records.select(columns).write.format(CONNECTOR).mode("append")
-        writer.options(**self.writer_options()).save()
+        if self._prefix is not None:
+            records = records.repartition("topic", "partition_id").sortWithinPartitions(names)
+            columns.append(F.concat(F.lit(self._prefix), "topic").alias("topic"))
+            columns.append(F.col("partition_id").cast("int").alias("partition"))
+        elif names and self._ordered:
+            keyless = F.when(F.isnull("key_bytes"), F.xxhash64("value_bytes", *names))
+            records = records.repartition("key_bytes", keyless).sortWithinPartitions(names)
+        self._send(records.select(columns))
 
     def read(self) -> DataFrame:
         """Every record that the topic holds now."""
@@ -85,13 +108,19 @@ class BrokerTopic:
         last = F.max_by(F.struct("value_bytes", *self._fields.names), "offset")
         return held.groupBy("key_bytes").agg(last.alias("last")).select("key_bytes", "last.*")
 
-    def stream(self) -> DataFrame:
-        """The records as a stream, from the earliest or from where its checkpoint stands."""
+    def stream(self, *, uncut: bool = False) -> DataFrame:
+        """The records as a stream, from the earliest or from where its checkpoint stands.
+
+        A micro-batch of an ``uncut`` stream takes all that has arrived.
+        """
         reader = self.spark.readStream.format(CONNECTOR).options(**self.reader_options())
-        if limit := self.spark.conf.get(settings.RECORDS_PER_BATCH, None):
+        if not uncut and (limit := self.spark.conf.get(settings.RECORDS_PER_BATCH, None)):
             reader = reader.option("maxOffsetsPerTrigger", limit)
         return self._unpacked(reader.load()).drop("offset")
 
+    def _send(self, rows: DataFrame) -> None:
+        rows.write.format(CONNECTOR).mode("append").options(**self.writer_options()).save()
+
     def _client_options(self) -> dict[str, str]:
         return {
             f"kafka.{name.removeprefix(settings.BROKER_PREFIX)}": value

@@ -14,7 +14,8 @@ class Folder:
     """A path on one of the cluster's file systems."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def is_file(self) -> bool:
@@ -22,10 +23,17 @@ class Folder:
         return self._system.isFile(self._path)
 
     def children(self) -> list[str]:
-        """Names in the folder, sorted; none if it does not exist."""
+        """Names in the folder, sorted; none if it does not exist. They leave the JVM as one text."""
         if not self._system.exists(self._path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        entries = self._system.listStatus(self._path)
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        joined = self._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._system.getContentSummary(self._path).getLength()
 
     def create(self) -> None:
         """Make the folder if it is missing."""

@@ -2,23 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.plans.lineage import materialize
-from keyloom.plans.skew import lookup_join
+from keyloom.plans.search import with_count_at_most
+from keyloom.plans.skew import Lookup
+
+
+def with_load_no(rows: DataFrame, groups: Sequence[str], number: str, parts: int) -> DataFrame:
+    """Add ``load_no``, which cuts each group into parts of similar size along a SQL ``number``.
+
+    Rows of a group with the same number are in the same load, and a higher one never comes earlier.
+    """
+    fractions = [part / parts for part in range(1, parts)]
+    quantiles = F.percentile_approx(F.expr(number), fractions, 100 + 4 * parts).alias("_cuts")
+    grouped = rows.withColumn("_group", F.xxhash64(F.expr(number).isNull(), *groups))
+    # Stored, so that every load sees the very same approximate cuts.
+    cuts = Lookup.stored(grouped.groupBy("_group").agg(quantiles))
+    placed = cuts.join(grouped, ["_group"])
+    numbered = with_count_at_most(placed, "load_no", "_cuts", f"{number} - 1", parts - 1)
+    return numbered.select(*rows.columns, "load_no")
 
 
 def split_by_offset(records: DataFrame, parts: int) -> list[DataFrame]:
     """Loads of similar size, in order of arrival: each partition's lower offsets come first."""
     if parts == 1:
         return [records]
-    quantiles = F.percentile_approx("log_offset", [i / parts for i in range(1, parts)], 100)
-    # Stored, so that every load sees the very same approximate cuts.
-    cuts = materialize(records.groupBy("partition_id").agg(quantiles.alias("_cuts")))
-    load_no = sum((F.col("log_offset") > F.get("_cuts", i)).cast("int") for i in range(parts - 1))
-    placed = lookup_join(records, cuts, ["partition_id"])
-    return [placed.where(load_no == i).select(records.columns) for i in range(parts)]
+    partition = [name for name in ("topic", "partition_id") if name in records.columns]
+    numbered = with_load_no(records, partition, "log_offset", parts)
+    return [numbered.where(F.col("load_no") == i).drop("load_no") for i in range(parts)]
 
 
 def split_by_hash(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:

@@ -8,9 +8,11 @@ checkpoint, a table needs atomic renames and one writer at a time.
 
 from __future__ import annotations
 
+import operator
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import takewhile
 from urllib.parse import quote, unquote
 
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyloom.plans.lineage import materialize
-from keyloom.plans.skew import broadcast_if_small, lookup_join
+from keyloom.plans.skew import lookup_join
 from keyloom.sources.files import Folder, OwnFolder
 from keyloom.sources.tables import empty_table, write_parquet
 
@@ -27,25 +29,33 @@ SEGMENT_NO = "_segment_no"
 DELETED = "_deleted"
 COMPACT_AFTER = 8
 
+# Segments of this size are not worth skipping, nor keeping apart from smaller ones.
+SMALL_BYTES = 1 << 20
+
+# Parquet checks its pages against each value of a list only if the list is this short.
+_VALUES_PER_LIST = 10
+_MOST_PUSHED_VALUES = 500
+
 
 @dataclass(frozen=True)
 class Segment:
-    """One finished write. A ``whole`` segment supersedes all before it."""
+    """One finished write. It supersedes the earlier segments from number ``since`` on."""
 
     number: int
-    whole: bool
+    since: int
     write_id: str
 
     @classmethod
     def parse(cls, name: str) -> Segment:
         """The segment that a folder name stands for."""
         number, kind, write_id = name.removeprefix("segment=").split("-", 2)
-        return cls(int(number), kind == "whole", unquote(write_id))
+        since = {"whole": 0, "added": number}.get(kind, kind.removeprefix("since"))
+        return cls(int(number), int(since), unquote(write_id))
 
     @property
     def name(self) -> str:
         """Its folder name, which sorts in order of writing."""
-        kind = "whole" if self.whole else "added"
+        kind = {0: "whole", self.number: "added"}.get(self.since, f"since{self.since}")
         return f"segment={self.number:010d}-{kind}-{quote(self.write_id, safe='')}"
 
 
@@ -53,11 +63,12 @@ class StoredTable:
     """A table that is appended to or replaced.
 
     With ``folder_by``, each segment has a sub-folder ``by_<column>=<value>`` per value of that
-    column, so that a reader of one value can skip the rest.
+    column, so that a reader of one value can skip the rest. With ``sorted_by``, files are sorted by
+    those columns, so that Parquet reads only the pages that a filter on the first can match.
 
-    Without ``keep_history``, segments that this object wrote are removed once they have been
-    superseded twice, and their write ids are forgotten with them. That suits the state of a
-    stream, which only ever repeats its last write.
+    Without ``keep_history``, segments that this object wrote are removed once they are
+    :meth:`obsolete`, and their write ids are forgotten with them. That suits the state of a stream,
+    which only ever repeats its last write.
     """
 
     def __init__(
@@ -67,12 +78,14 @@ class StoredTable:
         schema: str,
         folder_by: str | None = None,
         *,
+        sorted_by: Sequence[str] = (),
         keep_history: bool = True,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema)
         self._folder_by = folder_by
+        self._sorted_by = list(sorted_by)
         self._keep_history = keep_history
         self._removable: dict[int, OwnFolder] = {}
 
@@ -84,22 +97,30 @@ class StoredTable:
 
     def live_segments(self, before: str | None = None) -> list[Segment]:
         """The segments that make up the table's rows."""
-        found = self.segments(before)
-        return found[max((i for i, segment in enumerate(found) if segment.whole), default=0) :]
+        return _live(self.segments(before))
+
+    def obsolete(self) -> list[Segment]:
+        """The segments that were superseded before the last replacement or compaction."""
+        found = self.segments()
+        last = max((i for i, one in enumerate(found) if one.since < one.number), default=0)
+        needed = set(_live(found[:last]))
+        return [segment for segment in found[:last] if segment not in needed]
 
     def has(self, write_id: str) -> bool:
         """Whether that write was finished."""
         return any(segment.write_id == write_id for segment in self.segments())
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The table's rows.
+    def read(self, before: str | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The table's rows, or those that equal a row of ``matching`` in its columns.
 
         A step that may be replayed passes its own write id as ``before``, and sees the table
         as it was before that write, whether or not an earlier attempt finished it.
         """
-        return self.read_numbered(self.live_segments(before)).drop(SEGMENT_NO)
+        return self.read_numbered(self.live_segments(before), matching).drop(SEGMENT_NO)
 
-    def read_numbered(self, segments: Sequence[Segment]) -> DataFrame:
+    def read_numbered(
+        self, segments: Sequence[Segment], matching: DataFrame | None = None
+    ) -> DataFrame:
         """The rows of some segments, each with the number of its segment."""
         if not segments:
             return empty_table(self.spark, self.schema).withColumn(SEGMENT_NO, F.lit(0))
@@ -108,7 +129,19 @@ class StoredTable:
         number = F.lit(0)
         if "segment" in rows.columns:
             number = F.substring_index("segment", "-", 1).cast("bigint")
-        return rows.select(*self.schema.names, number.alias(SEGMENT_NO))
+        rows = rows.select(*self.schema.names, number.alias(SEGMENT_NO))
+        if matching is None:
+            return rows
+        near = rows.where(self._page_filter(segments, matching))
+        return lookup_join(near, matching, matching.columns, "left_semi").select(rows.columns)
+
+    def read_folders(self) -> Iterator[tuple[str, DataFrame]]:
+        """Each value of ``folder_by`` in the last segment with its rows, shortest value first."""
+        segment = f"{self.path}/{self.segments()[-1].name}"
+        for name in sorted(Folder(self.spark, segment).children(), key=len):
+            if name.startswith("by_"):
+                rows = self.spark.read.schema(self.schema).parquet(f"{segment}/{name}")
+                yield name.partition("=")[2], rows
 
     def unknown(
         self,
@@ -124,48 +157,78 @@ class StoredTable:
         """
         if not self.segments(before):
             return rows
-        rows, stored, keys = materialize(rows), self.read(before), list(keys)
+        rows = materialize(rows)
+        known = self.read(before, rows.select(*keys))
         if time is not None:
-            span = rows.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).first()
-            first, last = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in span)
-            stored = stored.where(F.col(time).between(first, last))
-        known = stored.join(broadcast_if_small(rows.select(keys)), keys, "left_semi")
-        return rows.join(known, keys, "left_anti")
+            known = known.where(F.col(time).between(*time_span(rows, time)))
+        return rows.join(known, list(keys), "left_anti")
 
     def append(self, rows: DataFrame, write_id: str | None = None) -> DataFrame:
         """Add rows unless that write was made already. Returns the rows as stored."""
-        return self._write(rows, write_id or uuid.uuid4().hex, whole=False)
+        return self._write(rows, write_id)
 
     def replace(self, rows: DataFrame, write_id: str | None = None) -> DataFrame:
         """Make these the table's only rows. Returns them as stored."""
-        return self._write(rows, write_id or uuid.uuid4().hex, whole=True)
+        return self._write(rows, write_id, since=0)
 
-    def compact(self, rewrite: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Once segments have piled up, replace them with one, optionally rewriting the rows."""
-        if len(self.live_segments()) >= COMPACT_AFTER:
-            self.replace(rewrite(self.read()).hint("rebalance"))
+    def compact(
+        self, rewrite: Callable[[DataFrame, bool], DataFrame] = lambda rows, is_all: rows
+    ) -> None:
+        """Once small segments have piled up, replace them with one. Much larger ones stay.
 
-    def _write(self, rows: DataFrame, write_id: str, whole: bool) -> DataFrame:
+        A row is thus rewritten only each time its segment grows by half. ``rewrite`` gets the
+        numbered rows, and whether they are all that the table has.
+        """
+        live, recent, size = self.live_segments(), [], 0
+        while len(live) + len(recent) >= COMPACT_AFTER and live:
+            older = self._size(live[-1])
+            if recent and older > max(2 * size, SMALL_BYTES):
+                break
+            recent, size = [live.pop(), *recent], size + older
+        if len(recent) >= COMPACT_AFTER:
+            rows = rewrite(self.read_numbered(recent), not live)
+            order = self._sorted_by
+            rows = rows.repartitionByRange(*order) if order else rows.hint("rebalance")
+            self._write(rows, None, since=live[-1].number + 1 if live else 0)
+
+    def _size(self, segment: Segment) -> int:
+        return Folder(self.spark, f"{self.path}/{segment.name}").size()
+
+    def _page_filter(self, segments: Sequence[Segment], matching: DataFrame) -> Column:
+        """The wanted values of the first sort column, if they are few enough to skip pages by."""
+        column = next((name for name in self._sorted_by[:1] if name in matching.columns), None)
+        if column is None or sum(map(self._size, segments)) <= SMALL_BYTES:
+            return F.lit(True)
+        wanted = matching.select(column).dropna().distinct().limit(_MOST_PUSHED_VALUES + 1)
+        values = wanted.toArrow()[column].to_pylist()
+        if len(values) > _MOST_PUSHED_VALUES:
+            return F.lit(True)
+        firsts = range(0, len(values), _VALUES_PER_LIST)
+        lists = (F.col(column).isin(values[first : first + _VALUES_PER_LIST]) for first in firsts)
+        return reduce(operator.or_, lists, F.lit(False))
+
+    def _write(self, rows: DataFrame, write_id: str | None, since: int | None = None) -> DataFrame:
         done = self.segments()
         segment = next((segment for segment in done if segment.write_id == write_id), None)
         if segment is None:
-            segment = Segment(done[-1].number + 1 if done else 1, whole, write_id)
+            number = done[-1].number + 1 if done else 1
+            since = number if since is None else since
+            segment = Segment(number, since, write_id or uuid.uuid4().hex)
             staged = f"{self.path}/_staged-{uuid.uuid4().hex}"
             folder = OwnFolder(self.spark, staged)
             self._save(rows, staged)
             folder.rename_to(Folder(self.spark, f"{self.path}/{segment.name}"))
             if not self._keep_history:
-                self._removable[segment.number] = folder
-                self._remove_superseded([*done, segment])
+                self._removable[number] = folder
+                for old in self.obsolete() if since < number else ():
+                    if old.number in self._removable:
+                        self._removable.pop(old.number).remove()
         return self.read_numbered([segment]).drop(SEGMENT_NO)
 
-    def _remove_superseded(self, segments: list[Segment]) -> None:
-        wholes = [0, 0, *(segment.number for segment in segments if segment.whole)]
-        for number in [number for number in self._removable if number < wholes[-2]]:
-            self._removable.pop(number).remove()
-
     def _save(self, rows: DataFrame, path: str) -> None:
         rows = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
+        if self._sorted_by:
+            rows = rows.sortWithinPartitions(self._sorted_by)
         if self._folder_by is None:
             write_parquet(rows, path)
         else:
@@ -177,8 +240,8 @@ class StoredTable:
 class KeyedTable:
     """A table with one row per key, changed by upserts and deletes.
 
-    A write stores only the rows that changed, and the newest version of a key wins on reading.
-    Every few writes the versions are folded into one segment.
+    A write stores only the rows that changed, sorted by key, and the newest version of a key wins
+    on reading. Every few writes the recent versions are folded into one segment.
     """
 
     def __init__(
@@ -192,7 +255,7 @@ class KeyedTable:
     ):
         self.keys = list(keys)
         self._versions = StoredTable(
-            spark, path, f"{schema}, {DELETED} boolean", keep_history=keep_history
+            spark, path, f"{schema}, {DELETED} boolean", sorted_by=keys, keep_history=keep_history
         )
 
     def write_ids(self) -> list[str]:
@@ -204,34 +267,19 @@ class KeyedTable:
         return self._versions.has(write_id)
 
     def read(self, before: str | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, as in :meth:`StoredTable.read`.
-
-        ``matching`` holds some or all key columns, and limits the result to those keys.
-        """
+        """The current rows, as in :meth:`StoredTable.read`; ``matching`` holds key columns."""
         segments = self._versions.live_segments(before)
-        rows = self._versions.read_numbered(segments)
-        if matching is not None and matching.columns == self.keys:
-            rows = rows.join(matching, self.keys, "left_semi")
-        elif matching is not None and segments:
-            rows = lookup_join(rows, matching, matching.columns, "left_semi")
-        if len(segments) > 1:
-            newest_first = Window.partitionBy(self.keys).orderBy(F.desc(SEGMENT_NO))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.where(~F.col(DELETED)).drop(DELETED, SEGMENT_NO, "_age")
-
-    def read_groups(self, changed: DataFrame, column: str) -> DataFrame:
-        """All current rows that share a key column with the rows that the last write returned."""
-        if len(self._versions.segments()) == 1:
-            return changed
-        return self.read(matching=changed.select(column).distinct())
+        rows = self._versions.read_numbered(segments, matching)
+        rows = self._newest(rows, True) if len(segments) > 1 else rows.where(~F.col(DELETED))
+        return rows.drop(DELETED, SEGMENT_NO)
 
     def upsert(self, rows: DataFrame, write_id: str, delete: Column | None = None) -> DataFrame:
         """Insert or overwrite rows, and delete the keys of those for which ``delete`` holds.
 
         Nothing happens if that write was made already. Returns the rows as stored.
         """
-        if len(self._versions.live_segments()) >= COMPACT_AFTER and not self.has(write_id):
-            self.replace(self.read())
+        if not self.has(write_id):
+            self._versions.compact(self._newest)
         flagged = rows.withColumn(DELETED, F.lit(False) if delete is None else delete)
         return self._versions.append(flagged, write_id).where(~F.col(DELETED)).drop(DELETED)
 
@@ -248,9 +296,18 @@ class KeyedTable:
             changes = both.groupBy(self.keys).agg(*aggregates)
         return self.upsert(changes, write_id)
 
-    def replace(self, rows: DataFrame, write_id: str | None = None) -> None:
-        """Make these the table's only rows."""
-        self._versions.replace(rows.withColumn(DELETED, F.lit(False)), write_id)
+    def _newest(self, versions: DataFrame, is_all: bool) -> DataFrame:
+        """Each key's last version. A delete stays for as long as there are older ones elsewhere."""
+        newest_first = Window.partitionBy(self.keys).orderBy(F.desc(SEGMENT_NO))
+        rows = versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        return rows.where(~(F.col(DELETED) & is_all)).drop("_age")
+
+
+def time_span(rows: DataFrame, column: str, margin_micros: int = 0) -> tuple[Column, Column]:
+    """The first and last time of some rows, as literals that a Parquet scan can skip files by."""
+    at = F.unix_micros(column)
+    span = rows.agg(F.min(at) - margin_micros, F.max(at) + margin_micros).first()
+    return tuple(F.timestamp_micros(F.lit(end).cast("bigint")) for end in span)
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
@@ -258,6 +315,15 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return StoredTable(rows.sparkSession, path, rows.schema.toDDL()).replace(rows)
 
 
+def _live(segments: Sequence[Segment]) -> list[Segment]:
+    live: list[Segment] = []
+    for segment in segments:
+        while live and live[-1].number >= segment.since:
+            live.pop()
+        live.append(segment)
+    return live
+
+
 def _folder_label(value: Column) -> Column:
     """The value where it makes a safe folder name, else its digest."""
     text = value.cast("string")

@@ -16,6 +16,9 @@ from keyloom.sources.files import Folder, count_files
 
 ID_TOPICS = ("orgs", "org_to_env", "env_to_lkc")
 TEXT_TOPICS = ("word_stream_in", *ID_TOPICS)
+SOURCE_FILE = "_source_file"
+
+_TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -48,15 +51,25 @@ def stream_table(
     *,
     spread: bool = False,
     files_per_batch: int | None = None,
+    uncut: bool = False,
 ) -> DataFrame:
-    """Like :func:`read_table`, as a stream that also takes in files that arrive later."""
+    """Like :func:`read_table`, as a stream that also takes in files that arrive later.
+
+    Files hold their rows in no order. An ``uncut`` stream, for a job that needs one, takes all that
+    have arrived at once. If the session limits the files per batch, its rows have ``SOURCE_FILE``,
+    by which :mod:`keyloom.streaming.order` sizes the ordered loads that it cuts instead.
+    """
     present = spark.read.schema(schema).parquet(path)
     files = _checked_files(present, path, schema)
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if limit := files_per_batch or spark.conf.get(settings.FILES_PER_BATCH, None):
+    columns = StructType.fromDDL(schema).names
+    limit = files_per_batch or spark.conf.get(settings.FILES_PER_BATCH, None)
+    if limit and uncut:
+        columns.append(F.xxhash64("_metadata.file_path").alias(SOURCE_FILE))
+    elif limit:
         reader = reader.option("maxFilesPerTrigger", limit)
     rows = reader.parquet(_as_pattern(path) if Folder(spark, path).is_file() else path)
-    rows = rows.select(StructType.fromDDL(schema).names)
+    rows = rows.select(columns)
     return _over_all_cores(rows) if spread and _leaves_cores_idle(present, files) else rows
 
 
@@ -78,10 +91,13 @@ def read_topics(
 
 
 def write_parquet(rows: DataFrame, path: str, *folder_by: str) -> None:
-    """Add rows to a folder, with times in the Parquet type that lets scans skip files."""
-    in_micros = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-    with settings.overridden(rows.sparkSession, in_micros):
-        rows.write.mode("append").partitionBy(*folder_by).parquet(path)
+    """Add rows to a folder.
+
+    A session that has not chosen a Parquet type for times gets the one that lets scans skip files.
+    """
+    if rows.sparkSession.conf.get(_TIMESTAMP_TYPE, None) is None:
+        rows.sparkSession.conf.set(_TIMESTAMP_TYPE, "TIMESTAMP_MICROS")
+    rows.write.mode("append").partitionBy(*folder_by).parquet(path)
 
 
 def _checked_files(rows: DataFrame, path: str, schema: str) -> int:

@@ -1,25 +1,36 @@
 """Topics: append-only logs of ``key_bytes`` and ``value_bytes``, plus typed *fields*.
 
-Jobs name a topic by its location: ``broker:<name>`` for a live broker, or else a folder.
+Jobs name a topic by its location. At ``broker:<name>`` and ``topic:<folder>`` every record has a
+partition, an offset and a time, so any consumer can read it. A bare folder is cheaper to write: its
+records have only the fields that their job gives them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, TimestampType
 
+from keyloom import settings
 from keyloom.functions.codecs import decode_count, decode_text, encode_count, encode_text
+from keyloom.functions.partitioning import partition_of
+from keyloom.plans.lineage import materialize
+from keyloom.plans.ordered import OrderedGroups, row_no
+from keyloom.plans.skew import broadcast_if_small
 from keyloom.sources import schemas
 from keyloom.sources.broker import BrokerTopic
 from keyloom.sources.files import Folder
 from keyloom.sources.stored import SEGMENT_NO, StoredTable
-from keyloom.sources.tables import stream_table
+from keyloom.sources.tables import read_table, stream_table
 
 BROKER_SCHEME = "broker:"
 FOLDER_SCHEME = "topic:"
 
 # Fields of a topic whose records keep their place and time.
 RECORD_FIELDS = "partition_id bigint, log_offset bigint, ts timestamp"
+WIRE_FIELDS = f"topic string, {RECORD_FIELDS}"
 
 
 class FolderTopic:
@@ -52,10 +63,10 @@ class FolderTopic:
         last = F.max_by(F.struct(*self._table.schema.names[1:]), SEGMENT_NO)
         return records.groupBy("key_bytes").agg(last.alias("last")).select("key_bytes", "last.*")
 
-    def stream(self) -> DataFrame:
+    def stream(self, *, uncut: bool = True) -> DataFrame:
         """The records as a stream, from the earliest or from where its checkpoint stands.
 
-        A micro-batch always takes whole writes, so it cannot see them out of order.
+        It is always uncut: a micro-batch takes whole writes, so it cannot see them out of order.
         """
         table = self._table
         Folder(table.spark, table.path).create()
@@ -63,34 +74,115 @@ class FolderTopic:
         return reader.parquet(table.path)
 
 
+class NextOffsets:
+    """The next free offset of each partition, whose columns are declared as DDL."""
+
+    def __init__(self, spark: SparkSession, path: str, partition: str = "partition_id bigint"):
+        self._table = StoredTable(spark, path, f"{partition}, _next bigint", keep_history=False)
+        self._partition = self._table.schema.names[:-1]
+
+    def assign(
+        self, records: DataFrame, write_id: str, order: Sequence[str], ties: Sequence[str] = ()
+    ) -> DataFrame:
+        """Give records the following ``log_offset``s of their partitions, the same on a replay."""
+        records, before = materialize(records), self._table.read(before=write_id)
+        taken = records.select(*self._partition, F.lit(1).alias("_next")).unionByName(before)
+        ends = taken.groupBy(self._partition).agg(F.sum("_next").alias("_next"))
+        self._table.replace(ends, write_id)
+        groups = OrderedGroups(records, self._partition, order)
+        numbered = groups.scan(records, ties=ties, _no=row_no())
+        joined = numbered.join(broadcast_if_small(before), self._partition, "left")
+        return joined.withColumn("log_offset", F.zeroifnull("_next") + F.col("_no") - 1)
+
+
+class PartitionedTopic(FolderTopic):
+    """A topic folder that gives records what they lack of ``RECORD_FIELDS``, as a broker would.
+
+    The partition follows from the key, and the time is that of publishing. Offsets have no gaps,
+    and follow the order of a key's fields within one write.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, fields: str = ""):
+        super().__init__(spark, path, fields)
+        names = self._table.schema.names
+        lacking = [field for field in RECORD_FIELDS.split(", ") if field.split()[0] not in names]
+        self._complete = FolderTopic(spark, path, ", ".join(filter(None, [fields, *lacking])))
+        self._offsets = NextOffsets(spark, f"{path}/_offsets")
+
+    def publish(self, records: DataFrame, write_id: str) -> None:
+        """Append records, unless that write was published already."""
+        schema = self._table.schema
+        records, fields = records.select(schema.names), schema.fields[2:]
+        if "partition_id" not in schema.names:
+            partitions = settings.topic_partitions(records.sparkSession)
+            records = records.withColumn("partition_id", partition_of("key_bytes", partitions))
+        if "log_offset" not in schema.names:
+            leads = (f.name for f in fields[:1] if isinstance(f.dataType, LongType | TimestampType))
+            lead = F.coalesce(*(F.col(name).cast("long") for name in leads), F.lit(0))
+            records = records.withColumns({"_lead": lead, "_key": F.xxhash64("key_bytes")})
+            records = self._offsets.assign(records, write_id, ["_lead", "_key"], schema.names[2:])
+        if "ts" not in schema.names:
+            records = records.withColumn("ts", F.current_timestamp())
+        self._complete.publish(records, write_id)
+
+
 Topic = FolderTopic | BrokerTopic
 
 
-def open_topic(spark: SparkSession, location: str, fields: str = "") -> Topic:
-    """The topic at a location. ``fields`` declares its further columns, as DDL."""
+def is_topic(location: str) -> bool:
+    """Whether a location names a topic whose records all have ``RECORD_FIELDS``."""
+    return location.startswith((BROKER_SCHEME, FOLDER_SCHEME))
+
+
+def open_topic(
+    spark: SparkSession, location: str, fields: str = "", *, ordered: bool = True
+) -> Topic:
+    """The topic at a location. ``fields`` declares its further columns, as DDL.
+
+    Unless it is ``ordered``, a key's records of one write may be sent in any order.
+    """
     if location.startswith(BROKER_SCHEME):
-        return BrokerTopic(spark, location.removeprefix(BROKER_SCHEME), fields)
-    return FolderTopic(spark, location.removeprefix(FOLDER_SCHEME), fields)
+        return BrokerTopic(spark, location.removeprefix(BROKER_SCHEME), fields, ordered=ordered)
+    if location.startswith(FOLDER_SCHEME):
+        return PartitionedTopic(spark, location.removeprefix(FOLDER_SCHEME), fields)
+    return FolderTopic(spark, location, fields)
 
 
 def stream_records(
-    spark: SparkSession, location: str, *, spread: bool = False, files_per_batch: int | None = None
+    spark: SparkSession,
+    location: str,
+    *,
+    spread: bool = False,
+    files_per_batch: int | None = None,
+    uncut: bool = False,
 ) -> DataFrame:
-    """Text records as a stream, from ``broker:<name>``, ``topic:<folder>`` or a table's path."""
-    if location.startswith((BROKER_SCHEME, FOLDER_SCHEME)):
-        return from_text_topic(open_topic(spark, location, RECORD_FIELDS).stream())
-    return stream_table(
-        spark, location, schemas.TEXT_RECORDS, spread=spread, files_per_batch=files_per_batch
-    )
+    """Text records as a stream, from ``broker:<name>``, ``topic:<folder>`` or a table's path.
 
+    The options are those of :func:`keyloom.sources.tables.stream_table`.
+    """
+    if is_topic(location):
+        return from_text_topic(open_topic(spark, location, RECORD_FIELDS).stream(uncut=uncut))
+    options = {"spread": spread, "files_per_batch": files_per_batch, "uncut": uncut}
+    return stream_table(spark, location, schemas.TEXT_RECORDS, **options)
+
+
+def stream_wire(spark: SparkSession, location: str, *, uncut: bool = False) -> DataFrame:
+    """Raw records as a stream, from a topic or a table's path. A folder's name names its topic."""
+    if is_topic(location):
+        return _as_wire(open_topic(spark, location, WIRE_FIELDS).stream(uncut=uncut), location)
+    return stream_table(spark, location, schemas.WIRE_RECORDS, uncut=uncut)
 
-def count_partitions(spark: SparkSession, location: str) -> int:
-    """How many partitions the text records in a folder have now."""
-    if location.startswith(BROKER_SCHEME):
-        raise ValueError(f"the number of partitions of {location} has to be given")
-    reader = spark.read.schema("partition_id bigint")
-    records = reader.parquet(location.removeprefix(FOLDER_SCHEME))
-    return records.select("partition_id").distinct().count()
+
+def read_wire(spark: SparkSession, location: str) -> DataFrame:
+    """The records of :func:`stream_wire` that are there now."""
+    if is_topic(location):
+        return _as_wire(open_topic(spark, location, WIRE_FIELDS).read(), location)
+    return read_table(spark, location, schemas.WIRE_RECORDS)
+
+
+def count_partitions(spark: SparkSession, path: str) -> int:
+    """How many partitions a table of text records has now."""
+    return read_table(spark, path, "partition_id bigint").distinct().count()
 
 
 def to_text_topic(
@@ -117,6 +209,12 @@ def from_count_topic(records: DataFrame, key: str, count: str) -> DataFrame:
     return _decoded(records, key, decode_count("value_bytes").alias(count))
 
 
+def _as_wire(records: DataFrame, location: str) -> DataFrame:
+    name = location.partition(":")[2].rstrip("/").rpartition("/")[2]
+    place = F.coalesce("topic", F.lit(name)).alias("topic"), "partition_id", "log_offset", "ts"
+    return records.select(*place, "key_bytes", "value_bytes")
+
+
 def _decoded(records: DataFrame, key: str, value: Column) -> DataFrame:
     decoded = records.select(decode_text("key_bytes").alias(key), value, "*")
     return decoded.drop("key_bytes", "value_bytes")

@@ -10,16 +10,23 @@ Both classes take micro-batches of :func:`two_sided` rows.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.functions.times import micros
-from keyloom.operators.joins import interval_join, with_partner_flag
-from keyloom.operators.records import TIME_ORDER
+from keyloom.operators.joins import (
+    count_new_pairs,
+    ends_of_bursts,
+    interval_join,
+    with_partner_flag,
+)
+from keyloom.operators.records import named
 from keyloom.operators.stream_time import is_late
 from keyloom.plans.lineage import materialize
+from keyloom.sources.stored import time_span
 from keyloom.streaming.clock import StreamClock
 from keyloom.streaming.state import state_table
 
@@ -29,19 +36,59 @@ _IS_COMPLETE = "key IS NOT NULL AND value IS NOT NULL"
 
 def two_sided(left: DataFrame, right: DataFrame) -> DataFrame:
     """Merge two inputs of text records that are keyed by what they are to be joined on."""
-    columns = [*TIME_ORDER, F.col("msg_key").alias("key"), F.col("msg_value").alias("value")]
-    return left.select(F.lit(True).alias("is_left"), *columns).unionByName(
-        right.select(F.lit(False).alias("is_left"), *columns)
-    )
+    lefts, rights = left.withColumn("is_left", F.lit(True)), right.withColumn("is_left", F.lit(False))
+    return named(lefts.unionByName(rights, allowMissingColumns=True), "key", "value")
+
+
+@dataclass(frozen=True)
+class Arrivals:
+    """The ``new`` records of a micro-batch, and the held ones that may pair with them, if any."""
+
+    new: DataFrame
+    held: DataFrame | None
+    window: timedelta
+
+    def pairs(self) -> DataFrame:
+        """``key, left_value, right_value`` and the later ``ts`` of the pairs with a new record."""
+        if self.held is None:
+            return self._join(self.new, self.new)
+        with_new_left = self._join(self.new, self.held.unionByName(self.new))
+        return with_new_left.unionByName(self._join(self.held, self.new))
+
+    def earliest_pairs(self) -> DataFrame:
+        """Per ``left_value`` and ``right_value``, the time of the ``first`` of these pairs."""
+        new = materialize(ends_of_bursts(self.new, self.window))
+        held = None if self.held is None else ends_of_bursts(self.held, self.window)
+        by_values = Arrivals(new, held, self.window).pairs().groupBy("left_value", "right_value")
+        return by_values.agg(F.min("ts").alias("first"))
+
+    def pair_counts(self) -> DataFrame:
+        """Per ``left_value``, the number of these ``pairs``."""
+        rows = self.new.withColumn("is_new", F.lit(True))
+        if self.held is not None:
+            rows = rows.unionByName(self.held.withColumn("is_new", F.lit(False)))
+        return count_new_pairs(rows, self.window).withColumnRenamed("value", "left_value")
+
+    def _join(self, lefts: DataFrame, rights: DataFrame) -> DataFrame:
+        left = lefts.where("is_left").selectExpr("key", "value AS left_value", "ts AS left_ts")
+        right = rights.where("NOT is_left").selectExpr("key", "value AS right_value", "ts")
+        pairs = interval_join(left, right, "key", "left_ts", "ts", self.window)
+        return pairs.withColumn("ts", F.greatest("left_ts", "ts")).drop("left_ts")
 
 
 class LiveJoin:
-    """Pairs each record with the other side's records within ``window``, every pair once.
+    """Holds each record for as long as the other side can still bring a partner within ``window``.
+
+    With ``partitions``, every partition has its own clock, and a record more than ``lateness``
+    behind it is left out. A record is held until all partitions of the other side are more than
+    ``window + lateness`` past it. That takes their declared number, for the left and the right
+    side: where it is ``None``, one more may always turn up, so the other side is held for ever.
+
+    ``idle_after`` puts a bound on the wait. No record is then held for a partition, known or not,
+    that is further than this behind the newest of its side. If such a partition does send old
+    records after all, they meet only the partners that are still held.
 
-    A record is held until every partition of the other side is more than ``window + lateness``
-    past it. ``partitions`` says how many the left and the right side have, so that records are
-    also held for one that has sent nothing yet. With ``drop_late``, a record more than
-    ``lateness`` behind its own partition is left out.
+    Without ``partitions``, each side must be in time order as a whole, give or take ``lateness``.
     """
 
     def __init__(
@@ -50,38 +97,39 @@ class LiveJoin:
         checkpoint: str,
         window: timedelta,
         lateness: timedelta,
-        *,
-        drop_late: bool = True,
-        partitions: tuple[int, int] = (1, 1),
+        partitions: tuple[int | None, int | None] | None = None,
+        idle_after: timedelta | None = None,
     ):
         schema = "is_left boolean, key string, value string, ts timestamp"
-        self.held = state_table(spark, checkpoint, "held", schema)
-        self._clock = StreamClock(spark, checkpoint, _SIDE_AND_PARTITION)
+        self.held = state_table(spark, checkpoint, "held", schema, "ts")
+        clocks = _SIDE_AND_PARTITION if partitions else "is_left boolean"
+        self._clock = StreamClock(spark, checkpoint, clocks)
         self._window = window
         self._lateness = lateness
-        self._drop_late = drop_late
         self._partitions = partitions
+        self._idle_after = idle_after
 
-    def pairs(self, batch: DataFrame, write_id: str) -> DataFrame:
-        """``key, left_value, right_value`` and the later ``ts`` of the pairs a batch completes."""
+    def admit(self, batch: DataFrame, write_id: str) -> Arrivals:
+        """Take in a micro-batch. Only held records of its keys and span of time are read."""
         new = batch
-        if self._drop_late:
+        if self._partitions:
             new = self._clock.stamp(batch, write_id).where(~is_late(self._lateness))
         new = materialize(new.where(_IS_COMPLETE).select(self.held.schema.names))
-
-        reach = self._window + self._lateness
-        was_needed = _may_meet_partner(self._clock.before(write_id), reach, self._partitions)
-        is_needed = _may_meet_partner(self._clock.advance(batch, write_id), reach, self._partitions)
-        self.held.compact(lambda rows: rows.where(was_needed))
-        old = self.held.read(before=write_id).where(was_needed)
+        is_needed = self._may_meet_partner(self._clock.advance(batch, write_id))
+
+        near = None
+        if self.held.segments(before=write_id):
+            was_needed = self._may_meet_partner(self._clock.before(write_id))
+            self.held.compact(lambda rows, is_all: rows.where(was_needed))
+            in_span = F.col("ts").between(*time_span(new, "ts", micros(self._window)))
+            same_keys = self.held.read(before=write_id, matching=new.select("key").distinct())
+            near = materialize(same_keys.where(was_needed & in_span))
         self.held.append(new.where(is_needed), write_id)
-        return self._join(new, old.unionByName(new)).unionByName(self._join(old, new))
+        return Arrivals(new, near, self._window)
 
-    def _join(self, lefts: DataFrame, rights: DataFrame) -> DataFrame:
-        left = lefts.where("is_left").selectExpr("key", "value AS left_value", "ts AS left_ts")
-        right = rights.where("NOT is_left").selectExpr("key", "value AS right_value", "ts")
-        pairs = interval_join(left, right, "key", "left_ts", "ts", self._window)
-        return pairs.withColumn("ts", F.greatest("left_ts", "ts")).drop("left_ts")
+    def _may_meet_partner(self, times: DataFrame) -> Column:
+        reach = self._window + self._lateness
+        return _may_meet_partner(times, reach, self._partitions or (1, 1), self._idle_after)
 
 
 class UnmatchedRecords:
@@ -126,13 +174,23 @@ class UnmatchedRecords:
 
 
 def _may_meet_partner(
-    times: DataFrame, reach: timedelta, partitions: tuple[int, int] = (1, 1)
+    times: DataFrame,
+    reach: timedelta,
+    clocks: tuple[int | None, int | None] = (1, 1),
+    idle_after: timedelta | None = None,
 ) -> Column:
-    """Whether the slowest clock of the other side is still within reach of a record."""
-    slowest = times.groupBy("is_left").agg(F.min(F.unix_micros("stream_ts")), F.count("*"))
+    """Whether the slowest of the other side's declared clocks is still within reach of a record."""
+    at = F.unix_micros("stream_ts")
+    sides = times.groupBy("is_left").agg(F.min(at), F.max(at), F.count("*"))
     passed = F.lit(False)
-    for is_left, stream_micros, seen in slowest.collect():
-        if seen >= partitions[0 if is_left else 1]:
-            out_of_reach = F.col("ts") < F.timestamp_micros(F.lit(stream_micros - micros(reach)))
+    for is_left, slowest, newest, seen in sides.collect():
+        side, declared = ("left", clocks[0]) if is_left else ("right", clocks[1])
+        if declared is not None and seen > declared:
+            raise ValueError(f"the {side} input has {seen} partitions, but {declared} are declared")
+        reached = [slowest] if seen == declared else []
+        if idle_after is not None:
+            reached.append(newest - micros(idle_after))
+        if reached:
+            out_of_reach = F.col("ts") < F.timestamp_micros(F.lit(max(reached) - micros(reach)))
             passed |= (F.col("is_left") != is_left) & out_of_reach
     return ~passed

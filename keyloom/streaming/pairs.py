@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from keyloom.operators.lists import first_seen, gather, list_versions
 from keyloom.operators.records import POSITION_TYPE
-from keyloom.plans.skew import lookup_join
 from keyloom.streaming.state import state_table
 
 
@@ -20,7 +19,7 @@ class SeenPairs:
 
     def __init__(self, spark: SparkSession, checkpoint: str, key: str, value: str):
         schema = f"{key} string, {value} string, arrival bigint, first {POSITION_TYPE}"
-        self._table = state_table(spark, checkpoint, "pairs", schema)
+        self._table = state_table(spark, checkpoint, "pairs", schema, key)
         self._key = key
         self._value = value
 
@@ -36,8 +35,7 @@ class SeenPairs:
     def grow_lists(self, batch: DataFrame, write_id: str) -> DataFrame:
         """Add a micro-batch, and return the key, ``list_size, values, ts`` after each new pair."""
         new = self.add(batch, write_id)
-        touched = new.select(self._key).distinct()
-        known = lookup_join(self._table.read(before=write_id), touched, [self._key], "left_semi")
+        known = self._table.read(before=write_id, matching=new.select(self._key).distinct())
         pairs = (
             known.withColumn("known", F.lit(True))
             .unionByName(new, allowMissingColumns=True)

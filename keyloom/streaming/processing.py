@@ -1,16 +1,19 @@
-"""A caller's processor on a stream, with state per key that outlasts the query."""
+"""A caller's processor on a stream, with state that outlasts the query."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.functions.codecs import EXACT_JSON
 from keyloom.operators.processors import Processor, process_in_order
+from keyloom.operators.ticks import TickingProcessor, process_partitions, store_schema
 from keyloom.sources.stored import KeyedTable
 from keyloom.sources.topics import from_text_topic, open_topic, to_text_topic
-from keyloom.streaming.runner import run_steps
-from keyloom.streaming.state import keyed_state
+from keyloom.streaming.order import offset_order, run_in_order, time_order
+from keyloom.streaming.state import keyed_state, state_table
 
 
 def saved_states(spark: SparkSession, processor: Processor, checkpoint: str) -> KeyedTable:
@@ -22,12 +25,11 @@ def saved_states(spark: SparkSession, processor: Processor, checkpoint: str) ->
 def process_stream(
     records: DataFrame, processor: Processor, target: str, checkpoint: str
 ) -> DataFrame:
-    """Run a processor over a stream of text records, and append what it emits to a topic.
+    """Run a processor over an uncut stream of text records, and append what it emits to a topic.
 
-    Micro-batches are taken as they come, and each key's records in time order within one. That
-    order is why ``transformWithState`` is not used: it would take sorting a key's whole batch in
-    Python's memory. Emitted rows keep the record's key, and are its value as JSON. Returns all
-    rows emitted so far.
+    Each key's records are taken in time order. That is why ``transformWithState`` is not used: it
+    would take sorting a key's whole batch in Python's memory. Emitted rows keep the record's key,
+    and are its value as JSON. Returns all rows emitted so far.
     """
     spark = records.sparkSession
     states = saved_states(spark, processor, checkpoint)
@@ -40,5 +42,34 @@ def process_stream(
         topic.publish(to_text_topic(processed.outputs, "msg_key", value), write_id)
         states.upsert(processed.states, write_id)
 
-    run_steps(records, step, checkpoint)
+    run_in_order(records, time_order(), step, checkpoint)
     return from_text_topic(topic.read(), value="_json").drop("_json")
+
+
+def process_stream_with_ticks(
+    records: DataFrame,
+    processor: TickingProcessor,
+    interval: timedelta,
+    target: str,
+    checkpoint: str,
+) -> DataFrame:
+    """Run a ticking processor over an uncut stream of text records, and publish what it emits.
+
+    An emitted row's first column is its key, and all its columns are its value as JSON. Returns all
+    rows emitted so far, each with its ``partition_id`` and the stream time ``tick_ts``.
+    """
+    spark = records.sparkSession
+    stores = state_table(spark, checkpoint, f"store-{processor.store_name}", store_schema(processor))
+    fields = f"tick_ts timestamp, partition_id bigint, {processor.output_schema}"
+    topic = open_topic(spark, target, fields)
+
+    def step(batch: DataFrame, write_id: str) -> None:
+        processed = process_partitions(batch, processor, interval, stores.read(before=write_id))
+        own = processed.outputs.columns[2:]
+        key, value = F.col(own[0]).cast("string"), F.to_json(F.struct(*own), EXACT_JSON)
+        topic.publish(to_text_topic(processed.outputs, key, value), write_id)
+        stores.replace(processed.states, write_id)
+
+    run_in_order(records, offset_order(), step, checkpoint)
+    published = topic.read()
+    return published.select("partition_id", "tick_ts", *published.columns[4:])

@@ -32,6 +32,11 @@ _STATE_STORE = {
 }
 
 
+def is_endless(spark: SparkSession) -> bool:
+    """Whether queries run until they are stopped."""
+    return bool(spark.conf.get(settings.TRIGGER_INTERVAL, None))
+
+
 def start_steps(
     stream: DataFrame, step: Step, checkpoint: str, mode: str = "append"
 ) -> StreamingQuery:
@@ -64,7 +69,7 @@ def run_stages(spark: SparkSession, *stages: Callable[[], StreamingQuery]) -> No
     They run one after the other, or side by side if they are endless. The first of those to be
     stopped or to fail then stops the others.
     """
-    endless = bool(spark.conf.get(settings.TRIGGER_INTERVAL, None))
+    endless = is_endless(spark)
     queries: list[StreamingQuery] = []
     try:
         for start in stages:

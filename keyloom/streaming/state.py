@@ -5,11 +5,52 @@ A stream only ever repeats its last write, so these tables drop their old versio
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from keyloom.sources.stored import KeyedTable, StoredTable
+from keyloom.sources.stored import SEGMENT_NO, KeyedTable, StoredTable
+
+
+class RunningTotals:
+    """Sums, minima or maxima per key, to which a micro-batch adds without reading anything.
+
+    ``combine`` has an aggregate for every column but the keys. The parts of a key are combined when
+    they are read or compacted. Unlike Spark's state store, this can be read by the first key alone,
+    and be fed by a step that needs several shuffles.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, combine: Mapping[str, Column]):
+        self.keys = [name for name in StructType.fromDDL(schema).names if name not in combine]
+        self._aggregates = [aggregate.alias(name) for name, aggregate in combine.items()]
+        self._parts = StoredTable(spark, path, schema, sorted_by=self.keys, keep_history=False)
+
+    def add(self, rows: DataFrame, write_id: str) -> DataFrame:
+        """Add one row per key, unless that write was made already. Returns the rows as stored."""
+        self._parts.compact(lambda parts, is_all: self._combined(parts))
+        return self._parts.append(rows, write_id)
+
+    def add_to_groups(self, rows: DataFrame, write_id: str) -> DataFrame:
+        """Add rows, and return all totals that share their first key with one of them."""
+        added = self.add(rows, write_id)
+        if not self._parts.segments(before=write_id):
+            return added
+        return self.read(matching=added.select(self.keys[0]).distinct())
+
+    def read(self, before: str | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The totals, as in :meth:`StoredTable.read`; ``matching`` holds key columns."""
+        segments = self._parts.live_segments(before)
+        parts = self._parts.read_numbered(segments, matching).drop(SEGMENT_NO)
+        return self._combined(parts).select(parts.columns) if len(segments) > 1 else parts
+
+    def spread_over(self, tasks: int) -> None:
+        """Rewrite the totals, if there are any, as that many files."""
+        if self._parts.segments():
+            self._parts.replace(self.read().repartition(tasks, *self.keys))
+
+    def _combined(self, parts: DataFrame) -> DataFrame:
+        return parts.groupBy(self.keys).agg(*self._aggregates)
 
 
 def state_path(checkpoint: str, name: str) -> str:
@@ -17,9 +58,12 @@ def state_path(checkpoint: str, name: str) -> str:
     return f"{checkpoint}/tables/{name}"
 
 
-def state_table(spark: SparkSession, checkpoint: str, name: str, schema: str) -> StoredTable:
-    """State that is appended to or replaced."""
-    return StoredTable(spark, state_path(checkpoint, name), schema, keep_history=False)
+def state_table(
+    spark: SparkSession, checkpoint: str, name: str, schema: str, *sorted_by: str
+) -> StoredTable:
+    """State that is appended to or replaced, laid out for look-ups by the first sort column."""
+    path = state_path(checkpoint, name)
+    return StoredTable(spark, path, schema, sorted_by=sorted_by, keep_history=False)
 
 
 def keyed_state(

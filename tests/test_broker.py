@@ -3,16 +3,19 @@
 No broker runs here. The connector is replaced with Parquet files that have its columns.
 """
 
+from itertools import count
+
 import pytest
 from pyspark.sql import functions as F
 
 from keyloom import settings
-from keyloom.jobs.topics import transfer
+from keyloom.jobs.topics import chained, mirror, transfer, wire
+from keyloom.jobs.topics import sql as topics_sql
 from keyloom.jobs.words.totals import run_word_count
 from keyloom.sources import broker
-from keyloom.sources.tables import TEXT_TOPICS, read_records, read_topics
+from keyloom.sources.tables import TEXT_TOPICS, read_records, read_topics, table_path
 from keyloom.sources.topics import RECORD_FIELDS, from_text_topic, open_topic, to_text_topic
-from tests.support import at, bag, load
+from tests.support import assert_matches_sql, at, bag, load
 
 # The address and the login are made up for the test.
 CLIENT = {"bootstrap.servers": "broker.invalid:9092", "sasl.jaas.config": "made-up", "acks": "0"}
@@ -34,6 +37,27 @@ def connect_to(configured, monkeypatch):
     return connect
 
 
+@pytest.fixture
+def stand_in(configured, monkeypatch, tmp_path):
+    """A folder per topic, or per prefix of topics, that numbers records as they are sent."""
+    writes = count()
+
+    def folder(topic):
+        return str(tmp_path / "broker" / topic.name.rstrip("*"))
+
+    def send(topic, rows):
+        offset = F.monotonically_increasing_id() + (next(writes) << 45)
+        given = {"topic": F.lit(topic.name), "partition": F.lit(0), "timestamp": F.lit(at(9))}
+        added = {name: value for name, value in given.items() if name not in rows.columns}
+        if "headers" not in rows.columns:
+            added["headers"] = F.lit(None).cast("array<struct<key: string, value: binary>>")
+        rows.withColumns(added | {"offset": offset}).write.mode("append").parquet(folder(topic))
+
+    monkeypatch.setattr(broker, "CONNECTOR", "parquet")
+    monkeypatch.setattr(broker.BrokerTopic, "_client_options", lambda t: {"path": folder(t)})
+    monkeypatch.setattr(broker.BrokerTopic, "_send", send)
+
+
 def as_received(sent):
     offset = F.monotonically_increasing_id()
     return sent.withColumns({"partition": F.lit(3), "offset": offset, "timestamp": F.lit(at(9))})
@@ -99,7 +123,7 @@ def test_a_job_reads_from_a_broker(spark, tmp_path, connect_to):
 
 def test_the_delivery_check_uses_folders_where_no_broker_is_named(spark, odd_dir):
     sizes = {name: len(load(odd_dir, name)) for name in TEXT_TOPICS}
-    assert bag(transfer.live_broker_io(spark, odd_dir)) == bag(
+    assert bag(transfer.delivery_check(spark, odd_dir)) == bag(
         (name, size, size, 0, 0, "folder") for name, size in sizes.items()
     )
 
@@ -109,3 +133,21 @@ def test_the_delivery_report_shows_lost_and_altered_records(spark, odd_dir):
     altered = F.expr("if(log_offset = 1, 'other', msg_value)")
     received = sent.where("log_offset > 0").withColumn("msg_value", altered)
     assert bag(transfer.delivery_report(sent, received)) == bag([("orgs", 4, 3, 2, 1)])
+
+
+def test_the_three_jobs_run_twice_on_one_broker(spark, odd_dir, stand_in):
+    for _ in range(2):
+        consumed = chained.live_broker_io(spark, odd_dir).where("transport = 'broker'")
+        found = consumed.drop("partition_id", "log_offset", "transport")
+        assert_matches_sql(found, odd_dir, topics_sql.CONSUMED_JOB_OUTPUTS)
+
+
+def test_raw_topics_are_mirrored_to_a_broker_and_consumed_there(spark, odd_dir, tmp_path, stand_in):
+    source = table_path(odd_dir, "wire_records")
+    mirrored = mirror.run_raw_mirror(spark, source, "broker:copy.*", f"{tmp_path}/mirror")
+    sent = spark.read.parquet(f"{tmp_path}/broker/copy.").select("topic", "partition")
+    assert bag(sent) == bag(mirrored.selectExpr("'copy.' || topic", "partition_id"))
+    assert open_topic(spark, "broker:copy.*").reader_options()["subscribePattern"] == r"copy\..*"
+
+    latest = wire.run_changelog_table(spark, "broker:copy.*", f"{tmp_path}/out", f"{tmp_path}/table")
+    assert_matches_sql(latest, odd_dir, topics_sql.CHANGELOG_TO_TABLE)

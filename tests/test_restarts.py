@@ -6,6 +6,7 @@ crashes after every single write, so that each write is followed by a replay of
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from datetime import timedelta
 from itertools import pairwise
 
 import pyarrow.parquet as pq
@@ -34,6 +35,7 @@ ORGS = {"source": "orgs"}
 WIRE = {"source": "wire_records"}
 LINES = {"source": "client_log_lines"}
 LINKS = {"org_source": "org_to_env", "lkc_source": "env_to_lkc"}
+PUNCTUAL = {"lateness": timedelta(0)}
 
 
 @dataclass(frozen=True)
@@ -93,25 +95,35 @@ CASES = [
     ),
     Case(moves.run_current_index, ORGS, ANY_ORDER, placement_sql.CURRENT_INDEX),
     Case(moves.run_move_reports, ORGS, TIME_ORDER, placement_sql.ORG_MOVES),
+    Case(live.run_two_hop_join, LINKS, OFFSET_ORDER, links_sql.TWO_HOP_JOIN),
     Case(
         live.run_two_hop_join,
         LINKS,
         OFFSET_ORDER,
         links_sql.TWO_HOP_JOIN,
-        options={"partitions": 3},
+        options={"org_partitions": 3, "lkc_partitions": 3},
+    ),
+    Case(
+        live.run_org_to_lkc_index, LINKS, TIME_ORDER, links_sql.ORG_TO_LKC_INDEX, options=PUNCTUAL
     ),
-    Case(live.run_org_to_lkc_index, LINKS, TIME_ORDER, links_sql.ORG_TO_LKC_INDEX),
     Case(
         live.run_unmatched_report,
         LINKS,
         TIME_ORDER,
         links_sql.JOIN_UNMATCHED,
+        options=PUNCTUAL,
         last_options={"input_ends": True},
     ),
     Case(live.run_lkc_owners, LINKS, ANY_ORDER, links_sql.CURRENT_LKC_OWNERS),
-    Case(sessions.run_org_sessions, {"source": "org_to_env"}, TIME_ORDER, links_sql.ORG_SESSIONS),
+    Case(
+        sessions.run_org_sessions,
+        {"source": "org_to_env"},
+        TIME_ORDER,
+        links_sql.ORG_SESSIONS,
+        options=PUNCTUAL,
+    ),
     Case(keyed.run_count_by_key, WORDS, ANY_ORDER, topics_sql.COUNT_BY_KEY),
-    Case(keyed.run_drop_resends, WORDS, TIME_ORDER, topics_sql.DROP_RESENDS),
+    Case(keyed.run_drop_resends, WORDS, TIME_ORDER, topics_sql.DROP_RESENDS, options=PUNCTUAL),
     Case(
         transfer.run_consume,
         ORGS,
@@ -184,10 +196,13 @@ def test_result_survives_stops_and_crashes(spark, odd_dir, tmp_path, monkeypatch
 
 
 COMPACTING = (moves.run_current_index, changes.run_first_seen_filter, live.run_two_hop_join)
+WRITTEN_ONCE_PER_ARRIVAL = {"marks", "loads"}
 
 
 @pytest.mark.parametrize(
-    "case", [case for case in CASES if case.job in COMPACTING], ids=lambda case: case.job.__name__
+    "case",
+    {case.job: case for case in CASES if case.job in COMPACTING}.values(),
+    ids=lambda case: case.job.__name__,
 )
 def test_result_survives_compaction_within_one_start(spark, odd_dir, tmp_path, monkeypatch, case):
     monkeypatch.setattr(stored, "COMPACT_AFTER", 2)
@@ -200,4 +215,5 @@ def test_result_survives_compaction_within_one_start(spark, odd_dir, tmp_path, m
         result = case.job(spark, **arguments)
 
     assert bag(result.select(*case.columns)) == bag(by_sql(odd_dir, case.sql))
-    assert not list(tmp_path.glob("checkpoint/tables/*/segment=0000000001-*"))
+    with_first_write = tmp_path.glob("checkpoint/tables/*/segment=0000000001-*")
+    assert {path.parent.name for path in with_first_write} <= WRITTEN_ONCE_PER_ARRIVAL

@@ -17,7 +17,7 @@ from keyloom.jobs.logs import alerts, events, ownership, progress, rebalances
 from keyloom.jobs.logs import sql as logs_sql
 from keyloom.jobs.placement import changes, index, moves, overlap
 from keyloom.jobs.placement import sql as placement_sql
-from keyloom.jobs.topics import groups, keyed, transfer, wire
+from keyloom.jobs.topics import groups, keyed, mirror, transfer, wire
 from keyloom.jobs.topics import sql as topics_sql
 from keyloom.jobs.words import occurrences, partitions, totals, windows
 from keyloom.jobs.words import sql as words_sql
@@ -75,6 +75,7 @@ CASES = [
     (keyed.drop_resends, topics_sql.DROP_RESENDS),
     (transfer.record_sink, topics_sql.RECORD_SINK),
     (transfer.produce_and_consume, topics_sql.PRODUCE_AND_CONSUME),
+    (mirror.raw_topic_mirror, topics_sql.RAW_TOPIC_MIRROR),
     (wire.changelog_to_table, topics_sql.CHANGELOG_TO_TABLE),
     (wire.compaction_savings, topics_sql.COMPACTION_SAVINGS),
     (keys.hot_keys, health_sql.HOT_KEYS),

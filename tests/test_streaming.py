@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from keyloom import settings
 from keyloom.jobs.links import history, live, sessions
@@ -104,20 +105,43 @@ def test_the_join_forgets_only_what_no_partition_can_still_reach(spark, tmp_path
         tmp_path / "lkcs",
         table(TEXT, [(0, 0, at(9 * DAY), "x", "ahead"), (1, 0, at(4 * DAY), "x", "behind")]),
     )
-    live.run_two_hop_join(spark, orgs, lkcs, *places)
+    declared = {"org_partitions": 1, "lkc_partitions": 2}
+    live.run_two_hop_join(spark, orgs, lkcs, *places, **declared)
     held = LiveJoin(spark, places[1], JOIN_WINDOW, ALLOWED_LATENESS).held.read()
     assert {row.value for row in held.collect()} == {"held", "new", "ahead"}
 
     same_time = [(0, 1, at(3 * DAY), "e", "late"), (1, 1, at(3 * DAY), "e", "fine")]
     add_file(lkcs, table(TEXT, same_time))
-    assert bag(live.run_two_hop_join(spark, orgs, lkcs, *places).select("link")) == bag(
-        [("fine: held",)]
-    )
+    links = live.run_two_hop_join(spark, orgs, lkcs, *places, **declared)
+    assert bag(links.select("link")) == bag([("fine: held",)])
     for _ in range(2):
         recovered = history.run_late_backfill(spark, orgs, lkcs, f"{tmp_path}/backfill")
     assert bag(recovered.select("link")) == bag([("late: held",)])
 
 
+@pytest.mark.parametrize(
+    "options, pairs",
+    [
+        ({}, 1),
+        ({"lkc_partitions": 2}, 1),
+        ({"lkc_partitions": 2, "idle_after": timedelta(days=2)}, 1),
+        ({"lkc_partitions": 2, "idle_after": timedelta(days=1)}, 0),
+        ({"lkc_partitions": 1}, None),
+    ],
+    ids=["undeclared", "declared", "not yet idle", "given up as idle", "one too many"],
+)
+def test_a_partition_sends_its_first_record_days_later(spark, tmp_path, places, options, pairs):
+    orgs = add_file(tmp_path / "orgs", records((0, "org", "e"), (3 * DAY, "other", "x")))
+    lkcs = add_file(tmp_path / "lkcs", records((3 * DAY, "y", "other")))
+    live.run_two_hop_join(spark, orgs, lkcs, *places, **options)
+    add_file(lkcs, table(TEXT, [(1, 0, at(10), "e", "lkc")]))
+    if pairs is None:
+        with pytest.raises(StreamingQueryException, match="has 2 partitions, but 1 are declared"):
+            live.run_two_hop_join(spark, orgs, lkcs, *places, **options)
+    else:
+        assert live.run_two_hop_join(spark, orgs, lkcs, *places, **options).count() == pairs
+
+
 def test_the_join_operator_also_runs_on_watermarked_streams(spark, tmp_path, places):
     def side(name, rows):
         stream = stream_records(spark, add_file(tmp_path / name, rows))
