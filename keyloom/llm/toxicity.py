@@ -230,9 +230,10 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     """The terms that most surely go with a mark. Each fit narrows them down by its own rows."""
     is_marked = F.col("is_marked").cast("int")
     usual = examples.agg(F.avg(is_marked)).first()[0] or 0.0
+    # Exploded at once: for a named column Catalyst adds a filter that calls Python a second time.
+    term = F.explode(per_text(_distinct_terms, "array<string>")).alias("term")
     best = (
-        examples.select("is_marked", per_text(_distinct_terms, "array<string>").alias("terms"))
-        .select("is_marked", F.explode("terms").alias("term"))
+        examples.select("is_marked", term)
         .groupBy("term")
         .agg(_sure_share(F.sum(is_marked), F.count("*")).alias("share"))
         .where(F.col("share") > usual + _LEAST_LIFT / 2 * (1 - usual))
