@@ -2,8 +2,8 @@
 
 Texts are compared as words: runs of ASCII letters, digits and all non-ASCII characters, with A-Z in
 lower case. A *window* is ``window_words`` consecutive words of a benchmark item, or the whole of a
-shorter item. The hashes of all windows are broadcast; every place of every document probes them,
-and a hit counts once its words are found equal. The corpus is not shuffled, only its hits are.
+shorter item. The 64-bit hashes of all windows are broadcast, and every place of every document
+probes them. Only the hits leave their task, and each counts once its words are found equal.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyloom import settings
 from keyloom.functions.evaluation import once
 from keyloom.llm.columns import boxed, document_key, lower_ascii, or_empty
 from keyloom.plans.lineage import materialize
@@ -22,6 +21,7 @@ from keyloom.plans.skew import Lookup
 
 WINDOW_WORDS = 13
 WORDS_PER_HIT = 20
+MAX_BROADCAST_HASHES = 4_000_000
 
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _NO_PLACE = -1
@@ -33,6 +33,7 @@ def find_contamination(
     *,
     window_words: int = WINDOW_WORDS,
     words_per_hit: int = WORDS_PER_HIT,
+    max_hashes: int = MAX_BROADCAST_HASHES,
 ) -> DataFrame:
     """Report, for each document, what it shares with the ``item_id, text`` rows of a benchmark.
 
@@ -41,20 +42,17 @@ def find_contamination(
     ``item_ids`` (sorted) and ``contaminated`` (at least one word in ``words_per_hit`` is hit).
 
     Null and empty texts have no words, on either side. An item without an id hits like any other
-    but is not listed. A benchmark with more windows than may be broadcast is taken in parts, with
+    but is not listed. A benchmark with more than ``max_hashes`` windows is taken in parts, with
     one scan of the corpus for each.
     """
     windows = Lookup.stored(_windows(benchmark, window_words))
     sizes = windows.rows.select(F.size("window")).distinct().collect()
     lengths = sorted(size for (size,) in sizes) or [window_words]
-    parts = max(1, math.ceil(windows.size / settings.broadcast_rows(documents.sparkSession)))
-    if parts == 1:
-        hits = _hits(documents, windows.rows, lengths)
-    else:
-        shares = (windows.rows.where(F.pmod("hash", F.lit(parts)) == n) for n in range(parts))
-        first, *others = (_hits(documents, share, lengths) for share in shares)
-        scans = [first, *(scan.where(F.col("first") != _NO_PLACE) for scan in others)]
-        hits = reduce(DataFrame.union, map(materialize, scans))
+    parts, hashes = max(1, math.ceil(windows.size / max_hashes)), windows.rows.select("hash")
+    shares = (hashes.where(F.pmod("hash", F.lit(parts)) == n).distinct() for n in range(parts))
+    first, *others = (_probe(documents, share, lengths) for share in shares)
+    scans = [first, *(scan.where(F.col("first") != _NO_PLACE) for scan in others)]
+    hits = _verified(reduce(DataFrame.union, map(materialize, scans)), windows)
     n_hit = F.col("n_hit")
     contaminated = (n_hit > 0) & (words_per_hit * n_hit >= F.col("n_words"))
     return _by_document(hits).withColumn("contaminated", contaminated)
@@ -113,36 +111,41 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     )
 
 
-def _hits(documents: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
-    """A row per verified hit, and one at ``_NO_PLACE`` that stands for the document itself.
+def _probe(documents: DataFrame, hashes: DataFrame, lengths: list[int]) -> DataFrame:
+    """A row per place whose hash is known, and one at ``_NO_PLACE`` for the document itself.
 
     Places are made, probed and dropped inside one generated loop, so no row per word is ever held.
     """
     first, length = F.col("first"), F.col("length")
-    is_document = first == _NO_PLACE
+    is_document, fits = first == _NO_PLACE, first + length <= F.size("words")
     places = (
         documents.select("doc_id", document_key().alias("key"), _words().alias("words"))
         .withColumn("hashes", _word_hashes("words"))
         .withColumn("first", F.explode(F.sequence(F.lit(_NO_PLACE), F.size("words") - 1)))
         .withColumn("length", F.explode(F.lit(lengths)))
-        .where(F.when(is_document, length == lengths[0]).otherwise(first + length <= F.size("words")))
+        .where(F.when(is_document, length == lengths[0]).otherwise(fits))
         .withColumn("probe", F.when(~is_document, F.xxhash64(F.slice("hashes", first + 1, length))))
     )
-    same_words = F.slice("words", first + 1, length) == F.col("window")
     return (
-        places.join(F.broadcast(windows), F.col("probe") == F.col("hash"), "left")
-        .where(F.when(F.col("hash").isNull(), is_document).otherwise(same_words))
+        places.join(F.broadcast(hashes), F.col("probe") == F.col("hash"), "left")
+        .where(is_document | F.col("hash").isNotNull())
         .select(
-            "doc_id",
-            "key",
-            F.size("words").cast("long").alias("n_words"),
-            "first",
-            F.when(~is_document, first + length).alias("end"),
-            "item_ids",
+            *("doc_id", "key", F.size("words").cast("long").alias("n_words"), "first", "hash"),
+            F.when(~is_document, F.slice("words", first + 1, length)).alias("found"),
         )
     )
 
 
+def _verified(probed: DataFrame, windows: Lookup) -> DataFrame:
+    """The documents' own rows, and the hits whose words are a window's, with ``end, item_ids``."""
+    hits = windows.join(probed.where("hash IS NOT NULL"), ["hash"]).where("found = window")
+    return (
+        hits.withColumn("end", F.col("first") + F.size("window"))
+        .unionByName(probed.where("hash IS NULL"), allowMissingColumns=True)
+        .drop("hash", "found", "window")
+    )
+
+
 def _by_document(hits: DataFrame) -> DataFrame:
     """Merge each document's hits into spans. Repeated rows are folded first and restored last."""
     document = ["doc_id", "key", "n_words"]

@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyloom import settings
-from keyloom.llm import sql
+from keyloom.llm import decontamination, sql
 from keyloom.llm.decontamination import drop_contaminated, find_contamination, remove_spans
 from keyloom.llm.queries import benchmark_overlap
+from keyloom.plans.lineage import materialize
 from tests.llm.corpus import (
     assert_no_python,
     documents,
@@ -16,7 +17,7 @@ from tests.llm.corpus import (
     prose,
     with_clashes,
 )
-from tests.support import assert_matches_sql, bag
+from tests.support import TINY_LIMITS, assert_matches_sql, bag
 
 QUESTION = " ".join(f"q{n}" for n in range(20))
 ITEMS = [
@@ -59,12 +60,12 @@ def overlap(text):
     return len(words), len(hit), sorted(items), bool(hit) and 20 * len(hit) >= len(words)
 
 
-@pytest.mark.parametrize("broadcast_rows", [5, 10**6])
-def test_overlap_with_the_benchmark_whole_or_in_parts(spark, broadcast_rows):
+@pytest.mark.parametrize("max_hashes, limits", [(5, TINY_LIMITS), (10**6, {})])
+def test_overlap_with_the_benchmark_whole_or_in_parts(spark, max_hashes, limits):
     rows = TEXTS + odd_texts()
     table = documents(spark, rows)
-    with settings.overridden(spark, {settings.BROADCAST_ROWS: broadcast_rows}):
-        report = find_contamination(table, benchmark(spark))
+    with settings.overridden(spark, limits):
+        report = find_contamination(table, benchmark(spark), max_hashes=max_hashes)
         kept = drop_contaminated(table, report)
     found = report.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated")
     assert bag(found) == bag((doc_id, *overlap(text)) for doc_id, text in rows)
@@ -93,9 +94,19 @@ def test_empty_tables(spark):
     assert bag(report.select("n_hit", "contaminated")) == {(0, False): len(TEXTS)}
 
 
-def test_sample_documents_are_split_once_and_probed_by_broadcast(spark, sample_dir):
+def test_equal_hashes_of_other_words_are_no_hit(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_word_hashes", lambda words: F.transform(words, F.length))
+    table = documents(spark, [(1, "short item"), (2, "other word")])
+    found = find_contamination(table, benchmark(spark)).select("doc_id", "n_hit")
+    assert bag(found) == bag([(1, 2), (2, 0)])
+
+
+def test_sample_documents_are_split_once_and_probed_by_broadcast(spark, sample_dir, monkeypatch):
+    steps = []
+    monkeypatch.setattr(decontamination, "materialize", lambda s: steps.append(s) or materialize(s))
     result = benchmark_overlap(spark, sample_dir)
-    assert_no_python(result)
-    assert plan_of(result).count("regexp_extract_all") == 1
-    assert "BroadcastHashJoin" in plan_of(result)
+    (scan,) = steps
+    for plan in scan, result:
+        assert_no_python(plan)
+    assert [plan_of(scan).count(step) for step in ("regexp_extract", "BroadcastHashJoin")] == [1, 1]
     assert_matches_sql(result, sample_dir, sql.BENCHMARK_OVERLAP)
