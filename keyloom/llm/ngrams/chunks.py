@@ -10,26 +10,26 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
+from itertools import chain, groupby, pairwise
 from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.llm.batches import WHITE_SPACE, Words, hash_texts, slices, split_words
+from keyloom.llm.batches import WHITE_SPACE, Words, hash_texts, joined_bytes, slices, split_words
 from keyloom.llm.columns import or_empty
-from keyloom.llm.ngrams.tallies import Tally, by_shard, distinct
+from keyloom.llm.ngrams.tallies import Tally, by_shard, distinct, shard_cuts
 from keyloom.llm.storage import is_mounted
 from keyloom.plans.lineage import materialize
 
 MAPPED_BYTES = "spark.keyloom.mappedBytes"
 BOUNDARY_HASH = np.uint64(0)
 
-_MESSAGES = "chunk long, shard int, payload binary"
+_MESSAGES = "chunk long, shard int, layout string, payload binary"
 _SAMPLED_TEXTS_PER_SHARD = 128
 _SAMPLED_KEYS_PER_SHARD = 256
 _MAX_SAMPLED_KEYS = 1 << 22
@@ -90,17 +90,22 @@ class Chunks:
         def ask(chunks: Iterator[Chunk]) -> Iterator[pa.RecordBatch]:
             for number, chunk in enumerate(chunks, TaskContext.get().partitionId() << 32):
                 keys, places = distinct(keys_of(chunk))
-                yield _message(number, -1, (chunk, places))
-                for shard, part in by_shard(keys, table.bounds):
-                    yield _message(number, shard, keys[:, part])
+                waiting = np.frombuffer(pickle.dumps((chunk, places)), np.uint8)
+                yield _messages(number, -1, waiting[None], [0, len(waiting)])
+                shards, offsets = shard_cuts(keys, table.bounds)
+                yield _messages(number, shards, keys, offsets)
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for number, shard, keys in _messages(batches):
-                yield _message(number, shard, table.answer(shard, keys))
+            for asked in (batch[part] for batch in batches for part in slices(batch["payload"])):
+                shard, (wanted, offsets) = asked["shard"][0].as_py(), _contents(asked)
+                keys, places = distinct(wanted)
+                values = table.answer(shard, keys).take(places, axis=1)
+                yield _messages(asked["chunk"].to_numpy(), shard, values, offsets)
 
         def resume(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
-            for _, messages in groupby(_messages(batches), key=itemgetter(0)):
-                (chunk, places), *answers = (content for _, _, content in messages)
+            for first, *further in _by_chunk(batches):
+                chunk, places = pickle.loads(first["payload"][0].as_py())
+                answers = [_contents(part)[0] for part in (first[1:], *further) if len(part)]
                 yield chunk | {name: np.hstack(answers).take(places, axis=1)}
 
         # Stored, so that a chunk keeps its number and contents if a task has to run again.
@@ -170,10 +175,11 @@ def sampled_bounds(
 
     def thin(chunks: Iterator[Chunk]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks:
-            yield _message(0, 0, keys_of(chunk)[:, ::stride])
+            keys = keys_of(chunk)[:, ::stride]
+            yield _messages(0, 0, keys, [0, keys.shape[1]])
 
     sample = chunks_of(documents.sample(fraction, seed=0)).to_rows(thin, _MESSAGES).toArrow()
-    found = [keys for _, _, keys in _messages(sample.to_batches())]
+    found = [_contents(batch)[0] for batch in sample.to_batches() if len(batch)]
     if not found:
         return np.empty((1, 0), np.uint64)
     tally = Tally.of(np.hstack(found))
@@ -182,13 +188,36 @@ def sampled_bounds(
     return tally.keys[:, np.unique(firsts)]
 
 
-def _message(chunk: int, shard: int, content: object) -> pa.RecordBatch:
+def _messages(
+    chunks: ArrayLike, shards: ArrayLike, matrix: np.ndarray, offsets: ArrayLike
+) -> pa.RecordBatch:
+    """One row of ``_MESSAGES`` for the columns of a matrix between each two offsets."""
+    layout, count = f"({len(matrix)},){matrix.dtype.str}", len(offsets) - 1
+    ends = np.int32(np.multiply(offsets, np.dtype(layout).itemsize))
+    buffers = [None, pa.py_buffer(ends), pa.py_buffer(matrix.T.tobytes())]
     return pa.record_batch(
-        {"chunk": [chunk], "shard": np.int32([shard]), "payload": [pickle.dumps(content)]}
+        {
+            "chunk": np.full(count, chunks, np.int64),
+            "shard": np.full(count, shards, np.int32),
+            "layout": pa.repeat(layout, count),
+            "payload": pa.Array.from_buffers(pa.binary(), count, buffers),
+        }
     )
 
 
-def _messages(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, Any]]:
-    for batch in batches:
-        for chunk, shard, payload in zip(*batch.columns):
-            yield chunk.as_py(), shard.as_py(), pickle.loads(payload.as_py())
+def _contents(messages: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The matrix and the offsets of messages that have one layout."""
+    layout = np.dtype(messages["layout"][0].as_py())
+    data, offsets = joined_bytes(messages["payload"])
+    return np.frombuffer(data, layout).T.copy(), offsets // layout.itemsize
+
+
+def _by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[pa.RecordBatch]]:
+    """The messages of each chunk, from batches that are sorted by chunk."""
+
+    def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        firsts = np.flatnonzero(np.diff(batch["chunk"].to_numpy(), prepend=-1)).tolist()
+        return (batch[first:end] for first, end in pairwise([*firsts, len(batch)]))
+
+    runs = groupby(chain.from_iterable(map(parts, batches)), lambda part: part["chunk"][0].as_py())
+    return (run for _, run in runs)

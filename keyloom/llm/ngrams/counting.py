@@ -3,52 +3,58 @@
 A corpus has nearly as many distinct n-grams as words, and as Spark rows they would take several
 times its size. So each task sums its own first, cuts them into ranges of keys, and sends each range
 as one compressed *packet*. A frequent word or phrase simply spans several ranges.
+
+With more than ``MAX_FAN_OUT`` shards, packets would become too small to pay. They then go first to
+one of several *relays* for a group of neighbouring shards, which sums and cuts them again.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from keyloom.llm.ngrams.tallies import Tally, by_shard, combine
 
 PACKETS = "shard int, packet binary"
+MAX_FAN_OUT = 4096
 
 _KEYS_PER_FLUSH = 1 << 21
 
 
 def to_packets(tallies: Iterable[Tally], bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Sum a task's tallies as far as memory allows, and address them to their shards."""
-    compressor = zstandard.ZstdCompressor(level=1)
-    for tally in combine(tallies, _KEYS_PER_FLUSH):
-        parts = dict(by_shard(tally.keys, bounds))
-        packets = [compressor.compress(_to_bytes(tally[part])) for part in parts.values()]
-        del tally
-        yield pa.record_batch(
-            {"shard": pa.array(parts, pa.int32()), "packet": pa.array(packets, pa.binary())}
-        )
+    """Sum a task's tallies as far as memory allows, and address them for :func:`sum_packets`."""
+    group = _shards_per_group(bounds)
+    relay = TaskContext.get().partitionId() % group
+    return _cut(tallies, bounds[:, group - 1 :: group], lambda number: number * group + relay)
 
 
 def sum_packets(
     packets: DataFrame,
     bounds: np.ndarray,
     finish: Callable[[int, Tally], Iterable[pa.RecordBatch]],
-    schema: str,
+    schema: str | StructType,
 ) -> DataFrame:
     """Sum each shard's packets in a task of its own, and give the total to ``finish``."""
+    shards, group = bounds.shape[1] + 1, _shards_per_group(bounds)
 
-    def reduce_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for first in batches:
-            received = (p.as_py() for batch in chain([first], batches) for p in batch["packet"])
-            (total,) = combine(_from_bytes(zstandard.decompress(packet)) for packet in received)
-            yield from finish(first["shard"][0].as_py(), total)
+    def pass_on(relay: int, tallies: Iterator[Tally]) -> Iterator[pa.RecordBatch]:
+        first = relay - relay % group
+        return _cut(tallies, bounds[:, first : first + group - 1], lambda number: first + number)
+
+    def add_up(shard: int, tallies: Iterator[Tally]) -> Iterable[pa.RecordBatch]:
+        return finish(shard, *combine(tallies))
 
-    return packets.repartitionById(bounds.shape[1] + 1, "shard").mapInArrow(reduce_shard, schema)
+    if group > 1:
+        packets = _deliver(packets, shards + group, pass_on, PACKETS)
+    return _deliver(packets, shards, add_up, schema)
 
 
 def hash_bounds(shards: int) -> np.ndarray:
@@ -56,6 +62,37 @@ def hash_bounds(shards: int) -> np.ndarray:
     return (np.arange(1, shards, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // shards))[None]
 
 
+def _shards_per_group(bounds: np.ndarray) -> int:
+    return math.ceil((bounds.shape[1] + 1) / MAX_FAN_OUT)
+
+
+def _cut(
+    tallies: Iterable[Tally], bounds: np.ndarray, address: Callable[[int], int]
+) -> Iterator[pa.RecordBatch]:
+    compressor = zstandard.ZstdCompressor(level=1)
+    for tally in combine(tallies, _KEYS_PER_FLUSH):
+        parts = dict(by_shard(tally.keys, bounds))
+        packets = [compressor.compress(_to_bytes(tally[part])) for part in parts.values()]
+        del tally
+        shards = pa.array(map(address, parts), pa.int32())
+        yield pa.record_batch({"shard": shards, "packet": pa.array(packets, pa.binary())})
+
+
+def _deliver(
+    packets: DataFrame,
+    tasks: int,
+    receive: Callable[[int, Iterator[Tally]], Iterable[pa.RecordBatch]],
+    schema: str | StructType,
+) -> DataFrame:
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            received = (p.as_py() for batch in chain([first], batches) for p in batch["packet"])
+            tallies = (_from_bytes(zstandard.decompress(packet)) for packet in received)
+            yield from receive(first["shard"][0].as_py(), tallies)
+
+    return packets.repartitionById(tasks, "shard").mapInArrow(unpack, schema)
+
+
 def _to_bytes(tally: Tally) -> bytes:
     """Differences between neighbouring keys, then sums, with like bytes side by side."""
     steps = np.diff(tally.keys, prepend=tally.keys.dtype.type(0))

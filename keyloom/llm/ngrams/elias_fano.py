@@ -79,10 +79,13 @@ class EliasFano:
         size, last, low_bits = self.header.tolist()
         targets = np.minimum(targets, last + 1)
         buckets, wanted = targets >> low_bits, targets & ((1 << low_bits) - 1)
-        first, end = (self._select(b, self.zeros, ~np.uint64(0)) - b for b in (buckets, buckets + 1))
+        first, end = self._bucket_start(buckets), self._bucket_start(buckets + 1)
         places = bisect(first, end, lambda at, which: self._low(at) < wanted[which])
         return places, (places < end) & (self._low(np.minimum(places, size - 1)) == wanted)
 
+    def _bucket_start(self, buckets: np.ndarray) -> np.ndarray:
+        return self._select(buckets, self.zeros, ~np.uint64(0)) - buckets
+
     def _low(self, places: np.ndarray) -> np.ndarray:
         low_bits = int(self.header[2])
         from_each_byte = np.ndarray(len(self.lows) - 7, "<i8", self.lows, strides=(1,))

@@ -33,7 +33,7 @@ from keyloom.plans.lineage import materialize
 # For a corpus too small or too odd to estimate them from.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-# Per context: its total count, what of that was pruned, and its stored n-grams with counts 1, 2, 3+.
+# Per context: its total count, the pruned part of it, and its stored n-grams of count 1, 2, 3+.
 _CONTEXT_FIELDS = 5
 
 # What a shard of one order sends on: a summary, and packets of contexts and of shorter n-grams.
@@ -115,7 +115,8 @@ def train_kneser_ney(
 def with_counts(chunks: Chunks, model: KneserNey) -> Chunks:
     """Look up all that :meth:`KneserNey.log_probabilities` needs."""
     for order, counts in enumerate(model.counts, 1):
-        ngrams, contexts = (partial(keys, order=order) for keys in (_ngrams_to_each_token, _contexts))
+        ngrams = partial(_ngrams_to_each_token, order=order)
+        contexts = partial(_contexts, order=order)
         chunks = chunks.looked_up(f"counts{order}", counts, ngrams)
         chunks = chunks.looked_up(f"contexts{order}", model.contexts, contexts)
     return chunks

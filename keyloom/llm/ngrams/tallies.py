@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 
@@ -75,8 +75,11 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys.take(order[firsts], axis=1), places
 
 
-def by_shard(keys: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, slice]]:
-    """The stretch of sorted keys for each shard that has any. A bound begins the next shard."""
+def shard_cuts(keys: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shards of some sorted keys, and the offsets between which the keys of each lie.
+
+    A bound is the first key of the next shard.
+    """
 
     def is_below(places: np.ndarray, which: np.ndarray) -> np.ndarray:
         below = np.zeros(len(places), bool)
@@ -85,9 +88,15 @@ def by_shard(keys: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, slice]
         return below
 
     size, searches = keys.shape[1], bounds.shape[1]
-    cuts = bisect(np.zeros(searches, np.int64), np.full(searches, size), is_below)
-    stretches = enumerate(pairwise([0, *cuts.tolist(), size]))
-    return ((shard, slice(first, end)) for shard, (first, end) in stretches if first < end)
+    firsts = np.append(0, bisect(np.zeros(searches, np.int64), np.full(searches, size), is_below))
+    shards = np.flatnonzero(np.diff(firsts, append=size))
+    return shards, np.append(firsts[shards], size)
+
+
+def by_shard(keys: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each shard of :func:`shard_cuts` with its stretch of the keys."""
+    shards, offsets = shard_cuts(keys, bounds)
+    return zip(shards.tolist(), starmap(slice, pairwise(offsets.tolist())))
 
 
 def bisect(

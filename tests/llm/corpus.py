@@ -2,9 +2,15 @@
 
 import random
 import re
+from contextlib import contextmanager
+from unittest.mock import patch
 
 from pyspark.sql import functions as F
 
+from keyloom import settings
+from keyloom.llm.ngrams import counting
+from keyloom.llm.ngrams.chunks import MAPPED_BYTES
+
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 PAGES = "page_id long, url string, html string"
 
@@ -55,6 +61,17 @@ def with_clashes(rows):
     return rows.select("*", *(F.lit(name).alias(name) for name in CLASHING))
 
 
+@contextmanager
+def ngram_plans(spark, plans: str):
+    """The ``usual`` plans, or those for the ``largest`` models: relays and look-ups by shuffle."""
+    if plans == "usual":
+        yield
+        return
+    limits = {MAPPED_BYTES: 0, "spark.sql.execution.arrow.maxRecordsPerBatch": 5}
+    with settings.overridden(spark, limits), patch.object(counting, "MAX_FAN_OUT", 4):
+        yield
+
+
 def lower_ascii(text: str | None) -> str:
     return re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
 

@@ -9,15 +9,13 @@ import pytest
 from hypothesis import given, settings as trials
 from hypothesis import strategies as st
 
-from keyloom import settings
 from keyloom.llm import sql
 from keyloom.llm.lm_scoring import score_documents, train_language_model
-from keyloom.llm.ngrams.chunks import MAPPED_BYTES
 from keyloom.llm.ngrams.elias_fano import EliasFano
 from keyloom.llm.ngrams.tallies import Tally, combine
 from keyloom.llm.ngrams.trie import PROBABILITY_OF_CODE, quantise
 from keyloom.llm.queries import language_model_scores, read_corpus_table
-from tests.llm.corpus import documents, lower_ascii, odd_texts, prose, spaced_words
+from tests.llm.corpus import documents, lower_ascii, ngram_plans, odd_texts, prose, spaced_words
 from tests.support import assert_matches_sql, bag
 
 END = " "
@@ -91,12 +89,12 @@ def test_tallies_of_keys_wider_than_a_machine_word():
     )
 
 
-@pytest.mark.parametrize("order, mapped_bytes", [(1, 10**9), (3, 10**9), (4, 0)])
-def test_scores_with_a_phrase_that_spans_shards(spark, tmp_path, order, mapped_bytes):
+@pytest.mark.parametrize("order, plans", [(1, "usual"), (3, "usual"), (4, "largest")])
+def test_scores_with_a_phrase_that_spans_shards(spark, tmp_path, order, plans):
     phrases = [(n, "of the " + prose(n, 900).replace(" ", " of the ")) for n in range(40)]
     training = phrases + odd_texts()
     rows = [*training[35:], (1000, "Of THE unseen w1 w2 of the w1"), (1001, prose(1001, 300, 900))]
-    with settings.overridden(spark, {MAPPED_BYTES: mapped_bytes}):
+    with ngram_plans(spark, plans):
         model = train_language_model(
             documents(spark, training), str(tmp_path), order=order, shard_bytes=30_000
         )

@@ -5,12 +5,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from keyloom import settings
-from keyloom.llm.ngrams.chunks import MAPPED_BYTES
 from keyloom.llm.ngrams.kneser_ney import estimate_discounts, train_kneser_ney
 from keyloom.llm.quality import judge_quality, measure_quality, perplexity_bands
 from keyloom.llm.queries import quality_verdicts, read_corpus_table
-from tests.llm.corpus import documents, odd_texts, prose, spaced_words
+from tests.llm.corpus import documents, ngram_plans, odd_texts, prose, spaced_words
 from tests.support import bag
 
 EDGE = " "
@@ -64,8 +62,8 @@ def test_discounts():
     assert estimate_discounts(3, 0, 0, 0) == estimate_discounts(1, 1, 100, 1) == (0.5, 1.0, 1.5)
 
 
-@pytest.mark.parametrize("order, min_count, mapped_bytes", [(2, 2, 0), (4, 1, 10**9)])
-def test_measures(spark, tmp_path, order, min_count, mapped_bytes):
+@pytest.mark.parametrize("order, min_count, plans", [(2, 2, "largest"), (4, 1, "usual")])
+def test_measures(spark, tmp_path, order, min_count, plans):
     training = [(n, "the " + prose(n, 200, 9000).replace(" ", " the ")) for n in range(60)]
     training += odd_texts()
     rows = training[55:] + [
@@ -73,7 +71,7 @@ def test_measures(spark, tmp_path, order, min_count, mapped_bytes):
         (1001, "<#> 100% $ & * | " + "ha " * 9),
         (1002, f"{prose(1, 8)} then {prose(1, 8)} and {prose(1, 7)}"),
     ]
-    with settings.overridden(spark, {MAPPED_BYTES: mapped_bytes}):
+    with ngram_plans(spark, plans):
         model = train_kneser_ney(
             documents(spark, training),
             str(tmp_path),
