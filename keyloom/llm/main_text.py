@@ -11,16 +11,20 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keyloom.llm.batches import as_bytes, per_text
+from keyloom.llm.columns import or_empty
 from keyloom.llm.html_blocks import HEADINGS, Block, Element, Page, parse_page
+from keyloom.llm.linear import SparseMatrix, fit_logistic
 from keyloom.llm.min_cut import source_side
 
-# What each feature adds to the log-odds that a block is content.
+# What each feature adds to the log-odds that a block is content, for want of labelled pages.
 WEIGHTS = {
     "bias": -3.0,
     "in_furniture": -16.0,
@@ -39,6 +43,8 @@ SIBLINGS = 0.5
 
 _CAPACITY_PER_UNIT = 100
 _LINE_CHARS, _LONG_CHARS = 40, 1200
+_SHARE_OF_PARENT = 0.6
+_OPENING_FACTOR = 8
 _TEXT_ELEMENTS = HEADINGS | {"p", "pre", "blockquote", "li", "dd", "dt"}
 _NOTICE = re.compile("©|copyright|rights reserved|cookies|subscribe|sign up|log in", re.IGNORECASE)
 
@@ -57,6 +63,35 @@ def extract_main_text(pages: DataFrame, weights: Mapping[str, float] = WEIGHTS)
     return pages.select("page_id", "url", per_text(of_pages, "string", "html").alias("text"))
 
 
+def fit_weights(pages: DataFrame, *, max_blocks: int = 100_000) -> dict[str, float]:
+    """Learn the classifier's weights from ``html`` whose main ``text`` is known.
+
+    A block is content if that text contains it. At most ``max_blocks`` are collected, chosen by
+    hash. Null counts as empty in both columns, and without any block all weights are zero.
+    """
+
+    def examples(html: str, text: str) -> list[tuple]:
+        page = parse_page(html)
+        each = zip(page.blocks, block_features(page))
+        return [(f" {b.text} " in f" {text} ", [float(x[n]) for n in WEIGHTS]) for b, x in each]
+
+    blocks = F.udf(examples, "array<struct<label: boolean, values: array<double>>>", useArrow=True)
+    each_block = F.posexplode(blocks(or_empty("html"), or_empty("text")))
+    sample = (
+        pages.select(F.xxhash64("html").alias("page"), each_block)
+        .orderBy(F.xxhash64("page", "pos"))
+        .limit(max_blocks)
+        .select("col.*")
+        .toArrow()
+    )
+    values = np.reshape(sample["values"].to_pylist(), (-1, len(WEIGHTS)))
+    features = SparseMatrix(values.shape, *np.nonzero(values), values[values != 0])
+    labels = sample["label"].to_numpy()
+    model = fit_logistic(features, labels, np.ones(len(labels), bool), penalty=1.0)
+    weights = dict(zip(WEIGHTS, model.weights.tolist()))
+    return weights | {"bias": weights["bias"] + model.bias}
+
+
 def main_text(html: str, weights: Mapping[str, float] = WEIGHTS) -> str:
     """The main text of one page."""
     page = parse_page(html)
@@ -97,7 +132,8 @@ def _smoothness(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
     last_under: dict[Element | None, int] = {}
     for place, block in enumerate(blocks):
         if place:
-            yield place - 1, place, round(_CAPACITY_PER_UNIT * ADJACENCY / max(2, block.steps) ** 1.5)
+            closeness = max(2, block.steps) ** -1.5
+            yield place - 1, place, round(_CAPACITY_PER_UNIT * ADJACENCY * closeness)
         if block.element.parent in last_under:
             yield last_under[block.element.parent], place, round(_CAPACITY_PER_UNIT * SIBLINGS)
         last_under[block.element.parent] = place
@@ -115,45 +151,73 @@ def _prose(block: Block) -> float:
     return len(block.text) * (1 - block.link_share)
 
 
+def _around(page: Page, elements: Iterable[Element]) -> set[Element | None]:
+    found = set(elements)
+    for element in reversed(page.elements):
+        if element in found:
+            found.add(element.parent)
+    return found
+
+
+def _tagged(page: Page, *tags: str) -> set[Element]:
+    return {element for element in page.elements if element.tag in tags}
+
+
+def _is_titled(block: Block, title: str) -> bool:
+    return block.element.tag in ("h1", "h2") and block.text in title
+
+
 def _furniture(page: Page) -> set[Element]:
     """The elements that are furniture, as opposed to those that only sound like it.
 
-    A header within an article is a part of it. An element that holds a top heading, a paragraph and
-    most of the prose is a wrapper of the whole page, such as a form or a ``sidebar-layout``.
+    The header of an article or post is a part of it. An element that holds the ``main`` one, or a
+    top heading, a paragraph and most of the prose, wraps the whole page, as a form sometimes does.
     """
-    in_article = _inside(page, {e for e in page.elements if e.tag in ("article", "main")})
     prose: Counter[Element | None] = Counter()
-    with_heading, with_paragraph = set(), set()
     for block in page.blocks:
         prose[block.element] += _prose(block)
     for element in reversed(page.elements):
         prose[element.parent] += prose[element]
-        if element.tag == "h1" or element in with_heading:
-            with_heading.add(element.parent)
-        if element.tag == "p" or element in with_paragraph:
-            with_paragraph.add(element.parent)
-    wrappers = {e for e in with_heading & with_paragraph if 2 * prose[e] > prose[None]}
-    headers = {e for e in page.elements if e.role == "header"} - in_article
+    titled = _around(page, (b.element for b in page.blocks if _is_titled(b, page.title)))
+    storied = (titled | _around(page, _tagged(page, "h1"))) & _around(page, _tagged(page, "p"))
+    wrappers = {element for element in storied if 2 * prose[element] > prose[None]}
+    wrappers |= _around(page, _tagged(page, "main"))
+
+    headers = {element for element in page.elements if element.role == "header"}
+    headers -= {header for header in headers & titled if header.parent.role == "content"}
+    headers -= _inside(page, _tagged(page, "article", "main"))
     return headers | {e for e in page.elements if e.role == "furniture"} - wrappers
 
 
 def _headline(blocks: list[Block], title: str) -> Block | None:
     """The longest heading that the title repeats, or else the first top heading."""
-    titled = [b for b in blocks if b.element.tag in ("h1", "h2") and b.text in title]
+    titled = [block for block in blocks if _is_titled(block, title)]
     first = next((block for block in blocks if block.element.tag == "h1"), None)
     return max(titled, key=lambda block: len(block.text), default=first)
 
 
 def _core(blocks: list[Block], headline: Block | None) -> Element | None:
-    """The article of the headline, or else the element with most prose directly beneath it."""
+    """The article of the headline, or else the element with most prose directly beneath it.
+
+    Comments can outweigh a story, so the holder of the first prose after the headline is favoured.
+    So is its parent, if it may be just the first of several sections.
+    """
     if headline and (article := _enclosing_article(headline.element)):
         return article
     weight: Counter[Element] = Counter()
+    opening, is_past_headline = None, False
     for block in blocks:
         holder = block.element.parent if block.element.tag in _TEXT_ELEMENTS else block.element
         weight[holder] += _prose(block)
         if holder.parent:
-            weight[holder.parent] += 0.6 * _prose(block)
+            weight[holder.parent] += _SHARE_OF_PARENT * _prose(block)
+        if is_past_headline and not opening and _prose(block) >= 2 * _LINE_CHARS:
+            opening = holder
+        is_past_headline |= block is headline
+    if opening:
+        weight[opening] *= _OPENING_FACTOR
+        if opening.parent and opening is not headline.element.parent:
+            weight[opening.parent] *= _OPENING_FACTOR
     densest = max(weight, key=weight.get, default=None)
     return _enclosing_article(densest) or densest
 

@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from keyloom.llm.html_blocks import parse_page
-from keyloom.llm.main_text import WEIGHTS, block_features, extract_main_text, main_text
+from keyloom.llm.main_text import WEIGHTS, block_features, extract_main_text, fit_weights, main_text
 from keyloom.llm.min_cut import source_side
 from keyloom.llm.queries import page_texts
 from tests.llm.corpus import pages, plan_of, prose
@@ -25,7 +25,14 @@ LAYOUTS = {
     f"<aside><p>{OTHER}</p></aside></main><footer><p>{OTHER}</p></footer>",
     "class names": f"<div id='topMenu'>{LINKS}</div><div class='cookie-banner'>{OTHER}</div>"
     f"<div class='post has-sidebar'>{STORY}</div><div class='sidebar'><p>{OTHER}</p></div>",
-    "no hints": f"<div>{LINKS}</div><div><div>{STORY}</div></div><div><div>© 2020 Site.</div></div>",
+    "no hints": f"<div>{LINKS}</div><div><div>{STORY}</div></div><div><div>© Site.</div></div>",
+    "comments without hints": f"<div>{LINKS}</div><div>{STORY}</div><div><h3>Readers</h3>"
+    + f"<div><b>Someone</b><p>{OTHER}</p></div>" * 9,
+    "bare comments": f"<div>{STORY}</div><div>" + f"<p>{OTHER}</p>" * 9,
+    "sections": f"<div>{LINKS}</div><div><h1>Big news</h1><div><p>{FIRST}</p><p>Yes.</p></div>"
+    f"<div><p>{SECOND}</p></div></div><div><p>We use cookies.</p></div>",
+    "header of a post": f"<header><h2>Site</h2></header><div class='post'><header><h2>Big news</h2>"
+    f"</header><div><p>{FIRST}</p><p>Yes.</p></div><div><p>{SECOND}</p></div></div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>All rights reserved.</table>",
     "long comments": f"<article>{STORY}<section id='comments'>"
     + f"<article><p>{OTHER}</p></article>" * 9
@@ -66,6 +73,14 @@ def test_neighbours_keep_a_block_that_the_classifier_alone_would_drop():
     assert main_text(page) == f"{FIRST} The report {SECOND}"
 
 
+def test_weights_fitted_on_some_layouts_serve_the_others(spark):
+    whole = [f"{HEAD}<body>{layout}" for layout in LAYOUTS.values()]
+    labelled = [(page, TEXT) for page in whole[::2]] * 5 + [(None, None)]
+    weights = fit_weights(spark.createDataFrame(labelled, "html string, text string"))
+    assert weights["in_core"] > 0 > weights["link_share"]
+    assert [main_text(page, weights) for page in whole[1::2]] == [TEXT] * len(whole[1::2])
+
+
 def test_references_markup_and_white_space():
     page = "<article><p> A&amp;B\n\t&lt;p&gt; un<b>break</b>able<br>&#233;&#x1F600;<!-- no --></p>"
     assert main_text(page) == "A&B <p> unbreakable é😀"
@@ -73,8 +88,9 @@ def test_references_markup_and_white_space():
 
 def test_any_soup_of_markup_gives_a_tidy_text():
     # The broken markup is made up for the test.
-    parts = [*"<>&\"'/=! x\x00", "<![", "<!--", "-->", "<?", "&#", "9" * 5000, "<p>", "</p>", "<br/>"]
-    parts += [f"<{end}{tag}>" for end in ("", "/") for tag in "a h1 li td nav script title".split()]
+    tags = "a br h1 li nav p script td title".split()
+    parts = [*"<>&\"'/=! x\x00", "<![", "<!--", "-->", "<?", "&#", "9" * 5000]
+    parts += [f"<{end}{tag}>" for end in ("", "/") for tag in tags]
     rng = random.Random(0)
     for _ in range(3000):
         text = main_text("<article>" + "".join(rng.choices(parts, k=30)))
