@@ -9,6 +9,7 @@ import pkgutil
 import re
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,10 +21,10 @@ Command = Callable[..., DataFrame]
 _TIME_UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
-def commands() -> dict[str, Command]:
-    """The ``run_*`` jobs and the ``(spark, data_dir)`` queries of :mod:`keyloom.jobs`, by name."""
+def commands(package: ModuleType = keyloom.jobs) -> dict[str, Command]:
+    """The ``run_*`` jobs and the ``(spark, data_dir)`` queries of a package, by name."""
     found = {}
-    for entry in pkgutil.walk_packages(keyloom.jobs.__path__, "keyloom.jobs."):
+    for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
         module = importlib.import_module(entry.name)
         for name, function in inspect.getmembers(module, inspect.isfunction):
             if function.__module__ == entry.name and (_is_job(function) or _is_query(function)):
@@ -39,11 +40,11 @@ def duration(text: str) -> timedelta:
     return timedelta(**{_TIME_UNITS[match[2]]: int(match[1])})
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(package: ModuleType = keyloom.jobs) -> argparse.ArgumentParser:
     """A parser whose help texts are the commands' docstrings."""
     parser = argparse.ArgumentParser(prog="keyloom", description=keyloom.__doc__)
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, command in commands().items():
+    for name, command in commands(package).items():
         text = inspect.getdoc(command).replace("``", "")
         options = choices.add_parser(
             name,
@@ -61,9 +62,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, package: ModuleType = keyloom.jobs) -> None:
     """Run one command on the session that the environment configures."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(package).parse_args(argv))
     command, save_to, show = (arguments.pop(name) for name in ("command", "save_to", "show"))
     builder = SparkSession.builder.appName(f"keyloom {command.__name__}")
     result = command(builder.getOrCreate(), **arguments)

@@ -63,7 +63,7 @@ def run_silence_reports(
 
 
 def process_with_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The senders of ``word_stream_in`` that were silent for over ten seconds, checked each second."""
+    """The senders of ``word_stream_in`` that a check each second finds ten seconds silent."""
     work = work_folder(spark, "silent_senders")
     source = table_path(data_dir, "word_stream_in")
     return run_silence_reports(spark, source, f"{work}/silent", f"{work}/checkpoint")

@@ -98,7 +98,8 @@ def run_org_to_lkc_index(
 
     def step(batch: DataFrame, write_id: str) -> None:
         arrivals = join.admit(batch, write_id)
-        new = arrivals.earliest_pairs().unionByName(arrivals.pair_counts(), allowMissingColumns=True)
+        firsts, counts = arrivals.earliest_pairs(), arrivals.pair_counts()
+        new = firsts.unionByName(counts, allowMissingColumns=True)
         touched = links.add_to_groups(new.toDF("org", "lkc", "first", "pairs"), write_id)
         lists = gather(touched, "org", "lkc", F.sum("pairs").alias("pairs"))
         lists = lists.withColumn("lkcs", F.array_compact("values"))

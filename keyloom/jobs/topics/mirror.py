@@ -58,7 +58,8 @@ def run_move_groups(spark: SparkSession, commits: str, mirror: str, target: str)
     caught up. Records are counted where they lie, and never shuffled.
     """
     positions = committed_positions(spark, commits)
-    records = open_topic(spark, mirror, _MIRRORED_FIELDS).read().select(*_PARTITION, "source_offset")
+    mirrored = open_topic(spark, mirror, _MIRRORED_FIELDS)
+    records = mirrored.read().select(*_PARTITION, "source_offset")
     already_read = lookup_join(records, positions, _PARTITION).where("source_offset < next_offset")
     moved = (
         already_read.unionByName(positions, allowMissingColumns=True)

@@ -124,7 +124,7 @@ def delivery_report(sent: DataFrame, received: DataFrame) -> DataFrame:
 
 
 def fresh_topics(spark: SparkSession, work: str) -> tuple[str, str]:
-    """A prefix for topics that only one run uses, and whether they are on a ``broker`` or ``folder``.
+    """A prefix for topics that only one run uses, and their transport: ``broker`` or ``folder``.
 
     They are on the session's broker if it names one, and otherwise in the run's work folder.
     """

@@ -44,7 +44,7 @@ def ends_of_bursts(rows: DataFrame, window: timedelta) -> DataFrame:
     """Of rows that differ only in ``ts``, the first and the last in each stretch of one window.
 
     These are enough to find the earliest pair of any two values in an interval join: within a
-    stretch the first rows make it, and between neighbours the last of one and the first of the next.
+    stretch the first rows make it, and otherwise the last of one stretch and the first of the next.
     """
     stretch = floor_div(F.unix_micros("ts"), max(micros(window), 1))
     ends = F.array_distinct(F.array(F.min("ts"), F.max("ts"))).alias("ts")

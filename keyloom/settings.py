@@ -35,7 +35,7 @@ def broadcast_rows(spark: SparkSession) -> int:
 
 
 def topic_partitions(spark: SparkSession) -> int:
-    """Number of partitions of a topic folder. It must stay the same for as long as a topic lives."""
+    """Number of partitions of a topic folder. It must stay the same while a topic is in use."""
     return int(spark.conf.get(TOPIC_PARTITIONS, "6"))
 
 

@@ -23,7 +23,7 @@ class Folder:
         return self._system.isFile(self._path)
 
     def children(self) -> list[str]:
-        """Names in the folder, sorted; none if it does not exist. They leave the JVM as one text."""
+        """Names in the folder, sorted and fetched in one call; none if it does not exist."""
         if not self._system.exists(self._path):
             return []
         entries = self._system.listStatus(self._path)

@@ -36,7 +36,8 @@ _IS_COMPLETE = "key IS NOT NULL AND value IS NOT NULL"
 
 def two_sided(left: DataFrame, right: DataFrame) -> DataFrame:
     """Merge two inputs of text records that are keyed by what they are to be joined on."""
-    lefts, rights = left.withColumn("is_left", F.lit(True)), right.withColumn("is_left", F.lit(False))
+    lefts = left.withColumn("is_left", F.lit(True))
+    rights = right.withColumn("is_left", F.lit(False))
     return named(lefts.unionByName(rights, allowMissingColumns=True), "key", "value")
 
 

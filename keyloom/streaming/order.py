@@ -123,7 +123,7 @@ class OrderedSteps:
             self._in_loads(batch, write_id, loads)
 
     def _survey(self, batch: DataFrame, write_id: str) -> DataFrame:
-        """Per lane: the new mark, whether a record is behind the old, and its share of the loads."""
+        """Per lane: the new mark, whether a record is behind the old, and its size in loads."""
         places = batch.select(self._lane, self._place.alias("place"))
         both = places.unionByName(self._marks.read(before=write_id), allowMissingColumns=True)
         return both.groupBy("_lane").agg(

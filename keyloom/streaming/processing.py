@@ -58,8 +58,8 @@ def process_stream_with_ticks(
     An emitted row's first column is its key, and all its columns are its value as JSON. Returns all
     rows emitted so far, each with its ``partition_id`` and the stream time ``tick_ts``.
     """
-    spark = records.sparkSession
-    stores = state_table(spark, checkpoint, f"store-{processor.store_name}", store_schema(processor))
+    spark, name = records.sparkSession, f"store-{processor.store_name}"
+    stores = state_table(spark, checkpoint, name, store_schema(processor))
     fields = f"tick_ts timestamp, partition_id bigint, {processor.output_schema}"
     topic = open_topic(spark, target, fields)
 

@@ -149,5 +149,5 @@ def test_raw_topics_are_mirrored_to_a_broker_and_consumed_there(spark, odd_dir,
     assert bag(sent) == bag(mirrored.selectExpr("'copy.' || topic", "partition_id"))
     assert open_topic(spark, "broker:copy.*").reader_options()["subscribePattern"] == r"copy\..*"
 
-    latest = wire.run_changelog_table(spark, "broker:copy.*", f"{tmp_path}/out", f"{tmp_path}/table")
+    latest = wire.run_changelog_table(spark, "broker:copy.*", f"{tmp_path}/out", f"{tmp_path}/job")
     assert_matches_sql(latest, odd_dir, topics_sql.CHANGELOG_TO_TABLE)
