@@ -34,7 +34,9 @@ _IMPLIED_ENDS = {
 _MAX_IMPLIED_DEPTH = 16
 
 # Tags, and words in a class, id or role, that announce the furniture of a page or its content.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form label menu nav select textarea".split())
+_FURNITURE_TAGS = frozenset(
+    "aside button dialog footer form label menu nav select textarea".split()
+)
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle adsense advert advertisement advertising adverts alert aside banner "
     "breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
@@ -57,7 +59,7 @@ _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 @dataclass(eq=False)
 class Element:
-    """An element, and what its markup says it is: furniture, header, article, content or nothing."""
+    """An element, and the role that its markup gives it: furniture, header, article or content."""
 
     tag: str
     parent: Element | None = None

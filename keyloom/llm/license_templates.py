@@ -1,4 +1,4 @@
-"""The wording of common licences and notices, in the markup of :mod:`keyloom.llm.token_automata`."""
+"""Common licences and notices, in the markup of :mod:`keyloom.llm.token_automata`."""
 
 from __future__ import annotations
 

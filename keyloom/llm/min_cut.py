@@ -36,7 +36,7 @@ def source_side(preferences: Sequence[int], edges: Iterable[tuple[int, int, int]
 def _path_to_sink(
     start: int, excess: list[int], room: list[dict[int, int]], cut_off: set[int]
 ) -> list[int]:
-    """A shortest path with room to a node that feeds the sink, or none, which widens ``cut_off``."""
+    """A shortest path with room to the sink; if there is none, ``cut_off`` grows instead."""
     came_from, queue = {start: start}, [start]
     for node in queue:
         if excess[node] < 0:

@@ -81,7 +81,7 @@ def shuffle_key(doc_id: Column, copy: Column, seed: int = 0) -> Column:
 
 
 def poisson_quantile(rate: Column, chance: Column) -> Column:
-    """The smallest count whose Poisson distribution function, for mean ``rate``, exceeds ``chance``.
+    """The first count at which the Poisson distribution of mean ``rate`` passes ``chance``.
 
     Probabilities are summed upwards from the first count that has any to speak of, so a large mean
     neither underflows nor takes more steps than its spread.

@@ -14,7 +14,7 @@ from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 MANIFEST = "manifest.json"
@@ -78,7 +78,7 @@ def map_arrays(location: str) -> dict[str, np.ndarray]:
 def require_uncommitted(folder: str) -> None:
     """Refuse a folder that already holds a finished output."""
     system, path = _resolve(f"{folder}/{MANIFEST}")
-    if system.get_file_info(path).type != pa.fs.FileType.NotFound:
+    if system.get_file_info(path).type != fs.FileType.NotFound:
         raise FileExistsError(f"{folder} already holds a committed output")
 
 
@@ -106,8 +106,8 @@ def manifest_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return (json.loads(entry) for batch in batches for entry in batch["entry"].to_pylist())
 
 
-def _resolve(location: str) -> tuple[pa.fs.FileSystem, str]:
+def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     if not is_mounted(location):
-        return pa.fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+        return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
     path = location.removeprefix("file://").removeprefix("file:")
-    return pa.fs.LocalFileSystem(), os.path.abspath(path)
+    return fs.LocalFileSystem(), os.path.abspath(path)

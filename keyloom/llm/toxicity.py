@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -87,7 +88,7 @@ def labelled_examples(
 
 
 def with_kinds(examples: DataFrame) -> DataFrame:
-    """Split a lone ``toxic`` label into ``CATEGORIES``; ``veiled`` is toxic without a known word."""
+    """Split a lone ``toxic`` label into ``CATEGORIES``; ``veiled`` has none of the known words."""
     has_word = {
         kind: F.col("text").rlike(rf"(?i)\b({words.replace(' ', '|')})s?\b")
         for kind, words in KIND_WORDS.items()
@@ -113,7 +114,7 @@ def train_chain(
     marked = F.exists(F.array(*categories), lambda label: label).eqNullSafe(True)
     examples = materialize(examples.select("text", *categories, marked.alias("is_marked")))
     terms = _telling_terms(examples, max_terms)
-    found = per_text(lambda texts: _term_rows(texts, terms), "array<struct<term: int, value: float>>")
+    found = per_text(partial(_term_rows, terms=terms), "array<struct<term: int, value: float>>")
     sample = examples.withColumns({"found": found, "hash": F.xxhash64("text")}).drop("text")
     sample = sample.toArrow().sort_by("hash")
 

@@ -89,7 +89,10 @@ def write_warc(
     require_uncommitted(folder)
     payload = or_empty("html").cast("binary")
     records = pages.select(
-        F.col("page_id").cast("long"), "url", payload.alias("payload"), F.sha1(payload).alias("sha1")
+        F.col("page_id").cast("long"),
+        "url",
+        payload.alias("payload"),
+        F.sha1(payload).alias("sha1"),
     ).withColumn("place", sort_place("page_id", "url", "sha1"))
     size = F.octet_length("payload") + _HEADER_BYTES
     sizes = materialize(records.withColumn("bytes", size).drop("payload"))
@@ -135,7 +138,8 @@ class _ShardWriter:
     compression_level: int
 
     def write(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for b in batches for part in slices(b["payload"]) for row in b[part].to_pylist())
+        parts = (batch[part] for batch in batches for part in slices(batch["payload"]))
+        rows = (row for part in parts for row in part.to_pylist())
         for shard, pages in groupby(rows, key=itemgetter("shard")):
             alike = groupby(pages, key=itemgetter("page_id", "url", "sha1"))
             records = (self._page(p, repeat) for _, same in alike for repeat, p in enumerate(same))

@@ -49,7 +49,8 @@ def test_sources_reach_their_weights_in_one_shuffled_order(spark):
 
 def test_temperature_damps_a_large_source(spark):
     table = documents(spark, [(1, "x" * 899, "en", "large"), (2, "x" * 99, "en", "small")])
-    assert bag(repetition_rates(table)) == bag([("large", 900, 0.75, 5 / 6), ("small", 100, 0.25, 2.5)])
+    expected = [("large", 900, 0.75, 5 / 6), ("small", 100, 0.25, 2.5)]
+    assert bag(repetition_rates(table)) == bag(expected)
 
 
 def test_odd_rows_and_columns_come_through(spark):

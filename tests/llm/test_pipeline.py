@@ -25,7 +25,8 @@ def results(spark, tmp_path_factory):
     rows = [(n, prose(n, 60) + " idiot" * (n % 10 == 9), "en", f"s{n % 3}") for n in range(200)]
     rows += [(300, prose(1, 60).upper()), (301, prose(905, 60_000) + " more"), *odd_texts()]
     labels = [(n, 1, int(n % 10 == 9)) for n in range(100)]
-    folder = data_folder(spark, tmp_path_factory.mktemp("corpus"), rows, labels, [(0, prose(2, 20))])
+    items = [(0, prose(2, 20))]
+    folder = data_folder(spark, tmp_path_factory.mktemp("corpus"), rows, labels, items)
     found = {"input": spark.read.parquet(f"{folder}/documents.parquet")}
     for name, stage in corpus_pipeline.STAGES:
         found[name] = materialize(stage(spark, list(found.values())[-1], folder))

@@ -50,7 +50,8 @@ def test_remembered_pieces_give_the_ids_of_whole_texts(name):
 def test_round_trip_with_an_id_that_spans_shards(spark, tmp_path, end_id, dtype):
     rows = [(7 if n % 2 else n, prose(n, 900)) for n in range(100)] + odd_texts()
     first, second, encode = str(tmp_path / "a"), str(tmp_path / "b"), plain_encoder()
-    for table, folder in [(documents(spark, rows), first), (documents(spark, rows[::-1], 5), second)]:
+    layouts = {first: documents(spark, rows), second: documents(spark, rows[::-1], partitions=5)}
+    for folder, table in layouts.items():
         write_token_files(table, folder, bundled_tokenizer(TOKENIZER), end_id=end_id)
 
     stored = read_token_files(spark, first).orderBy("start").collect()

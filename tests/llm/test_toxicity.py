@@ -42,7 +42,8 @@ def test_new_texts_and_new_forms_of_a_word(spark, chain):
     table = documents(spark, [(doc_id, made_up_text(doc_id)) for doc_id in range(200, 300)])
     for row in score_toxicity(table, chain).collect():
         assert row.rejected == (row.doc_id % 5 == 0)
-        assert (row.p_insult > 0.5, row.p_veiled > 0.5) == (row.doc_id % 10 == 0, row.doc_id % 10 == 5)
+        assert (row.p_insult > 0.5) == (row.doc_id % 10 == 0)
+        assert (row.p_veiled > 0.5) == (row.doc_id % 10 == 5)
         assert row.p_threat < 0.1
 
 

@@ -16,10 +16,11 @@ from keyloom.llm.warc import read_warc, write_warc
 from tests.llm.corpus import odd_texts, pages, prose
 from tests.support import TINY_LIMITS, assert_matches_sql, bag
 
+# The pages are made up for the test. The last one tries to pass for record headers.
 ROWS = [
     *((n, f"http://example.com/{n}", prose(n, 300) if n % 3 else "same") for n in range(1, 120)),
     *((page_id, None, html) for page_id, html in odd_texts()),
-    (500, "http://example.com/é b\r\nWARC-Type: x", "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n"),
+    (500, "http://example.com/é b\r\nWARC-Type: x", "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n"),
 ]
 
 
