@@ -51,6 +51,12 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def set_default(spark: SparkSession, name: str, value: object) -> None:
+    """Choose one of Spark's settings for the rest of a session, unless the session has chosen."""
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, str(value))
+
+
 @contextmanager
 def overridden(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Apply session settings for the length of a ``with`` block."""

@@ -39,9 +39,9 @@ def read_table(spark: SparkSession, path: str, schema: str, *, spread: bool = Fa
     the cores busy is shuffled first. Larger tables are left as they are.
     """
     rows = spark.read.schema(schema).parquet(path)
-    files = _checked_files(rows, path, schema)
+    _checked_files(rows, path, schema)
     rows = rows.select(StructType.fromDDL(schema).names)
-    return _over_all_cores(rows) if spread and _leaves_cores_idle(rows, files) else rows
+    return spread_over_cores(rows) if spread else rows
 
 
 def stream_table(
@@ -73,6 +73,11 @@ def stream_table(
     return _over_all_cores(rows) if spread and _leaves_cores_idle(present, files) else rows
 
 
+def spread_over_cores(rows: DataFrame) -> DataFrame:
+    """A table that is read from files, shuffled if it has too few row groups for the cores."""
+    return _over_all_cores(rows) if _leaves_cores_idle(rows, count_files(rows)) else rows
+
+
 def read_records(
     spark: SparkSession, data_dir: str, name: str, *, spread: bool = False
 ) -> DataFrame:
@@ -95,8 +100,7 @@ def write_parquet(rows: DataFrame, path: str, *folder_by: str) -> None:
 
     A session that has not chosen a Parquet type for times gets the one that lets scans skip files.
     """
-    if rows.sparkSession.conf.get(_TIMESTAMP_TYPE, None) is None:
-        rows.sparkSession.conf.set(_TIMESTAMP_TYPE, "TIMESTAMP_MICROS")
+    settings.set_default(rows.sparkSession, _TIMESTAMP_TYPE, "TIMESTAMP_MICROS")
     rows.write.mode("append").partitionBy(*folder_by).parquet(path)
 
 
