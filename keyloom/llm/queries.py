@@ -10,7 +10,7 @@ from keyloom.llm.licenses import scan_licenses
 from keyloom.llm.main_text import extract_main_text
 from keyloom.llm.ngrams.kneser_ney import train_kneser_ney
 from keyloom.llm.token_files import bundled_tokenizer, read_token_files, write_token_files
-from keyloom.sources.tables import table_path
+from keyloom.sources.tables import spread_over_cores, table_path
 from keyloom.sources.workspace import work_folder
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -20,7 +20,8 @@ FOLDS, HELD_OUT_FOLD = 5, 1
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """One of ``documents``, ``pages``, ``labels`` and ``benchmark``, with all its columns."""
-    return spark.read.parquet(table_path(data_dir, name))
+    rows = spark.read.parquet(table_path(data_dir, name))
+    return spread_over_cores(rows) if name in ("documents", "pages") else rows
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

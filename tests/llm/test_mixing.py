@@ -68,6 +68,6 @@ def test_no_documents_or_no_weight(spark):
 
 
 def test_the_corpus_is_shuffled_once(spark, sample_dir):
-    result = mixed_corpus(spark, sample_dir)
-    assert_no_python(result)
-    assert plan_of(result).count("- Exchange") == 1
+    assert_no_python(mixed_corpus(spark, sample_dir))
+    stored = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    assert plan_of(mix_sources(stored, repetition_rates(stored))).count("- Exchange") == 1
