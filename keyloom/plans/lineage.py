@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from keyloom.sources.files import OwnFolder
 from keyloom.sources.tables import write_parquet
-from keyloom.sources.workspace import work_folder
+from keyloom.sources.workspace import shared_folder, work_folder
 
 _made_in_scope: ContextVar[list[OwnFolder] | None] = ContextVar("made_in_scope", default=None)
 
@@ -29,6 +29,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for rows so large that Parquet could not read thousands at once."""
+    folder, context = shared_folder(rows.sparkSession), rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove what :func:`materialize` writes inside the block, once the block ends.
