@@ -15,6 +15,7 @@ from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from numpy.typing import ArrayLike
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -24,7 +25,7 @@ from keyloom.llm.batches import WHITE_SPACE, Words, hash_texts, joined_bytes, sl
 from keyloom.llm.columns import or_empty
 from keyloom.llm.ngrams.tallies import Tally, by_shard, distinct, shard_cuts
 from keyloom.llm.storage import is_mounted
-from keyloom.plans.lineage import materialize
+from keyloom.plans.lineage import checkpointed
 
 MAPPED_BYTES = "spark.keyloom.mappedBytes"
 BOUNDARY_HASH = np.uint64(0)
@@ -90,7 +91,7 @@ class Chunks:
         def ask(chunks: Iterator[Chunk]) -> Iterator[pa.RecordBatch]:
             for number, chunk in enumerate(chunks, TaskContext.get().partitionId() << 32):
                 keys, places = distinct(keys_of(chunk))
-                waiting = np.frombuffer(pickle.dumps((chunk, places)), np.uint8)
+                waiting = np.frombuffer(zstandard.compress(pickle.dumps((chunk, places))), np.uint8)
                 yield _messages(number, -1, waiting[None], [0, len(waiting)])
                 shards, offsets = shard_cuts(keys, table.bounds)
                 yield _messages(number, shards, keys, offsets)
@@ -104,12 +105,12 @@ class Chunks:
 
         def resume(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
             for first, *further in _by_chunk(batches):
-                chunk, places = pickle.loads(first["payload"][0].as_py())
+                chunk, places = pickle.loads(zstandard.decompress(first["payload"][0].as_py()))
                 answers = [_contents(part)[0] for part in (first[1:], *further) if len(part)]
                 yield chunk | {name: np.hstack(answers).take(places, axis=1)}
 
         # Stored, so that a chunk keeps its number and contents if a task has to run again.
-        sent = materialize(self.to_rows(ask, _MESSAGES))
+        sent = checkpointed(self.to_rows(ask, _MESSAGES))
         questions = sent.where("shard >= 0").repartitionById(table.bounds.shape[1] + 1, "shard")
         returned = sent.where("shard < 0").union(questions.mapInArrow(answer, _MESSAGES))
         return Chunks(returned.repartition("chunk").sortWithinPartitions("chunk", "shard"), resume)
