@@ -27,6 +27,7 @@ MAX_REPEATED_PERCENT = 30
 SYMBOLS = "#*$%&|<>"
 
 _CHARACTERS_PER_MARK = 50
+_USUAL_QUANTILE = 0.85
 _SURFACE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -66,21 +67,23 @@ def measure_quality(documents: DataFrame, model: KneserNey) -> DataFrame:
 
 
 def perplexity_bands(
-    measures: DataFrame, *, upper_factor: float = 3.0, lower_power: float = 0.25
+    measures: DataFrame, *, upper_factor: float = 3.0, lower_power: float = 0.2
 ) -> DataFrame:
-    """``lang, min_perplexity, max_perplexity``, from all documents that pass the surface rules.
+    """``lang, min_perplexity, max_perplexity``, from all sound-looking documents of a language.
 
-    The band runs from the language's median to the power ``lower_power`` up to ``upper_factor``
-    times it. The lower end is far out because a corpus's own model finds a sound text much more
-    likely once it has copies. Medians are taken from histograms that each task sums first.
+    A corpus's own model finds a text far more likely once it has copies, and copies may be most of
+    a language. Its *usual* perplexity is therefore a high quantile, not the median, taken from
+    histograms that each task sums first. The band runs from that to the power ``lower_power``, far
+    enough out to spare copied texts, up to ``upper_factor`` times it.
     """
-    median = F.percentile(F.round("log_perplexity", 3), 0.5)
+    usual = F.percentile(F.round("log_perplexity", 3), _USUAL_QUANTILE)
+    has_few_symbols = _CHARACTERS_PER_MARK * F.col("n_symbols") <= F.col("word_chars")
     return (
-        measures.where(~_fails_surface_rules())
+        measures.where(has_few_symbols & ~_fails_surface_rules())
         .groupBy("lang")
         .agg(
-            F.pow(10.0, median * lower_power).alias("min_perplexity"),
-            (F.pow(10.0, median) * upper_factor).alias("max_perplexity"),
+            F.pow(10.0, usual * lower_power).alias("min_perplexity"),
+            (F.pow(10.0, usual) * upper_factor).alias("max_perplexity"),
         )
     )
 

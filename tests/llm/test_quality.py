@@ -89,7 +89,7 @@ def test_measures(spark, tmp_path, order, min_count, plans):
 
 
 def test_each_language_has_a_band_with_two_ends(spark):
-    usual = [(lang, 100, 0, level, 0.0, True) for lang, level in [("en", 2.0), (None, 4.0)]] * 9
+    usual = [(lang, 100, 0, level, 0.0, True) for lang, level in [("en", 2.0), (None, 4.0)]] * 20
     cases = usual + [
         ("en", 100, 0, 4.0, 0.1, False),
         ("en", 100, 0, 2.6, 0.1, True),
@@ -103,12 +103,19 @@ def test_each_language_has_a_band_with_two_ends(spark):
         cases,
         "lang string, n_words long, n_repeat_words long, log_perplexity double, "
         "standard_error double, wanted boolean",
-    )
+    ).selectExpr("*", "0 AS n_symbols")
     verdicts = judge_quality(measures, perplexity_bands(measures)).collect()
     assert [row.kept for row in verdicts] == [row.wanted for row in verdicts]
     assert len(verdicts) == len(cases)
 
 
+def test_a_crowd_of_copies_does_not_push_other_texts_out_of_the_band(spark, tmp_path):
+    table = documents(spark, [(n, prose(min(n, 100), 150, 9000), "en") for n in range(250)])
+    measures = measure_quality(table, train_kneser_ney(table, str(tmp_path)))
+    verdicts = judge_quality(measures, perplexity_bands(measures))
+    assert verdicts.where("doc_id < 100 AND kept").count() == 100
+
+
 def test_empty_tables(spark, tmp_path):
     model = train_kneser_ney(documents(spark, []), str(tmp_path))
     for rows in [], [(1, prose(1, 30))]:
