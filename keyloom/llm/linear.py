@@ -57,9 +57,13 @@ class LinearModel:
 
 
 def fit_logistic(
-    features: SparseMatrix, labels: np.ndarray, used: np.ndarray, penalty: float
+    features: SparseMatrix,
+    labels: np.ndarray,
+    used: np.ndarray,
+    penalty: float,
+    prior: np.ndarray | float = 0.0,
 ) -> LinearModel:
-    """Fit the ``used`` rows by L-BFGS, with a squared ``penalty`` on the weights.
+    """Fit the ``used`` rows by L-BFGS, with a squared ``penalty`` on leaving the ``prior``.
 
     Half an imagined example of each class keeps the bias finite where a class has none.
     """
@@ -69,12 +73,14 @@ def fit_logistic(
         odds = features.times(weights) + bias
         errors = used * (_sigmoid(odds) - labels)
         loss = used @ (np.logaddexp(0, odds) - labels * odds) + np.logaddexp(0, bias) - bias / 2
-        slope = features.column_sums(errors) + penalty * weights
+        drift = weights - prior
+        slope = features.column_sums(errors) + penalty * drift
         bias_slope = errors.sum() + _sigmoid(bias) - 0.5
-        return loss + penalty * weights @ weights / 2, np.append(slope, bias_slope)
+        return loss + penalty * drift @ drift / 2, np.append(slope, bias_slope)
 
     positives = np.count_nonzero(used & labels)
     point = np.zeros(features.shape[1] + 1)
+    point[:-1] = prior
     point[-1] = np.log((positives + 0.5) / (np.count_nonzero(used) - positives + 0.5))
     loss, slope = loss_and_slope(point)
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)

@@ -67,7 +67,7 @@ def fit_weights(pages: DataFrame, *, max_blocks: int = 100_000) -> dict[str, flo
     """Learn the classifier's weights from ``html`` whose main ``text`` is known.
 
     A block is content if that text contains it. At most ``max_blocks`` are collected, chosen by
-    hash. Null counts as empty in both columns, and without any block all weights are zero.
+    hash. Null counts as empty in both columns, and a feature that is never seen keeps its default.
     """
 
     def examples(html: str, text: str) -> list[tuple]:
@@ -86,8 +86,8 @@ def fit_weights(pages: DataFrame, *, max_blocks: int = 100_000) -> dict[str, flo
     )
     values = np.reshape(sample["values"].to_pylist(), (-1, len(WEIGHTS)))
     features = SparseMatrix(values.shape, *np.nonzero(values), values[values != 0])
-    labels = sample["label"].to_numpy()
-    model = fit_logistic(features, labels, np.ones(len(labels), bool), penalty=1.0)
+    labels, defaults = sample["label"].to_numpy(), np.fromiter(WEIGHTS.values(), float)
+    model = fit_logistic(features, labels, np.ones(len(labels), bool), penalty=1.0, prior=defaults)
     weights = dict(zip(WEIGHTS, model.weights.tolist()))
     return weights | {"bias": weights["bias"] + model.bias}
 

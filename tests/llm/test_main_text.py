@@ -79,6 +79,7 @@ def test_weights_fitted_on_some_layouts_serve_the_others(spark):
     weights = fit_weights(spark.createDataFrame(labelled, "html string, text string"))
     assert weights["in_core"] > 0 > weights["link_share"]
     assert [main_text(page, weights) for page in whole[1::2]] == [TEXT] * len(whole[1::2])
+    assert fit_weights(spark.createDataFrame([], "html string, text string")) == WEIGHTS
 
 
 def test_references_markup_and_white_space():

@@ -103,7 +103,7 @@ def test_each_language_has_a_band_with_two_ends(spark):
         cases,
         "lang string, n_words long, n_repeat_words long, log_perplexity double, "
         "standard_error double, wanted boolean",
-    ).selectExpr("*", "0 AS n_symbols")
+    ).selectExpr("*", "0 AS n_symbols", "5 * n_words AS word_chars")
     verdicts = judge_quality(measures, perplexity_bands(measures)).collect()
     assert [row.kept for row in verdicts] == [row.wanted for row in verdicts]
     assert len(verdicts) == len(cases)
