@@ -61,7 +61,7 @@ def run_two_hop_join(
     return from_text_topic(topic.read(), "env", "link")
 
 
-def declared_partitions(spark: SparkSession, data_dir: str) -> dict[str, int]:
+def read_partition_counts(spark: SparkSession, data_dir: str) -> dict[str, int]:
     """The numbers of partitions for :func:`run_two_hop_join`, from tables that are complete."""
     counts = (count_partitions(spark, source) for source in link_sources(data_dir))
     return dict(zip(("org_partitions", "lkc_partitions"), counts))
@@ -71,7 +71,7 @@ def two_hop_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links of the five-minute join, as published to ``org_to_lkc``."""
     work = work_folder(spark, "two_hop_join")
     locations = *link_sources(data_dir), f"{work}/org_to_lkc", f"{work}/checkpoint"
-    return run_two_hop_join(spark, *locations, **declared_partitions(spark, data_dir))
+    return run_two_hop_join(spark, *locations, **read_partition_counts(spark, data_dir))
 
 
 def run_org_to_lkc_index(

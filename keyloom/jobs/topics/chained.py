@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.jobs.links.live import declared_partitions, run_two_hop_join
+from keyloom.jobs.links.live import read_partition_counts, run_two_hop_join
 from keyloom.jobs.placement.index import run_inverted_index
 from keyloom.jobs.topics.transfer import consume, fresh_topics, produce
 from keyloom.jobs.words.totals import run_word_count
@@ -81,7 +81,7 @@ def _feed_and_run(
     tables = {name: read_records(spark, data_dir, name) for name in TEXT_TOPICS}
     parts = {name: split_by_offset(records, loads) for name, records in tables.items()}
     locations = prefix, prefix, f"{work}/lines", f"{work}/checkpoint"
-    partitions = declared_partitions(spark, data_dir)
+    partitions = read_partition_counts(spark, data_dir)
     for number in range(loads):
         for name in TEXT_TOPICS:
             produce(parts[name][number], prefix + name, f"load-{number}")

@@ -146,7 +146,8 @@ def salted_join(
     def hands(side: DataFrame) -> Column:
         return F.when(may_be_heavy(side, on, heavy), salts).otherwise(1)
 
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), hands(rows)).cast("int"))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*hashable), hands(rows)).cast("int"))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), hands(lookup) - 1)))
     keys = [*on, "_salt"]
     dealt = dealt.repartition(settings.shuffle_width(rows.sparkSession), *keys)
