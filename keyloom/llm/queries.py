@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom import settings
 from keyloom.llm import decontamination, lm_scoring, mixing, quality, simhash, toxicity, warc
 from keyloom.llm.licenses import scan_licenses
 from keyloom.llm.main_text import extract_main_text
@@ -17,9 +18,16 @@ TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 FOLDS, HELD_OUT_FOLD = 5, 1
 
+# Just under two of the slices that a task works on. A batch is held by both the JVM and Python.
+ARROW_BATCH_BYTES = 7_500_000
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One of ``documents``, ``pages``, ``labels`` and ``benchmark``, with all its columns."""
+    """One of ``documents``, ``pages``, ``labels`` and ``benchmark``, with all its columns.
+
+    A session that has not chosen a size for Arrow batches gets one that suits long texts.
+    """
+    settings.set_default(spark, "spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
     rows = spark.read.parquet(table_path(data_dir, name))
     return spread_over_cores(rows) if name in ("documents", "pages") else rows
 
