@@ -65,7 +65,7 @@ def mix_sources(documents: DataFrame, rates: DataFrame, *, seed: int = 0) -> Dat
         "target_weight": F.col("weight"),
         "rate": F.col("rate"),
         "copy": F.col("copy"),
-        "shuffle_key": shuffle_key(F.col("row.doc_id"), F.col("copy"), seed),
+        "shuffle_key": shuffle_key(F.col("row.doc_id"), F.col("copy"), seed, F.col("chance")),
     }
     kept = {name: F.col("row")[name] for name in documents.columns if name.lower() not in added}
     mixed = copies.select(*(value.alias(name) for name, value in (kept | added).items()))
@@ -75,9 +75,15 @@ def mix_sources(documents: DataFrame, rates: DataFrame, *, seed: int = 0) -> Dat
     return ranged.sortWithinPartitions("shuffle_key")
 
 
-def shuffle_key(doc_id: Column, copy: Column, seed: int = 0) -> Column:
-    """Where a copy of a document stands in the shuffled mixture, from 0 to below 1."""
-    return _uniform(F.xxhash64(F.lit(seed), doc_id, copy.cast("long")))
+def shuffle_key(
+    doc_id: Column, copy: Column, seed: int = 0, stand_in: Column | None = None
+) -> Column:
+    """Where a copy of a document stands in the shuffled mixture, from 0 to below 1.
+
+    Documents without an id are spread by ``stand_in``, or they would all meet in one task.
+    """
+    without_id = F.when(doc_id.isNull(), stand_in)
+    return _uniform(F.xxhash64(F.lit(seed), doc_id, copy.cast("long"), without_id))
 
 
 def poisson_quantile(rate: Column, chance: Column) -> Column:

@@ -62,6 +62,13 @@ def test_odd_rows_and_columns_come_through(spark):
     }
 
 
+def test_documents_without_ids_and_with_a_map_are_spread(spark, tiny_limits):
+    table = documents(spark, [(None, f"text {n}", "en", "ab"[n % 9 == 0]) for n in range(200)])
+    table = table.selectExpr("*", "map('k', 'v') AS details")
+    result = mix_sources(table, repetition_rates(table)).collect()
+    assert len({row.shuffle_key for row in result}) == len(result) > 100
+
+
 def test_no_documents_or_no_weight(spark):
     for table, weights in [(documents(spark, []), None), (documents(spark, [(1, "a")]), {})]:
         assert mix_sources(table, repetition_rates(table, weights)).collect() == []
