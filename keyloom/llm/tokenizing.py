@@ -101,11 +101,13 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
 def _piece_starts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     """Places where the byte-level pattern always splits, and the end of the data.
 
-    These are: before the space or line feed that ends a run of white space, after such a line feed,
-    and between an ASCII letter and any other ASCII character.
+    These are: before a space or line feed that ends a run of white space amid a text, after such a
+    line feed, and between an ASCII letter and any other ASCII character.
     """
     is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
-    before_solid = _IS_SOLID.take(data[1:])
+    goes_on_solid = np.append(_IS_SOLID.take(data), False)
+    goes_on_solid[text_starts] = False
+    before_solid = goes_on_solid[1:-1]
     ends_line = (data[:-1] == ord("\n")) & before_solid
     cuts = np.zeros(len(data) + 1, bool)
     cuts[:-2] = ends_line | ((data[:-1] == ord(" ")) & before_solid)

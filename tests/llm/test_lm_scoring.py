@@ -6,7 +6,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from hypothesis import given, settings as trials
+from hypothesis import given
+from hypothesis import settings as trials
 from hypothesis import strategies as st
 
 from keyloom.llm import sql

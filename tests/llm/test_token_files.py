@@ -7,7 +7,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings as trials
+from hypothesis import example, given
+from hypothesis import settings as trials
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -39,6 +40,7 @@ def test_remembered_pieces_give_the_ids_of_whole_texts(name):
 
     @trials(database=None, deadline=None, max_examples=500)
     @given(st.lists(texts | st.text(), min_size=1))
+    @example(["white space at the end\n\n", "of a text  ", "stays whole"])
     def check(texts):
         ids, offsets = encoder.encode(pa.array(["before", *texts])[1:])
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(plain, texts))
