@@ -4,12 +4,13 @@ import base64
 import gzip
 import hashlib
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PythonException
 
 from keyloom import settings
-from keyloom.llm import sql
+from keyloom.llm import sql, warc
 from keyloom.llm.queries import archived_pages
 from keyloom.llm.storage import published, read_manifest
 from keyloom.llm.warc import read_warc, write_warc
@@ -75,6 +76,14 @@ def test_bytes_do_not_depend_on_layout_or_plan(spark, archive, tmp_path):
     assert contents(tmp_path) == contents(archive)
 
 
+def test_a_write_that_broke_off_can_be_run_again(spark, archive, tmp_path):
+    with patch.object(warc, "commit", side_effect=OSError("made-up crash")), pytest.raises(OSError):
+        write_warc(pages(spark, ROWS), str(tmp_path), file_bytes=4000)
+    assert contents(tmp_path).keys() == contents(archive).keys() - {"manifest.json"}
+    write_warc(pages(spark, ROWS), str(tmp_path), file_bytes=4000)
+    assert contents(tmp_path) == contents(archive)
+
+
 def test_small_payloads_may_all_be_responses(spark, tmp_path):
     rows = [(n, "u", html) for n, html in enumerate(["abc", "abc", "abcd", "abcd"])]
     write_warc(pages(spark, rows), f"file://{tmp_path}", min_revisit_bytes=4)
