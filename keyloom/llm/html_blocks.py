@@ -47,8 +47,11 @@ _FURNITURE_WORDS = frozenset(
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 
-# A class name such as has-sidebar or tag-social says what is near an element, not what it is.
-_ASIDE_REMARK = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
+# A class name such as has-sidebar or comments-open says what is near an element, not what it is.
+_ASIDE_REMARK = re.compile(
+    r"(?<!\S)(?:(?:has|no|with|without|tag|category)[-_]|content[-_]sidebar"
+    r"|comments[-_](?:open|closed|enabled|disabled))\S*"
+)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _MARKUP_START = re.compile("<[A-Za-z!?/]")
@@ -123,6 +126,10 @@ class _BlockParser(HTMLParser):
         if self._holders[-1].tag == "p" and not (tag in _INLINE or tag in _UNSEEN or self._unseen):
             self._close_through("p")
         parent = self._open[-1]
+        # Classes inside code name its syntax, and a page that hides itself is shown by a script.
+        is_code = tag in _INLINE and (self._open_tags["pre"] or self._open_tags["code"])
+        if is_code or tag in ("html", "body"):
+            attrs = []
         element = Element(tag, parent, parent.depth + 1, _role(tag, attrs))
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -190,8 +197,10 @@ def _role(tag: str, attrs: list[tuple[str, str | None]]) -> str | None:
     if tag in _FURNITURE_TAGS:
         return "furniture"
     words = {tag}
-    if attrs and tag not in ("html", "body"):
-        names = (value for name, value in attrs if value and name in ("class", "id", "role"))
+    if attrs:
+        # A heading's id is an anchor that is made from its own words.
+        telling = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+        names = (value for name, value in attrs if value and name in telling)
         words.update(map(str.lower, _NAME_WORD.findall(_ASIDE_REMARK.sub("", " ".join(names)))))
     if not words.isdisjoint(_FURNITURE_WORDS):
         return "furniture"

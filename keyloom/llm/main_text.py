@@ -186,7 +186,30 @@ def _furniture(page: Page) -> set[Element]:
     headers = {element for element in page.elements if element.role == "header"}
     headers -= {header for header in headers & titled if header.parent.role == "content"}
     headers -= _inside(page, _tagged(page, "article", "main"))
-    return headers | {e for e in page.elements if e.role == "furniture"} - wrappers
+    announced = {element for element in page.elements if element.role == "furniture"}
+    return headers | (announced | _replies(page)) - wrappers
+
+
+def _replies(page: Page) -> set[Element]:
+    """Articles that follow a story inside its own, which is how HTML marks up comments.
+
+    The element that lists them goes too. A lone inner article may be the story's body, and stays.
+    """
+    article_of: dict[Element | None, Element | None] = {None: None}
+    inner: dict[Element, set[Element]] = {}
+    for element in page.elements:
+        outer = article_of[element.parent]
+        article_of[element] = element if element.tag == "article" else outer
+        if element.tag == "p" and outer:
+            inner.setdefault(outer, set())
+        elif element.tag == "article" and outer in inner:
+            inner[outer].add(element)
+    unnamed = ({e for e in articles if e.role == "article"} for articles in inner.values())
+    replies = set().union(*(articles for articles in unnamed if len(articles) > 1))
+    if not replies:
+        return replies
+    story = _around(page, _tagged(page, "p") - _inside(page, replies))
+    return replies | {reply.parent for reply in replies} - story
 
 
 def _headline(blocks: list[Block], title: str) -> Block | None:

@@ -44,6 +44,10 @@ LAYOUTS = {
     "heading apart": f"<div>{LINKS}</div><h1>Big news</h1>"
     f"<div><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p></div><div>{LINKS}</div>",
     "cut short": f"<nav>{LINKS}</nav></div></b><article>{STORY.removesuffix('</p>')}",
+    "comments as inner articles": f"<article>{STORY}<section><h3>Two thoughts</h3>"
+    + f"<article><p>{OTHER}</p></article>" * 2,
+    "body as an inner article": f"<article><h1>Big news</h1><p>{FIRST}</p><article><p>Yes.</p>"
+    f"<p>{SECOND}</p></article><article class='comment'><p>{OTHER}</p></article></article>",
 }
 
 
@@ -66,6 +70,24 @@ def test_layouts(layout):
     assert main_text(f"<html>{HEAD}<body>{LAYOUTS[layout]}") == TEXT
 
 
+@pytest.mark.parametrize(
+    "opening",
+    [
+        "<article class='post comments-open'>",
+        "<div class='content-sidebar-wrap'><article>",
+        "<body style='display: none'><article>",
+    ],
+)
+def test_a_remark_on_the_layout_does_not_hide_the_story(opening):
+    assert main_text(f"{opening}<p>{FIRST}</p></article><aside>{OTHER}</aside>") == FIRST
+
+
+def test_anchors_and_highlighted_code_are_no_furniture():
+    code = "<pre>x = 1 <span class='comment'># one</span></pre>"
+    page = f"<article>{STORY}<h2 id='related-work'>Related work</h2>{code}</article>"
+    assert main_text(page) == f"{TEXT} Related work x = 1 # one"
+
+
 def test_neighbours_keep_a_block_that_the_classifier_alone_would_drop():
     page = f"<article><p>{FIRST}</p><p><a href='/'>The report</a></p><p>{SECOND}</p>{LINKS}"
     link = list(block_features(parse_page(page)))[1]
