@@ -1,13 +1,14 @@
 """Toxicity by a classifier chain (Read and others, 2011).
 
-Each category has a linear model over words and word stems, and over the probabilities of all the
-categories before it. In training those probabilities come from models that did not see the row, so
-a later model learns how far they can be trusted on new text. The last category is the verdict.
+Each category has a linear model over *terms*, which are words and word stems, and over the
+probabilities of all the categories before it. In training those probabilities come from models that
+did not see the row, so a later model learns how far they can be trusted on new text. The last
+category is the verdict.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -37,7 +38,13 @@ CATEGORIES = (*KIND_WORDS, "veiled", "toxic")
 _STEM_LENGTHS = (3, 5, 7)
 _PHRASE_WORDS = 5
 _CONFIDENCE = 2.0
-_LEAST_LIFT = 0.2
+_LEAST_LIFT = 0.3
+
+# One text speaks for a term with at most so many of its occurrences.
+_MOST_REPEATS = 6
+
+# A term's density is its count per _DENSITY_WORDS, in a text made longer by _PADDING_WORDS.
+_DENSITY_WORDS, _PADDING_WORDS = 200, 50
 
 
 @dataclass(frozen=True)
@@ -49,7 +56,8 @@ class ClassifierChain:
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The probability of each category for each text."""
-        features, found = _term_matrix(_words(texts), self.terms), []
+        words = _words(texts)
+        features, found = _features(_term_counts(words, self.terms), words.lengths), []
         for model in self.models.values():
             found.append(model.probabilities(features))
             features = features.with_column(found[-1])
@@ -114,19 +122,22 @@ def train_chain(
     marked = F.exists(F.array(*categories), lambda label: label).eqNullSafe(True)
     examples = materialize(examples.select("text", *categories, marked.alias("is_marked")))
     terms = _telling_terms(examples, max_terms)
-    found = per_text(partial(_term_rows, terms=terms), "array<struct<term: int, value: float>>")
-    sample = examples.withColumns({"found": found, "hash": F.xxhash64("text")}).drop("text")
+    counted = "struct<length: long, found: array<struct<term: int, count: int>>>"
+    described = per_text(partial(_term_rows, terms=terms), counted).alias("described")
+    sample = examples.select(*categories, "is_marked", described, F.xxhash64("text").alias("hash"))
     sample = sample.toArrow().sort_by("hash")
 
-    entries = sample["found"].combine_chunks()
+    lengths, entries = sample["described"].combine_chunks().flatten()
     columns, values = (field.to_numpy() for field in entries.flatten().flatten())
     rows = pc.list_parent_indices(entries).to_numpy()
-    features = SparseMatrix((len(sample), len(terms)), rows, columns, values)
+    counts = SparseMatrix((len(sample), len(terms)), rows, columns, values)
+    features = _features(counts, lengths.to_numpy())
     is_marked, fold_of = sample["is_marked"].to_numpy(), np.arange(len(sample)) % folds
 
     def fit(labels: np.ndarray, used: np.ndarray) -> LinearModel:
-        telling = _screen(features, len(terms), is_marked, used)
-        return fit_logistic(features.only(telling[features.columns]), labels, used, penalty)
+        telling = _screen(counts, is_marked, used)
+        usable = np.concatenate([telling, telling, np.ones(len(models), bool)])
+        return fit_logistic(features.only(usable[features.columns]), labels, used, penalty)
 
     models = {}
     for category in categories:
@@ -177,32 +188,50 @@ def _forms(words: pa.Array) -> list[pa.Array]:
     return [words, *(pc.if_else(fits, stem, None) for fits, stem in zip(long_enough, stems))]
 
 
-def _term_matrix(words: Words, terms: pa.Array) -> SparseMatrix:
-    """For each text and term, the logarithm of one more than its count."""
+def _term_counts(words: Words, terms: pa.Array) -> SparseMatrix:
+    """How often each text has each term."""
     owners, cells = words.owners, []
     for form in _forms(words.distinct):
         columns = pc.index_in(form, value_set=terms).fill_null(-1).to_numpy()[words.codes]
         cells.append((owners * len(terms) + columns)[columns >= 0])
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     shape = len(words.lengths), len(terms)
-    return SparseMatrix(shape, *np.divmod(cells, max(1, len(terms))), np.log1p(counts))
+    return SparseMatrix(shape, *np.divmod(cells, max(1, len(terms))), counts)
+
+
+def _features(counts: SparseMatrix, lengths: np.ndarray) -> SparseMatrix:
+    """The logarithms of all terms' counts, then of their densities.
+
+    The count finds abuse in a long text, and the density a single word of it in a short one.
+    """
+    texts, terms = counts.shape
+    densities = counts.values * (_DENSITY_WORDS / (lengths[counts.rows] + _PADDING_WORDS))
+    return SparseMatrix(
+        (texts, 2 * terms),
+        np.tile(counts.rows, 2),
+        np.append(counts.columns, counts.columns + terms),
+        np.log1p(np.append(counts.values, densities)),
+    )
 
 
 def _term_rows(texts: pa.Array, terms: pa.Array) -> pa.Array:
-    matrix = _term_matrix(_words(texts), terms)
-    fields = [matrix.columns.astype(np.int32), matrix.values.astype(np.float32)]
-    return _by_row(matrix, pa.StructArray.from_arrays(fields, ["term", "value"]))
+    words = _words(texts)
+    counts = _term_counts(words, terms)
+    found = _by_row(counts, pa.array(counts.columns, pa.int32()))
+    return pa.StructArray.from_arrays([words.lengths, found], ["length", "found"])
 
 
-def _distinct_terms(texts: pa.Array) -> pa.Array:
+def _all_terms(texts: pa.Array) -> pa.Array:
     words = _words(texts)
     terms = pa.concat_arrays(_forms(words.distinct)).drop_null().unique()
-    matrix = _term_matrix(words, terms)
-    return _by_row(matrix, terms.take(matrix.columns).cast(pa.string()))
+    counts = _term_counts(words, terms)
+    return _by_row(counts, terms.take(counts.columns).cast(pa.string()))
 
 
-def _by_row(matrix: SparseMatrix, entries: pa.Array) -> pa.Array:
-    offsets = np.searchsorted(matrix.rows, np.arange(matrix.shape[0] + 1))
+def _by_row(counts: SparseMatrix, terms: pa.Array) -> pa.Array:
+    """A list of ``term, count`` for each text, given the term of each entry."""
+    entries = pa.StructArray.from_arrays([terms, counts.values.astype(np.int32)], ["term", "count"])
+    offsets = np.searchsorted(counts.rows, np.arange(counts.shape[0] + 1))
     return pa.ListArray.from_arrays(offsets.astype(np.int32), entries)
 
 
@@ -220,36 +249,52 @@ def _lowest_phrase(texts: pa.Array) -> pa.Array:
     return pa.array(lowest)
 
 
-def _sure_share(marked: Column | np.ndarray, texts: Column | np.ndarray) -> Column | np.ndarray:
-    """The lower end of Wilson's interval for the share of a term's texts that are marked."""
+def _sure_share(marked: Column | np.ndarray, total: Column | np.ndarray) -> Column | np.ndarray:
+    """The lower end of Wilson's interval for the share of a term's occurrences that are marked."""
     slack = _CONFIDENCE**2
-    spread = _CONFIDENCE * (marked * (texts - marked) / texts + slack / 4) ** 0.5
-    return (marked + slack / 2 - spread) / (texts + slack)
+    spread = _CONFIDENCE * (marked * (total - marked) / total + slack / 4) ** 0.5
+    return (marked + slack / 2 - spread) / (total + slack)
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     """The terms that most surely go with a mark. Each fit narrows them down by its own rows."""
-    is_marked = F.col("is_marked").cast("int")
+    is_marked, repeats = F.col("is_marked").cast("int"), F.least("count", F.lit(_MOST_REPEATS))
     usual = examples.agg(F.avg(is_marked)).first()[0] or 0.0
     # Exploded at once: for a named column Catalyst adds a filter that calls Python a second time.
-    term = F.explode(per_text(_distinct_terms, "array<string>")).alias("term")
+    each_term = F.inline(per_text(_all_terms, "array<struct<term: string, count: int>>"))
     best = (
-        examples.select("is_marked", term)
+        examples.select("is_marked", each_term)
         .groupBy("term")
-        .agg(_sure_share(F.sum(is_marked), F.count("*")).alias("share"))
-        .where(F.col("share") > usual + _LEAST_LIFT / 2 * (1 - usual))
+        .agg(
+            F.sum(is_marked).alias("texts"),
+            F.sum(is_marked * repeats).alias("marked"),
+            F.sum(repeats).alias("total"),
+        )
+        .withColumn("share", _sure_share(F.col("marked"), F.col("total")))
+        .where((F.col("texts") > 1) & (F.col("share") > usual + _LEAST_LIFT / 2 * (1 - usual)))
         .orderBy(F.desc("share"), "term")
         .limit(max_terms)
     )
-    return pa.array([term for term, _ in best.collect()], pa.large_string())
+    marked = {row.term: row.marked for row in best.collect()}
+    idle = _idle_stems(marked)
+    return pa.array([term for term in marked if term not in idle], pa.large_string())
+
+
+def _idle_stems(marked: Mapping[str, int]) -> set[str]:
+    """Stems that a longer term fully explains. They would only catch harmless words."""
+    return {
+        f"{term[:length]}*"
+        for term, occurrences in marked.items()
+        for length in _STEM_LENGTHS
+        if length < len(term.removesuffix("*")) and marked.get(f"{term[:length]}*") == occurrences
+    }
 
 
-def _screen(
-    features: SparseMatrix, terms: int, is_marked: np.ndarray, used: np.ndarray
-) -> np.ndarray:
-    """The columns that a fit may use: earlier categories, and terms that tell in its rows."""
-    presence = replace(features, values=np.ones(len(features.values)))
-    marked, texts = presence.column_sums(used & is_marked), presence.column_sums(used)
+def _screen(counts: SparseMatrix, is_marked: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """Whether each term tells in the ``used`` rows, and in more than one of them."""
+    repeats = replace(counts, values=np.minimum(counts.values, _MOST_REPEATS))
+    marked, total = repeats.column_sums(used & is_marked), repeats.column_sums(used)
+    texts = replace(counts, values=np.ones(len(counts.values))).column_sums(used & is_marked)
     usual = np.count_nonzero(used & is_marked) / max(1, np.count_nonzero(used))
-    telling = _sure_share(marked, np.maximum(texts, 1)) > usual + _LEAST_LIFT * (1 - usual)
-    return telling | (np.arange(features.shape[1]) >= terms)
+    share = _sure_share(marked, np.maximum(total, 1))
+    return (texts > 1) & (share > usual + _LEAST_LIFT * (1 - usual))

@@ -1,6 +1,7 @@
 """The classifier chain: held-out accuracy, what later links learn, and odd rows."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,7 +49,7 @@ def test_new_texts_and_new_forms_of_a_word(spark, chain):
 
 
 def test_the_verdict_leans_on_earlier_categories(chain):
-    earlier = dict(zip(chain.models, chain.models["toxic"].weights[len(chain.terms) :]))
+    earlier = dict(zip(chain.models, chain.models["toxic"].weights[2 * len(chain.terms) :]))
     assert len(earlier) == len(chain.models) - 1
     assert earlier["insult"] > 0.5 and earlier["veiled"] > 0.5
 
@@ -57,9 +58,32 @@ def test_later_models_learn_from_predictions_for_unseen_rows(spark):
     # Each word marks just two texts: enough to be picked by a model of all rows, but not by one
     # that leaves either of them out. Fed its own fitted values, the chain would trust the first.
     marked = [(f"{n // 2:03d}", True, True) for n in range(60)]
-    plain = [(f"plain {n}x", False, False) for n in range(600)]
+    plain = [(f"plain {n}x", False, False) for n in range(1800)]
     examples = spark.createDataFrame(marked + plain, "text string, early boolean, late boolean")
-    assert train_chain(examples, ["early", "late"]).models["late"].weights[-1] < 0.5
+    chain = train_chain(examples, ["early", "late"])
+    assert chain.predict(pa.array(["007"]))[0]["early"].as_py() > 0.5
+    assert chain.models["late"].weights[-1] < 0.5
+
+
+def rejected_after(spark, toxic_texts, new_texts):
+    rows = [(prose(n, 40), False) for n in range(100)] + [(text, True) for text in toxic_texts]
+    chain = train_chain(spark.createDataFrame(rows, "text string, toxic boolean"), ["toxic"])
+    return [row["toxic"] > 0.5 for row in chain.predict(pa.array(new_texts)).to_pylist()]
+
+
+def test_repeats_in_two_texts_teach_a_word_but_not_repeats_in_one(spark):
+    # The abuse is made up for the test.
+    abuse = [" idiot"] * 30 + [" grumbx" * 5] * 2 + [" idiot" + " teapot" * 50]
+    taught = [prose(n, 40) + words for n, words in enumerate(abuse, 100)]
+    new = [prose(200, 40) + word * 5 for word in (" grumbx", " teapot")]
+    assert rejected_after(spark, taught, new) == [True, False]
+
+
+def test_harmless_words_that_begin_like_abuse_are_kept(spark):
+    # The abuse is made up for the test.
+    taught = [prose(n, 40) + " moron" for n in range(100, 120)]
+    new = ["More mortar, more morale: one more morning.", "what a moron"]
+    assert rejected_after(spark, taught, new) == [False, True]
 
 
 def test_odd_rows_are_kept_as_they_are(spark, chain):
