@@ -8,7 +8,7 @@ table stays empty.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.llm import decontamination, mixing, simhash, toxicity
@@ -40,14 +40,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every copy to token files, and list them as read back.
+    """Write every copy to token files in the mixture's order, and list them as read back.
 
-    The files stand in order of id. ``shuffle_key`` is each copy's place in the mixture, the order
-    in which a trainer takes them from the mapped files.
+    A null or empty text is the end id alone.
     """
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("start")) - 1
-    place = mixing.shuffle_key(F.col("doc_id"), copy)
-    return through_token_files(docs).withColumn("shuffle_key", place)
+    return through_token_files(docs, keep_order=True)
 
 
 STAGES = [

@@ -5,7 +5,7 @@ from __future__ import annotations
 import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -99,6 +99,17 @@ def even_runs(offsets: np.ndarray, size: int) -> Iterator[slice]:
     return (slice(first, last) for first, last in pairwise(cuts.tolist()))
 
 
+def runs_of(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[Iterator[pa.RecordBatch]]:
+    """Each run of rows that agree in a column without nulls, as parts of the batches it spans."""
+
+    def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        ends = pc.run_end_encode(batch[column]).run_ends.to_pylist()
+        return (batch[first:end] for first, end in pairwise([0, *ends]))
+
+    runs = groupby(chain.from_iterable(map(parts, batches)), lambda part: part[column][0].as_py())
+    return (run for _, run in runs)
+
+
 def ranges(firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The runs ``first, first + 1, ...`` of the given lengths, end to end."""
     shifts = np.repeat(firsts - (np.cumsum(lengths) - lengths), lengths)

@@ -50,7 +50,8 @@ def mix_sources(documents: DataFrame, rates: DataFrame, *, seed: int = 0) -> Dat
     The mean is the ``rate`` of its source; a source without one is left out. The draw is fixed by
     the id, the text and ``seed``, so a retried task repeats it, and so does a repeated row. Adds
     ``target_weight``, ``rate``, ``copy`` (from 0) and ``shuffle_key``, by which the result is
-    sorted within and across its partitions.
+    sorted within and across its partitions. It follows from the draw, so texts that share an id,
+    or have none, are spread like any others.
     """
     by_source = rates.select(join_key("source").alias("source"), "weight", "rate")
     chance = _uniform(F.xxhash64(F.lit(seed), "doc_id", or_empty("text")))
@@ -65,7 +66,7 @@ def mix_sources(documents: DataFrame, rates: DataFrame, *, seed: int = 0) -> Dat
         "target_weight": F.col("weight"),
         "rate": F.col("rate"),
         "copy": F.col("copy"),
-        "shuffle_key": shuffle_key(F.col("row.doc_id"), F.col("copy"), seed, F.col("chance")),
+        "shuffle_key": _uniform(F.xxhash64("chance", "copy")),
     }
     kept = {name: F.col("row")[name] for name in documents.columns if name.lower() not in added}
     mixed = copies.select(*(value.alias(name) for name, value in (kept | added).items()))
@@ -75,17 +76,6 @@ def mix_sources(documents: DataFrame, rates: DataFrame, *, seed: int = 0) -> Dat
     return ranged.sortWithinPartitions("shuffle_key")
 
 
-def shuffle_key(
-    doc_id: Column, copy: Column, seed: int = 0, stand_in: Column | None = None
-) -> Column:
-    """Where a copy of a document stands in the shuffled mixture, from 0 to below 1.
-
-    Documents without an id are spread by ``stand_in``, or they would all meet in one task.
-    """
-    without_id = F.when(doc_id.isNull(), stand_in)
-    return _uniform(F.xxhash64(F.lit(seed), doc_id, copy.cast("long"), without_id))
-
-
 def poisson_quantile(rate: Column, chance: Column) -> Column:
     """The first count at which the Poisson distribution of mean ``rate`` passes ``chance``.
 

@@ -10,7 +10,6 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, groupby, pairwise
 from typing import Any, Protocol
 
 import numpy as np
@@ -21,7 +20,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.llm.batches import WHITE_SPACE, Words, hash_texts, joined_bytes, slices, split_words
+from keyloom.llm.batches import (
+    WHITE_SPACE,
+    Words,
+    hash_texts,
+    joined_bytes,
+    runs_of,
+    slices,
+    split_words,
+)
 from keyloom.llm.columns import or_empty
 from keyloom.llm.ngrams.tallies import Tally, by_shard, distinct, shard_cuts
 from keyloom.llm.storage import is_mounted
@@ -104,7 +111,7 @@ class Chunks:
                 yield _messages(asked["chunk"].to_numpy(), shard, values, offsets)
 
         def resume(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
-            for first, *further in _by_chunk(batches):
+            for first, *further in runs_of(batches, "chunk"):
                 chunk, places = pickle.loads(zstandard.decompress(first["payload"][0].as_py()))
                 answers = [_contents(part)[0] for part in (first[1:], *further) if len(part)]
                 yield chunk | {name: np.hstack(answers).take(places, axis=1)}
@@ -211,14 +218,3 @@ def _contents(messages: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     layout = np.dtype(messages["layout"][0].as_py())
     data, offsets = joined_bytes(messages["payload"])
     return np.frombuffer(data, layout).T.copy(), offsets // layout.itemsize
-
-
-def _by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[pa.RecordBatch]]:
-    """The messages of each chunk, from batches that are sorted by chunk."""
-
-    def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        firsts = np.flatnonzero(np.diff(batch["chunk"].to_numpy(), prepend=-1)).tolist()
-        return (batch[first:end] for first, end in pairwise([*firsts, len(batch)]))
-
-    runs = groupby(chain.from_iterable(map(parts, batches)), lambda part: part["chunk"][0].as_py())
-    return (run for _, run in runs)

@@ -136,11 +136,11 @@ def chain_from_labels(documents: DataFrame, labels: DataFrame) -> toxicity.Class
     return toxicity.train_chain(toxicity.with_kinds(examples))
 
 
-def through_token_files(documents: DataFrame) -> DataFrame:
+def through_token_files(documents: DataFrame, *, keep_order: bool = False) -> DataFrame:
     """``doc_id, start, n_tokens, ids_crc32``, read back from token files in a new shared folder."""
     spark = documents.sparkSession
-    folder = work_folder(spark, "tokens")
-    write_token_files(documents, folder, bundled_tokenizer(TOKENIZER), end_id=END_ID)
+    folder, tokenizer = work_folder(spark, "tokens"), bundled_tokenizer(TOKENIZER)
+    write_token_files(documents, folder, tokenizer, end_id=END_ID, keep_order=keep_order)
     stored = read_token_files(spark, folder, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

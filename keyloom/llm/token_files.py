@@ -1,13 +1,15 @@
 """A corpus as flat files of token ids, for a trainer to memory-map.
 
-Documents stand in ascending order of ``doc_id`` over numbered shards, each of three files:
+Documents stand by ``doc_id``, or in the order of their table, in shards of four files each:
 
 - ``.bin``: the ids, as little-endian unsigned integers of 16 bits, or 32 for a larger vocabulary;
 - ``.idx``: unsigned 64-bit offsets into them, one for each document and one for the end;
-- ``.ids``: each document's ``doc_id``, in 64 bits.
+- ``.ids``: each document's ``doc_id``, in 64 bits;
+- ``.nul``: the places of the documents whose ``doc_id`` is null, in 64 bits; mostly empty.
 
-The manifest gives each shard's ``base``, the prefix sum of the ids in the shards before it, so that
-``base`` plus an offset is a place in the whole corpus. No task waits for another to learn it.
+The manifest lists the shards in order, each with its ``base``, the prefix sum of the ids in the
+shards before it. ``base`` plus an offset is a place in the whole corpus, and no task waits for
+another to learn it.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from keyloom.llm.batches import even_runs, slices
+from keyloom.llm.batches import even_runs, runs_of, slices
 from keyloom.llm.columns import or_empty
 from keyloom.llm.sharding import shard_bounds, sort_into_shards, sort_place
 from keyloom.llm.storage import (
@@ -43,24 +45,23 @@ _IDS_PER_BATCH = 1 << 20
 
 @dataclass(frozen=True)
 class TokenShard:
-    """One shard, memory-mapped. Its first ``null_ids`` documents have no ``doc_id``."""
+    """One shard, memory-mapped. The documents at the places ``null_ids`` have no ``doc_id``."""
 
     base: int
-    null_ids: int
     ids: np.ndarray
     offsets: np.ndarray
     doc_ids: np.ndarray
+    null_ids: np.ndarray
 
     @classmethod
     def open(cls, folder: str, entry: dict) -> TokenShard:
         """Map the files of an entry of the manifest, and check their sizes against it."""
-        stem = f"{folder}/{entry['name']}"
-        kinds = {"bin": entry["dtype"], "idx": "<u8", "ids": "<i8"}
-        ids, offsets, doc_ids = (np.frombuffer(mapped(f"{stem}.{e}"), t) for e, t in kinds.items())
-        documents = entry["documents"]
-        if (len(ids), len(offsets), len(doc_ids)) != (entry["tokens"], documents + 1, documents):
+        stem, documents = f"{folder}/{entry['name']}", entry["documents"]
+        kinds = {"bin": entry["dtype"], "idx": "<u8", "ids": "<i8", "nul": "<i8"}
+        arrays = [np.frombuffer(mapped(f"{stem}.{end}"), kind) for end, kind in kinds.items()]
+        if list(map(len, arrays)) != [entry["tokens"], documents + 1, documents, entry["null_ids"]]:
             raise ValueError(f"the files of {stem} do not have the sizes that the manifest gives")
-        return cls(entry["base"], entry["null_ids"], ids, offsets, doc_ids)
+        return cls(entry["base"], *arrays)
 
     def __len__(self) -> int:
         return len(self.doc_ids)
@@ -81,6 +82,7 @@ def write_token_files(
     tokenizer_file: str,
     *,
     end_id: int,
+    keep_order: bool = False,
     shard_bytes: int = 96 << 20,
 ) -> None:
     """Encode all texts, end each with ``end_id``, and write them to a folder without a manifest.
@@ -88,25 +90,32 @@ def write_token_files(
     A null or empty text is the end id alone. Every row is written, a repeated one too; null ids
     come first, and rows of one id stand in an order that their texts fix. A task takes about
     ``shard_bytes`` of text. Equal rows give equal files, and no rows an empty manifest.
+
+    ``keep_order`` is for a table that is in order already, such as a stored mixture. Nothing is
+    shuffled then, and each piece of a file that Spark reads becomes a shard. Rows stand by the name
+    of their file and their place in it, or by partition if they come from no file.
     """
     require_uncommitted(folder)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     highest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     dtype = "<u2" if highest < 1 << 16 else "<u4"
 
-    def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for first in batches:
-            name, encoder = f"tokens-{first['shard'][0].as_py():06d}", Encoder(definition)
-            parts = (b[part] for b in chain([first], batches) for part in slices(b["text"]))
+    def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(definition)
+        for number, run in enumerate(runs_of(batches, "origin")):
+            first = next(run)
+            name = f"tokens-{first['shard'][0].as_py():06d}-{number:04d}"
+            parts = (b[part] for b in chain([first], run) for part in slices(b["text"]))
             totals = _write_files(f"{folder}/{name}", parts, encoder, end_id, dtype)
-            yield pa.RecordBatch.from_pylist([{"name": name} | totals])
+            entry = {"origin": first["origin"][0].as_py(), "name": name} | totals
+            yield pa.RecordBatch.from_pylist([entry])
 
     rows = documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    rows = rows.withColumn("place", sort_place("doc_id", "text"))
-    sizes = materialize(rows.select("place", (F.octet_length("text") + 1).alias("bytes")))
-    shards = sort_into_shards(rows, shard_bounds(sizes, shard_bytes), "doc_id", "place.hash")
-    schema = "name string, documents long, null_ids long, tokens long"
-    entries = shards.mapInArrow(write_shard, schema).toArrow().sort_by("name").to_pylist()
+    shards = _as_they_stand(rows) if keep_order else _sorted_by_id(rows, shard_bytes)
+    schema = "origin string, name string, documents long, null_ids long, tokens long"
+    written = shards.mapInArrow(write_shards, schema).toArrow()
+    in_order = written.sort_by([("origin", "ascending"), ("name", "ascending")])
+    entries = in_order.drop_columns("origin").to_pylist()
     bases = accumulate((entry["tokens"] for entry in entries), initial=0)
     layout = {"dtype": dtype, "end_id": end_id}
     commit(folder, [entry | layout | {"base": base} for entry, base in zip(entries, bases)])
@@ -129,6 +138,19 @@ def read_token_files(spark: SparkSession, folder: str, *, packed: bool = False)
     return manifest_tasks(spark, folder).mapInArrow(read, schema)
 
 
+def _sorted_by_id(rows: DataFrame, shard_bytes: int) -> DataFrame:
+    rows = rows.withColumn("place", sort_place("doc_id", "text"))
+    sizes = materialize(rows.select("place", (F.octet_length("text") + 1).alias("bytes")))
+    shards = sort_into_shards(rows, shard_bounds(sizes, shard_bytes), "doc_id", "place.hash")
+    return shards.withColumn("origin", F.lit(""))
+
+
+def _as_they_stand(rows: DataFrame) -> DataFrame:
+    """Spark deals pieces of files to tasks by size, so each row names the piece that it is from."""
+    origin = F.format_string("%s %020d", F.input_file_name(), F.input_file_block_start())
+    return rows.withColumns({"shard": F.spark_partition_id(), "origin": origin})
+
+
 def _write_files(
     stem: str, parts: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int, dtype: str
 ) -> dict[str, int]:
@@ -137,6 +159,7 @@ def _write_files(
         published(f"{stem}.bin") as id_file,
         published(f"{stem}.idx") as offset_file,
         published(f"{stem}.ids") as doc_id_file,
+        published(f"{stem}.nul") as null_file,
     ):
         offset_file.write(np.zeros(1, "<u8"))
         for rows in parts:
@@ -144,6 +167,7 @@ def _write_files(
             id_file.write(np.insert(ids.astype(dtype), offsets[1:], end_id))
             offset_file.write((tokens + offsets + np.arange(len(offsets)))[1:].astype("<u8"))
             doc_id_file.write(rows["doc_id"].fill_null(0).to_numpy().astype("<i8"))
+            null_file.write((documents + np.flatnonzero(rows["doc_id"].is_null())).astype("<i8"))
             documents += len(rows)
             null_ids += rows["doc_id"].null_count
             tokens += len(ids) + len(rows)
@@ -158,7 +182,7 @@ def _documents(shard: TokenShard, part: slice, packed: bool) -> pa.RecordBatch:
         values = pa.Array.from_buffers(pa.binary(), len(within) - 1, buffers)
     else:
         values = pa.ListArray.from_arrays(within, ids)
-    has_no_id = np.arange(part.start, part.stop) < shard.null_ids
+    has_no_id = np.isin(np.arange(part.start, part.stop), shard.null_ids)
     return pa.record_batch(
         {
             "doc_id": pa.array(shard.doc_ids[part], mask=has_no_id),

@@ -62,8 +62,9 @@ def test_odd_rows_and_columns_come_through(spark):
     }
 
 
-def test_documents_without_ids_and_with_a_map_are_spread(spark, tiny_limits):
-    table = documents(spark, [(None, f"text {n}", "en", "ab"[n % 9 == 0]) for n in range(200)])
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_documents_with_one_id_or_none_and_with_a_map_are_spread(spark, tiny_limits, doc_id):
+    table = documents(spark, [(doc_id, f"text {n}", "en", "ab"[n % 9 == 0]) for n in range(200)])
     table = table.selectExpr("*", "map('k', 'v') AS details")
     result = mix_sources(table, repetition_rates(table)).collect()
     assert len({row.shuffle_key for row in result}) == len(result) > 100

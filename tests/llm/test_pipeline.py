@@ -50,14 +50,11 @@ def test_stages_pass_on_the_columns_of_the_documents(results):
     assert bag(results["mixing"]).keys() <= bag(results["decontamination"]).keys()
 
 
-def test_token_files_hold_every_copy_and_know_the_mixed_order(results):
+def test_token_files_hold_every_copy_in_the_mixed_order(results):
     mixed = results["mixing"].orderBy("_metadata.file_name", "_metadata.row_index").collect()
-    listed = results["token_files"].orderBy("shuffle_key").collect()
-    planted = range(200)
+    listed = results["token_files"].orderBy("start").collect()
     assert len(listed) == len(mixed) > len({row.doc_id for row in mixed})
-    assert [r.doc_id for r in listed if r.doc_id in planted] == [
-        r.doc_id for r in mixed if r.doc_id in planted
-    ]
+    assert [row.doc_id for row in listed] == [row.doc_id for row in mixed]
 
 
 def test_empty_tables(spark, tmp_path):

@@ -6,12 +6,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import example, given
 from hypothesis import settings as trials
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from keyloom import settings
 from keyloom.llm.queries import TOKENIZER, tokenized_documents
 from keyloom.llm.storage import read_manifest
 from keyloom.llm.token_files import (
@@ -70,6 +72,31 @@ def test_round_trip_with_an_id_that_spans_shards(spark, tmp_path, end_id, dtype)
     assert shards[-1][len(shards[-1]) - 1].tolist() == stored[-1].ids
 
 
+def assert_order_is_kept(table, rows, folder):
+    write_token_files(table, folder, bundled_tokenizer(TOKENIZER), end_id=2, keep_order=True)
+    stored = read_token_files(table.sparkSession, folder).orderBy("start").collect()
+    encode = plain_encoder()
+    assert [(r.doc_id, r.ids) for r in stored] == [(i, encode(text) + [2]) for i, text in rows]
+    assert [r.start for r in stored] == [0, *accumulate(r.n_tokens for r in stored)][:-1]
+
+
+def test_the_order_of_files_that_are_split_and_packed_into_tasks_is_kept(spark, tmp_path):
+    rows = [(n * 37 % 50, prose(n, 20 * n)) for n in range(60)] + odd_texts()
+    table = pa.table(list(zip(*rows)), ["doc_id", "text"])
+    for first in range(0, len(rows), 10):
+        pq.write_table(table[first : first + 10], tmp_path / f"part-{first:02d}", row_group_size=3)
+    sizes = {"spark.sql.files.maxPartitionBytes": 16_000, "spark.sql.files.openCostInBytes": 1}
+    with settings.overridden(spark, sizes):
+        assert_order_is_kept(spark.read.parquet(str(tmp_path)), rows, f"{tmp_path}/_tokens")
+    names = [entry["name"] for entry in read_manifest(f"{tmp_path}/_tokens")]
+    assert len(names) > 8 and any(name.endswith("-0001") for name in names)
+
+
+def test_rows_from_no_file_keep_the_order_of_their_partitions(spark, tmp_path):
+    table = spark.createDataFrame(odd_texts(), "doc_id long, text string")
+    assert_order_is_kept(table.selectExpr("*", "1 AS origin"), odd_texts(), str(tmp_path))
+
+
 def test_no_documents_and_no_second_write(spark, tmp_path):
     arguments = documents(spark, []), str(tmp_path), bundled_tokenizer(TOKENIZER)
     write_token_files(*arguments, end_id=2)
