@@ -13,7 +13,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -59,15 +59,22 @@ class KneserNey:
     contexts: HashArray
 
     def log_probabilities(self, chunk: Chunk) -> np.ndarray:
-        """The log10 probability of every token of a chunk that :func:`with_counts` prepared."""
-        probabilities = 1 / (self.counts[0].entries + 1)
+        """The log10 probability of every token of a chunk that :func:`with_counts` prepared.
+
+        Single words and one-word contexts are worked out per distinct token, then given to each.
+        """
+        codes, probabilities = chunk["codes"], 1 / (self.counts[0].entries + 1)
         for order, discounts in enumerate(self.discounts, 1):
             counts, sums = chunk[f"counts{order}"][1], chunk[f"contexts{order}"]
             total = sums[1]
             spared = sums[2] + sum(discount * n for discount, n in zip(discounts, sums[3:]))
+            if order == 2:
+                total, spared = total[codes], spared[codes]
             own = counts - np.array([0, *discounts])[np.minimum(counts, 3)]
             mixed = (own + spared * probabilities) / np.maximum(total, 1)
             probabilities = np.where(total > 0, mixed, probabilities)
+            if order == 1:
+                probabilities = probabilities[np.roll(codes, -1)]
         return np.log10(probabilities)
 
 
@@ -75,6 +82,7 @@ def train_kneser_ney(
     documents: DataFrame,
     folder: str,
     *,
+    where: Column | None = None,
     order: int = 2,
     min_count: int = 2,
     shard_bytes: int = 16 << 20,
@@ -84,10 +92,16 @@ def train_kneser_ney(
     N-grams of two or more words with less than ``min_count`` are counted but not stored, and their
     probability goes to the shorter order. With 2, a text is not made likely by its own n-grams, so
     the model can judge the corpus that it was counted on.
+
+    Only documents for which ``where`` holds are counted. Shards are sized from all documents, so a
+    costly condition runs on one pass and a sample, where a filtered input would run it on three.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
-    chunks_of = partial(token_chunks, carried=[], lower=False)
+
+    def chunks_of(rows: DataFrame) -> Chunks:
+        return token_chunks(rows if where is None else rows.where(where), [], lower=False)
+
     longest = partial(_ngrams_to_each_token, order=order)
     bounds = sampled_bounds(documents, chunks_of, longest, shard_bytes)
     context_bounds = hash_bounds(bounds.shape[1] + 1)
@@ -113,9 +127,13 @@ def train_kneser_ney(
 
 
 def with_counts(chunks: Chunks, model: KneserNey) -> Chunks:
-    """Look up all that :meth:`KneserNey.log_probabilities` needs."""
+    """Look up all that :meth:`KneserNey.log_probabilities` needs.
+
+    What depends on one word alone, its count and its sums as a context, is looked up for each
+    distinct token of a chunk. Longer n-grams and contexts are looked up for each token.
+    """
     for order, counts in enumerate(model.counts, 1):
-        ngrams = partial(_ngrams_to_each_token, order=order)
+        ngrams = partial(_ngrams_to_each_token, order=order) if order > 1 else _distinct_words
         contexts = partial(_contexts, order=order)
         chunks = chunks.looked_up(f"counts{order}", counts, ngrams)
         chunks = chunks.looked_up(f"contexts{order}", model.contexts, contexts)
@@ -167,9 +185,14 @@ def _tagged(kind: str, rows: pa.RecordBatch) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([row | {"kind": kind} for row in rows.to_pylist()], _SENT)
 
 
+def _distinct_words(chunk: Chunk) -> np.ndarray:
+    """Each distinct token as a key of one word."""
+    return (chunk["hashes"] >> 32).astype(np.uint32)[None]
+
+
 def _ngrams_to_each_token(chunk: Chunk, order: int) -> np.ndarray:
     """For each token, the n-gram that ends with the next, led by boundaries before its text."""
-    words = (chunk["hashes"] >> 32).astype(np.uint32)[chunk["codes"]]
+    words = _distinct_words(chunk).take(chunk["codes"])
     ngrams = np.stack([np.roll(words, back) for back in range(order - 2, -2, -1)])
     for back in range(1, order - 1):
         ngrams[order - 2 - back, places_in_text(chunk) < back] = BOUNDARY_HASH
@@ -177,9 +200,11 @@ def _ngrams_to_each_token(chunk: Chunk, order: int) -> np.ndarray:
 
 
 def _contexts(chunk: Chunk, order: int) -> np.ndarray:
-    """The key of each token's context. Single words all have the same one."""
-    ngrams = _ngrams_to_each_token(chunk, order)
-    return _context_keys(ngrams if order > 1 else ngrams[:, :1])
+    """Context keys: one for single words, one per distinct token for pairs, else one per token."""
+    if order > 2:
+        return _context_keys(_ngrams_to_each_token(chunk, order))
+    words = _distinct_words(chunk)
+    return _context_keys(words[:, :1] if order == 1 else np.vstack([words, words]))
 
 
 def _context_keys(ngrams: np.ndarray) -> np.ndarray:

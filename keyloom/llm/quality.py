@@ -28,6 +28,7 @@ SYMBOLS = "#*$%&|<>"
 
 _CHARACTERS_PER_MARK = 50
 _USUAL_QUANTILE = 0.85
+_HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SURFACE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -130,10 +131,22 @@ def _repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
+def _windows_sharing_a_hash(codes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Where windows begin that may be repeated in their text. Most are ruled out by one sort."""
+    hashes, codes = owners[: 1 - REPEAT_WINDOW].astype(np.uint64), codes.astype(np.uint64)
+    for step in range(REPEAT_WINDOW):
+        hashes *= _HASH_MULTIPLIER
+        hashes += codes[step : step + len(hashes)]
+    ordered = np.sort(hashes)
+    shared = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    return np.flatnonzero(pc.is_in(hashes, pa.array(shared)))
+
+
 def _in_repeated_window(words: Words) -> np.ndarray:
-    """Grow all windows word by word, dropping each as soon as it is unique in its text."""
+    """Grow likely repeats word by word, dropping each as soon as it is unique in its text."""
     owners = words.owners
-    firsts = np.flatnonzero(np.arange(len(owners)) + REPEAT_WINDOW <= words.starts[1:][owners])
+    firsts = _windows_sharing_a_hash(words.codes, owners)
+    firsts = firsts[firsts + REPEAT_WINDOW <= words.starts[1:][owners[firsts]]]
     groups = owners[firsts]
     for step in range(REPEAT_WINDOW):
         longer = groups * len(words.distinct) + words.codes[firsts + step]

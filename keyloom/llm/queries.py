@@ -101,7 +101,7 @@ def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's surface counts and perplexity, and whether it is kept."""
     documents = read_corpus_table(spark, data_dir)
-    model = train_kneser_ney(documents.where(quality.is_prose()), work_folder(spark, "kneser-ney"))
+    model = train_kneser_ney(documents, work_folder(spark, "kneser-ney"), where=quality.is_prose())
     measures = quality.measure_quality(documents, model)
     return quality.judge_quality(measures, quality.perplexity_bands(measures)).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),

@@ -3,10 +3,16 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from keyloom.llm.ngrams.kneser_ney import estimate_discounts, train_kneser_ney
-from keyloom.llm.quality import judge_quality, measure_quality, perplexity_bands
+from keyloom.llm import quality
+from keyloom.llm.batches import WHITE_SPACE, split_words
+from keyloom.llm.ngrams.chunks import token_chunks
+from keyloom.llm.ngrams.kneser_ney import estimate_discounts, train_kneser_ney, with_counts
+from keyloom.llm.quality import is_prose, judge_quality, measure_quality, perplexity_bands
 from keyloom.llm.queries import quality_verdicts, read_corpus_table
 from tests.llm.corpus import documents, ngram_plans, odd_texts, prose, spaced_words
 from tests.support import bag
@@ -88,6 +94,48 @@ def test_measures(spark, tmp_path, order, min_count, plans):
     assert sum(plain.probability((*context, word)) for word in symbols) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_a_model_of_prose_alone_scores_all_rows(spark, tmp_path, order):
+    # Debris, made up for the test.
+    rows = odd_texts() + [(1, "$$$ w1 w2 !!!")] * 2
+    table = documents(spark, rows)
+    model = train_kneser_ney(table, str(tmp_path), where=is_prose(), order=order)
+    plain = PlainKneserNey([text for _, text in odd_texts()], order, 2)
+    measures = measure_quality(table, model).drop("lang", "standard_error")
+    assert bag(measures) == bag((i, *surface_counts(t), plain.log_perplexity(t)) for i, t in rows)
+
+
+def test_the_training_condition_runs_on_one_pass_and_a_sample(spark, tmp_path):
+    calls = spark.sparkContext.accumulator(0)
+    is_even = F.udf(lambda doc_id: calls.add(1) or doc_id % 2 == 0, "boolean")
+    table = documents(spark, [(n, f"w{n}") for n in range(4000)])
+    model = train_kneser_ney(table, str(tmp_path), where=is_even("doc_id"), order=1)
+    assert model.counts[0].entries == 2000 + 1
+    assert 4000 <= calls.value < 5000
+
+
+def test_single_words_are_looked_up_once_however_often_they_occur(spark, tmp_path):
+    table = documents(spark, [(1, "a b c " * 100)], partitions=1)
+    model = train_kneser_ney(table, str(tmp_path))
+
+    def look_ups(chunks):
+        for chunk in chunks:
+            yield pa.record_batch({"n": [chunk[key].shape[1] for key in ("counts1", "contexts2")]})
+
+    chunks = with_counts(token_chunks(table, [], lower=False), model)
+    assert bag(chunks.to_rows(look_ups, "n long")) == {(3 + 1,): 2}
+
+
+def test_only_windows_that_share_a_hash_are_compared_by_their_words(monkeypatch):
+    passage = " ".join(f"p{n}" for n in range(8))
+    texts = [f"{passage} and {passage}", "", passage, "p7 p7", prose(1, 500)]
+    words = split_words(pa.array(texts), WHITE_SPACE, lower=False)
+    assert quality._windows_sharing_a_hash(words.codes, words.owners).tolist() == [0, 9]
+
+    monkeypatch.setattr(quality, "_HASH_MULTIPLIER", np.uint64(0))
+    assert words.sum_by_text(quality._in_repeated_window(words)).tolist() == [16, 0, 0, 0, 0]
+
+
 def test_each_language_has_a_band_with_two_ends(spark):
     usual = [(lang, 100, 0, level, 0.0, True) for lang, level in [("en", 2.0), (None, 4.0)]] * 20
     cases = usual + [
