Split texts into words more cheaply when looking for benchmark passages

Symptom: benchmark_overlap used 552 CPU seconds a GB over 0.51 GB of documents (JVM 542, GC 9, no Python).
Evidence: The scan of the corpus took 95% of the JVM time. Timed apart, its dearest steps were the word regex, whose character ranges Java tries in turn for every character, and translate, which lowered whole texts through a map look-up per character.
Fix: List the separators one by one, so that Java tests them in a table, and lower each word as it is hashed, with the built-in lower for ASCII words and translate only for the others. Words, hashes and hits are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 418 -> 332 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 32 -> 16 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3110 -> 1312 s, shuffle 0.51 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 6.32 -> 6.33 GB, longest task 69 -> 29 s, peak JVM execution memory of a task 109 -> 109 MB; with hot keys, at 0.6 GB of input CPU 260 -> 216 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -14,8 +14,12 @@ def or_empty(name: str) -> Column:
 
 
 def lower_ascii(text: Column) -> Column:
-    """A text with A-Z in lower case and every other character unchanged."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    """A text with A-Z in lower case and every other character unchanged.
+
+    ``translate`` is many times slower than ``lower``, and only needed where a text is not ASCII.
+    """
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
 
 
 def join_key(name: str) -> Column:

@@ -23,7 +23,8 @@ WINDOW_WORDS = 13
 WORDS_PER_HIT = 20
 MAX_BROADCAST_HASHES = 4_000_000
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Listed one by one: Java looks single characters up in a table, but tries ranges in turn.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _NO_PLACE = -1
 
 
@@ -91,18 +92,23 @@ def remove_spans(documents: DataFrame, report: DataFrame) -> DataFrame:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(lower_ascii(or_empty("text")), F.lit(f"[^{_SEPARATORS}]+"), 0)
+    """The words of a text as written. Lowered one by one, most take the fast way for ASCII."""
+    return F.regexp_extract_all(or_empty("text"), F.lit(f"[^{_SEPARATORS}]+"), 0)
+
+
+def _lowered(words: Column | str) -> Column:
+    return F.transform(words, lower_ascii)
 
 
 def _word_hashes(words: str) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word))
+    return F.transform(words, lambda word: F.xxhash64(lower_ascii(word)))
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """``window, item_ids, hash`` for each distinct window."""
     last = F.greatest(F.size("words") - window_words + 1, F.lit(1))
     return (
-        benchmark.select("item_id", _words().alias("words"))
+        benchmark.select("item_id", _lowered(_words()).alias("words"))
         .where(F.size("words") > 0)
         .withColumn("place", F.explode(F.sequence(F.lit(1), last)))
         .groupBy(F.slice("words", F.col("place"), window_words).alias("window"))
@@ -138,7 +144,8 @@ def _probe(documents: DataFrame, hashes: DataFrame, lengths: list[int]) -> DataF
 
 def _verified(probed: DataFrame, windows: Lookup) -> DataFrame:
     """The documents' own rows, and the hits whose words are a window's, with ``end, item_ids``."""
-    hits = windows.join(probed.where("hash IS NOT NULL"), ["hash"]).where("found = window")
+    candidates = windows.join(probed.where("hash IS NOT NULL"), ["hash"])
+    hits = candidates.where(_lowered("found") == F.col("window"))
     return (
         hits.withColumn("end", F.col("first") + F.size("window"))
         .unionByName(probed.where("hash IS NULL"), allowMissingColumns=True)

@@ -1,5 +1,7 @@
 """Benchmark overlap against brute force and SQL, and the two ways to remove it."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,6 +96,32 @@ def test_empty_tables(spark):
     assert bag(report.select("n_hit", "contaminated")) == {(0, False): len(TEXTS)}
 
 
+def test_only_ascii_separates_words_or_loses_its_case(spark):
+    rows = [(code, f"SHORT{chr(code)}Item") for code in (*range(256), 0x2003, 0x212A, 0x1F600)]
+    rows += [(None, text) for text in ("École", "école", "ÉCOLE: Short ITEM", "short İtem")] * 2
+    rows += [(1, None), (1, ""), (None, None)]
+    report = find_contamination(documents(spark, rows), benchmark(spark))
+    found = report.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated")
+    assert bag(found) == bag((doc_id, *overlap(text)) for doc_id, text in rows)
+
+
+def test_ill_formed_bytes_count_as_replacement_characters(spark):
+    # Corrupted text, made up for the test.
+    raw = spark.createDataFrame([(1, b"A\xffB \xe2 Item")], "doc_id long, text binary")
+    table = raw.withColumn("text", F.col("text").cast("string"))
+    report = find_contamination(table, benchmark(spark, [(1, "a\ufffdb \ufffd item")]))
+    assert bag(report.select("n_words", "n_hit")) == {(3, 3): 1}
+
+
+def test_the_scan_neither_translates_whole_texts_nor_splits_by_ranges(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(decontamination, "materialize", lambda s: steps.append(s) or materialize(s))
+    find_contamination(documents(spark, TEXTS), benchmark(spark))
+    (plan,) = map(plan_of, steps)
+    assert re.search(r"regexp_extract_all\(coalesce\(text#\d+, \), \[\^(\\x\w\w)+\]", plan)
+    assert "translate(coalesce(text" not in plan
+
+
 def test_equal_hashes_of_other_words_are_no_hit(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "_word_hashes", lambda words: F.transform(words, F.length))
     table = documents(spark, [(1, "short item"), (2, "other word")])
