@@ -16,10 +16,11 @@ from functools import reduce
 from itertools import takewhile
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from keyloom import settings
 from keyloom.plans.lineage import materialize
 from keyloom.plans.skew import lookup_join
 from keyloom.sources.files import Folder, OwnFolder
@@ -36,6 +37,9 @@ SMALL_BYTES = 1 << 20
 _VALUES_PER_LIST = 10
 _MOST_PUSHED_VALUES = 500
 
+# Rows that are sorted by key already are then combined as they pass, not held in hash tables.
+_AGGREGATE_IN_ORDER = {"spark.sql.execution.replaceHashWithSortAgg": "true"}
+
 
 @dataclass(frozen=True)
 class Segment:
@@ -289,12 +293,35 @@ class KeyedTable:
         ``changes`` has one row per key, and ``combine`` an aggregate for every other column.
         """
         applied = self.write_ids()
-        if applied and write_id not in applied:
-            changes = materialize(changes)
+        if not applied or write_id in applied:
+            return self.upsert(changes, write_id)
+        written = Observation()
+        changes = materialize(changes.observe(written, F.count("*").alias("rows")))
+        if written.get["rows"] <= settings.broadcast_rows(changes.sparkSession):
             both = changes.unionByName(self.read(matching=changes.select(self.keys)))
-            aggregates = [aggregate.alias(name) for name, aggregate in combine.items()]
-            changes = both.groupBy(self.keys).agg(*aggregates)
-        return self.upsert(changes, write_id)
+        else:
+            both = self._with_current_rows(changes)
+        aggregates = [aggregate.alias(name) for name, aggregate in combine.items()]
+        with settings.overridden(changes.sparkSession, _AGGREGATE_IN_ORDER):
+            return self.upsert(both.groupBy(self.keys).agg(*aggregates), write_id)
+
+    def _with_current_rows(self, changes: DataFrame) -> DataFrame:
+        """The changes and the current rows of their keys, from one scan of each and one shuffle.
+
+        A key has at most one version per segment, so none is heavy. As in a join, a null key
+        matches nothing.
+        """
+        versions = self._versions.read_numbered(self._versions.live_segments())
+        has_key = reduce(operator.and_, (F.col(key).isNotNull() for key in self.keys))
+        pending = changes.withColumns({DELETED: F.lit(False), SEGMENT_NO: F.lit(None)})
+        is_change = F.col(SEGMENT_NO).isNull()
+        newest_first = Window.partitionBy(self.keys).orderBy(F.desc_nulls_first(SEGMENT_NO))
+        return (
+            pending.unionByName(versions.where(has_key))
+            .withColumn("_follows_change", F.lag(is_change).over(newest_first))
+            .where((is_change | F.col("_follows_change")) & ~F.col(DELETED))
+            .select(changes.columns)
+        )
 
     def _newest(self, versions: DataFrame, is_all: bool) -> DataFrame:
         """Each key's last version. A delete stays for as long as there are older ones elsewhere."""

@@ -13,6 +13,7 @@ from keyloom.operators.joins import interval_join
 from keyloom.plans.lineage import materialize
 from keyloom.sources import stored
 from keyloom.sources.stored import KeyedTable
+from keyloom.sources.tables import write_parquet
 from keyloom.streaming.state import RunningTotals, state_table
 from tests.support import add_file, at, bag, records
 
@@ -49,6 +50,20 @@ def test_small_batches_read_and_rewrite_little_of_a_large_state(spark, tmp_path,
     assert bag(touched.select("n")) == {(10,): 3}
 
 
+def test_a_large_merge_scans_shuffles_and_sorts_once(spark, tmp_path, monkeypatch, tiny_limits):
+    def recording(rows, path):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write_parquet(rows, path)
+
+    table, plans = KeyedTable(spark, str(tmp_path), "key string, n bigint", ["key"]), []
+    monkeypatch.setattr(stored, "write_parquet", recording)
+    for number in range(3):
+        table.merge(counts(spark, 100), f"load-{number}", n=F.sum("n"))
+    steps = {"FileScan": 2, "Exchange": 1, "Sort [": 1, "Join": 0, "HashAggregate": 0}
+    assert {step: plans[-1].count(step) for step in steps} == steps
+    assert bag(table.read().select("n")) == {(3,): 100}
+
+
 def test_a_delete_outlasts_a_compaction_that_leaves_the_old_row(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored, "COMPACT_AFTER", 2)
     monkeypatch.setattr(stored, "SMALL_BYTES", 10_000)

@@ -54,6 +54,21 @@ def test_an_interrupted_merge_leaves_the_table_as_it_was(spark, tmp_path):
     assert bag(table.read()) == bag([("a", 3), ("b", 5)])
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_a_merge_combines_changes_with_current_rows_alone(spark, tmp_path, broadcast_rows):
+    table = KeyedTable(spark, str(tmp_path), "key string, n bigint", ["key"])
+    table.upsert(pairs(spark, *((key, 1) for key in ("a", "b", "c", "d", "", None))), "first")
+    table.upsert(pairs(spark, ("a", 2), ("b", 0), ("d", 0)), "second", delete=F.col("n") == 0)
+    changes = pairs(spark, ("a", 10), ("a", 10), ("b", 10), ("", None), ("e", 10), (None, 10))
+    merged = [("a", 22), ("b", 10), ("", 1), ("e", 10), (None, 10)]
+    with settings.overridden(spark, {settings.BROADCAST_ROWS: broadcast_rows}):
+        for _ in range(2):
+            assert bag(table.merge(changes, "third", n=F.sum("n"))) == bag(merged)
+        for number, empty in enumerate([changes.limit(0), changes.where("n < 0").distinct()]):
+            assert table.merge(empty, f"empty-{number}", n=F.sum("n")).count() == 0
+    assert bag(table.read()) == bag([*merged, ("c", 1)])
+
+
 def test_upserts_and_deletes_outlast_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored, "COMPACT_AFTER", 2)
     table = KeyedTable(spark, str(tmp_path), "key string, n bigint", ["key"])
